@@ -251,3 +251,226 @@ def fraud_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts by status and reason, rejects included."""
     screen, refused = _screen(spark, data_dir)
     return scr.fraud_summary(screen.verdicts(), refused)
+
+
+# -- history export ------------------------------------------------------------
+
+HISTORY_INGEST_COLUMNS = ["line_no", "card_id", "member_id", "amount", "pos_id", "postcode",
+                          "transaction_dt", "txn_ts", "status"]
+
+
+def load_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines in the history export, distinct cards named and null-card lines."""
+    from cardsentry.operators.history import load_count
+    return load_count(TableSet(spark, data_dir).txn_history())
+
+
+def history_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every keyed history line as the full transaction log; quarantine null-card lines.
+
+    Reports lines read and distinct cards read (see `load_count`) beside the log.
+    """
+    from cardsentry.operators.history import history_ingest, load_count
+    history = TableSet(spark, data_dir).txn_history()
+    stored, refused = history_ingest(history)
+    store = _store(spark, out_dir)
+    store.append("history_rejects", refused)
+    store.write_snapshot("history_load_report", load_count(history))
+    return store.write_snapshot("card_transactions", stored).select(*HISTORY_INGEST_COLUMNS)
+
+
+def history_validate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine history lines that cannot serve as labelled transactions."""
+    from cardsentry.operators.history import history_validate
+    bad = history_validate(TableSet(spark, data_dir).txn_history())
+    return _store(spark, out_dir).write_snapshot("history_quarantine", bad)
+
+
+def history_latest_per_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a card-keyed table holds after loading the export: each card's last line."""
+    from cardsentry.operators.history import history_ingest
+    stored, _ = history_ingest(TableSet(spark, data_dir).txn_history())
+    cols = ["card_id", "line_no", "member_id", "amount", "pos_id", "postcode", "transaction_dt", "txn_ts",
+            "status"]
+    return scr.latest_per_card(stored, ["line_no"], cols).select(*cols)
+
+
+def txn_elapsed_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed hours between each history line and its card's previous readable line."""
+    from cardsentry.operators.history import elapsed_hours
+    return elapsed_hours(TableSet(spark, data_dir).txn_history())
+
+
+def txn_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kilometres between each history line's place and the cardholder's postcode."""
+    from cardsentry.operators.history import txn_distance
+    t = TableSet(spark, data_dir)
+    return txn_distance(t.txn_history(), t.card_member(), geo_ops.geo_dimension(t.geo_postcodes()))
+
+
+def txn_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implied speed between consecutive history lines of each card."""
+    from cardsentry.operators.history import txn_speed
+    t = TableSet(spark, data_dir)
+    return txn_speed(t.txn_history(), geo_ops.geo_dimension(t.geo_postcodes()))
+
+
+def ucl_from_history_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Extension: each card's control limit from its last n genuine history amounts."""
+    from cardsentry.operators.history import ucl_from_history
+    return ucl_from_history(TableSet(spark, data_dir).txn_history(), n)
+
+
+def history_screen_job(spark: SparkSession, data_dir: str, rules: ScreenRules = DEFAULT_RULES,
+                       settings: FoldSettings = DEFAULT_FOLD) -> DataFrame:
+    """Screen the history export in line order and compare each verdict with its label."""
+    from cardsentry.functions.labels import clean_label
+    from cardsentry.operators.history import LABELS, history_reason, history_rows
+    t = TableSet(spark, data_dir)
+    rows = history_rows(t.txn_history()).withColumn("_reason", history_reason(include_status=False))
+    rows = rows.where(F.col("_reason").isNull()).select(
+        "line_no", "card_id", "member_id", "amount", "pos_id", "postcode", "txn_ts",
+        clean_label("status").alias("label"))
+    profiles = prof_ops.profile_build(t.card_member(), t.member_score())
+    screen = scr.TransactionScreen(rows, profiles, t.geo_postcodes(), ["line_no"], rules, settings,
+                                   extra_carry=["label"])
+    v = screen.verdicts()
+    agrees = F.when(F.col("label").isin(*LABELS), F.col("label") == F.col("status"))
+    return v.select("line_no", "card_id", "status", "reason", "label", agrees.alias("agrees"))
+
+
+# -- stored profile table ------------------------------------------------------
+
+def _stored_profiles(t: TableSet) -> DataFrame:
+    return prof_ops.profile_defaults(t.card_lookup())
+
+
+def _rebuilt_profiles(t: TableSet) -> DataFrame:
+    built = prof_ops.profile_build(t.card_member(), t.member_score())
+    return built.select("card_id", F.coalesce("credit_score", F.lit(0)).alias("credit_score"),
+                        F.coalesce("ucl", F.lit(0.0)).alias("ucl"),
+                        F.col("postcode").alias("last_postcode"), "last_txn_ts")
+
+
+def keyed_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write rebuilt profiles over the stored profile table, whole rows by card."""
+    t = TableSet(spark, data_dir)
+    merged = prof_ops.keyed_upsert(_stored_profiles(t), _rebuilt_profiles(t))
+    return _store(spark, out_dir).write_snapshot("card_lookup", merged)
+
+
+def profile_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fresh scores and limits per built profile, keeping each card's stored place and time."""
+    t = TableSet(spark, data_dir)
+    built = prof_ops.profile_build(t.card_member(), t.member_score())
+    refreshed = prof_ops.profile_refresh(built, _stored_profiles(t))
+    return _store(spark, out_dir).write_snapshot("card_lookup", refreshed)
+
+
+def stored_profile_screen(spark: SparkSession, data_dir: str, rules: ScreenRules = DEFAULT_RULES,
+                          settings: FoldSettings = DEFAULT_FOLD):
+    """The topic screened against the stored profile table, starting from its place and time."""
+    from cardsentry.sources.messages import parsed_records, rejects as reject_rows, screenable as keep
+    t = TableSet(spark, data_dir)
+    stored = _stored_profiles(t)
+    profiles = stored.select("card_id", F.lit(None).cast("bigint").alias("member_id"), "credit_score", "ucl")
+    parsed = parsed_records(t.txn_messages(), keep_raw=True)
+    rows = keep(parsed).drop("raw_value")
+    screen = scr.TransactionScreen(rows, profiles, t.geo_postcodes(), TOPIC_ORDER, rules, settings,
+                                   initial=stored.select("card_id", "last_postcode", "last_txn_ts"))
+    return screen, reject_rows(parsed)
+
+
+def partial_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the screen's advanced place and time back into the stored profiles, nothing else."""
+    t = TableSet(spark, data_dir)
+    screen, _ = stored_profile_screen(spark, data_dir)
+    state = scr.card_state(screen.verdicts(), TOPIC_ORDER).select("card_id", "last_postcode", "last_txn_ts")
+    merged = prof_ops.partial_upsert(_stored_profiles(t), state, ["last_postcode", "last_txn_ts"])
+    return _store(spark, out_dir).write_snapshot("card_lookup", merged)
+
+
+def encode_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card table as a text row key plus text cells named cf:<column>."""
+    from cardsentry.operators.keyed import encode_cells
+    return encode_cells(TableSet(spark, data_dir).card_member(), "card_id")
+
+
+def db_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the card and member-score tables into keyed tables; members keep only their score."""
+    from cardsentry.operators.keyed import db_ingest
+    t = TableSet(spark, data_dir)
+    cards, members, report = db_ingest(t.card_member(), t.member_score())
+    store = _store(spark, out_dir)
+    store.write_snapshot("card_member", cards)
+    store.write_snapshot("ingest_report", report)
+    return store.write_snapshot("member_score", members)
+
+
+def jdbc_keyed_import_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          slices: int = 4) -> DataFrame:
+    """Import card_member keyed by card_id and member_score keyed by member_id in parallel slices."""
+    from cardsentry.sources.jdbc import keyed_import, table_reader
+    t = TableSet(spark, data_dir)
+    store = _store(spark, out_dir)
+    cards = keyed_import(table_reader(t.card_member()), "card_id", slices)
+    members = keyed_import(table_reader(t.member_score()), "member_id", slices)
+    store.write_snapshot("member_score", members)
+    return store.write_snapshot("card_member", cards)
+
+
+# -- topic reports --------------------------------------------------------------
+
+def repeated_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose payload repeats an earlier record's byte for byte."""
+    from cardsentry.operators.keyed import repeated_payloads
+    return repeated_payloads(TableSet(spark, data_dir).txn_messages())
+
+
+def distinct_cards_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cards on the topic (HyperLogLog++) and exact distinct records."""
+    t = TableSet(spark, data_dir)
+    parsed = parse_transactions(t.txn_messages())
+    approx = parsed.agg(F.approx_count_distinct("card_id", rsd=0.01).cast("bigint").alias("approx_cards"))
+    exact = distinct_records(parsed.select("partition", "offset")).agg(F.count(F.lit(1)).alias("rows_read"))
+    return approx.join(exact, how="inner")
+
+
+def transaction_log_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """History lines and screened topic records in one log, appended per run."""
+    from cardsentry.operators.history import history_ingest
+    t = TableSet(spark, data_dir)
+    stored, _ = history_ingest(t.txn_history())
+    hist = stored.select(F.concat(F.lit("h:"), F.col("line_no").cast("string")).alias("record_id"),
+                         F.lit("history").alias("source"), "card_id", "member_id", "amount", "pos_id",
+                         "postcode", "txn_ts", "status")
+    screen, _ = _screen(spark, data_dir)
+    topic = screen.verdicts().select(
+        F.concat(F.lit("m:"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string"))
+        .alias("record_id"), F.lit("topic").alias("source"), "card_id", "member_id", "amount", "pos_id",
+        "postcode", "txn_ts", "status")
+    log = hist.unionByName(topic)
+    store = _store(spark, out_dir)
+    path = store.append("card_transactions", log)
+    return spark.read.parquet(path)
+
+
+def rule_threshold_sweep_job(spark: SparkSession, data_dir: str,
+                             settings_list: list[tuple[int, float]] | None = None) -> DataFrame:
+    """Outcome counts per reason under several (min_score, max_kmh) settings."""
+    pairs = settings_list or [(150, 400.0), (200, 500.0), (250, 600.0), (300, 800.0)]
+    t = TableSet(spark, data_dir)
+    profiles = prof_ops.profile_build(t.card_member(), t.member_score())
+    # Parse once and cut the lineage, so every setting reads the same rows.
+    rows = screenable(parsed_records(t.txn_messages())).checkpoint()
+    parts = []
+    for min_score, max_kmh in pairs:
+        rules = ScreenRules(min_score=int(min_score), max_kmh=float(max_kmh))
+        screen = scr.TransactionScreen(rows, profiles, t.geo_postcodes(), TOPIC_ORDER, rules)
+        counts = screen.verdicts().groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+        parts.append(counts.select(F.lit(int(min_score)).alias("min_score"),
+                                   F.lit(float(max_kmh)).alias("max_kmh"), "reason", "records"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
