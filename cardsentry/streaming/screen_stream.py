@@ -86,7 +86,19 @@ def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(exact_glob(path))
+
+
+def exact_glob(path: str) -> str:
+    """A glob matching exactly `path`.
+
+    A file stream source watches a directory or a glob; written as a glob,
+    a path naming a single file is accepted as well as a folder of files.
+    """
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def _none(v):
