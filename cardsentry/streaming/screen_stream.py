@@ -250,20 +250,32 @@ def merge_profile_updates(spark: SparkSession, root: str, stored_profiles: DataF
     return partial_upsert(stored_profiles, per_card, ["last_postcode", "last_txn_ts"])
 
 
-def stream_classify_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Screen the topic as a stream until caught up, then return every verdict written.
+def screen_topic(spark: SparkSession, topic_path: str, stored_profiles: DataFrame, geo_lines: DataFrame,
+                 root: str, rules: ScreenRules = DEFAULT_RULES,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Screen the topic files below `topic_path` until caught up; return all verdicts in `root`.
 
-    Running it again with the same `out_dir` resumes from the checkpoint and
-    adds only records not yet screened.
+    Running it again with the same `root` resumes from the checkpoint and
+    screens only records not yet screened.
     """
-    t = TableSet(spark, data_dir)
-    root = out_dir or new_work_dir(spark, "stream")
-    stored = profile_defaults(t.card_lookup())
-    query = run_screen(spark, read_topic_files(spark, t.path("txn_messages"), max_files_per_trigger),
-                       stored, t.geo_postcodes(), root)
+    records = read_topic_files(spark, topic_path, max_files_per_trigger)
+    query = run_screen(spark, records, stored_profiles, geo_lines, root, rules)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    TableStore(spark, root).write_snapshot("card_lookup", merge_profile_updates(spark, root, stored))
+    TableStore(spark, root).write_snapshot("card_lookup", merge_profile_updates(spark, root, stored_profiles))
     return spark.read.parquet(f"{root}/verdicts").select(*CLASSIFY_COLUMNS)
+
+
+def stream_classify_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Screen the topic as a stream against the stored profile table until caught up.
+
+    Verdicts, rejects and place/time updates are written below `out_dir`
+    (a new folder under the shared checkpoint folder by default), with the
+    stream's checkpoint beside them; the returned rows are all verdicts.
+    """
+    t = TableSet(spark, data_dir)
+    root = out_dir or new_work_dir(spark, "stream")
+    return screen_topic(spark, t.path("txn_messages"), profile_defaults(t.card_lookup()), t.geo_postcodes(),
+                        root, max_files_per_trigger=max_files_per_trigger)

@@ -169,3 +169,54 @@ def classify(folder: str, min_score=200, max_kmh=500.0):
         recs.append(dict(p, order=(m["partition"], m["offset"]), partition=m["partition"], offset=m["offset"],
                          txn_ts=parse_time(p["transaction_dt"])))
     return screen(recs, profiles(folder), geo_dimension(folder), min_score, max_kmh)
+
+
+def cell_int(text):
+    if text is None:
+        return 0
+    t = text.strip(" ")
+    return int(t) if re.fullmatch(r"[+-]?\d+", t) else 0
+
+
+def cell_double(text):
+    if text is None:
+        return 0.0
+    t = text.strip(" ")
+    return float(t) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t) else 0.0
+
+
+def cell_text(text):
+    return None if text in (None, "", "None") else text
+
+
+def stored_profiles(folder: str) -> tuple[dict, dict]:
+    """(profiles, starting state) read from the stored profile cells."""
+    profs, start = {}, {}
+    for r in rows(folder, "card_lookup"):
+        profs[r["card_id"]] = {"credit_score": cell_int(r["credit_score"]), "ucl": cell_double(r["ucl"])}
+        pc, ts = cell_text(r["postcode"]), parse_time(cell_text(r["transaction_dt"]))
+        if pc is not None and ts is not None:
+            start[r["card_id"]] = {"order": None, "postcode": pc, "txn_ts": ts}
+    return profs, start
+
+
+def classify_stored(folder: str):
+    recs = []
+    for m in distinct_messages(folder):
+        p = parse_payload(m["value"])
+        if reject_reason(p) is not None:
+            continue
+        recs.append(dict(p, order=(m["partition"], m["offset"]), partition=m["partition"], offset=m["offset"],
+                         txn_ts=parse_time(p["transaction_dt"])))
+    profs, start = stored_profiles(folder)
+    return screen(recs, profs, geo_dimension(folder), initial=start)
+
+
+def history_screen(folder: str):
+    recs = []
+    for r in rows(folder, "txn_history"):
+        ts = parse_time(r["transaction_dt"])
+        if r["card_id"] is None or r["amount"] is None or math.isnan(r["amount"]) or ts is None:
+            continue
+        recs.append(dict(r, order=(r["line_no"],), txn_ts=ts))
+    return screen(recs, profiles(folder), geo_dimension(folder))
