@@ -269,6 +269,7 @@ class PerCardFold:
         cards, where it must use broadcast joins only.
         """
         enrich = enrich or (lambda df, hot: df)
+        self._order_types = {c: rows.schema[c].dataType for c in self.order_cols}
         hot = self.hot_cards(rows)
         if hot is None:
             return self._decode_carry(self._fold_whole(rows, initial, enrich))
@@ -295,7 +296,7 @@ class PerCardFold:
         return folded
 
     def _empty_state(self, df: DataFrame) -> DataFrame:
-        types = {f.name: f.dataType for f in df.schema.fields}
+        types = self._order_types
         return df.select(
             "*", F.lit(False).alias("s_exists"), F.lit(False).alias("s_has_ord"),
             *[F.lit(0).cast(types[c]).alias("s_" + c) for c in self.order_cols],
@@ -305,7 +306,7 @@ class PerCardFold:
     def _with_initial(self, rows: DataFrame, initial: DataFrame | None) -> DataFrame:
         if initial is None:
             return self._empty_state(rows)
-        types = {f.name: f.dataType for f in rows.schema.fields}
+        types = self._order_types
         start = initial.select("card_id", F.col("s_exists").alias("_s_exists"), "s_postcode", "s_ts",
                                "s_lat", "s_lon")
         joined = rows.join(start, "card_id", "left")
