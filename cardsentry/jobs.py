@@ -333,7 +333,7 @@ def history_screen_job(spark: SparkSession, data_dir: str, rules: ScreenRules =
         clean_label("status").alias("label"))
     profiles = prof_ops.profile_build(t.card_member(), t.member_score())
     screen = scr.TransactionScreen(rows, profiles, t.geo_postcodes(), ["line_no"], rules, settings,
-                                   extra_carry=["label"])
+                                   extra_carry=["label"], hot_source=t.txn_history().select("card_id"))
     v = screen.verdicts()
     agrees = F.when(F.col("label").isin(*LABELS), F.col("label") == F.col("status"))
     return v.select("line_no", "card_id", "status", "reason", "label", agrees.alias("agrees"))
@@ -377,7 +377,8 @@ def stored_profile_screen(spark: SparkSession, data_dir: str, rules: ScreenRules
     parsed = parsed_records(t.txn_messages(), keep_raw=True)
     rows = keep(parsed).drop("raw_value")
     screen = scr.TransactionScreen(rows, profiles, t.geo_postcodes(), TOPIC_ORDER, rules, settings,
-                                   initial=stored.select("card_id", "last_postcode", "last_txn_ts"))
+                                   initial=stored.select("card_id", "last_postcode", "last_txn_ts"),
+                                   hot_source=scr.message_cards(t.txn_messages()))
     return screen, reject_rows(parsed)
 
 
@@ -463,10 +464,12 @@ def rule_threshold_sweep_job(spark: SparkSession, data_dir: str,
     profiles = prof_ops.profile_build(t.card_member(), t.member_score())
     # Parse once and cut the lineage, so every setting reads the same rows.
     rows = screenable(parsed_records(t.txn_messages())).checkpoint()
+    hot_source = scr.message_cards(t.txn_messages())
     parts = []
     for min_score, max_kmh in pairs:
         rules = ScreenRules(min_score=int(min_score), max_kmh=float(max_kmh))
-        screen = scr.TransactionScreen(rows, profiles, t.geo_postcodes(), TOPIC_ORDER, rules)
+        screen = scr.TransactionScreen(rows, profiles, t.geo_postcodes(), TOPIC_ORDER, rules,
+                                       hot_source=hot_source)
         counts = screen.verdicts().groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
         parts.append(counts.select(F.lit(int(min_score)).alias("min_score"),
                                    F.lit(float(max_kmh)).alias("max_kmh"), "reason", "records"))

@@ -91,6 +91,24 @@ def _column(values: list, kind: str):
     return pd.Series(values, dtype=object)
 
 
+def travel_step(exists: bool, s_pc, s_ts, s_lat, s_lon, pre, lat, lon, ts: int, max_kmh: float):
+    """Rules 4-8 for one row against the card's reference (rule 1-3 outcome in `pre`).
+
+    Returns (status, reason, advances): `advances` tells whether the row
+    becomes the card's new reference (only genuine rows do).
+    """
+    if pre is not None:
+        return FRAUD, pre, False
+    if (exists and s_pc is not None and s_ts is not None and s_lat is not None and s_lon is not None
+            and lat is not None and lon is not None):
+        seconds = ts - s_ts
+        if seconds <= 0:
+            return FRAUD, TIME_ORDER, False
+        if great_circle_km_py(s_lat, s_lon, lat, lon) / (seconds / 3600.0) > max_kmh:
+            return FRAUD, SPEED, False
+    return GENUINE, OK, True
+
+
 def fold_partitions(batches, order_cols: list[str], group_cols: list[str], max_kmh: float,
                     carry: list[tuple[str, str]]):
     """Fold rows sorted by (group_cols, order_cols), streaming Arrow batches.
@@ -176,27 +194,13 @@ def fold_partitions(batches, order_cols: list[str], group_cols: list[str], max_k
             for c, _ in carry:
                 out[c].append(carried[c][i])
 
-            if pre[i] is not None:
-                out["status"].append(FRAUD)
-                out["reason"].append(pre[i])
-                continue
-            lat, lon = lats[i], lons[i]
-            why = None
-            if (exists and s_pc is not None and s_ts is not None and s_lat is not None
-                    and s_lon is not None and lat is not None and lon is not None):
-                seconds = tss[i] - s_ts
-                if seconds <= 0:
-                    why = TIME_ORDER
-                elif great_circle_km_py(s_lat, s_lon, lat, lon) / (seconds / 3600.0) > max_kmh:
-                    why = SPEED
-            if why is None:
-                out["status"].append(GENUINE)
-                out["reason"].append(OK)
+            status, reason, advances = travel_step(exists, s_pc, s_ts, s_lat, s_lon, pre[i], lats[i], lons[i],
+                                                   tss[i], max_kmh)
+            out["status"].append(status)
+            out["reason"].append(reason)
+            if advances:
                 exists, s_ord = True, list(ord_i)
-                s_pc, s_ts, s_lat, s_lon = pcs[i], tss[i], lat, lon
-            else:
-                out["status"].append(FRAUD)
-                out["reason"].append(why)
+                s_pc, s_ts, s_lat, s_lon = pcs[i], tss[i], lats[i], lons[i]
         yield pd.DataFrame({c: _column(out[c], kinds[c]) for c in names})
 
     if cur_key is not None:
@@ -259,7 +263,8 @@ class PerCardFold:
             return None
         return bounded_broadcast(hot.withColumn("_hot", F.lit(True)), self.settings.max_broadcast_rows)
 
-    def run(self, rows: DataFrame, initial: DataFrame | None = None, enrich=None) -> DataFrame:
+    def run(self, rows: DataFrame, initial: DataFrame | None = None, enrich=None,
+            hot_source: DataFrame | None = None) -> DataFrame:
         """Fold all cards.
 
         `initial` optionally gives card_id, s_exists, s_postcode, s_ts, s_lat,
@@ -267,10 +272,14 @@ class PerCardFold:
         `enrich(df, hot)` adds per-row columns (profile, coordinates) after the
         rows are partitioned by card; it receives hot=True for the rows of hot
         cards, where it must use broadcast joins only.
+        `hot_source`, when given, is a cheaper DataFrame with a card_id column
+        whose per-card counts stand in for the rows' own when finding hot
+        cards (say, the topic's message keys, which need no JSON parse).
+        Which cards count as hot never changes the result, only the plan.
         """
         enrich = enrich or (lambda df, hot: df)
         self._order_types = {c: rows.schema[c].dataType for c in self.order_cols}
-        hot = self.hot_cards(rows)
+        hot = self.hot_cards(rows if hot_source is None else hot_source)
         if hot is None:
             return self._decode_carry(self._fold_whole(rows, initial, enrich))
         tagged = rows.join(hot, "card_id", "left")

@@ -50,6 +50,7 @@ class TransactionScreen:
     settings: FoldSettings = DEFAULT_FOLD
     initial: DataFrame | None = None
     extra_carry: list[str] = field(default_factory=list)
+    hot_source: DataFrame | None = None
 
     def _dimension(self) -> DataFrame:
         return geo_dimension(self.geo_lines)
@@ -86,7 +87,8 @@ class TransactionScreen:
         carry = ["member_id", "amount", "pos_id", "postcode", "ts", "lat", "lon", "has_profile",
                  "ucl", "credit_score", *self.extra_carry]
         fold = PerCardFold(self.order_cols, self.rules, self.settings, carry=carry)
-        out = fold.run(self.transactions, initial=self._initial_state(), enrich=self._enrich)
+        out = fold.run(self.transactions, initial=self._initial_state(), enrich=self._enrich,
+                       hot_source=self.hot_source)
         return (out.where(F.col("kind") == ROW)
                 .select(*self.order_cols, "card_id", "member_id", "amount", "pos_id", "postcode",
                         F.timestamp_seconds("ts").alias("txn_ts"), "status", "reason",
@@ -171,10 +173,20 @@ def topic_screen(messages: DataFrame, profiles: DataFrame, geo_lines: DataFrame,
     """The screen over topic records, and the rejects it refuses to judge."""
     parsed = parsed_records(messages, keep_raw=True)
     rows = screenable(parsed).drop("raw_value")
-    screen = TransactionScreen(rows, profiles, geo_lines, ["partition", "offset"], rules, settings, initial)
+    screen = TransactionScreen(rows, profiles, geo_lines, ["partition", "offset"], rules, settings, initial,
+                               hot_source=message_cards(messages))
     return screen, rejects(parsed)
 
 
+def message_cards(messages: DataFrame) -> DataFrame:
+    """Card ids read from the record keys (card number as text), with no JSON parse.
+
+    Only used to find hot cards cheaply: a key that disagrees with the payload
+    changes which cards are cut into chunks, never a verdict.
+    """
+    return messages.select(F.col("key").cast("string").try_cast("bigint").alias("card_id"))
+
+
 __all__ = [
     "TransactionScreen", "previous_genuine", "rule_speed", "card_state", "late_events",
     "latest_per_card", "fraud_summary", "topic_screen", "SPEED", "TIME_ORDER", "bounded_broadcast",

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cardsentry.config import DEFAULT_RULES, ScreenRules
-from cardsentry.operators.fold import END, ROW, fold_partitions
+from cardsentry.operators.fold import travel_step
 from cardsentry.operators.geo import attach_coordinates, geo_dimension
 from cardsentry.operators.profiles import partial_upsert, profile_defaults
 from cardsentry.operators.rules import GENUINE, stateless_reason
@@ -106,66 +106,78 @@ def _none(v):
 
 
 def _screen_group(key, pdfs, state, max_kmh: float):
-    """Screen one card's (or one null-card partition's) records of a micro-batch."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(["partition", "offset"], kind="mergesort").drop_duplicates(["partition", "offset"])
+    """Screen one card's (or one null-card partition's) records of a micro-batch.
+
+    Works on plain Python lists: a micro-batch holds few rows per card, so
+    per-group pandas operations would cost more than the screening itself.
+    """
+    frames = list(pdfs)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    part, off = pdf["partition"].tolist(), pdf["offset"].tolist()
+    order = sorted(range(len(part)), key=lambda i: (part[i], off[i]))
+
     if state.exists:
-        seen_p, seen_o, *carried = state.get
-        later = (pdf["partition"] > seen_p) | ((pdf["partition"] == seen_p) & (pdf["offset"] > seen_o))
-        pdf = pdf[later]
-        current = dict(zip([f.name for f in STATE_SCHEMA.fields][2:], carried))
+        seen_p, seen_o, exists, has_ord, s_part, s_off, s_pc, s_ts, s_lat, s_lon = state.get
+        seen = (seen_p, seen_o)
     else:
-        first = pdf.iloc[0]
-        has_start = _none(first["init_postcode"]) is not None and _none(first["init_ts"]) is not None
-        current = {"s_exists": bool(has_start), "s_has_ord": False, "s_partition": 0, "s_offset": 0,
-                   "s_postcode": _none(first["init_postcode"]) if has_start else None,
-                   "s_ts": int(first["init_ts"]) if has_start else None,
-                   "s_lat": _none(first["init_lat"]) if has_start else None,
-                   "s_lon": _none(first["init_lon"]) if has_start else None}
-    if len(pdf) == 0:
+        seen = None
+        first = order[0]
+        pc0, ts0 = _none(pdf["init_postcode"].iat[first]), _none(pdf["init_ts"].iat[first])
+        exists = pc0 is not None and ts0 is not None
+        has_ord, s_part, s_off = False, 0, 0
+        s_pc, s_ts = (pc0, int(ts0)) if exists else (None, None)
+        s_lat = _none(pdf["init_lat"].iat[first]) if exists else None
+        s_lon = _none(pdf["init_lon"].iat[first]) if exists else None
+
+    card = [_none(v) for v in pdf["card_id"].tolist()]
+    member, pos = [_none(v) for v in pdf["member_id"].tolist()], [_none(v) for v in pdf["pos_id"].tolist()]
+    amount = [_none(v) for v in pdf["amount"].tolist()]
+    postcode, raw = [_none(v) for v in pdf["postcode"].tolist()], [_none(v) for v in pdf["raw_value"].tolist()]
+    refused, pre = [_none(v) for v in pdf["reject_reason"].tolist()], [_none(v) for v in pdf["pre_reason"].tolist()]
+    ts = [_none(v) for v in pdf["ts"].tolist()]
+    lat, lon = [_none(v) for v in pdf["lat"].tolist()], [_none(v) for v in pdf["lon"].tolist()]
+
+    names = [f.name for f in OUTPUT_SCHEMA.fields]
+    out = {c: [] for c in names}
+    last = None
+    for i in order:
+        k = (part[i], off[i])
+        if k == last or (seen is not None and k <= seen):
+            continue
+        last = k
+        if refused[i] is not None:
+            status, reason, kind, t = None, refused[i], REJECT, None
+        else:
+            t = int(ts[i])
+            status, reason, advances = travel_step(exists, s_pc, s_ts, s_lat, s_lon, pre[i], lat[i], lon[i],
+                                                   t, max_kmh)
+            kind = VERDICT
+            if advances:
+                exists, has_ord, s_part, s_off = True, True, k[0], k[1]
+                s_pc, s_ts, s_lat, s_lon = postcode[i], t, lat[i], lon[i]
+        for c, v in (("kind", kind), ("partition", k[0]), ("offset", k[1]),
+                     ("card_id", None if card[i] is None else int(card[i])), ("member_id", member[i]),
+                     ("amount", amount[i]), ("pos_id", pos[i]), ("postcode", postcode[i]), ("ts", t),
+                     ("status", status), ("reason", reason),
+                     ("raw_value", raw[i] if kind == REJECT else None)):
+            out[c].append(v)
+    if last is None:
         return
-
-    outputs = []
-    refused = pdf[pdf["reject_reason"].notna()]
-    if len(refused):
-        outputs.append(pd.DataFrame({
-            "kind": REJECT, "partition": refused["partition"].astype("int32"),
-            "offset": refused["offset"].astype("int64"), "card_id": refused["card_id"],
-            "member_id": refused["member_id"], "amount": refused["amount"], "pos_id": refused["pos_id"],
-            "postcode": refused["postcode"], "ts": pd.array([None] * len(refused), dtype="Int64"),
-            "status": None, "reason": refused["reject_reason"], "raw_value": refused["raw_value"]}))
-
-    judged = pdf[pdf["reject_reason"].isna()].copy()
-    if len(judged):
-        for name, value in current.items():
-            judged[name] = value
-        carry = [("member_id", "str"), ("amount", "float"), ("pos_id", "str"), ("postcode_text", "str"),
-                 ("ts", "int")]
-        judged["postcode_text"] = judged["postcode"]
-        folded = pd.concat(list(fold_partitions([judged], ["partition", "offset"], ["card_id"], max_kmh, carry)),
-                           ignore_index=True)
-        rows = folded[folded["kind"] == ROW]
-        end = folded[folded["kind"] == END].iloc[-1]
-        outputs.append(pd.DataFrame({
-            "kind": VERDICT, "partition": rows["partition"].astype("int32"),
-            "offset": rows["offset"].astype("int64"), "card_id": rows["card_id"].astype("int64"),
-            "member_id": rows["member_id"], "amount": rows["amount"], "pos_id": rows["pos_id"],
-            "postcode": rows["postcode_text"], "ts": rows["ts"].astype("int64"),
-            "status": rows["status"], "reason": rows["reason"], "raw_value": None}))
-        current = {"s_exists": bool(end["prev_exists"]),
-                   "s_has_ord": _none(end["prev_offset"]) is not None,
-                   "s_partition": int(_none(end["prev_partition"]) or 0),
-                   "s_offset": int(_none(end["prev_offset"]) or 0),
-                   "s_postcode": _none(end["prev_postcode"]),
-                   "s_ts": None if _none(end["prev_ts"]) is None else int(end["prev_ts"]),
-                   "s_lat": _none(end["prev_lat"]), "s_lon": _none(end["prev_lon"])}
-
-    last = pdf.iloc[-1]
-    state.update((int(last["partition"]), int(last["offset"]), current["s_exists"], current["s_has_ord"],
-                  current["s_partition"], current["s_offset"], current["s_postcode"], current["s_ts"],
-                  current["s_lat"], current["s_lon"]))
-    for out in outputs:
-        yield out[[f.name for f in OUTPUT_SCHEMA.fields]]
+    state.update((int(last[0]), int(last[1]), exists, has_ord, s_part, s_off, s_pc, s_ts, s_lat, s_lon))
+    yield pd.DataFrame({
+        "kind": pd.Series(out["kind"], dtype=object),
+        "partition": pd.array(out["partition"], dtype="Int32"),
+        "offset": pd.array(out["offset"], dtype="Int64"),
+        "card_id": pd.array(out["card_id"], dtype="Int64"),
+        "member_id": pd.Series(out["member_id"], dtype=object),
+        "amount": pd.array(out["amount"], dtype="Float64"),
+        "pos_id": pd.Series(out["pos_id"], dtype=object),
+        "postcode": pd.Series(out["postcode"], dtype=object),
+        "ts": pd.array(out["ts"], dtype="Int64"),
+        "status": pd.Series(out["status"], dtype=object),
+        "reason": pd.Series(out["reason"], dtype=object),
+        "raw_value": pd.Series(out["raw_value"], dtype=object),
+    })
 
 
 def screen_stream(records: DataFrame, stored_profiles: DataFrame, geo_lines: DataFrame,
