@@ -1,36 +1,45 @@
 """Continuous screening of the transaction topic with Structured Streaming.
 
-    topic stream -> parse -> stream-static joins (stored profiles, postcodes)
-      -> groupBy(card).applyInPandasWithState(fold) -> foreachBatch sink
-
-Each card's last genuine place and time lives in Spark's state store, keyed
-by card, and never expires. A card seen for the first time starts from the
-place and time in the stored profile table. The state also remembers the last
-record key the card processed, so a record delivered again after a restart
-(or captured twice) is skipped: records of one card arrive in offset order
-because the topic is keyed by card. Records without a card are grouped by
-topic partition for the same reason.
-
-The sink writes each micro-batch's verdicts, rejects and place/time updates
-to folders named by batch id, overwriting on replay, so a batch retried after
-a failure replaces its own output instead of adding to it. After a run the
-updates are merged into a new snapshot of the stored profile table.
+    topic stream --foreachBatch--> parse -> drop records already screened
+        -> the batch screen (profile join, coordinates, rules, per-card fold)
+           starting from each card's carried state -> verdicts, rejects, state
+
+Each micro-batch runs the same screen as the batch job, so a stream and a
+batch over the same records give the same verdicts, and hot cards are cut
+into chunks inside a micro-batch exactly as in batch. Each card's state (its
+last genuine place and time, and the last record key it processed) is kept
+as a log of per-batch changes in Parquet, compacted into a full table every
+`compact_every` batches; it never expires. A card seen for the first time
+starts from the place and time in the stored profile table.
+
+Records of one card arrive in offset order because the topic is keyed by
+card, so a record whose key is not after the card's last processed key was
+already screened (a copy, or a replay after a restart) and is skipped.
+Records without a card are tracked the same way per topic partition.
+
+All outputs of batch N are written to folders named by N and overwritten if
+the batch is replayed, and batch N reads only state written by batches
+before N, so a replay produces the same files: the sink is idempotent and the
+checkpoint makes the query restartable at any point. After a run, the latest
+place and time of every card are merged into a new snapshot of the stored
+profile table.
+
+Per-key stateful Python operators (applyInPandasWithState) were measured at
+several milliseconds of fixed cost per card and micro-batch; running the
+vectorised batch fold per micro-batch avoids that cost.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cardsentry.config import DEFAULT_RULES, ScreenRules
-from cardsentry.operators.fold import travel_step
-from cardsentry.operators.geo import attach_coordinates, geo_dimension
+from cardsentry.config import DEFAULT_FOLD, DEFAULT_RULES, FoldSettings, ScreenRules
 from cardsentry.operators.profiles import partial_upsert, profile_defaults
-from cardsentry.operators.rules import GENUINE, stateless_reason
-from cardsentry.session import new_work_dir, ship_by_value
+from cardsentry.operators.rules import GENUINE
+from cardsentry.plans.screen import TransactionScreen
+from cardsentry.session import new_work_dir
 from cardsentry.sources.messages import parsed_records
 from cardsentry.sources.store import TableStore
 from cardsentry.sources.tables import TableSet
@@ -43,35 +52,8 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("card_id", T.LongType()),
-    T.StructField("member_id", T.StringType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("pos_id", T.StringType()),
-    T.StructField("postcode", T.StringType()),
-    T.StructField("ts", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("raw_value", T.StringType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("seen_partition", T.LongType()),
-    T.StructField("seen_offset", T.LongType()),
-    T.StructField("s_exists", T.BooleanType()),
-    T.StructField("s_has_ord", T.BooleanType()),
-    T.StructField("s_partition", T.LongType()),
-    T.StructField("s_offset", T.LongType()),
-    T.StructField("s_postcode", T.StringType()),
-    T.StructField("s_ts", T.LongType()),
-    T.StructField("s_lat", T.DoubleType()),
-    T.StructField("s_lon", T.DoubleType()),
-])
-
-VERDICT, REJECT = "verdict", "reject"
+STATE_COLUMNS = ["card_id", "seen_partition", "seen_offset", "has_state", "last_partition", "last_offset",
+                 "last_postcode", "last_txn_ts"]
 CLASSIFY_COLUMNS = ["partition", "offset", "card_id", "member_id", "amount", "pos_id", "postcode",
                     "txn_ts", "status", "reason"]
 
@@ -80,8 +62,8 @@ def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int
     """The topic's records as a stream of Parquet files (a stand-in for a Kafka source).
 
     With Kafka, use `spark.readStream.format('kafka')` with
-    `startingOffsets=earliest`; the columns `partition`, `offset` and `value`
-    have the same meaning.
+    `startingOffsets=earliest`; the columns `partition`, `offset`, `key` and
+    `value` have the same meaning.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
@@ -101,181 +83,206 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _none(v):
-    return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else v
-
-
-def _screen_group(key, pdfs, state, max_kmh: float):
-    """Screen one card's (or one null-card partition's) records of a micro-batch.
+class CardStateLog:
+    """Per-card stream state as Parquet: one change table per batch, compacted periodically.
 
-    Works on plain Python lists: a micro-batch holds few rows per card, so
-    per-group pandas operations would cost more than the screening itself.
-    """
-    frames = list(pdfs)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    part, off = pdf["partition"].tolist(), pdf["offset"].tolist()
-    order = sorted(range(len(part)), key=lambda i: (part[i], off[i]))
-
-    if state.exists:
-        seen_p, seen_o, exists, has_ord, s_part, s_off, s_pc, s_ts, s_lat, s_lon = state.get
-        seen = (seen_p, seen_o)
-    else:
-        seen = None
-        first = order[0]
-        pc0, ts0 = _none(pdf["init_postcode"].iat[first]), _none(pdf["init_ts"].iat[first])
-        exists = pc0 is not None and ts0 is not None
-        has_ord, s_part, s_off = False, 0, 0
-        s_pc, s_ts = (pc0, int(ts0)) if exists else (None, None)
-        s_lat = _none(pdf["init_lat"].iat[first]) if exists else None
-        s_lon = _none(pdf["init_lon"].iat[first]) if exists else None
-
-    card = [_none(v) for v in pdf["card_id"].tolist()]
-    member, pos = [_none(v) for v in pdf["member_id"].tolist()], [_none(v) for v in pdf["pos_id"].tolist()]
-    amount = [_none(v) for v in pdf["amount"].tolist()]
-    postcode, raw = [_none(v) for v in pdf["postcode"].tolist()], [_none(v) for v in pdf["raw_value"].tolist()]
-    refused, pre = [_none(v) for v in pdf["reject_reason"].tolist()], [_none(v) for v in pdf["pre_reason"].tolist()]
-    ts = [_none(v) for v in pdf["ts"].tolist()]
-    lat, lon = [_none(v) for v in pdf["lat"].tolist()], [_none(v) for v in pdf["lon"].tolist()]
-
-    names = [f.name for f in OUTPUT_SCHEMA.fields]
-    out = {c: [] for c in names}
-    last = None
-    for i in order:
-        k = (part[i], off[i])
-        if k == last or (seen is not None and k <= seen):
-            continue
-        last = k
-        if refused[i] is not None:
-            status, reason, kind, t = None, refused[i], REJECT, None
-        else:
-            t = int(ts[i])
-            status, reason, advances = travel_step(exists, s_pc, s_ts, s_lat, s_lon, pre[i], lat[i], lon[i],
-                                                   t, max_kmh)
-            kind = VERDICT
-            if advances:
-                exists, has_ord, s_part, s_off = True, True, k[0], k[1]
-                s_pc, s_ts, s_lat, s_lon = postcode[i], t, lat[i], lon[i]
-        for c, v in (("kind", kind), ("partition", k[0]), ("offset", k[1]),
-                     ("card_id", None if card[i] is None else int(card[i])), ("member_id", member[i]),
-                     ("amount", amount[i]), ("pos_id", pos[i]), ("postcode", postcode[i]), ("ts", t),
-                     ("status", status), ("reason", reason),
-                     ("raw_value", raw[i] if kind == REJECT else None)):
-            out[c].append(v)
-    if last is None:
-        return
-    state.update((int(last[0]), int(last[1]), exists, has_ord, s_part, s_off, s_pc, s_ts, s_lat, s_lon))
-    yield pd.DataFrame({
-        "kind": pd.Series(out["kind"], dtype=object),
-        "partition": pd.array(out["partition"], dtype="Int32"),
-        "offset": pd.array(out["offset"], dtype="Int64"),
-        "card_id": pd.array(out["card_id"], dtype="Int64"),
-        "member_id": pd.Series(out["member_id"], dtype=object),
-        "amount": pd.array(out["amount"], dtype="Float64"),
-        "pos_id": pd.Series(out["pos_id"], dtype=object),
-        "postcode": pd.Series(out["postcode"], dtype=object),
-        "ts": pd.array(out["ts"], dtype="Int64"),
-        "status": pd.Series(out["status"], dtype=object),
-        "reason": pd.Series(out["reason"], dtype=object),
-        "raw_value": pd.Series(out["raw_value"], dtype=object),
-    })
-
-
-def screen_stream(records: DataFrame, stored_profiles: DataFrame, geo_lines: DataFrame,
-                  rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
-    """Verdicts and rejects of a stream of topic records (kind 'verdict' or 'reject').
-
-    stored_profiles: card_id, credit_score, ucl, last_postcode, last_txn_ts
-    (as read by `profile_defaults`); a card without a row is unknown_card.
+    The state before batch N is the full table written at the last compaction
+    before N plus the change tables after it, the latest row per card winning.
+    Every path is a function of batch ids, so no listing is needed.
     """
-    dim = geo_dimension(geo_lines)
-    start = attach_coordinates(stored_profiles.where(F.col("last_postcode").isNotNull()
-                                                     & F.col("last_txn_ts").isNotNull()),
-                               dim, "last_postcode", "init_lat", "init_lon")
-    profiles = (stored_profiles.select("card_id", "credit_score", "ucl", F.lit(True).alias("has_profile"))
-                .join(start.select("card_id", F.col("last_postcode").alias("init_postcode"),
-                                   F.unix_seconds("last_txn_ts").alias("init_ts"), "init_lat", "init_lon"),
-                      "card_id", "left"))
-    parsed = parsed_records(records, keep_raw=True)
-    joined = parsed.join(profiles, "card_id", "left").withColumn(
-        "has_profile", F.coalesce("has_profile", F.lit(False)))
-    located = attach_coordinates(joined, dim)
-    ready = located.select(
-        "partition", "offset", "card_id", F.col("member_id").cast("string").alias("member_id"), "amount",
-        F.col("pos_id").cast("string").alias("pos_id"), "postcode", "raw_value", "reject_reason",
-        F.when(F.col("reject_reason").isNull(), stateless_reason(rules)).alias("pre_reason"),
-        F.unix_seconds("txn_ts").alias("ts"), "lat", "lon",
-        "init_postcode", "init_ts", "init_lat", "init_lon",
-        F.when(F.col("card_id").isNull(), F.col("partition")).alias("_null_card_partition"))
-    ship_by_value()
-    max_kmh = float(rules.max_kmh)
-
-    def step(key, pdfs, state):
-        return _screen_group(key, pdfs, state, max_kmh)
-
-    return ready.groupBy("card_id", "_null_card_partition").applyInPandasWithState(
-        step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-class ScreenSink:
-    """Writes each micro-batch's outputs to folders named by batch id."""
-
-    def __init__(self, root: str):
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 10):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.compact_every = max(1, int(compact_every))
+
+    def _changes(self, batch_id: int) -> str:
+        return f"{self.root}/state_changes/batch_id={batch_id}"
+
+    def _full(self, batch_id: int) -> str:
+        return f"{self.root}/state_full/batch_id={batch_id}"
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        base = (batch_id // self.compact_every) * self.compact_every - 1
+        parts = []
+        if base >= 0:
+            parts.append(self.spark.read.parquet(self._full(base)))
+        parts += [self.spark.read.parquet(self._changes(b)) for b in range(base + 1, batch_id)]
+        return _latest(parts)
+
+    def commit(self, batch_id: int, changes: DataFrame) -> None:
+        changes.select(*STATE_COLUMNS).write.mode("overwrite").parquet(self._changes(batch_id))
+        if batch_id % self.compact_every == self.compact_every - 1:
+            prior = self.before(batch_id)
+            parts = ([] if prior is None else [prior]) + [self.spark.read.parquet(self._changes(batch_id))]
+            _latest(parts).select(*STATE_COLUMNS).write.mode("overwrite").parquet(self._full(batch_id))
+
+    def current(self, last_batch_id: int) -> DataFrame | None:
+        return self.before(last_batch_id + 1)
+
+
+def _latest(parts: list[DataFrame]) -> DataFrame | None:
+    """One row per card from state tables given oldest first, the newest table winning."""
+    if not parts:
+        return None
+    if len(parts) == 1:
+        return parts[0]
+    union = parts[0].withColumn("_b", F.lit(0))
+    for i, p in enumerate(parts[1:], start=1):
+        union = union.unionByName(p.withColumn("_b", F.lit(i)))
+    latest = F.max_by(F.struct(*STATE_COLUMNS[1:]), F.col("_b"))
+    return union.groupBy("card_id").agg(latest.alias("s")).select(
+        "card_id", *[F.col("s." + c).alias(c) for c in STATE_COLUMNS[1:]])
+
+
+STATE_STRUCT = ("struct<has_state:boolean,last_partition:int,last_offset:bigint,last_postcode:string,"
+                "last_txn_ts:timestamp>")
+
+
+class ScreenBatch:
+    """The foreachBatch function: screens one micro-batch of raw topic records."""
+
+    def __init__(self, spark: SparkSession, root: str, stored_profiles: DataFrame, geo_lines: DataFrame,
+                 rules: ScreenRules = DEFAULT_RULES, settings: FoldSettings = DEFAULT_FOLD,
+                 compact_every: int = 10):
+        self.spark = spark
         self.root = root.rstrip("/")
+        self.stored = stored_profiles
+        self.geo_lines = geo_lines
+        self.rules = rules
+        self.settings = settings
+        self.state = CardStateLog(spark, self.root, compact_every)
+
+    def _progress(self, batch_id: int) -> DataFrame | None:
+        if batch_id == 0:
+            return None
+        return self.spark.read.parquet(f"{self.root}/null_card_progress/batch_id={batch_id - 1}")
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        before = self.state.before(batch_id)
+        progress = self._progress(batch_id)
+        parsed = parsed_records(records, keep_raw=True)
+        key = F.struct("partition", "offset")
+
+        # Skip records a card (or, without a card, a topic partition) has already processed.
+        carded = parsed.where(F.col("card_id").isNotNull())
+        if before is not None:
+            seen = before.select("card_id", F.struct(F.col("seen_partition").alias("partition"),
+                                                     F.col("seen_offset").alias("offset")).alias("_seen"))
+            carded = carded.join(seen, "card_id", "left").where(
+                F.col("_seen").isNull() | (key > F.col("_seen"))).drop("_seen")
+        loose = parsed.where(F.col("card_id").isNull())
+        if progress is not None:
+            loose = loose.join(F.broadcast(progress), "partition", "left").where(
+                F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))).drop("max_offset")
+        fresh = carded.unionByName(loose).persist()
+        try:
+            self._screen(fresh, before, batch_id)
+            done = fresh.where(F.col("card_id").isNull()).groupBy("partition").agg(
+                F.max("offset").alias("max_offset"))
+            if progress is not None:
+                done = done.unionByName(progress).groupBy("partition").agg(F.max("max_offset").alias("max_offset"))
+            done.coalesce(1).write.mode("overwrite").parquet(
+                f"{self.root}/null_card_progress/batch_id={batch_id}")
+        finally:
+            fresh.unpersist()
+
+    def _screen(self, fresh: DataFrame, before: DataFrame | None, batch_id: int) -> None:
+        refused = fresh.where(F.col("reject_reason").isNotNull()).dropDuplicates(["partition", "offset"])
+        refused.select("partition", "offset", "raw_value", F.col("reject_reason").alias("reason")) \
+            .write.mode("overwrite").parquet(f"{self.root}/rejects/batch_id={batch_id}")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        rows = fresh.where(F.col("reject_reason").isNull()).drop("reject_reason", "raw_value")
+        stored_start = self.stored.select("card_id", "last_postcode", "last_txn_ts")
+        if before is None:
+            start = stored_start
+        else:
+            carried = before.select(
+                "card_id", F.when(F.col("has_state"), F.col("last_postcode")).alias("last_postcode"),
+                F.when(F.col("has_state"), F.col("last_txn_ts")).alias("last_txn_ts"))
+            start = carried.unionByName(stored_start.join(before.select("card_id"), "card_id", "left_anti"))
+        profiles = self.stored.select("card_id", F.lit(None).cast("bigint").alias("member_id"),
+                                      "credit_score", "ucl")
+        screen = TransactionScreen(rows, profiles, self.geo_lines, ["partition", "offset"], self.rules,
+                                   self.settings, initial=start, hot_source=rows.select("card_id"))
+        verdicts = screen.verdicts().persist()
         try:
-            verdicts = batch.where(F.col("kind") == VERDICT).select(
-                "partition", "offset", "card_id", F.col("member_id").cast("bigint").alias("member_id"),
-                "amount", F.col("pos_id").cast("bigint").alias("pos_id"), "postcode",
-                F.timestamp_seconds("ts").alias("txn_ts"), "status", "reason")
-            verdicts.write.mode("overwrite").parquet(f"{self.root}/verdicts/batch_id={batch_id}")
-            batch.where(F.col("kind") == REJECT).select("partition", "offset", "raw_value", "reason") \
-                .write.mode("overwrite").parquet(f"{self.root}/rejects/batch_id={batch_id}")
-            latest = F.max_by(F.struct("postcode", "txn_ts", "partition", "offset"), F.struct("partition", "offset"))
-            updates = (verdicts.where(F.col("status") == GENUINE).groupBy("card_id").agg(latest.alias("u"))
-                       .select("card_id", F.col("u.postcode").alias("last_postcode"),
-                               F.col("u.txn_ts").alias("last_txn_ts"), F.col("u.partition").alias("partition"),
-                               F.col("u.offset").alias("offset")))
-            updates.write.mode("overwrite").parquet(f"{self.root}/profile_updates/batch_id={batch_id}")
+            verdicts.select(*CLASSIFY_COLUMNS).write.mode("overwrite").parquet(
+                f"{self.root}/verdicts/batch_id={batch_id}")
+            self.state.commit(batch_id, self._changes(fresh, verdicts, before))
         finally:
-            batch.unpersist()
+            verdicts.unpersist()
+
+    def _changes(self, fresh: DataFrame, verdicts: DataFrame, before: DataFrame | None) -> DataFrame:
+        """New state rows for every card with a record in this batch."""
+        key = F.struct("partition", "offset")
+        seen = fresh.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(F.max(key).alias("_seen"))
+        latest = F.max_by(F.struct("partition", "offset", "postcode", "txn_ts"), key)
+        genuine = verdicts.where(F.col("status") == GENUINE).groupBy("card_id").agg(latest.alias("_g"))
+        changes = seen.join(genuine, "card_id", "left")
+        if before is not None:
+            changes = changes.join(before.select("card_id", F.struct(*STATE_COLUMNS[3:]).alias("_p")),
+                                   "card_id", "left")
+        else:
+            changes = changes.withColumn("_p", F.lit(None).cast(STATE_STRUCT))
+        g, p = F.col("_g"), F.col("_p")
+        return changes.select(
+            "card_id", F.col("_seen.partition").alias("seen_partition"), F.col("_seen.offset").alias("seen_offset"),
+            (g.isNotNull() | F.coalesce(p["has_state"], F.lit(False))).alias("has_state"),
+            F.when(g.isNotNull(), g["partition"]).otherwise(p["last_partition"]).alias("last_partition"),
+            F.when(g.isNotNull(), g["offset"]).otherwise(p["last_offset"]).alias("last_offset"),
+            F.when(g.isNotNull(), g["postcode"]).otherwise(p["last_postcode"]).alias("last_postcode"),
+            F.when(g.isNotNull(), g["txn_ts"]).otherwise(p["last_txn_ts"]).alias("last_txn_ts"))
 
 
 def run_screen(spark: SparkSession, records: DataFrame, stored_profiles: DataFrame, geo_lines: DataFrame,
-               root: str, rules: ScreenRules = DEFAULT_RULES, available_now: bool = True):
+               root: str, rules: ScreenRules = DEFAULT_RULES, settings: FoldSettings = DEFAULT_FOLD,
+               available_now: bool = True, compact_every: int = 10):
     """Start the screening query writing below `root`; returns the StreamingQuery."""
-    out = screen_stream(records, stored_profiles, geo_lines, rules)
-    writer = (out.writeStream.foreachBatch(ScreenSink(root))
-              .option("checkpointLocation", f"{root}/checkpoint").outputMode("append"))
+    sink = ScreenBatch(spark, root, stored_profiles, geo_lines, rules, settings, compact_every)
+    writer = records.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def merge_profile_updates(spark: SparkSession, root: str, stored_profiles: DataFrame) -> DataFrame:
+def merge_profile_updates(spark: SparkSession, root: str, stored_profiles: DataFrame,
+                          last_batch_id: int, compact_every: int = 10) -> DataFrame:
     """The stored profile table with each card's latest streamed place and time written in."""
-    updates = spark.read.parquet(f"{root}/profile_updates")
-    latest = F.max_by(F.struct("last_postcode", "last_txn_ts"), F.struct("partition", "offset"))
-    per_card = updates.groupBy("card_id").agg(latest.alias("u")).select(
-        "card_id", F.col("u.last_postcode").alias("last_postcode"), F.col("u.last_txn_ts").alias("last_txn_ts"))
-    return partial_upsert(stored_profiles, per_card, ["last_postcode", "last_txn_ts"])
+    state = CardStateLog(spark, root, compact_every).current(last_batch_id)
+    updates = state.where(F.col("has_state")).select("card_id", "last_postcode", "last_txn_ts")
+    return partial_upsert(stored_profiles, updates, ["last_postcode", "last_txn_ts"])
+
+
+def last_batch_id(spark: SparkSession, root: str) -> int | None:
+    """The last batch id committed by the query whose checkpoint is below `root`."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/checkpoint/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()]
+    return max(ids) if ids else None
 
 
 def screen_topic(spark: SparkSession, topic_path: str, stored_profiles: DataFrame, geo_lines: DataFrame,
-                 root: str, rules: ScreenRules = DEFAULT_RULES,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 root: str, rules: ScreenRules = DEFAULT_RULES, settings: FoldSettings = DEFAULT_FOLD,
+                 max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
     """Screen the topic files below `topic_path` until caught up; return all verdicts in `root`.
 
     Running it again with the same `root` resumes from the checkpoint and
     screens only records not yet screened.
     """
     records = read_topic_files(spark, topic_path, max_files_per_trigger)
-    query = run_screen(spark, records, stored_profiles, geo_lines, root, rules)
+    query = run_screen(spark, records, stored_profiles, geo_lines, root, rules, settings,
+                       compact_every=compact_every)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    TableStore(spark, root).write_snapshot("card_lookup", merge_profile_updates(spark, root, stored_profiles))
+    last = last_batch_id(spark, root)
+    if last is not None:
+        TableStore(spark, root).write_snapshot(
+            "card_lookup", merge_profile_updates(spark, root, stored_profiles, last, compact_every))
     return spark.read.parquet(f"{root}/verdicts").select(*CLASSIFY_COLUMNS)
 
 
@@ -283,9 +290,9 @@ def stream_classify_job(spark: SparkSession, data_dir: str, out_dir: str | None
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Screen the topic as a stream against the stored profile table until caught up.
 
-    Verdicts, rejects and place/time updates are written below `out_dir`
-    (a new folder under the shared checkpoint folder by default), with the
-    stream's checkpoint beside them; the returned rows are all verdicts.
+    Verdicts, rejects and state are written below `out_dir` (a new folder
+    under the shared checkpoint folder by default), with the stream's
+    checkpoint beside them; the returned rows are all verdicts.
     """
     t = TableSet(spark, data_dir)
     root = out_dir or new_work_dir(spark, "stream")

@@ -46,11 +46,13 @@ def test_many_micro_batches_and_restart(spark, sf001, scratch):
     root = f"{scratch}/out"
     for p in pieces[:2]:
         os.link(p, f"{topic}/{os.path.basename(p)}")
-    screen_stream.screen_topic(spark, topic, stored, t.geo_postcodes(), root, max_files_per_trigger=1)
+    # State is compacted every 2 batches, so both the change log and full tables are read.
+    screen_stream.screen_topic(spark, topic, stored, t.geo_postcodes(), root, max_files_per_trigger=1,
+                               compact_every=2)
     for p in pieces[2:]:
         os.link(p, f"{topic}/{os.path.basename(p)}")
     rows = screen_stream.screen_topic(spark, topic, stored, t.geo_postcodes(), root,
-                                      max_files_per_trigger=1).collect()
+                                      max_files_per_trigger=1, compact_every=2).collect()
     _check(rows, model.classify_stored(sf001))
     rejects = spark.read.parquet(f"{root}/rejects").collect()
     distinct = {(m["partition"], m["offset"]) for m in model.distinct_messages(sf001)}
@@ -69,3 +71,24 @@ def test_tap_emits_each_record_once(spark, odd_dir, scratch):
     for m in distinct:
         want = None if m["value"] is None else m["value"].decode("utf-8", errors="replace")
         assert by_key[(m["partition"], m["offset"])] == want
+
+
+def test_stream_writes_back_place_and_time(spark, sf001, scratch):
+    t = TableSet(spark, sf001)
+    stored = profile_defaults(t.card_lookup())
+    rows = screen_stream.screen_topic(spark, f"{sf001}/txn_messages.parquet", stored, t.geo_postcodes(),
+                                      scratch).collect()
+    expected = {}
+    for r in sorted(rows, key=lambda r: (r.partition, r.offset)):
+        if r.status == "genuine":
+            expected[r.card_id] = (r.postcode, r.txn_ts)
+    after = spark.read.parquet(f"{scratch}/card_lookup").collect()
+    stored_rows = {r.card_id: r for r in stored.collect()}
+    assert len(after) == len(stored_rows)
+    for r in after:
+        if r.card_id in expected:
+            assert (r.last_postcode, r.last_txn_ts) == expected[r.card_id] and r.updated
+        else:
+            old = stored_rows[r.card_id]
+            assert (r.last_postcode, r.last_txn_ts) == (old.last_postcode, old.last_txn_ts) and not r.updated
+        assert r.credit_score == stored_rows[r.card_id].credit_score
