@@ -255,13 +255,17 @@ class PerCardFold:
 
         The count aggregates map-side, so even a card holding a third of all
         rows costs one partial count per task. The result has at most
-        rows / hot_rows entries.
+        rows / hot_rows entries; it is kept in memory (not on the driver) so
+        that counting it and joining it run the aggregation once.
         """
         counts = rows.groupBy("card_id").agg(F.count(F.lit(1)).alias("_n"))
-        hot = counts.where(F.col("_n") > self.settings.hot_rows).select("card_id")
-        if hot.limit(1).count() == 0:
+        hot = counts.where(F.col("_n") > self.settings.hot_rows).select("card_id", F.lit(True).alias("_hot"))
+        hot = hot.persist()
+        n_hot = hot.count()
+        if n_hot == 0:
+            hot.unpersist()
             return None
-        return bounded_broadcast(hot.withColumn("_hot", F.lit(True)), self.settings.max_broadcast_rows)
+        return F.broadcast(hot) if n_hot <= self.settings.max_broadcast_rows else hot
 
     def run(self, rows: DataFrame, initial: DataFrame | None = None, enrich=None,
             hot_source: DataFrame | None = None) -> DataFrame:
