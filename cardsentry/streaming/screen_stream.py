@@ -161,7 +161,11 @@ class ScreenBatch:
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         before = self.state.before(batch_id)
         progress = self._progress(batch_id)
+        # Parse the micro-batch once; keep the payload text only for refused
+        # records, which is all the rejects need.
         parsed = parsed_records(records, keep_raw=True)
+        parsed = parsed.withColumn(
+            "raw_value", F.when(F.col("reject_reason").isNotNull(), F.col("raw_value"))).persist()
         key = F.struct("partition", "offset")
 
         # Skip records a card (or, without a card, a topic partition) has already processed.
@@ -175,7 +179,10 @@ class ScreenBatch:
         if progress is not None:
             loose = loose.join(F.broadcast(progress), "partition", "left").where(
                 F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))).drop("max_offset")
-        fresh = carded.unionByName(loose).persist()
+        fresh = carded.unionByName(loose)
+        if before is not None or progress is not None:
+            # The skip joins would otherwise run once for every output below.
+            fresh = fresh.persist()
         try:
             self._screen(fresh, before, batch_id)
             done = fresh.where(F.col("card_id").isNull()).groupBy("partition").agg(
@@ -186,6 +193,7 @@ class ScreenBatch:
                 f"{self.root}/null_card_progress/batch_id={batch_id}")
         finally:
             fresh.unpersist()
+            parsed.unpersist()
 
     def _screen(self, fresh: DataFrame, before: DataFrame | None, batch_id: int) -> None:
         refused = fresh.where(F.col("reject_reason").isNotNull()).dropDuplicates(["partition", "offset"])
