@@ -3,8 +3,8 @@
 Distance uses the spherical law of cosines in degrees of arc, converted with
 60 nautical miles per degree, 1.1515 statute miles per nautical mile and
 1.609344 km per mile, i.e. 111.18957696 km per degree. The cosine is clamped
-to [-1, 1] so that identical places give 0 rather than NaN; a null coordinate
-gives a null distance.
+to [-1, 1] so that rounding never takes it outside acos's domain, and
+identical places give exactly 0; a null coordinate gives a null distance.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
               + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.cos(F.radians(lon1 - lon2)))
     clamped = F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0))
     known = lat1.isNotNull() & lon1.isNotNull() & lat2.isNotNull() & lon2.isNotNull()
-    return F.when(known, F.degrees(F.acos(clamped)) * F.lit(KM_PER_DEGREE))
+    same = (lat1 == lat2) & (lon1 == lon2)
+    return (F.when(known & same, F.lit(0.0))
+            .when(known, F.degrees(F.acos(clamped)) * F.lit(KM_PER_DEGREE)))
 
 
 def travel_kmh(km, hours) -> Column:
@@ -39,6 +41,8 @@ def travel_kmh(km, hours) -> Column:
 
 def great_circle_km_py(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     """The same distance for one pair, used inside the per-card fold."""
+    if lat1 == lat2 and lon1 == lon2:
+        return 0.0
     r1, r2 = math.radians(lat1), math.radians(lat2)
     cosine = math.sin(r1) * math.sin(r2) + math.cos(r1) * math.cos(r2) * math.cos(math.radians(lon1 - lon2))
     cosine = min(max(cosine, -1.0), 1.0)

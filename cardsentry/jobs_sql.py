@@ -28,7 +28,8 @@ def _time(col: str) -> str:
 def _km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     cosine = (f"sin(radians({lat1})) * sin(radians({lat2})) + cos(radians({lat1})) * cos(radians({lat2})) "
               f"* cos(radians({lon1} - {lon2}))")
-    return f"(degrees(acos(least(greatest({cosine}, -1.0), 1.0))) * 60 * 1.1515 * 1.609344)"
+    return (f"(CASE WHEN {lat1} = {lat2} AND {lon1} = {lon2} THEN 0.0 "
+            f"ELSE degrees(acos(least(greatest({cosine}, -1.0), 1.0))) * 60 * 1.1515 * 1.609344 END)")
 
 
 def _int_field(name: str) -> str:
