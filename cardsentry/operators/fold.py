@@ -32,6 +32,7 @@ cuts their lineage.
 
 from __future__ import annotations
 
+import logging
 import math
 
 import pandas as pd
@@ -50,6 +51,7 @@ FOLD_INPUT = ["card_id", "pre_reason", "postcode", "lat", "lon", "ts"]
 # Columns describing a reference (the state): s_* on input, prev_* on output.
 STATE_FIELDS = ["postcode", "ts", "lat", "lon"]
 ROW, END = "row", "end"
+LOG = logging.getLogger(__name__)
 
 
 def _state_schema_fields(prefix: str, order_fields: list[T.StructField]) -> list[T.StructField]:
@@ -396,7 +398,7 @@ class PerCardFold:
         incoming = incoming.checkpoint()
 
         n_chunks = chunks.count()
-        for _ in range(int(n_chunks) + 1):
+        for passes in range(1, int(n_chunks) + 2):
             side = bounded_broadcast(incoming.drop("_idx"), self.settings.max_broadcast_rows)
             folded = self._map(prepared.join(side, keys, "left"), keys).checkpoint()
             ends = (folded.where(F.col("kind") == END).join(chunks, keys)
@@ -416,6 +418,7 @@ class PerCardFold:
             for c in state_cols:
                 same = same & F.col("a." + c).eqNullSafe(F.col("b." + c))
             if a.join(b, keys).where(~same).limit(1).count() == 0:
+                LOG.info("hot-card fold converged after %d passes over %d chunks", passes, n_chunks)
                 return folded.drop(*chunk_cols)
             incoming = nxt
         raise AssertionError("chunked fold did not converge")  # unreachable: pass t fixes chunk t
