@@ -54,26 +54,29 @@ class TableSet:
         return self.read("txn_messages")
 
 
-def read_geo_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_geo_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Load a headerless postcode CSV with its line number (from 1).
 
     Line numbers come from the file position, so 'the first matching line'
     stays defined when the file is split across tasks: each split knows its
     byte offset, and rows are numbered in (file, offset, row) order.
     """
-    raw = (spark.read.schema(GEO_CSV_SCHEMA).option("header", "false").csv(path)
+    raw = (spark.read.schema(GEO_CSV_SCHEMA).option("header", "false").option("nullValue", null_value).csv(path)
            .withColumn("_file", F.col("_metadata.file_path"))
            .withColumn("_start", F.col("_metadata.file_block_start"))
            .withColumn("_row", F.monotonically_increasing_id()))
     return _number_lines(raw, GEO_CSV_SCHEMA.fieldNames())
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_history_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Load a headered history CSV, taking the seven columns by name.
 
     Values that do not fit their type become null instead of failing the job.
+    A field equal to `null_value` (by default an empty field) reads as null;
+    spaces inside fields are kept.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = (spark.read.option("header", "true").option("inferSchema", "false")
+           .option("nullValue", null_value).csv(path))
     typed = raw.select(
         F.col("card_id").try_cast("bigint").alias("card_id"),
         F.col("member_id").try_cast("bigint").alias("member_id"),
