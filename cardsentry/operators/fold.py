@@ -276,14 +276,15 @@ class PerCardFold:
         `initial` optionally gives card_id, s_exists, s_postcode, s_ts, s_lat,
         s_lon to start each card from (no arrival key: it predates the input).
         `enrich(df, hot)` adds per-row columns (profile, coordinates) after the
-        rows are partitioned by card; it receives hot=True for the rows of hot
-        cards, where it must use broadcast joins only.
+        rows are partitioned by card; for the rows of hot cards it receives the
+        DataFrame of hot card ids (card_id, a few rows) instead of None, and
+        must then use broadcast joins only.
         `hot_source`, when given, is a cheaper DataFrame with a card_id column
         whose per-card counts stand in for the rows' own when finding hot
         cards (say, the topic's message keys, which need no JSON parse).
         Which cards count as hot never changes the result, only the plan.
         """
-        enrich = enrich or (lambda df, hot: df)
+        enrich = enrich or (lambda df, hot_ids: df)
         self._order_types = {c: rows.schema[c].dataType for c in self.order_cols}
         hot = self.hot_cards(rows if hot_source is None else hot_source)
         if hot is None:
@@ -291,7 +292,9 @@ class PerCardFold:
         tagged = rows.join(hot, "card_id", "left")
         cold = tagged.where(F.col("_hot").isNull()).drop("_hot")
         warm = tagged.where(F.col("_hot")).drop("_hot")
-        folded = self._fold_whole(cold, initial, enrich).unionByName(self._fold_chunked(warm, initial, enrich))
+        hot_ids = hot.select("card_id")
+        folded = self._fold_whole(cold, initial, enrich).unionByName(
+            self._fold_chunked(warm, initial, enrich, hot_ids))
         return self._decode_carry(folded)
 
     # Nullable whole-number columns would reach pandas as float64 and lose
@@ -360,14 +363,14 @@ class PerCardFold:
         # An explicit repartition by card: adaptive execution neither coalesces
         # it into too few Python tasks nor splits a card across tasks.
         placed = rows.repartition(self._partitions(rows), "card_id")
-        prepared = self._encode_carry(enrich(placed, False))
+        prepared = self._encode_carry(enrich(placed, None))
         return self._map(self._with_initial(prepared, initial), ["card_id"])
 
     # -- hot cards ----------------------------------------------------------
     def _chunk_cols(self) -> list[str]:
         return [f"_chunk{i}" for i in range(len(self.order_cols))]
 
-    def _fold_chunked(self, rows: DataFrame, initial: DataFrame | None, enrich) -> DataFrame:
+    def _fold_chunked(self, rows: DataFrame, initial: DataFrame | None, enrich, hot_ids: DataFrame) -> DataFrame:
         chunk_cols = self._chunk_cols()
         keys = ["card_id", *chunk_cols]
         last = self.order_cols[-1]
@@ -379,7 +382,7 @@ class PerCardFold:
         # One shuffle spreads the chunks over tasks; the checkpoint keeps the
         # enriched, sorted rows for every pass without recomputing them.
         placed = chunked.repartition(self._partitions(rows), *keys)
-        prepared = self._encode_carry(enrich(placed, True))
+        prepared = self._encode_carry(enrich(placed, hot_ids))
         prepared = prepared.sortWithinPartitions(*keys, *self.order_cols).checkpoint()
 
         chunks = prepared.select(*keys).distinct()

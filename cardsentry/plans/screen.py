@@ -55,12 +55,11 @@ class TransactionScreen:
     def _dimension(self) -> DataFrame:
         return geo_dimension(self.geo_lines)
 
-    def _enrich(self, rows: DataFrame, hot: bool) -> DataFrame:
+    def _enrich(self, rows: DataFrame, hot_ids: DataFrame | None) -> DataFrame:
         prof = screening_profiles(self.profiles).withColumn("has_profile", F.lit(True))
-        if hot:
+        if hot_ids is not None:
             # Few cards: restrict their profiles by a broadcast semi-join and
             # broadcast the result, so the hot rows are never shuffled by card.
-            hot_ids = rows.select("card_id").distinct()
             prof = F.broadcast(prof.join(F.broadcast(hot_ids), "card_id", "left_semi"))
         joined = rows.join(prof, "card_id", "left").withColumn(
             "has_profile", F.coalesce("has_profile", F.lit(False)))

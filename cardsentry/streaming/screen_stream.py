@@ -71,6 +71,24 @@ def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(exact_glob(path))
 
 
+def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
+                     max_offsets_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
+    """The topic's records from Kafka, from the earliest offset, as the screen reads them.
+
+    Needs the spark-sql-kafka connector on the classpath. Broker addresses and
+    any security settings are parameters; nothing is built in.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select("partition", "offset", F.col("timestamp").alias("msg_ts"), "key", "value")
+
+
 def exact_glob(path: str) -> str:
     """A glob matching exactly `path`.
 
