@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardsentry.operators.joins import bounded_broadcast
+
 # Headerless postcode file: postcode, latitude, longitude, place, region.
 GEO_CSV_SCHEMA = T.StructType([
     T.StructField("postcode", T.StringType()),
@@ -105,6 +107,6 @@ def _number_lines(df: DataFrame, columns: list[str]) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")))
     order = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bases = splits.withColumn("_base", F.sum("_n").over(order) - F.col("_n")).drop("_n")
-    numbered = df.join(F.broadcast(bases), ["_file", "_start"])
+    numbered = df.join(bounded_broadcast(bases, 2_000_000), ["_file", "_start"])
     line_no = (F.col("_base") + (F.col("_row") - F.col("_first")) + 1).cast("bigint")
     return numbered.select(line_no.alias("line_no"), *columns)
