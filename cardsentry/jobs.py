@@ -136,10 +136,18 @@ def unknown_postcode_report_job(spark: SparkSession, data_dir: str) -> DataFrame
 # -- profiles ------------------------------------------------------------------
 
 def profile_build_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One profile per scored card, written as the keyed profile table."""
+    """One profile per scored card, written into the stored profile table by card.
+
+    A rebuilt card's stored row is replaced whole (its place and time are
+    cleared); cards not rebuilt keep theirs. Returns the built profiles.
+    """
     t = TableSet(spark, data_dir)
     built = prof_ops.profile_build(t.card_member(), t.member_score())
-    return _store(spark, out_dir).write_snapshot("profiles", built)
+    store = _store(spark, out_dir)
+    stored = store.write_snapshot("profiles", built)
+    merged = prof_ops.keyed_upsert(_stored_profiles(t), _rebuilt_profiles(t))
+    store.write_snapshot("card_lookup", merged)
+    return stored
 
 
 def unscored_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
