@@ -77,13 +77,6 @@ def reject_quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _store(spark, out_dir).write_snapshot("rejects", out)
 
 
-def raw_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct record's payload as text."""
-    t = TableSet(spark, data_dir)
-    from cardsentry.sources.messages import decode_payload
-    return distinct_records(decode_payload(t.txn_messages()))
-
-
 # -- postcodes -----------------------------------------------------------------
 
 def postcode_key_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,6 @@ cuts their lineage.
 from __future__ import annotations
 
 import logging
-import math
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -48,8 +47,6 @@ from cardsentry.session import ship_by_value
 
 # Columns every input row must carry besides the arrival-order columns.
 FOLD_INPUT = ["card_id", "pre_reason", "postcode", "lat", "lon", "ts"]
-# Columns describing a reference (the state): s_* on input, prev_* on output.
-STATE_FIELDS = ["postcode", "ts", "lat", "lon"]
 ROW, END = "row", "end"
 LOG = logging.getLogger(__name__)
 
@@ -64,20 +61,6 @@ def _state_schema_fields(prefix: str, order_fields: list[T.StructField]) -> list
     return fields
 
 
-def _py(v):
-    """A pandas cell as a plain Python value, None for missing."""
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v.item() if hasattr(v, "item") else v
-
-
 def _values(series: pd.Series) -> list:
     """Column values as Python objects with NaN and NA turned into None."""
     return [None if v is None or v != v or v is pd.NA else v for v in series.tolist()]
@@ -434,8 +417,3 @@ class PerCardFold:
             F.coalesce("s_has_ord", F.lit(False)).alias("s_has_ord"),
             *[F.coalesce("s_" + c, F.lit(0).cast(types[c])).alias("s_" + c) for c in self.order_cols],
             "s_postcode", "s_ts", "s_lat", "s_lon")
-
-
-def fold_input(df: DataFrame, ts_col: str = "txn_ts") -> DataFrame:
-    """Add the epoch-seconds column the fold compares."""
-    return df.withColumn("ts", F.unix_seconds(F.col(ts_col)))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.cells import cell_double, cell_int, cell_text, cell_time
 
-PROFILE_COLUMNS = ["card_id", "member_id", "credit_score", "ucl", "postcode", "last_txn_ts"]
 STORED_COLUMNS = ["card_id", "credit_score", "ucl", "last_postcode", "last_txn_ts"]
 
 
