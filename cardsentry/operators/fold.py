@@ -103,94 +103,105 @@ def fold_partitions(batches, order_cols: list[str], group_cols: list[str], max_k
     one batch however long a card's history is. Copies (equal group and
     arrival key) count once. For each group, one output row per distinct input
     row (kind 'row') and one 'end' row with the outgoing reference.
+
+    Only the verdict and the reference are computed row by row; key and carry
+    columns are taken from the input by index.
     """
+    prev_order = ["prev_" + c for c in order_cols]
     names = ["card_id", *group_cols[1:], *order_cols, "kind", "status", "reason", "prev_exists",
-             *["prev_" + c for c in order_cols], "prev_postcode", "prev_ts", "prev_lat", "prev_lon",
-             *[c for c, _ in carry]]
+             *prev_order, "prev_postcode", "prev_ts", "prev_lat", "prev_lon", *[c for c, _ in carry]]
     kinds = {"card_id": "int", "kind": "str", "status": "str", "reason": "str", "prev_exists": "bool",
              "prev_postcode": "str", "prev_ts": "int", "prev_lat": "float", "prev_lon": "float"}
     kinds.update({c: "int" for c in group_cols[1:]})
     kinds.update({c: "int" for c in order_cols})
-    kinds.update({"prev_" + c: "int" for c in order_cols})
+    kinds.update({c: "int" for c in prev_order})
     kinds.update(dict(carry))
+    taken = ["card_id", *group_cols[1:], *order_cols, *[c for c, _ in carry]]
+    single_order = len(order_cols) == 1
 
     cur_key = None
     last_ord = None
     exists, s_ord, s_pc, s_ts, s_lat, s_lon = False, None, None, None, None, None
 
-    def end_row(key):
-        row = {"card_id": key[0], "kind": END, "status": None, "reason": None, "prev_exists": exists,
-               "prev_postcode": s_pc, "prev_ts": s_ts, "prev_lat": s_lat, "prev_lon": s_lon}
+    def end_row(key) -> dict:
+        row = dict.fromkeys(names)
+        row.update({"card_id": key[0], "kind": END, "prev_exists": exists, "prev_postcode": s_pc,
+                    "prev_ts": s_ts, "prev_lat": s_lat, "prev_lon": s_lon})
         for c, v in zip(group_cols[1:], key[1:]):
             row[c] = v
-        for k, c in enumerate(order_cols):
-            row[c] = None
-            row["prev_" + c] = None if s_ord is None else s_ord[k]
-        for c, _ in carry:
-            row[c] = None
+        for k, c in enumerate(prev_order):
+            row[c] = None if s_ord is None else s_ord[k]
         return row
 
+    def frame(rows: list[dict]) -> pd.DataFrame:
+        return pd.DataFrame({c: _column([r[c] for r in rows], kinds[c]) for c in names})
+
     for pdf in batches:
-        if len(pdf) == 0:
+        n = len(pdf)
+        if n == 0:
             continue
-        g = [[int(v) for v in pdf[c].tolist()] for c in group_cols]
-        o = [[int(v) for v in pdf[c].tolist()] for c in order_cols]
+        groups = list(zip(*[pdf[c].tolist() for c in group_cols]))
+        orders = pdf[order_cols[0]].tolist() if single_order else list(zip(*[pdf[c].tolist() for c in order_cols]))
         pre = _values(pdf["pre_reason"])
         pcs = _values(pdf["postcode"])
         lats, lons = _values(pdf["lat"]), _values(pdf["lon"])
-        tss = [int(v) for v in pdf["ts"].tolist()]
+        tss = pdf["ts"].tolist()
         st_exists = pdf["s_exists"].tolist()
         st_has_ord = pdf["s_has_ord"].tolist()
-        st_ord = [pdf["s_" + c].tolist() for c in order_cols]
+        st_ord = list(zip(*[pdf["s_" + c].tolist() for c in order_cols]))
         st_pc, st_ts = _values(pdf["s_postcode"]), _values(pdf["s_ts"])
         st_lat, st_lon = _values(pdf["s_lat"]), _values(pdf["s_lon"])
-        carried = {c: _values(pdf[c]) for c, _ in carry}
 
-        out = {c: [] for c in names}
-        for i in range(len(pdf)):
-            key = tuple(col[i] for col in g)
+        kept, ends = [], []
+        status, reason, p_exists, p_ord = [], [], [], []
+        p_pc, p_ts, p_lat, p_lon = [], [], [], []
+        for i in range(n):
+            key = groups[i]
             if key != cur_key:
                 if cur_key is not None:
-                    for c, v in end_row(cur_key).items():
-                        out[c].append(v)
+                    ends.append(end_row(cur_key))
                 cur_key, last_ord = key, None
                 exists = bool(st_exists[i])
-                s_ord = [int(col[i]) for col in st_ord] if st_has_ord[i] else None
+                s_ord = [int(v) for v in st_ord[i]] if st_has_ord[i] else None
                 s_pc = st_pc[i]
                 s_ts = None if st_ts[i] is None else int(st_ts[i])
                 s_lat, s_lon = st_lat[i], st_lon[i]
-            ord_i = tuple(col[i] for col in o)
+            ord_i = orders[i]
             if ord_i == last_ord:
                 continue
             last_ord = ord_i
-
-            out["card_id"].append(key[0])
-            for c, v in zip(group_cols[1:], key[1:]):
-                out[c].append(v)
-            for k, c in enumerate(order_cols):
-                out[c].append(ord_i[k])
-                out["prev_" + c].append(None if s_ord is None else s_ord[k])
-            out["kind"].append(ROW)
-            out["prev_exists"].append(exists)
-            out["prev_postcode"].append(s_pc)
-            out["prev_ts"].append(s_ts)
-            out["prev_lat"].append(s_lat)
-            out["prev_lon"].append(s_lon)
-            for c, _ in carry:
-                out[c].append(carried[c][i])
-
-            status, reason, advances = travel_step(exists, s_pc, s_ts, s_lat, s_lon, pre[i], lats[i], lons[i],
-                                                   tss[i], max_kmh)
-            out["status"].append(status)
-            out["reason"].append(reason)
+            kept.append(i)
+            p_exists.append(exists)
+            p_ord.append(s_ord)
+            p_pc.append(s_pc)
+            p_ts.append(s_ts)
+            p_lat.append(s_lat)
+            p_lon.append(s_lon)
+            verdict, why, advances = travel_step(exists, s_pc, s_ts, s_lat, s_lon, pre[i], lats[i], lons[i],
+                                                 tss[i], max_kmh)
+            status.append(verdict)
+            reason.append(why)
             if advances:
-                exists, s_ord = True, list(ord_i)
+                exists = True
+                s_ord = [ord_i] if single_order else list(ord_i)
                 s_pc, s_ts, s_lat, s_lon = pcs[i], tss[i], lats[i], lons[i]
-        yield pd.DataFrame({c: _column(out[c], kinds[c]) for c in names})
+
+        out = {c: pdf[c].to_numpy()[kept] for c in taken}
+        out["kind"] = ROW
+        out["status"], out["reason"] = status, reason
+        out["prev_exists"] = p_exists
+        for k, c in enumerate(prev_order):
+            out[c] = pd.array([None if o is None else o[k] for o in p_ord], dtype="Int64")
+        out["prev_postcode"] = pd.Series(p_pc, dtype=object)
+        out["prev_ts"] = pd.array(p_ts, dtype="Int64")
+        out["prev_lat"] = pd.array(p_lat, dtype="Float64")
+        out["prev_lon"] = pd.array(p_lon, dtype="Float64")
+        yield pd.DataFrame({c: out[c] for c in names})
+        if ends:
+            yield frame(ends)
 
     if cur_key is not None:
-        last = end_row(cur_key)
-        yield pd.DataFrame({c: _column([last[c]], kinds[c]) for c in names})
+        yield frame([end_row(cur_key)])
 
 
 class PerCardFold:
