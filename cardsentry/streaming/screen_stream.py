@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.config import DEFAULT_FOLD, DEFAULT_RULES, FoldSettings, ScreenRules
+from cardsentry.operators.joins import bounded_broadcast
 from cardsentry.operators.profiles import partial_upsert, profile_defaults
 from cardsentry.operators.rules import GENUINE
 from cardsentry.plans.screen import TransactionScreen
@@ -177,7 +178,7 @@ class ScreenBatch:
         return self.spark.read.parquet(f"{self.root}/null_card_progress/batch_id={batch_id - 1}")
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        before = self.state.before(batch_id)
+        state_log = self.state.before(batch_id)
         progress = self._progress(batch_id)
         # Parse the micro-batch once; keep the payload text only for refused
         # records, which is all the rejects need.
@@ -186,6 +187,15 @@ class ScreenBatch:
             "raw_value", F.when(F.col("reject_reason").isNotNull(), F.col("raw_value"))).persist()
         key = F.struct("partition", "offset")
 
+        # Only the state of cards in this micro-batch is needed: a semi-join with
+        # the batch's (broadcast, counted) card list filters the state table as
+        # it is scanned, so the full state is never shuffled.
+        before = None
+        if state_log is not None:
+            cards = parsed.where(F.col("card_id").isNotNull()).select("card_id").distinct()
+            before = state_log.join(bounded_broadcast(cards, self.settings.max_broadcast_rows),
+                                    "card_id", "left_semi").persist()
+
         # Skip records a card (or, without a card, a topic partition) has already processed.
         carded = parsed.where(F.col("card_id").isNotNull())
         if before is not None:
@@ -212,6 +222,8 @@ class ScreenBatch:
         finally:
             fresh.unpersist()
             parsed.unpersist()
+            if before is not None:
+                before.unpersist()
 
     def _screen(self, fresh: DataFrame, before: DataFrame | None, batch_id: int) -> None:
         refused = fresh.where(F.col("reject_reason").isNotNull()).dropDuplicates(["partition", "offset"])
