@@ -1,0 +1,234 @@
+"""The screening stream with card state in Spark's state store.
+
+    topic stream -> parse -> stream-static joins (stored profiles, postcodes)
+      -> groupBy(card).applyInPandasWithState(screen step) -> foreachBatch sink
+
+An alternative to `screen_stream` for very many cards and small micro-batches:
+each card's last genuine place and time, and the last record key it
+processed, live in the state store (RocksDB when configured), so a
+micro-batch touches only the state of its own cards and never scans a state
+table. The price is a fixed cost per card and micro-batch in the Python
+worker, which `screen_stream` avoids by folding whole partitions at once.
+Records without a card are grouped by topic partition. A card seen for the
+first time starts from the place and time in the stored profile table; state
+never expires.
+
+Both give the same verdicts as the batch screen; the sink writes each
+micro-batch's outputs to folders named by batch id (overwritten on replay).
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from cardsentry.config import DEFAULT_RULES, ScreenRules
+from cardsentry.operators.fold import travel_step
+from cardsentry.operators.geo import attach_coordinates, geo_dimension
+from cardsentry.operators.profiles import partial_upsert
+from cardsentry.operators.rules import GENUINE, stateless_reason
+from cardsentry.session import ship_by_value
+from cardsentry.sources.messages import parsed_records
+from cardsentry.sources.store import TableStore
+from cardsentry.streaming.screen_stream import CLASSIFY_COLUMNS, read_topic_files
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("card_id", T.LongType()),
+    T.StructField("member_id", T.StringType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("pos_id", T.StringType()),
+    T.StructField("postcode", T.StringType()),
+    T.StructField("ts", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("raw_value", T.StringType()),
+])
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("seen_partition", T.LongType()),
+    T.StructField("seen_offset", T.LongType()),
+    T.StructField("s_exists", T.BooleanType()),
+    T.StructField("s_has_ord", T.BooleanType()),
+    T.StructField("s_partition", T.LongType()),
+    T.StructField("s_offset", T.LongType()),
+    T.StructField("s_postcode", T.StringType()),
+    T.StructField("s_ts", T.LongType()),
+    T.StructField("s_lat", T.DoubleType()),
+    T.StructField("s_lon", T.DoubleType()),
+])
+
+VERDICT, REJECT = "verdict", "reject"
+
+
+def _none(v):
+    return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else v
+
+
+def _screen_group(key, pdfs, state, max_kmh: float):
+    """Screen one card's (or one null-card partition's) records of a micro-batch.
+
+    Works on plain Python lists: a micro-batch holds few rows per card, so
+    per-group pandas operations would cost more than the screening itself.
+    """
+    frames = list(pdfs)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    part, off = pdf["partition"].tolist(), pdf["offset"].tolist()
+    order = sorted(range(len(part)), key=lambda i: (part[i], off[i]))
+
+    if state.exists:
+        seen_p, seen_o, exists, has_ord, s_part, s_off, s_pc, s_ts, s_lat, s_lon = state.get
+        seen = (seen_p, seen_o)
+    else:
+        seen = None
+        first = order[0]
+        pc0, ts0 = _none(pdf["init_postcode"].iat[first]), _none(pdf["init_ts"].iat[first])
+        exists = pc0 is not None and ts0 is not None
+        has_ord, s_part, s_off = False, 0, 0
+        s_pc, s_ts = (pc0, int(ts0)) if exists else (None, None)
+        s_lat = _none(pdf["init_lat"].iat[first]) if exists else None
+        s_lon = _none(pdf["init_lon"].iat[first]) if exists else None
+
+    card = [_none(v) for v in pdf["card_id"].tolist()]
+    member, pos = [_none(v) for v in pdf["member_id"].tolist()], [_none(v) for v in pdf["pos_id"].tolist()]
+    amount = [_none(v) for v in pdf["amount"].tolist()]
+    postcode, raw = [_none(v) for v in pdf["postcode"].tolist()], [_none(v) for v in pdf["raw_value"].tolist()]
+    refused, pre = [_none(v) for v in pdf["reject_reason"].tolist()], [_none(v) for v in pdf["pre_reason"].tolist()]
+    ts = [_none(v) for v in pdf["ts"].tolist()]
+    lat, lon = [_none(v) for v in pdf["lat"].tolist()], [_none(v) for v in pdf["lon"].tolist()]
+
+    names = [f.name for f in OUTPUT_SCHEMA.fields]
+    out = {c: [] for c in names}
+    last = None
+    for i in order:
+        k = (part[i], off[i])
+        if k == last or (seen is not None and k <= seen):
+            continue
+        last = k
+        if refused[i] is not None:
+            status, reason, kind, t = None, refused[i], REJECT, None
+        else:
+            t = int(ts[i])
+            status, reason, advances = travel_step(exists, s_pc, s_ts, s_lat, s_lon, pre[i], lat[i], lon[i],
+                                                   t, max_kmh)
+            kind = VERDICT
+            if advances:
+                exists, has_ord, s_part, s_off = True, True, k[0], k[1]
+                s_pc, s_ts, s_lat, s_lon = postcode[i], t, lat[i], lon[i]
+        for c, v in (("kind", kind), ("partition", k[0]), ("offset", k[1]),
+                     ("card_id", None if card[i] is None else int(card[i])), ("member_id", member[i]),
+                     ("amount", amount[i]), ("pos_id", pos[i]), ("postcode", postcode[i]), ("ts", t),
+                     ("status", status), ("reason", reason),
+                     ("raw_value", raw[i] if kind == REJECT else None)):
+            out[c].append(v)
+    if last is None:
+        return
+    state.update((int(last[0]), int(last[1]), exists, has_ord, s_part, s_off, s_pc, s_ts, s_lat, s_lon))
+    yield pd.DataFrame({
+        "kind": pd.Series(out["kind"], dtype=object),
+        "partition": pd.array(out["partition"], dtype="Int32"),
+        "offset": pd.array(out["offset"], dtype="Int64"),
+        "card_id": pd.array(out["card_id"], dtype="Int64"),
+        "member_id": pd.Series(out["member_id"], dtype=object),
+        "amount": pd.array(out["amount"], dtype="Float64"),
+        "pos_id": pd.Series(out["pos_id"], dtype=object),
+        "postcode": pd.Series(out["postcode"], dtype=object),
+        "ts": pd.array(out["ts"], dtype="Int64"),
+        "status": pd.Series(out["status"], dtype=object),
+        "reason": pd.Series(out["reason"], dtype=object),
+        "raw_value": pd.Series(out["raw_value"], dtype=object),
+    })
+
+
+def screen_stream_keyed(records: DataFrame, stored_profiles: DataFrame, geo_lines: DataFrame,
+                  rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
+    """Verdicts and rejects of a stream of topic records (kind 'verdict' or 'reject').
+
+    stored_profiles: card_id, credit_score, ucl, last_postcode, last_txn_ts
+    (as read by `profile_defaults`); a card without a row is unknown_card.
+    """
+    dim = geo_dimension(geo_lines)
+    start = attach_coordinates(stored_profiles.where(F.col("last_postcode").isNotNull()
+                                                     & F.col("last_txn_ts").isNotNull()),
+                               dim, "last_postcode", "init_lat", "init_lon")
+    profiles = (stored_profiles.select("card_id", "credit_score", "ucl", F.lit(True).alias("has_profile"))
+                .join(start.select("card_id", F.col("last_postcode").alias("init_postcode"),
+                                   F.unix_seconds("last_txn_ts").alias("init_ts"), "init_lat", "init_lon"),
+                      "card_id", "left"))
+    parsed = parsed_records(records, keep_raw=True)
+    joined = parsed.join(profiles, "card_id", "left").withColumn(
+        "has_profile", F.coalesce("has_profile", F.lit(False)))
+    located = attach_coordinates(joined, dim)
+    ready = located.select(
+        "partition", "offset", "card_id", F.col("member_id").cast("string").alias("member_id"), "amount",
+        F.col("pos_id").cast("string").alias("pos_id"), "postcode", "raw_value", "reject_reason",
+        F.when(F.col("reject_reason").isNull(), stateless_reason(rules)).alias("pre_reason"),
+        F.unix_seconds("txn_ts").alias("ts"), "lat", "lon",
+        "init_postcode", "init_ts", "init_lat", "init_lon",
+        F.when(F.col("card_id").isNull(), F.col("partition")).alias("_null_card_partition"))
+    ship_by_value()
+    max_kmh = float(rules.max_kmh)
+
+    def step(key, pdfs, state):
+        return _screen_group(key, pdfs, state, max_kmh)
+
+    return ready.groupBy("card_id", "_null_card_partition").applyInPandasWithState(
+        step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+class KeyedStateSink:
+    """Writes each micro-batch's verdicts, rejects and place/time updates by batch id."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            verdicts = batch.where(F.col("kind") == VERDICT).select(
+                "partition", "offset", "card_id", F.col("member_id").cast("bigint").alias("member_id"),
+                "amount", F.col("pos_id").cast("bigint").alias("pos_id"), "postcode",
+                F.timestamp_seconds("ts").alias("txn_ts"), "status", "reason")
+            verdicts.write.mode("overwrite").parquet(f"{self.root}/verdicts/batch_id={batch_id}")
+            batch.where(F.col("kind") == REJECT).select("partition", "offset", "raw_value", "reason") \
+                .write.mode("overwrite").parquet(f"{self.root}/rejects/batch_id={batch_id}")
+            key = F.struct("partition", "offset")
+            latest = F.max_by(F.struct("postcode", "txn_ts", "partition", "offset"), key)
+            updates = (verdicts.where(F.col("status") == GENUINE).groupBy("card_id").agg(latest.alias("u"))
+                       .select("card_id", F.col("u.postcode").alias("last_postcode"),
+                               F.col("u.txn_ts").alias("last_txn_ts"), F.col("u.partition").alias("partition"),
+                               F.col("u.offset").alias("offset")))
+            updates.write.mode("overwrite").parquet(f"{self.root}/profile_updates/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+
+def screen_topic_keyed_state(spark: SparkSession, topic_path: str, stored_profiles: DataFrame,
+                             geo_lines: DataFrame, root: str, rules: ScreenRules = DEFAULT_RULES,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Screen the topic files until caught up with state in the state store; return all verdicts.
+
+    Running it again with the same `root` resumes from the checkpoint. The
+    stored profile table gets the latest genuine place and time of every card
+    screened, as a new snapshot below `root`.
+    """
+    records = read_topic_files(spark, topic_path, max_files_per_trigger)
+    out = screen_stream_keyed(records, stored_profiles, geo_lines, rules)
+    query = (out.writeStream.foreachBatch(KeyedStateSink(root))
+             .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    updates = spark.read.parquet(f"{root}/profile_updates")
+    latest = F.max_by(F.struct("last_postcode", "last_txn_ts"), F.struct("partition", "offset"))
+    per_card = updates.groupBy("card_id").agg(latest.alias("u")).select(
+        "card_id", F.col("u.last_postcode").alias("last_postcode"), F.col("u.last_txn_ts").alias("last_txn_ts"))
+    TableStore(spark, root).write_snapshot(
+        "card_lookup", partial_upsert(stored_profiles, per_card, ["last_postcode", "last_txn_ts"]))
+    return spark.read.parquet(f"{root}/verdicts").select(*CLASSIFY_COLUMNS)

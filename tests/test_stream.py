@@ -92,3 +92,24 @@ def test_stream_writes_back_place_and_time(spark, sf001, scratch):
             old = stored_rows[r.card_id]
             assert (r.last_postcode, r.last_txn_ts) == (old.last_postcode, old.last_txn_ts) and not r.updated
         assert r.credit_score == stored_rows[r.card_id].credit_score
+
+
+def test_keyed_state_stream_with_restart(spark, sf001, scratch):
+    from cardsentry.streaming import keyed_state
+
+    topic = f"{scratch}/topic"
+    staging = f"{scratch}/staging"
+    os.makedirs(topic)
+    os.makedirs(staging)
+    pieces = _split_topic(sf001, staging, 4)
+    t = TableSet(spark, sf001)
+    stored = profile_defaults(t.card_lookup())
+    root = f"{scratch}/out"
+    for p in pieces[:2]:
+        os.link(p, f"{topic}/{os.path.basename(p)}")
+    keyed_state.screen_topic_keyed_state(spark, topic, stored, t.geo_postcodes(), root, max_files_per_trigger=1)
+    for p in pieces[2:]:
+        os.link(p, f"{topic}/{os.path.basename(p)}")
+    rows = keyed_state.screen_topic_keyed_state(spark, topic, stored, t.geo_postcodes(), root,
+                                                max_files_per_trigger=1).collect()
+    _check(rows, model.classify_stored(sf001))
