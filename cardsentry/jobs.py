@@ -376,7 +376,7 @@ def stored_profile_screen(spark: SparkSession, data_dir: str, rules: ScreenRules
     stored = _stored_profiles(t)
     profiles = stored.select("card_id", F.lit(None).cast("bigint").alias("member_id"), "credit_score", "ucl")
     parsed = parsed_records(t.txn_messages(), keep_raw=True)
-    rows = keep(parsed).drop("raw_value")
+    rows = distinct_records(keep(parsed).drop("raw_value"))
     screen = scr.TransactionScreen(rows, profiles, t.geo_postcodes(), TOPIC_ORDER, rules, settings,
                                    initial=stored.select("card_id", "last_postcode", "last_txn_ts"),
                                    hot_source=scr.message_cards(t.txn_messages()))
@@ -464,7 +464,7 @@ def rule_threshold_sweep_job(spark: SparkSession, data_dir: str,
     t = TableSet(spark, data_dir)
     profiles = prof_ops.profile_build(t.card_member(), t.member_score())
     # Parse once and cut the lineage, so every setting reads the same rows.
-    rows = screenable(parsed_records(t.txn_messages())).checkpoint()
+    rows = distinct_records(screenable(parsed_records(t.txn_messages()))).checkpoint()
     hot_source = scr.message_cards(t.txn_messages())
     parts = []
     for min_score, max_kmh in pairs:

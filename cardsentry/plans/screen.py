@@ -24,7 +24,7 @@ from cardsentry.operators.geo import attach_coordinates, geo_dimension
 from cardsentry.operators.joins import bounded_broadcast
 from cardsentry.operators.profiles import screening_profiles
 from cardsentry.operators.rules import GENUINE, SCORE, SPEED, TIME_ORDER, UCL, UNKNOWN_CARD, stateless_reason
-from cardsentry.sources.messages import parsed_records, rejects, screenable
+from cardsentry.sources.messages import distinct_records, parsed_records, rejects, screenable
 
 VERDICT_COLUMNS = ["card_id", "member_id", "amount", "pos_id", "postcode", "txn_ts", "status", "reason"]
 
@@ -58,9 +58,10 @@ class TransactionScreen:
     def _enrich(self, rows: DataFrame, hot_ids: DataFrame | None) -> DataFrame:
         prof = screening_profiles(self.profiles).withColumn("has_profile", F.lit(True))
         if hot_ids is not None:
-            # Few cards: restrict their profiles by a broadcast semi-join and
-            # broadcast the result, so the hot rows are never shuffled by card.
-            prof = F.broadcast(prof.join(F.broadcast(hot_ids), "card_id", "left_semi"))
+            # Few cards: restrict the profiles to them and broadcast the result
+            # (one row per hot card, counted), so hot rows are never shuffled by card.
+            prof = bounded_broadcast(prof.join(hot_ids, "card_id", "left_semi"),
+                                     self.settings.max_broadcast_rows)
         joined = rows.join(prof, "card_id", "left").withColumn(
             "has_profile", F.coalesce("has_profile", F.lit(False)))
         located = attach_coordinates(joined, self._dimension(),
@@ -171,7 +172,9 @@ def topic_screen(messages: DataFrame, profiles: DataFrame, geo_lines: DataFrame,
                  initial: DataFrame | None = None) -> tuple[TransactionScreen, DataFrame]:
     """The screen over topic records, and the rejects it refuses to judge."""
     parsed = parsed_records(messages, keep_raw=True)
-    rows = screenable(parsed).drop("raw_value")
+    # Copies of a record are combined map-side here, before the shuffle by
+    # card, so even a record captured very many times costs one row per task.
+    rows = distinct_records(screenable(parsed).drop("raw_value"))
     screen = TransactionScreen(rows, profiles, geo_lines, ["partition", "offset"], rules, settings, initial,
                                hot_source=message_cards(messages))
     return screen, rejects(parsed)

@@ -41,7 +41,7 @@ from cardsentry.operators.profiles import partial_upsert, profile_defaults
 from cardsentry.operators.rules import GENUINE
 from cardsentry.plans.screen import TransactionScreen
 from cardsentry.session import new_work_dir
-from cardsentry.sources.messages import parsed_records
+from cardsentry.sources.messages import distinct_records, parsed_records
 from cardsentry.sources.store import TableStore
 from cardsentry.sources.tables import TableSet
 
@@ -230,7 +230,7 @@ class ScreenBatch:
         refused.select("partition", "offset", "raw_value", F.col("reject_reason").alias("reason")) \
             .write.mode("overwrite").parquet(f"{self.root}/rejects/batch_id={batch_id}")
 
-        rows = fresh.where(F.col("reject_reason").isNull()).drop("reject_reason", "raw_value")
+        rows = distinct_records(fresh.where(F.col("reject_reason").isNull()).drop("reject_reason", "raw_value"))
         stored_start = self.stored.select("card_id", "last_postcode", "last_txn_ts")
         if before is None:
             start = stored_start
