@@ -54,10 +54,13 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's own splits.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def parse_transactions(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
