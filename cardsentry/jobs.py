@@ -21,12 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.config import DEFAULT_FOLD, DEFAULT_RULES, FoldSettings, ScreenRules
+from cardsentry.functions.labels import clean_label
+from cardsentry.functions.postcode import postcode_key
 from cardsentry.operators import geo as geo_ops
 from cardsentry.operators import profiles as prof_ops
+from cardsentry.operators.history import (
+    LABELS, elapsed_hours, history_ingest, history_reason, history_rows, history_validate, load_count,
+    txn_distance, txn_speed, ucl_from_history,
+)
 from cardsentry.operators.joins import bounded_broadcast
+from cardsentry.operators.keyed import db_ingest, encode_cells, repeated_payloads
 from cardsentry.operators.rules import low_score, over_limit
 from cardsentry.plans import screen as scr
 from cardsentry.session import new_work_dir
+from cardsentry.sources.jdbc import keyed_import, table_reader
 from cardsentry.sources.messages import (
     NULL_CARD, distinct_records, parse_transactions, parsed_records, rejects, screenable,
 )
@@ -110,7 +118,6 @@ def geocode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_postcode_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postcodes of keyed transactions that have no coordinates, by key."""
-    from cardsentry.functions.postcode import postcode_key
     t = TableSet(spark, data_dir)
     dim = geo_ops.geo_dimension(t.geo_postcodes())
     rows = _keyed_transactions(spark, data_dir).select("card_id", "postcode")
@@ -262,7 +269,6 @@ HISTORY_INGEST_COLUMNS = ["line_no", "card_id", "member_id", "amount", "pos_id",
 
 def load_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines in the history export, distinct cards named and null-card lines."""
-    from cardsentry.operators.history import load_count
     return load_count(TableSet(spark, data_dir).txn_history())
 
 
@@ -271,7 +277,6 @@ def history_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Reports lines read and distinct cards read (see `load_count`) beside the log.
     """
-    from cardsentry.operators.history import history_ingest, load_count
     history = TableSet(spark, data_dir).txn_history()
     stored, refused = history_ingest(history)
     store = _store(spark, out_dir)
@@ -282,14 +287,12 @@ def history_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def history_validate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine history lines that cannot serve as labelled transactions."""
-    from cardsentry.operators.history import history_validate
     bad = history_validate(TableSet(spark, data_dir).txn_history())
     return _store(spark, out_dir).write_snapshot("history_quarantine", bad)
 
 
 def history_latest_per_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a card-keyed table holds after loading the export: each card's last line."""
-    from cardsentry.operators.history import history_ingest
     stored, _ = history_ingest(TableSet(spark, data_dir).txn_history())
     cols = ["card_id", "line_no", "member_id", "amount", "pos_id", "postcode", "transaction_dt", "txn_ts",
             "status"]
@@ -298,35 +301,29 @@ def history_latest_per_card_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def txn_elapsed_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed hours between each history line and its card's previous readable line."""
-    from cardsentry.operators.history import elapsed_hours
     return elapsed_hours(TableSet(spark, data_dir).txn_history())
 
 
 def txn_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilometres between each history line's place and the cardholder's postcode."""
-    from cardsentry.operators.history import txn_distance
     t = TableSet(spark, data_dir)
     return txn_distance(t.txn_history(), t.card_member(), geo_ops.geo_dimension(t.geo_postcodes()))
 
 
 def txn_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implied speed between consecutive history lines of each card."""
-    from cardsentry.operators.history import txn_speed
     t = TableSet(spark, data_dir)
     return txn_speed(t.txn_history(), geo_ops.geo_dimension(t.geo_postcodes()))
 
 
 def ucl_from_history_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Extension: each card's control limit from its last n genuine history amounts."""
-    from cardsentry.operators.history import ucl_from_history
     return ucl_from_history(TableSet(spark, data_dir).txn_history(), n)
 
 
 def history_screen_job(spark: SparkSession, data_dir: str, rules: ScreenRules = DEFAULT_RULES,
                        settings: FoldSettings = DEFAULT_FOLD) -> DataFrame:
     """Screen the history export in line order and compare each verdict with its label."""
-    from cardsentry.functions.labels import clean_label
-    from cardsentry.operators.history import LABELS, history_reason, history_rows
     t = TableSet(spark, data_dir)
     rows = history_rows(t.txn_history()).withColumn("_reason", history_reason(include_status=False))
     rows = rows.where(F.col("_reason").isNull()).select(
@@ -371,16 +368,15 @@ def profile_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None
 def stored_profile_screen(spark: SparkSession, data_dir: str, rules: ScreenRules = DEFAULT_RULES,
                           settings: FoldSettings = DEFAULT_FOLD):
     """The topic screened against the stored profile table, starting from its place and time."""
-    from cardsentry.sources.messages import parsed_records, rejects as reject_rows, screenable as keep
     t = TableSet(spark, data_dir)
     stored = _stored_profiles(t)
     profiles = stored.select("card_id", F.lit(None).cast("bigint").alias("member_id"), "credit_score", "ucl")
     parsed = parsed_records(t.txn_messages(), keep_raw=True)
-    rows = distinct_records(keep(parsed).drop("raw_value"))
+    rows = distinct_records(screenable(parsed).drop("raw_value"))
     screen = scr.TransactionScreen(rows, profiles, t.geo_postcodes(), TOPIC_ORDER, rules, settings,
                                    initial=stored.select("card_id", "last_postcode", "last_txn_ts"),
                                    hot_source=scr.message_cards(t.txn_messages()))
-    return screen, reject_rows(parsed)
+    return screen, rejects(parsed)
 
 
 def partial_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -394,13 +390,11 @@ def partial_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def encode_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card table as a text row key plus text cells named cf:<column>."""
-    from cardsentry.operators.keyed import encode_cells
     return encode_cells(TableSet(spark, data_dir).card_member(), "card_id")
 
 
 def db_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the card and member-score tables into keyed tables; members keep only their score."""
-    from cardsentry.operators.keyed import db_ingest
     t = TableSet(spark, data_dir)
     cards, members, report = db_ingest(t.card_member(), t.member_score())
     store = _store(spark, out_dir)
@@ -412,7 +406,6 @@ def db_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def jdbc_keyed_import_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           slices: int = 4) -> DataFrame:
     """Import card_member keyed by card_id and member_score keyed by member_id in parallel slices."""
-    from cardsentry.sources.jdbc import keyed_import, table_reader
     t = TableSet(spark, data_dir)
     store = _store(spark, out_dir)
     cards = keyed_import(table_reader(t.card_member()), "card_id", slices)
@@ -425,7 +418,6 @@ def jdbc_keyed_import_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def repeated_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose payload repeats an earlier record's byte for byte."""
-    from cardsentry.operators.keyed import repeated_payloads
     return repeated_payloads(TableSet(spark, data_dir).txn_messages())
 
 
@@ -440,7 +432,6 @@ def distinct_cards_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_log_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """History lines and screened topic records in one log, appended per run."""
-    from cardsentry.operators.history import history_ingest
     t = TableSet(spark, data_dir)
     stored, _ = history_ingest(t.txn_history())
     hist = stored.select(F.concat(F.lit("h:"), F.col("line_no").cast("string")).alias("record_id"),
