@@ -422,12 +422,16 @@ def repeated_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_cards_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct cards on the topic (HyperLogLog++) and exact distinct records."""
+    """Estimated distinct cards on the topic (HyperLogLog++) and exact distinct records.
+
+    One aggregation: the sketch merges map-side and ignores repeats, and the
+    exact record count de-duplicates (partition, offset) alongside it.
+    """
     t = TableSet(spark, data_dir)
     parsed = parse_transactions(t.txn_messages())
-    approx = parsed.agg(F.approx_count_distinct("card_id", rsd=0.01).cast("bigint").alias("approx_cards"))
-    exact = distinct_records(parsed.select("partition", "offset")).agg(F.count(F.lit(1)).alias("rows_read"))
-    return approx.join(exact, how="inner")
+    return parsed.agg(
+        F.approx_count_distinct("card_id", rsd=0.01).cast("bigint").alias("approx_cards"),
+        F.count_distinct("partition", "offset").alias("rows_read"))
 
 
 def transaction_log_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -371,20 +371,25 @@ SELECT 'rejected' AS status, reject_reason AS reason, count(*) AS records, count
        CAST(NULL AS DOUBLE) AS amount_sum
 FROM checked WHERE reject_reason IS NOT NULL GROUP BY reject_reason"""
 
-_SWEEP = """
-settings AS (
-    SELECT * FROM (VALUES (150, 400.0), (200, 500.0), (250, 600.0), (300, 800.0)) v(min_score, max_kmh)
-),
-sweep_rows AS (
-    SELECT st.min_score, st.max_kmh, c."partition", c."offset", c.card_id, c.postcode,
+# The four (min_score, max_kmh) settings of the sweep, one copy of the rows per setting.
+_SWEEP_SETTINGS = [(150, 400.0), (200, 500.0), (250, 600.0), (300, 800.0)]
+
+
+def _sweep_copy(min_score: int, max_kmh: float) -> str:
+    return f"""
+    SELECT {min_score} AS min_score, {max_kmh} AS max_kmh, c."partition", c."offset", c.card_id, c.postcode,
         CASE WHEN p.card_id IS NULL THEN 'unknown_card'
              WHEN c.amount > coalesce(p.ucl, 0) THEN 'ucl'
-             WHEN coalesce(p.credit_score, 0) < st.min_score THEN 'score' END AS pre,
+             WHEN coalesce(p.credit_score, 0) < {min_score} THEN 'score' END AS pre,
         d.lat, d.lon, epoch(c.txn_ts) AS ts
-    FROM checked c CROSS JOIN settings st
+    FROM checked c
     LEFT JOIN profiles p ON p.card_id = c.card_id
-    LEFT JOIN dim d ON d.postcode_key = """ + _KEY.format("c.postcode") + """
-    WHERE c.reject_reason IS NULL
+    LEFT JOIN dim d ON d.postcode_key = {_KEY.format("c.postcode")}
+    WHERE c.reject_reason IS NULL"""
+
+
+_SWEEP = """
+sweep_rows AS (""" + "\n    UNION ALL".join(_sweep_copy(m, k) for m, k in _SWEEP_SETTINGS) + """
 )"""
 
 RULE_THRESHOLD_SWEEP_SQL = ("WITH RECURSIVE " + _PARSED + "," + _GEO + "," + _PROFILES + "," + _SWEEP + ","
