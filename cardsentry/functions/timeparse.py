@@ -17,15 +17,15 @@ DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})
 def day_first_ts(text: Column | str) -> Column:
     """Parse to TIMESTAMP (the UTC instant), or null when the text does not read.
 
-    One regular-expression match checks the shape; the six numbers are then
-    split out and `try_make_timestamp` rejects impossible dates such as
-    31-02-2017 without failing the job.
+    One regular-expression match checks the shape (one or two digits per
+    field, a four-digit year); the parse itself appends an explicit +0000
+    offset, so the result never depends on the session time zone, and
+    `try_to_timestamp` rejects impossible dates such as 31-02-2017 without
+    failing the job.
     """
     col = F.col(text) if isinstance(text, str) else text
-    parts = F.split(col, "[- :]")
-    day, month, year, hour, minute, second = [parts[i].try_cast("int") for i in range(6)]
-    made = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(col.rlike(DAY_FIRST_PATTERN) & (second < 60), made)
+    parsed = F.try_to_timestamp(F.concat(col, F.lit(" +0000")), F.lit("d-M-yyyy H:m:s Z"))
+    return F.when(col.rlike(DAY_FIRST_PATTERN), parsed)
 
 
 def is_day_first(text: Column | str) -> Column:

@@ -18,6 +18,8 @@ TRANSACTION_SCHEMA = ("card_id BIGINT, member_id BIGINT, amount DOUBLE, pos_id B
                       "postcode STRING, transaction_dt STRING")
 TRANSACTION_FIELDS = ["card_id", "member_id", "amount", "pos_id", "postcode", "transaction_dt"]
 RECORD_KEY = ["partition", "offset"]
+# Characters JSON allows around a value.
+JSON_SPACE = " \t\r\n"
 
 # Reject reasons, checked in this order; a rejected record gets no verdict.
 NULL_CARD, BAD_AMOUNT, BAD_TIME = "null_card", "bad_amount", "bad_time"
@@ -69,13 +71,16 @@ def parse_transactions(messages: DataFrame, keep_raw: bool = False) -> DataFrame
     A payload that is not a JSON object (junk, empty, truncated, an array,
     null, or an object followed by stray text) gives six nulls; a field of the
     wrong JSON type (a quoted id or amount, say) gives null for that field only.
+    The payload is decoded once; the JSON parse runs once per record.
     """
-    text = payload_text()
     raw = spread(messages.select("partition", "offset", "value"))
-    parsed = computed_once(raw, {
+    decoded = raw.select("partition", "offset", payload_text().alias("_text"))
+    text = F.col("_text")
+    body = F.btrim(text, F.lit(JSON_SPACE))
+    parsed = computed_once(decoded, {
         "_d": F.from_json(text, TRANSACTION_SCHEMA),
         # from_json accepts an object followed by stray text; such a payload is not JSON.
-        "_ok": text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"),
+        "_ok": body.startswith("{") & body.endswith("}"),
     })
     field = {c: F.when(F.col("_ok"), F.col("_d." + c)) for c in TRANSACTION_FIELDS}
     amount = field["amount"]
