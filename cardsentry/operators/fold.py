@@ -146,11 +146,17 @@ def fold_partitions(batches, order_cols: list[str], group_cols: list[str], max_k
         pcs = _values(pdf["postcode"])
         lats, lons = _values(pdf["lat"]), _values(pdf["lon"])
         tss = pdf["ts"].tolist()
-        st_exists = pdf["s_exists"].tolist()
-        st_has_ord = pdf["s_has_ord"].tolist()
-        st_ord = list(zip(*[pdf["s_" + c].tolist() for c in order_cols]))
-        st_pc, st_ts = _values(pdf["s_postcode"]), _values(pdf["s_ts"])
-        st_lat, st_lon = _values(pdf["s_lat"]), _values(pdf["s_lon"])
+        if "s_exists" in pdf.columns:
+            st_exists = pdf["s_exists"].tolist()
+            st_has_ord = pdf["s_has_ord"].tolist()
+            st_ord = list(zip(*[pdf["s_" + c].tolist() for c in order_cols]))
+            st_pc, st_ts = _values(pdf["s_postcode"]), _values(pdf["s_ts"])
+            st_lat, st_lon = _values(pdf["s_lat"]), _values(pdf["s_lon"])
+        else:
+            # Every group starts with no reference.
+            st_exists = st_has_ord = [False] * n
+            st_ord = [()] * n
+            st_pc = st_ts = st_lat = st_lon = [None] * n
 
         kept, ends = [], []
         status, reason, p_exists, p_ord = [], [], [], []
@@ -317,7 +323,8 @@ class PerCardFold:
 
     def _with_initial(self, rows: DataFrame, initial: DataFrame | None) -> DataFrame:
         if initial is None:
-            return self._empty_state(rows)
+            # Without a starting state the fold needs no state columns at all.
+            return rows
         types = self._order_types
         start = initial.select("card_id", F.col("s_exists").alias("_s_exists"), "s_postcode", "s_ts",
                                "s_lat", "s_lon")
@@ -341,10 +348,10 @@ class PerCardFold:
                                  "bool" if isinstance(t, T.BooleanType) else "str")
         carry_kinds = [(c, kinds[c]) for c in carry]
         order_cols, max_kmh = self.order_cols, float(self.rules.max_kmh)
+        state = ["s_exists", "s_has_ord", *["s_" + c for c in order_cols], "s_postcode", "s_ts", "s_lat", "s_lon"]
+        state = state if "s_exists" in rows.columns else []
         wanted = list(dict.fromkeys([
-            *group_cols, *order_cols, "pre_reason", "postcode", "lat", "lon", "ts",
-            "s_exists", "s_has_ord", *["s_" + c for c in order_cols], "s_postcode", "s_ts", "s_lat", "s_lon",
-            *carry]))
+            *group_cols, *order_cols, "pre_reason", "postcode", "lat", "lon", "ts", *state, *carry]))
         ship_by_value()
 
         def fold(batches):

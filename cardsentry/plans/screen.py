@@ -84,15 +84,14 @@ class TransactionScreen:
 
     def folded_rows(self) -> DataFrame:
         """Every distinct row with its verdict and the reference it was compared with."""
-        carry = ["member_id", "amount", "pos_id", "postcode", "ts", "lat", "lon", "has_profile",
-                 "ucl", "credit_score", *self.extra_carry]
+        carry = ["member_id", "amount", "pos_id", "postcode", "ts", "lat", "lon", *self.extra_carry]
         fold = PerCardFold(self.order_cols, self.rules, self.settings, carry=carry)
         out = fold.run(self.transactions, initial=self._initial_state(), enrich=self._enrich,
                        hot_source=self.hot_source)
         return (out.where(F.col("kind") == ROW)
                 .select(*self.order_cols, "card_id", "member_id", "amount", "pos_id", "postcode",
                         F.timestamp_seconds("ts").alias("txn_ts"), "status", "reason",
-                        "lat", "lon", "has_profile", "ucl", "credit_score",
+                        "lat", "lon",
                         "prev_exists", *["prev_" + c for c in self.order_cols], "prev_postcode",
                         F.timestamp_seconds("prev_ts").alias("prev_txn_ts"), "prev_lat", "prev_lon",
                         *self.extra_carry))
