@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,13 +11,29 @@ from cardsentry.sources.messages import distinct_records
 CELL_FAMILY = "cf:"
 
 
+def utc_text(ts) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' of an instant in UTC, whatever the session time zone.
+
+    Built from epoch seconds (a day count and a time of day), so neither the
+    session zone nor daylight-saving changes can shift it.
+    """
+    secs = F.unix_seconds(ts)
+    days = F.floor(secs / F.lit(86400))
+    tod = secs - days * F.lit(86400)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+
+    def two(x):
+        return F.lpad(x.cast("bigint").cast("string"), 2, "0")
+
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), two(F.floor(tod / 3600)), F.lit(":"),
+                    two(F.floor((tod % 3600) / 60)), F.lit(":"), two(tod % 60))
+
+
 def _as_text(df: DataFrame, name: str):
     col = F.col(name)
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.TimestampType):
-        # Timestamps are written as UTC wall-clock text whatever the session zone is.
-        zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-        return F.date_format(F.to_utc_timestamp(col, zone), "yyyy-MM-dd HH:mm:ss")
+        return utc_text(col)
     if isinstance(dtype, T.StringType):
         return col
     return col.cast("string")

@@ -69,3 +69,16 @@ def test_upserts_are_idempotent(spark, sf001):
     p1 = prof_ops.partial_upsert(old, updates, ["last_postcode", "last_txn_ts"]).drop("updated")
     p2 = prof_ops.partial_upsert(p1, updates, ["last_postcode", "last_txn_ts"]).drop("updated")
     assert sorted(p1.collect()) == sorted(p2.collect())
+
+
+def test_cells_use_utc_in_any_session_zone(spark, sf001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r.row_key: r.cells for r in jobs.encode_cells_job(spark, sf001).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for r in model.rows(sf001, "card_member"):
+        if r["member_joined"] is not None:
+            want = r["member_joined"].astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+            assert got[str(r["card_id"])]["cf:member_joined"] == want
