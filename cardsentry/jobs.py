@@ -33,7 +33,7 @@ from cardsentry.operators.joins import bounded_broadcast
 from cardsentry.operators.keyed import db_ingest, encode_cells, repeated_payloads
 from cardsentry.operators.rules import low_score, over_limit
 from cardsentry.plans import screen as scr
-from cardsentry.session import new_work_dir
+from cardsentry.session import cut_lineage, new_work_dir
 from cardsentry.sources.jdbc import keyed_import, table_reader
 from cardsentry.sources.messages import (
     NULL_CARD, distinct_records, parse_transactions, parsed_records, rejects, screenable,
@@ -459,7 +459,7 @@ def rule_threshold_sweep_job(spark: SparkSession, data_dir: str,
     t = TableSet(spark, data_dir)
     profiles = prof_ops.profile_build(t.card_member(), t.member_score())
     # Parse once and cut the lineage, so every setting reads the same rows.
-    rows = distinct_records(screenable(parsed_records(t.txn_messages()))).checkpoint()
+    rows = cut_lineage(distinct_records(screenable(parsed_records(t.txn_messages()))), "sweep-rows")
     hot_source = scr.message_cards(t.txn_messages())
     parts = []
     for min_score, max_kmh in pairs:

@@ -43,7 +43,7 @@ from cardsentry.config import DEFAULT_FOLD, DEFAULT_RULES, FoldSettings, ScreenR
 from cardsentry.functions.geo import great_circle_km_py
 from cardsentry.operators.joins import bounded_broadcast
 from cardsentry.operators.rules import FRAUD, GENUINE, OK, SPEED, TIME_ORDER
-from cardsentry.session import ship_by_value
+from cardsentry.session import cut_lineage, ship_by_value
 
 # Columns every input row must carry besides the arrival-order columns.
 FOLD_INPUT = ["card_id", "pre_reason", "postcode", "lat", "lon", "ts"]
@@ -384,11 +384,11 @@ class PerCardFold:
         # enriched, sorted rows for every pass without recomputing them.
         placed = chunked.repartition(self._partitions(rows), *keys)
         prepared = self._encode_carry(enrich(placed, hot_ids))
-        prepared = prepared.sortWithinPartitions(*keys, *self.order_cols).checkpoint()
+        prepared = cut_lineage(prepared.sortWithinPartitions(*keys, *self.order_cols), "hot-rows")
 
         chunks = prepared.select(*keys).distinct()
         idx = Window.partitionBy("card_id").orderBy(*chunk_cols)
-        chunks = chunks.withColumn("_idx", F.row_number().over(idx)).checkpoint()
+        chunks = cut_lineage(chunks.withColumn("_idx", F.row_number().over(idx)), "hot-chunks")
         state_cols = ["s_exists", "s_has_ord", *["s_" + c for c in self.order_cols],
                       "s_postcode", "s_ts", "s_lat", "s_lon"]
 
@@ -399,12 +399,15 @@ class PerCardFold:
             incoming = guess.where(F.col("_idx") > 1).unionByName(start.select(*guess.columns))
         else:
             incoming = guess
-        incoming = incoming.checkpoint()
+        incoming = cut_lineage(incoming, "hot-states")
 
         n_chunks = chunks.count()
         for passes in range(1, int(n_chunks) + 2):
             side = bounded_broadcast(incoming.drop("_idx"), self.settings.max_broadcast_rows)
-            folded = self._map(prepared.join(side, keys, "left"), keys).checkpoint()
+            # Re-placing by (card, chunk) is free when the stored copy kept its
+            # partitioning (a checkpoint) and required when it did not.
+            placed_rows = prepared.repartition(self._partitions(rows), *keys)
+            folded = cut_lineage(self._map(placed_rows.join(side, keys, "left"), keys), "hot-folded")
             ends = (folded.where(F.col("kind") == END).join(chunks, keys)
                     .select("card_id", (F.col("_idx") + 1).alias("_idx"),
                             F.col("prev_exists").alias("s_exists"),
@@ -416,7 +419,8 @@ class PerCardFold:
             later = (incoming.where(F.col("_idx") > 1).select(*keys, "_idx")
                      .join(ends, ["card_id", "_idx"], "left"))
             later = self._fill_missing_state(later, types)
-            nxt = incoming.where(F.col("_idx") == 1).unionByName(later.select(*incoming.columns)).checkpoint()
+            nxt = cut_lineage(incoming.where(F.col("_idx") == 1).unionByName(later.select(*incoming.columns)),
+                              "hot-states")
             a, b = incoming.alias("a"), nxt.alias("b")
             same = F.lit(True)
             for c in state_cols:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "cardsentry", master: str | None = None,
@@ -30,29 +30,49 @@ def build_session(app_name: str = "cardsentry", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by spark.checkpoint.dir.
-
-    Jobs that cut lineage or keep tables between runs write below it. The
-    folder must be on storage every executor can reach; it is never chosen
-    here, because a machine-local default would break on a cluster.
-    """
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder, as named by spark.checkpoint.dir, or None."""
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
         if directory:
             spark.sparkContext.setCheckpointDir(directory)
             directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs that keep state")
-    return directory.rstrip("/")
+    return directory.rstrip("/") if directory else None
+
+
+def work_root(spark: SparkSession) -> str:
+    """Where jobs keep the tables they write when the caller names no folder.
+
+    The shared checkpoint folder when the session has one, else the session's
+    warehouse folder (spark.sql.warehouse.dir), which a cluster points at
+    shared storage. Neither is chosen here.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cardsentry-work"
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/cardsentry-{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh, uniquely named folder below `work_root`."""
+    return f"{work_root(spark)}/cardsentry-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame, purpose: str = "lineage") -> DataFrame:
+    """Materialise `df` on shared storage and continue from the stored copy.
+
+    Uses Spark's reliable checkpoint when the session names a checkpoint
+    folder; otherwise writes the rows as a Parquet table below `work_root`
+    and reads it back. Either way a lost executor cannot force the work
+    before this point to be redone.
+    """
+    spark = df.sparkSession
+    if checkpoint_root(spark):
+        return df.checkpoint()
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ship_by_value() -> None:
