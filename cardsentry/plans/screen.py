@@ -24,7 +24,7 @@ from cardsentry.operators.geo import attach_coordinates, geo_dimension
 from cardsentry.operators.joins import bounded_broadcast
 from cardsentry.operators.profiles import screening_profiles
 from cardsentry.operators.rules import GENUINE, SCORE, SPEED, TIME_ORDER, UCL, UNKNOWN_CARD, stateless_reason
-from cardsentry.sources.messages import distinct_records, parsed_records, rejects, screenable
+from cardsentry.sources.messages import distinct_records, parsed_records, screenable
 
 VERDICT_COLUMNS = ["card_id", "member_id", "amount", "pos_id", "postcode", "txn_ts", "status", "reason"]
 
@@ -169,14 +169,18 @@ def fraud_summary(verdicts: DataFrame, refused: DataFrame) -> DataFrame:
 def topic_screen(messages: DataFrame, profiles: DataFrame, geo_lines: DataFrame,
                  rules: ScreenRules = DEFAULT_RULES, settings: FoldSettings = DEFAULT_FOLD,
                  initial: DataFrame | None = None) -> tuple[TransactionScreen, DataFrame]:
-    """The screen over topic records, and the rejects it refuses to judge."""
-    parsed = parsed_records(messages, keep_raw=True)
-    # Copies of a record are combined map-side here, before the shuffle by
-    # card, so even a record captured very many times costs one row per task.
-    rows = distinct_records(screenable(parsed).drop("raw_value"))
+    """The screen over topic records, and the records it refuses (partition, offset, card_id, reason).
+
+    Copies of a record are combined map-side before the shuffle by card, so
+    even a record captured very many times costs one row per task.
+    """
+    parsed = parsed_records(messages)
+    rows = distinct_records(screenable(parsed))
+    refused = distinct_records(parsed.where(F.col("reject_reason").isNotNull()).select(
+        "partition", "offset", "card_id", F.col("reject_reason").alias("reason")))
     screen = TransactionScreen(rows, profiles, geo_lines, ["partition", "offset"], rules, settings, initial,
                                hot_source=message_cards(messages))
-    return screen, rejects(parsed)
+    return screen, refused
 
 
 def message_cards(messages: DataFrame) -> DataFrame:
