@@ -260,6 +260,10 @@ class PerCardFold:
         rows / hot_rows entries; it is kept in memory (not on the driver) so
         that counting it and joining it run the aggregation once.
         """
+        if rows.limit(self.settings.hot_rows + 1).count() <= self.settings.hot_rows:
+            # Fewer rows in all than one hot card needs: found by reading at most
+            # hot_rows + 1 rows, without the per-card count.
+            return None
         counts = rows.groupBy("card_id").agg(F.count(F.lit(1)).alias("_n"))
         hot = counts.where(F.col("_n") > self.settings.hot_rows).select("card_id", F.lit(True).alias("_hot"))
         hot = hot.persist()
