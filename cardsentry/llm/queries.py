@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import packing, token_files
+from cardsentry.llm import packing, quality, simhash, token_files
+from cardsentry.llm.labelled import in_fold
 from cardsentry.session import new_work_dir
 
 
@@ -31,3 +32,16 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     token_files.write_token_files(_documents(spark, folder), path, _byte_vocabulary(), end_id=2)
     return token_files.read_documents(spark.read.schema(token_files.SHARDS).parquet(path))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest doc_id among its near-duplicates."""
+    classes = simhash.near_duplicates(_documents(spark, folder), shingle=4)
+    return classes.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with rules learnt from the labelled documents outside the held-out fold."""
+    labels, held_out = spark.read.parquet(f"{folder}/labels.parquet"), in_fold(F.col("doc_id"), 4, 2)
+    scores = quality.score_quality(_documents(spark, folder), labels, held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
