@@ -59,7 +59,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, length: int = 2048)
     sequence spans several.
     """
     tokens = store(document_tokens(docs, vocabulary, end_id), "packed-tokens")
-    placed = (tokens.join(part_offsets(tokens, "part", "doc_tokens"), "part")
+    placed = (tokens.join(F.broadcast(part_offsets(tokens, "part", "doc_tokens")), "part")
               .withColumn("place", F.col("base") + F.col("before")))
     size = F.lit(length).cast("bigint")
     first, last = F.floor(F.col("place") / size), F.floor((F.col("place") + F.col("doc_tokens") - 1) / size)

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import packing, quality, simhash, token_files
+from cardsentry.llm import packing, quality, simhash, token_files, toxicity
 from cardsentry.llm.labelled import in_fold
+from cardsentry.llm.token_counts import count_tokens
 from cardsentry.session import new_work_dir
 
 
@@ -45,3 +46,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels, held_out = spark.read.parquet(f"{folder}/labels.parquet"), in_fold(F.col("doc_id"), 4, 2)
     scores = quality.score_quality(_documents(spark, folder), labels, held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity with a classifier learnt from the labelled documents outside the held-out fold."""
+    labels, held_out = spark.read.parquet(f"{folder}/labels.parquet"), in_fold(F.col("doc_id"), 5, 0)
+    scores = toxicity.score_toxicity(_documents(spark, folder), labels, held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of each document, for sizing a corpus before it is tokenised."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return count_tokens(_documents(spark, folder), vocabulary)
