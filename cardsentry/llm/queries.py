@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import packing, quality, simhash, token_files, toxicity
+from cardsentry.llm import packing, passages, quality, simhash, token_files, toxicity
 from cardsentry.llm.labelled import in_fold
 from cardsentry.llm.token_counts import count_tokens
 from cardsentry.session import new_work_dir
@@ -59,3 +59,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and unigram tokens of each document, for sizing a corpus before it is tokenised."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return count_tokens(_documents(spark, folder), vocabulary)
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every 20-word passage that stands earlier in the corpus; one row per document with a digest of its rest."""
+    kept = passages.remove_repeated_passages(_documents(spark, folder), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
