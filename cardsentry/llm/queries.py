@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import packing, passages, quality, simhash, token_files, toxicity
+from cardsentry.llm import packing, passages, quality, simhash, text_rules, token_files, toxicity
 from cardsentry.llm.labelled import in_fold
 from cardsentry.llm.token_counts import count_tokens
 from cardsentry.session import new_work_dir
@@ -65,3 +65,10 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every 20-word passage that stands earlier in the corpus; one row per document with a digest of its rest."""
     kept = passages.remove_repeated_passages(_documents(spark, folder), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge each document by repetition rules and its distance from the corpus's languages."""
+    judged = text_rules.judge_quality(_documents(spark, folder))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "character_distance", "word_distance")

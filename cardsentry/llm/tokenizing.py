@@ -22,7 +22,7 @@ class TextEncoder:
     Strings of special tokens are read as ordinary text.
     """
 
-    def __init__(self, path: str, max_known: int = 1_500_000):
+    def __init__(self, path: str, max_known: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_chunks(texts: pa.Array, max_bytes: int = 16_000_000) -> Iterator[tuple[int, pa.Array]]:
+def text_chunks(texts: pa.Array, max_bytes: int = 6_000_000) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text column into (first row, rows) of about `max_bytes`; null texts become empty.
 
     A chunk is closed by the text that fills it, so a longer text is still whole.
