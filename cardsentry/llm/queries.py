@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import packing, passages, quality, simhash, text_rules, token_files, toxicity
+from cardsentry.llm import contamination, packing, passages, quality, simhash, text_rules, token_files, toxicity
 from cardsentry.llm.labelled import in_fold
 from cardsentry.llm.token_counts import count_tokens
 from cardsentry.session import new_work_dir
@@ -72,3 +72,11 @@ def text_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = text_rules.judge_quality(_documents(spark, folder))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept", "character_distance", "word_distance")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Report the benchmark passages in each document, so that they can be kept out of training."""
+    found = contamination.contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "n_near")
