@@ -12,6 +12,6 @@ def bounded_broadcast(side: DataFrame, max_rows: int) -> DataFrame:
     The count runs one cheap job on the (small, column-pruned) side; beyond
     the bound the side is returned unmarked and Spark plans a shuffle join.
     """
-    if side.limit(max_rows + 1).count() <= max_rows:
+    if side.count() <= max_rows:
         return F.broadcast(side)
     return side
