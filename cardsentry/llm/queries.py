@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import contamination, packing, passages, quality, simhash, text_rules, token_files, toxicity
+from cardsentry.llm import contamination, packing, passages, quality, simhash, surrogates, text_rules, token_files, toxicity
 from cardsentry.llm.labelled import in_fold
 from cardsentry.llm.token_counts import count_tokens
 from cardsentry.session import new_work_dir
@@ -80,3 +80,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "n_near")
+
+
+def texts_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates under the session's key."""
+    key = spark.conf.get("spark.cardsentry.surrogateKey", "corpus")
+    return surrogates.replace_personal_data(_documents(spark, folder), key).select("doc_id", "text", "n_replaced")
