@@ -83,6 +83,14 @@ def near_matches(index: DataFrame, items: DataFrame, slop: int = 20) -> DataFram
     return found.where(F.col("other") & (F.col("gap") <= slop)).select("doc_id", "item_id").distinct()
 
 
+def _hits(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Hit words and items of each document that has any: doc_id, n_hit, items."""
+    runs = phrase_matches(index, items, window)
+    places = runs.select("doc_id", "item_id", F.explode(F.expr("sequence(start, start + int(length) - 1)")).alias("at"))
+    return places.groupBy("doc_id").agg(F.count_distinct("at").alias("n_hit"),
+                                        F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 20) -> DataFrame:
     """Benchmark items found in every document.
 
@@ -99,13 +107,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     items = store(item_terms(benchmark, window), "item-terms")
     texts = docs.select("doc_id", "text")
     index = build_index(texts, items)
-    runs = phrase_matches(index, items, window)
-    hits = runs.select("doc_id", "item_id", F.explode(F.expr("sequence(start, start + int(length) - 1)")).alias("at"))
-    hits = hits.groupBy("doc_id").agg(F.count_distinct("at").alias("n_hit"),
-                                      F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    hits = _hits(index, items, window)
     near = near_matches(index, items, slop).groupBy("doc_id").agg(F.count("*").alias("n_near"))
     found = store(hits.join(near, "doc_id", "full"), "contaminated")
     counted = texts.select("doc_id", F.size(parts(F.col("text"), SEPARATORS)).cast("bigint").alias("n_words"))
     return counted.join(found, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.coalesce("n_near", F.lit(0)).alias("n_near"))
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The documents without any benchmark window, with all their columns; rows without a doc_id stay."""
+    items = store(item_terms(benchmark, window), "item-terms")
+    hits = store(_hits(build_index(docs, items), items, window).select("doc_id"), "contaminated")
+    return docs.join(hits, "doc_id", "left_anti")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.labelled import training_sample
 from cardsentry.llm.storage import store
-from cardsentry.llm.text_statistics import STATISTICS, text_statistics
+from cardsentry.llm.text_statistics import PREFIX, STATISTICS, text_statistics
 
+COLUMNS = [PREFIX + name for name in STATISTICS]
 Condition = tuple[str, str, float]  # statistic, "<=" or ">", threshold
 
 
@@ -47,7 +48,7 @@ def tree_rules(forest: RandomForestClassificationModel) -> list[tuple[Condition,
             if split := re.match(r"( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", line):
                 depth = len(split[1])
                 path = {d: c for d, c in path.items() if d < depth}
-                path[depth] = (STATISTICS[int(split[2])], split[3], float(split[4]))
+                path[depth] = (COLUMNS[int(split[2])], split[3], float(split[4]))
                 found[tuple(sorted(set(path.values())))] = None
     return list(found)
 
@@ -62,7 +63,7 @@ def fit_rules(sample: DataFrame, trees: int = 12, depth: int = 3, lasso: float =
     seen = {r["label"] for r in sample.select("label").distinct().collect()}
     if len(seen) < 2:
         return RuleModel(-30.0 if seen == {0.0} else 30.0, ())
-    rows = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(sample)
+    rows = VectorAssembler(inputCols=COLUMNS, outputCol="features").transform(sample)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, subsamplingRate=0.7).fit(rows)
     rules = tree_rules(forest)
     fired = sample.select("label", *[_holds(rule).cast("double").alias(f"r{i}") for i, rule in enumerate(rules)])
@@ -72,15 +73,20 @@ def fit_rules(sample: DataFrame, trees: int = 12, depth: int = 3, lasso: float =
     return RuleModel(float(fitted.intercept), kept)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, train_rows: int = 20_000) -> DataFrame:
-    """Score every document: doc_id and `score`, from 0 to 1, higher for better text.
+def learn_quality(docs: DataFrame, labels: DataFrame, held_out: Column, train_rows: int = 20_000) -> RuleModel:
+    """Fit rules on at most `train_rows` labelled documents for which `held_out` is false.
 
-    docs: doc_id, text. labels: doc_id, quality (1 good, 0 bad; others are
-    ignored). Rules are fitted on at most `train_rows` labelled documents for
-    which `held_out` is false, and see nothing but statistics of the text.
-    Null and empty texts are scored by their zero statistics like others,
-    repeated rows get a score each, and an empty table gives no rows.
+    labels: doc_id, quality (1 good, 0 bad; others are ignored). The rules see
+    nothing but statistics of the text.
     """
-    statistics = store(text_statistics(docs), "text-statistics")
-    sample = store(statistics.join(training_sample(labels, "quality", held_out, train_rows), "doc_id"), "quality-sample")
-    return statistics.select("doc_id", fit_rules(sample).score().alias("score"))
+    sample = docs.select("doc_id", "text").join(training_sample(labels, "quality", held_out, train_rows), "doc_id")
+    return fit_rules(store(text_statistics(sample, ["label"]), "quality-sample"))
+
+
+def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
+    """Add `score` to every row: from 0 to 1, higher for better text.
+
+    Null and empty texts are scored by their zero statistics like others, and
+    repeated rows get a score each.
+    """
+    return text_statistics(docs, docs.columns).withColumn("score", model.score()).select(*docs.columns, "score")

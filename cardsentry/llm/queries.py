@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardsentry.llm import contamination, packing, passages, quality, simhash, surrogates, text_rules, token_files, toxicity
 from cardsentry.llm.labelled import in_fold
 from cardsentry.llm.token_counts import count_tokens
+from cardsentry.llm.tokenizing import byte_vocabulary
 from cardsentry.session import new_work_dir
 
 
@@ -17,21 +18,32 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def _byte_vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.RuleModel:
+    """Quality rules learnt from the documents' labels outside the held-out fold."""
+    return quality.learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), in_fold(F.col("doc_id"), 4, 2))
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens; one row per piece with a checksum of its ids."""
-    pieces = packing.pack(_documents(spark, folder), _byte_vocabulary(), end_id=1, length=2048)
+def surrogate_key(spark: SparkSession) -> str:
+    """Key of the surrogates for personal data: the session's spark.cardsentry.surrogateKey."""
+    return spark.conf.get("spark.cardsentry.surrogateKey", "corpus")
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 2048 tokens; one row per piece with a checksum of its ids."""
+    pieces = packing.pack(docs, byte_vocabulary(), end_id=1, length=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("piece").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents of the corpus into training sequences."""
+    return pack_documents(_documents(spark, folder))
+
+
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back and report each document's ids as found there."""
     path = new_work_dir(spark, "token-files")
-    token_files.write_token_files(_documents(spark, folder), path, _byte_vocabulary(), end_id=2)
+    token_files.write_token_files(_documents(spark, folder), path, byte_vocabulary(), end_id=2)
     return token_files.read_documents(spark.read.schema(token_files.SHARDS).parquet(path))
 
 
@@ -43,8 +55,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality with rules learnt from the labelled documents outside the held-out fold."""
-    labels, held_out = spark.read.parquet(f"{folder}/labels.parquet"), in_fold(F.col("doc_id"), 4, 2)
-    scores = quality.score_quality(_documents(spark, folder), labels, held_out)
+    docs, held_out = _documents(spark, folder), in_fold(F.col("doc_id"), 4, 2)
+    scores = quality.score_quality(docs.select("doc_id", "text"), quality_model(spark, docs, folder))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -84,5 +96,5 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def texts_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by surrogates under the session's key."""
-    key = spark.conf.get("spark.cardsentry.surrogateKey", "corpus")
-    return surrogates.replace_personal_data(_documents(spark, folder), key).select("doc_id", "text", "n_replaced")
+    docs = _documents(spark, folder)
+    return surrogates.replace_personal_data(docs, surrogate_key(spark)).select("doc_id", "text", "n_replaced")

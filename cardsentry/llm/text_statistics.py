@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cardsentry.llm.words import sums_between, text_chunks, word_codes
 
@@ -22,6 +23,7 @@ BYTE_CLASSES = {
     "breaks": b"\n",
 }
 STATISTICS = ("words", "word_length", "repeated_windows", "same_as_previous", "one_letter", *BYTE_CLASSES)
+PREFIX = "text_"
 WINDOW = 4
 
 
@@ -66,16 +68,18 @@ def statistics_of(texts: pa.Array) -> dict[str, np.ndarray]:
     return {name: found[name].astype(np.float64) for name in STATISTICS}
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the STATISTICS of every document's whole text; null texts count as empty."""
+def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns in `keep` and the STATISTICS of every row's whole text; null texts count as empty.
+
+    The names of the statistics' columns start with PREFIX, to stay apart from those kept.
+    """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_chunks(batch.column("text"), 8_000_000):
-                columns = statistics_of(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(texts)), *map(pa.array, columns.values())],
-                    names=["doc_id", *columns])
+            for first, texts in text_chunks(batch.column(len(keep))):
+                kept = [batch.column(i).slice(first, len(texts)) for i in range(len(keep))]
+                found = {PREFIX + name: pa.array(values) for name, values in statistics_of(texts).items()}
+                yield pa.RecordBatch.from_arrays([*kept, *found.values()], names=[*keep, *found])
 
-    schema = "doc_id bigint, " + ", ".join(f"{name} double" for name in STATISTICS)
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(compute, schema)
+    fields = [docs.schema[c] for c in keep] + [StructField(PREFIX + name, DoubleType()) for name in STATISTICS]
+    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(compute, StructType(fields))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,11 @@ from cardsentry.llm.words import gather_runs
 SPACE_MARK = "Ġ"  # how byte-level vocabularies spell a leading space
 
 
+def byte_vocabulary(folder: str | None = None) -> str:
+    """Path of the byte-level vocabulary in a folder of tokenizer files, by default the one in TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 class TextEncoder:
     """Encodes Arrow text columns, each distinct space-separated piece once.
 
