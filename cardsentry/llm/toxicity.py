@@ -27,10 +27,11 @@ def word_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), spaced), "")
     raw = np.frombuffer(joined.buffers()[2] or b"", np.uint8)[:ends[-1] if len(ends) else 0].astype(np.uint64)
     left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(raw))
-    hashed, owners = [], []
+    hashed, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     mixed = np.zeros(len(raw), np.uint64)
-    for size in range(1, max(SIZES) + 1):
-        mixed[:len(raw) - size + 1] = (mixed[:len(raw) - size + 1] + raw[size - 1:] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    for size in range(1, min(max(SIZES), len(raw)) + 1):
+        begun = mixed[:len(raw) - size + 1]
+        begun[:] = (begun + raw[size - 1:] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         if size in SIZES:
             at = np.flatnonzero(left >= size)
             hashed.append(((mixed[at] + np.uint64(size)) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(46)).astype(np.int64))
