@@ -26,15 +26,12 @@ class FoldSettings:
     chunk_span: width of a chunk in the last arrival-order column (offsets
         for a topic, line numbers for an export); a chunk never holds more
         than this many rows.
-    max_passes: speculative passes over hot chunks before the remaining
-        unconverged hot cards fall back to an exact single-task fold.
     max_broadcast_rows: a side table is broadcast only when its counted
         row number is at most this; otherwise a shuffle join is used.
     """
 
     hot_rows: int = 2_000_000
     chunk_span: int = 1_000_000
-    max_passes: int = 4
     max_broadcast_rows: int = 2_000_000
 
 

@@ -48,7 +48,8 @@ CLASSIFY_COLUMNS = ["partition", "offset", "card_id", "member_id", "amount", "po
                     "txn_ts", "status", "reason"]
 
 
-def _store(spark: SparkSession, out_dir: str | None) -> TableStore:
+def table_store(spark: SparkSession, out_dir: str | None) -> TableStore:
+    """The tables below `out_dir`, or in a new folder on shared storage."""
     return TableStore(spark, out_dir or new_work_dir(spark, "store"))
 
 
@@ -70,11 +71,11 @@ def parse_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_null_card_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep parsed records that carry a card id; write the others to the rejects."""
     t = TableSet(spark, data_dir)
-    parsed = distinct_records(parse_transactions(t.txn_messages(), keep_raw=True))
-    refused = parsed.where(F.col("card_id").isNull()).select(
-        "partition", "offset", "raw_value", F.lit(NULL_CARD).alias("reason"))
-    _store(spark, out_dir).append("rejects", refused)
-    return parsed.where(F.col("card_id").isNotNull()).select(*PARSED_COLUMNS)
+    parsed = parse_transactions(t.txn_messages(), keep_raw=True)
+    refused = distinct_records(parsed.where(F.col("card_id").isNull()).select(
+        "partition", "offset", "raw_value", F.lit(NULL_CARD).alias("reason")))
+    table_store(spark, out_dir).append("rejects", refused)
+    return distinct_records(parsed.where(F.col("card_id").isNotNull()).select(*PARSED_COLUMNS))
 
 
 def reject_quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +83,7 @@ def reject_quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     t = TableSet(spark, data_dir)
     refused = rejects(parsed_records(t.txn_messages(), keep_raw=True))
     out = refused.select("partition", "offset", "raw_value", "reason")
-    return _store(spark, out_dir).write_snapshot("rejects", out)
+    return table_store(spark, out_dir).write_snapshot("rejects", out)
 
 
 # -- postcodes -----------------------------------------------------------------
@@ -143,7 +144,7 @@ def profile_build_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     t = TableSet(spark, data_dir)
     built = prof_ops.profile_build(t.card_member(), t.member_score())
-    store = _store(spark, out_dir)
+    store = table_store(spark, out_dir)
     stored = store.write_snapshot("profiles", built)
     merged = prof_ops.keyed_upsert(_stored_profiles(t), _rebuilt_profiles(t))
     store.write_snapshot("card_lookup", merged)
@@ -279,7 +280,7 @@ def history_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     history = TableSet(spark, data_dir).txn_history()
     stored, refused = history_ingest(history)
-    store = _store(spark, out_dir)
+    store = table_store(spark, out_dir)
     store.append("history_rejects", refused)
     store.write_snapshot("history_load_report", load_count(history))
     return store.write_snapshot("card_transactions", stored).select(*HISTORY_INGEST_COLUMNS)
@@ -288,7 +289,7 @@ def history_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def history_validate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine history lines that cannot serve as labelled transactions."""
     bad = history_validate(TableSet(spark, data_dir).txn_history())
-    return _store(spark, out_dir).write_snapshot("history_quarantine", bad)
+    return table_store(spark, out_dir).write_snapshot("history_quarantine", bad)
 
 
 def history_latest_per_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,18 +322,22 @@ def ucl_from_history_job(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     return ucl_from_history(TableSet(spark, data_dir).txn_history(), n)
 
 
-def history_screen_job(spark: SparkSession, data_dir: str, rules: ScreenRules = DEFAULT_RULES,
-                       settings: FoldSettings = DEFAULT_FOLD) -> DataFrame:
-    """Screen the history export in line order and compare each verdict with its label."""
-    t = TableSet(spark, data_dir)
+def screen_history(t: TableSet, profiles: DataFrame, rules: ScreenRules = DEFAULT_RULES,
+                   settings: FoldSettings = DEFAULT_FOLD) -> DataFrame:
+    """Verdicts on the history export in line order, each with the line's clean label."""
     rows = history_rows(t.txn_history()).withColumn("_reason", history_reason(include_status=False))
     rows = rows.where(F.col("_reason").isNull()).select(
         "line_no", "card_id", "member_id", "amount", "pos_id", "postcode", "txn_ts",
         clean_label("status").alias("label"))
-    profiles = prof_ops.profile_build(t.card_member(), t.member_score())
-    screen = scr.TransactionScreen(rows, profiles, t.geo_postcodes(), ["line_no"], rules, settings,
-                                   extra_carry=["label"], hot_source=t.txn_history().select("card_id"))
-    v = screen.verdicts()
+    return scr.TransactionScreen(rows, profiles, t.geo_postcodes(), ["line_no"], rules, settings,
+                                 extra_carry=["label"], hot_source=t.txn_history().select("card_id")).verdicts()
+
+
+def history_screen_job(spark: SparkSession, data_dir: str, rules: ScreenRules = DEFAULT_RULES,
+                       settings: FoldSettings = DEFAULT_FOLD) -> DataFrame:
+    """Screen the history export in line order and compare each verdict with its label."""
+    t = TableSet(spark, data_dir)
+    v = screen_history(t, prof_ops.profile_build(t.card_member(), t.member_score()), rules, settings)
     agrees = F.when(F.col("label").isin(*LABELS), F.col("label") == F.col("status"))
     return v.select("line_no", "card_id", "status", "reason", "label", agrees.alias("agrees"))
 
@@ -354,7 +359,7 @@ def keyed_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write rebuilt profiles over the stored profile table, whole rows by card."""
     t = TableSet(spark, data_dir)
     merged = prof_ops.keyed_upsert(_stored_profiles(t), _rebuilt_profiles(t))
-    return _store(spark, out_dir).write_snapshot("card_lookup", merged)
+    return table_store(spark, out_dir).write_snapshot("card_lookup", merged)
 
 
 def profile_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -362,7 +367,7 @@ def profile_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None
     t = TableSet(spark, data_dir)
     built = prof_ops.profile_build(t.card_member(), t.member_score())
     refreshed = prof_ops.profile_refresh(built, _stored_profiles(t))
-    return _store(spark, out_dir).write_snapshot("card_lookup", refreshed)
+    return table_store(spark, out_dir).write_snapshot("card_lookup", refreshed)
 
 
 def stored_profile_screen(spark: SparkSession, data_dir: str, rules: ScreenRules = DEFAULT_RULES,
@@ -385,7 +390,7 @@ def partial_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     screen, _ = stored_profile_screen(spark, data_dir)
     state = scr.card_state(screen.verdicts(), TOPIC_ORDER).select("card_id", "last_postcode", "last_txn_ts")
     merged = prof_ops.partial_upsert(_stored_profiles(t), state, ["last_postcode", "last_txn_ts"])
-    return _store(spark, out_dir).write_snapshot("card_lookup", merged)
+    return table_store(spark, out_dir).write_snapshot("card_lookup", merged)
 
 
 def encode_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +402,7 @@ def db_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Load the card and member-score tables into keyed tables; members keep only their score."""
     t = TableSet(spark, data_dir)
     cards, members, report = db_ingest(t.card_member(), t.member_score())
-    store = _store(spark, out_dir)
+    store = table_store(spark, out_dir)
     store.write_snapshot("card_member", cards)
     store.write_snapshot("ingest_report", report)
     return store.write_snapshot("member_score", members)
@@ -407,7 +412,7 @@ def jdbc_keyed_import_job(spark: SparkSession, data_dir: str, out_dir: str | Non
                           slices: int = 4) -> DataFrame:
     """Import card_member keyed by card_id and member_score keyed by member_id in parallel slices."""
     t = TableSet(spark, data_dir)
-    store = _store(spark, out_dir)
+    store = table_store(spark, out_dir)
     cards = keyed_import(table_reader(t.card_member()), "card_id", slices)
     members = keyed_import(table_reader(t.member_score()), "member_id", slices)
     store.write_snapshot("member_score", members)
@@ -424,14 +429,13 @@ def repeated_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_cards_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cards on the topic (HyperLogLog++) and exact distinct records.
 
-    One aggregation: the sketch merges map-side and ignores repeats, and the
-    exact record count de-duplicates (partition, offset) alongside it.
+    Copies of a record are removed first, so one sketch per task counts the
+    cards while the records are counted beside it.
     """
     t = TableSet(spark, data_dir)
-    parsed = parse_transactions(t.txn_messages())
-    return parsed.agg(
-        F.approx_count_distinct("card_id", rsd=0.01).cast("bigint").alias("approx_cards"),
-        F.count_distinct("partition", "offset").alias("rows_read"))
+    records = distinct_records(parse_transactions(t.txn_messages()).select("partition", "offset", "card_id"))
+    return records.agg(F.approx_count_distinct("card_id", rsd=0.01).cast("bigint").alias("approx_cards"),
+                       F.count("*").alias("rows_read"))
 
 
 def transaction_log_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -447,7 +451,7 @@ def transaction_log_job(spark: SparkSession, data_dir: str, out_dir: str | None
         .alias("record_id"), F.lit("topic").alias("source"), "card_id", "member_id", "amount", "pos_id",
         "postcode", "txn_ts", "status")
     log = hist.unionByName(topic)
-    store = _store(spark, out_dir)
+    store = table_store(spark, out_dir)
     path = store.append("card_transactions", log)
     return spark.read.parquet(path)
 

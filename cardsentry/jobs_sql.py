@@ -59,7 +59,7 @@ parsed AS (
         CASE WHEN try(json_type(j, '$.postcode')) = 'VARCHAR' THEN json_extract_string(j, '$.postcode')
              WHEN try(json_type(j, '$.postcode')) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
              THEN CAST(json_extract(j, '$.postcode') AS VARCHAR) END AS postcode,
-        CASE WHEN try(json_type(j, '$.transaction_dt')) = 'VARCHAR'
+        CASE WHEN try(json_type(j, '$.transaction_dt')) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
              THEN json_extract_string(j, '$.transaction_dt') END AS transaction_dt
     FROM js
 ),
@@ -534,3 +534,73 @@ UNION ALL
 SELECT 'm:' || CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR), 'topic', card_id, member_id,
        amount, pos_id, postcode, txn_ts, status
 FROM verdicts"""
+
+
+# -- monitoring ------------------------------------------------------------------
+
+CARD_VELOCITY_REPORT_SQL = f"""
+SELECT card_id, CAST(txn_ts AS DATE) AS day, count(*) AS records, sum(amount) AS amount_sum,
+       avg(CAST(reason = 'unknown_card' AS INT)) AS unknown_card_share, avg(CAST(reason = 'ucl' AS INT)) AS ucl_share,
+       avg(CAST(reason = 'score' AS INT)) AS score_share, avg(CAST(reason = 'time_order' AS INT)) AS time_order_share,
+       avg(CAST(reason = 'speed' AS INT)) AS speed_share
+FROM ({CLASSIFY_SQL}) GROUP BY card_id, day"""
+
+MEMBER_TRAVEL_CONFLICTS_SQL = _CLASSIFY_BASE + f""",
+used AS (
+    SELECT v."partition", v."offset", v.card_id, v.txn_ts, v.lat, v.lon, c.member_id
+    FROM verdicts v JOIN card_member c ON c.card_id = v.card_id WHERE v.status = 'genuine'
+),
+paired AS (
+    SELECT a."partition", a."offset", max(struct_pack(t := b.txn_ts, p := b."partition", o := b."offset")) AS other
+    FROM used a JOIN used b ON a.member_id = b.member_id AND a.card_id <> b.card_id
+        AND (b.txn_ts, b."partition", b."offset") < (a.txn_ts, a."partition", a."offset")
+    GROUP BY a."partition", a."offset"
+)
+SELECT a."partition", a."offset", a.member_id, a.card_id, b."partition" AS other_partition, b."offset" AS other_offset,
+       b.card_id AS other_card_id, {_km("b.lat", "b.lon", "a.lat", "a.lon")} AS km,
+       (epoch(a.txn_ts) - epoch(b.txn_ts)) / 3600.0 AS hours
+FROM used a JOIN paired p ON p."partition" = a."partition" AND p."offset" = a."offset"
+JOIN used b ON b."partition" = p.other.p AND b."offset" = p.other.o
+WHERE a.lat IS NOT NULL AND a.lon IS NOT NULL AND b.lat IS NOT NULL AND b.lon IS NOT NULL
+  AND (a.lat <> b.lat OR a.lon <> b.lon) AND km > 500 * hours"""
+
+_LABELLED = f"""
+labelled AS (
+    SELECT *, lower(trim(status, ' ')) AS label, {_KEY.format("postcode")} AS postcode_key FROM hist
+    WHERE card_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND txn_ts IS NOT NULL
+      AND lower(trim(status, ' ')) IN ('genuine', 'fraud')
+)"""
+
+COMMON_PURCHASE_POINTS_SQL = "WITH " + _HISTORY + "," + _LABELLED + """,
+uses AS (
+    SELECT g.postcode_key, g.card_id, max(CAST(EXISTS (
+        SELECT 1 FROM labelled f WHERE f.card_id = g.card_id AND f.label = 'fraud' AND f.txn_ts > g.txn_ts
+          AND f.txn_ts <= g.txn_ts + INTERVAL 720 HOURS) AS INT)) AS hit
+    FROM labelled g WHERE g.label = 'genuine' AND g.postcode_key IS NOT NULL GROUP BY g.postcode_key, g.card_id
+)
+SELECT postcode_key, count(*) AS cards, CAST(sum(hit) AS BIGINT) AS hit_cards, avg(hit) AS hit_share
+FROM uses GROUP BY postcode_key"""
+
+_DERIVED_PROFILES = f"""
+profiles AS (
+    SELECT c.card_id, c.member_id, s.score AS credit_score, u.ucl, c.postcode
+    FROM card_member c JOIN member_score s ON c.member_id = s.member_id
+    LEFT JOIN ({UCL_FROM_HISTORY_SQL}) u ON u.card_id = c.card_id
+)"""
+
+UCL_BACKTEST_SQL = f"""
+SELECT limits, label, count(*) AS records, count(*) FILTER (WHERE status = 'fraud') AS frauds,
+       count(*) FILTER (WHERE reason = 'ucl') AS ucl_frauds, avg(CAST(status = 'fraud' AS INT)) AS fraud_rate
+FROM (SELECT 'stored' AS limits, * FROM ({HISTORY_SCREEN_SQL})
+      UNION ALL SELECT 'history', * FROM ({HISTORY_SCREEN_SQL.replace(_PROFILES, _DERIVED_PROFILES)}))
+GROUP BY limits, label"""
+
+HISTORY_SEED_PROFILES_SQL = "WITH " + _HISTORY + "," + _LABELLED + "," + _PROFILES + """,
+seeds AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY line_no DESC) AS r
+                   FROM labelled WHERE label = 'genuine') WHERE r = 1
+)
+SELECT p.card_id, p.member_id, p.credit_score, p.ucl,
+       CASE WHEN s.card_id IS NULL THEN p.postcode ELSE s.postcode END AS last_postcode,
+       s.txn_ts AS last_txn_ts, s.line_no AS seed_line_no
+FROM profiles p LEFT JOIN seeds s ON s.card_id = p.card_id"""

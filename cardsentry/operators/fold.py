@@ -235,15 +235,9 @@ class PerCardFold:
         self.carry = list(carry or [])
 
     def _partitions(self, df: DataFrame) -> int:
-        """Fold tasks: one per core for inputs smaller than one hot card, else
-        spark.sql.shuffle.partitions (at least one per core), which a large job
-        sizes to its data."""
+        """Fold tasks: spark.sql.shuffle.partitions, which a job sizes to its data, but at least one per core."""
         spark = df.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        if getattr(self, "_small_input", False):
-            return cores
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        return max(configured, cores)
+        return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
 
     def _schema(self, rows: DataFrame, chunk_cols: list[str], carry: list[str]) -> T.StructType:
         fields = {f.name: f for f in rows.schema.fields}
@@ -266,11 +260,6 @@ class PerCardFold:
         rows / hot_rows entries; it is kept in memory (not on the driver) so
         that counting it and joining it run the aggregation once.
         """
-        self._small_input = rows.limit(self.settings.hot_rows + 1).count() <= self.settings.hot_rows
-        if self._small_input:
-            # Fewer rows in all than one hot card needs: found by reading at most
-            # hot_rows + 1 rows, without the per-card count.
-            return None
         counts = rows.groupBy("card_id").agg(F.count(F.lit(1)).alias("_n"))
         hot = counts.where(F.col("_n") > self.settings.hot_rows).select("card_id", F.lit(True).alias("_hot"))
         hot = hot.persist()

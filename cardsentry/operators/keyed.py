@@ -64,15 +64,13 @@ def db_ingest(card_member: DataFrame, member_score: DataFrame) -> tuple[DataFram
 def repeated_payloads(messages: DataFrame) -> DataFrame:
     """Records whose payload equals, byte for byte, that of a record arriving earlier.
 
-    Payloads are grouped by (MD5 digest, length) instead of by the payload
-    itself, so the shuffle moves 24 bytes per record however long the payload
-    is. One aggregation finds each payload's first record and copy count; a
+    Payloads are replaced by their SHA-256 digest and length before anything
+    is shuffled, so a record moves the same few bytes however long it is. One aggregation finds each payload's first record and copy count; a
     join then lists the later copies. A payload repeated very often (say, the
     same junk text) is still one aggregation group, combined map-side.
     """
-    records = distinct_records(messages.select("partition", "offset", "value"))
-    keyed = records.where(F.col("value").isNotNull()).select(
-        "partition", "offset", F.md5("value").alias("_digest"), F.length("value").alias("_len"))
+    keyed = distinct_records(messages.where(F.col("value").isNotNull()).select(
+        "partition", "offset", F.sha2("value", 256).alias("_digest"), F.length("value").alias("_len")))
     groups = (keyed.groupBy("_digest", "_len")
               .agg(F.min(F.struct("partition", "offset")).alias("_first"), F.count(F.lit(1)).alias("copies"))
               .where(F.col("copies") > 1))

@@ -24,7 +24,7 @@ from cardsentry.operators.geo import attach_coordinates, geo_dimension
 from cardsentry.operators.joins import bounded_broadcast
 from cardsentry.operators.profiles import screening_profiles
 from cardsentry.operators.rules import GENUINE, SCORE, SPEED, TIME_ORDER, UCL, UNKNOWN_CARD, stateless_reason
-from cardsentry.sources.messages import distinct_records, parsed_records, screenable
+from cardsentry.sources.messages import distinct_records, parsed_records, payload_text, screenable
 
 VERDICT_COLUMNS = ["card_id", "member_id", "amount", "pos_id", "postcode", "txn_ts", "status", "reason"]
 
@@ -171,11 +171,11 @@ def topic_screen(messages: DataFrame, profiles: DataFrame, geo_lines: DataFrame,
                  initial: DataFrame | None = None) -> tuple[TransactionScreen, DataFrame]:
     """The screen over topic records, and the records it refuses (partition, offset, card_id, reason).
 
-    Copies of a record are combined map-side before the shuffle by card, so
-    even a record captured very many times costs one row per task.
+    Copies of a record meet in its card's fold, which counts them once, so
+    the topic is shuffled by card alone.
     """
     parsed = parsed_records(messages)
-    rows = distinct_records(screenable(parsed))
+    rows = screenable(parsed)
     refused = distinct_records(parsed.where(F.col("reject_reason").isNotNull()).select(
         "partition", "offset", "card_id", F.col("reject_reason").alias("reason")))
     screen = TransactionScreen(rows, profiles, geo_lines, ["partition", "offset"], rules, settings, initial,
@@ -184,12 +184,13 @@ def topic_screen(messages: DataFrame, profiles: DataFrame, geo_lines: DataFrame,
 
 
 def message_cards(messages: DataFrame) -> DataFrame:
-    """Card ids read from the record keys (card number as text), with no JSON parse.
+    """Card ids read from the record keys (card number as text), or from the payload where there is no key.
 
     Only used to find hot cards cheaply: a key that disagrees with the payload
     changes which cards are cut into chunks, never a verdict.
     """
-    return messages.select(F.col("key").cast("string").try_cast("bigint").alias("card_id"))
+    key, payload = F.col("key").cast("string"), F.get_json_object(payload_text(), "$.card_id")
+    return messages.select(F.when(key.isNotNull(), key).otherwise(payload).try_cast("bigint").alias("card_id"))
 
 
 __all__ = [

@@ -2,14 +2,14 @@
 
 from cardsentry.sources.jdbc import jdbc_reader, keyed_import, slice_predicates, table_reader
 from cardsentry.sources.messages import (
-    TRANSACTION_SCHEMA, decode_payload, distinct_records, parse_transactions, parsed_records, rejects,
+    TRANSACTION_FIELDS, decode_payload, distinct_records, parse_transactions, parsed_records, rejects,
     screenable,
 )
 from cardsentry.sources.store import TableStore, ensure_screen_tables, keyed_table_scan
 from cardsentry.sources.tables import TableSet, read_geo_csv, read_history_csv
 
 __all__ = [
-    "TableSet", "read_geo_csv", "read_history_csv", "TRANSACTION_SCHEMA", "decode_payload",
+    "TableSet", "read_geo_csv", "read_history_csv", "TRANSACTION_FIELDS", "decode_payload",
     "parse_transactions", "distinct_records", "parsed_records", "screenable", "rejects",
     "TableStore", "ensure_screen_tables", "keyed_table_scan", "jdbc_reader", "keyed_import",
     "slice_predicates", "table_reader",

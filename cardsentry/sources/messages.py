@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.timeparse import day_first_ts
 
-TRANSACTION_SCHEMA = ("card_id BIGINT, member_id BIGINT, amount DOUBLE, pos_id BIGINT, "
-                      "postcode STRING, transaction_dt STRING")
+_SCHEMA_FIELDS = ("card_id: BIGINT, member_id: BIGINT, amount: DOUBLE, pos_id: BIGINT, "
+                  "postcode: STRING, transaction_dt: STRING")
 TRANSACTION_FIELDS = ["card_id", "member_id", "amount", "pos_id", "postcode", "transaction_dt"]
 RECORD_KEY = ["partition", "offset"]
-# Characters JSON allows around a value.
-JSON_SPACE = " \t\r\n"
 
 # Reject reasons, checked in this order; a rejected record gets no verdict.
 NULL_CARD, BAD_AMOUNT, BAD_TIME = "null_card", "bad_amount", "bad_time"
@@ -48,23 +46,6 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one task per core before costly row work.
-
-    Large inputs already arrive in many file splits and are left alone, so
-    this adds a shuffle only when the input is too small to occupy the cluster.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input's own splits.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def parse_transactions(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per record with the six typed fields; nulls where nothing fits.
 
@@ -73,16 +54,19 @@ def parse_transactions(messages: DataFrame, keep_raw: bool = False) -> DataFrame
     wrong JSON type (a quoted id or amount, say) gives null for that field only.
     The payload is decoded once; the JSON parse runs once per record.
     """
-    raw = spread(messages.select("partition", "offset", "value"))
-    decoded = raw.select("partition", "offset", payload_text().alias("_text"))
+    decoded = messages.select("partition", "offset", payload_text().alias("_text"))
     text = F.col("_text")
-    body = F.btrim(text, F.lit(JSON_SPACE))
-    parsed = computed_once(decoded, {
-        "_d": F.from_json(text, TRANSACTION_SCHEMA),
-        # from_json accepts an object followed by stray text; such a payload is not JSON.
-        "_ok": body.startswith("{") & body.endswith("}"),
-    })
-    field = {c: F.when(F.col("_ok"), F.col("_d." + c)) for c in TRANSACTION_FIELDS}
+    # Parsed as an array of one, so that two objects or stray text after one are refused. The
+    # parser stops at the array's end, so the object's own last brace is looked for as well.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{_SCHEMA_FIELDS}>>",
+                         {"allowSingleQuotes": "false"})
+    parsed = computed_once(decoded, {"_d": listed})
+    whole = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    field = {c: F.when((F.size("_d") == 1) & whole, F.get("_d", F.lit(0))[c]) for c in TRANSACTION_FIELDS}
+    for c in ("postcode", "transaction_dt"):
+        # from_json gives the JSON text of values that are neither text nor numbers.
+        odd = field[c].rlike(r"^(true|false|\[.*|\{.*)$") & text.rlike(rf'"{c}"\s*:\s*(true|false|\[|\{{)')
+        field[c] = F.when(~F.coalesce(odd, F.lit(False)), field[c])
     amount = field["amount"]
     # from_json also reads the quoted strings "NaN" and "Infinity" as doubles, and
     # the bare token Infinity; only a JSON number or the bare token NaN counts.
