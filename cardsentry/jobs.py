@@ -40,6 +40,7 @@ from cardsentry.sources.messages import (
 )
 from cardsentry.sources.store import TableStore
 from cardsentry.sources.tables import TableSet
+from cardsentry.streaming.screen_stream import log_rows
 
 TOPIC_ORDER = ["partition", "offset"]
 PARSED_COLUMNS = ["partition", "offset", "card_id", "member_id", "amount", "pos_id", "postcode",
@@ -83,7 +84,7 @@ def reject_quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     t = TableSet(spark, data_dir)
     refused = rejects(parsed_records(t.txn_messages(), keep_raw=True))
     out = refused.select("partition", "offset", "raw_value", "reason")
-    return table_store(spark, out_dir).write_snapshot("rejects", out)
+    return table_store(spark, out_dir).append("rejects", out)
 
 
 # -- postcodes -----------------------------------------------------------------
@@ -146,8 +147,8 @@ def profile_build_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     built = prof_ops.profile_build(t.card_member(), t.member_score())
     store = table_store(spark, out_dir)
     stored = store.write_snapshot("profiles", built)
-    merged = prof_ops.keyed_upsert(_stored_profiles(t), _rebuilt_profiles(t))
-    store.write_snapshot("card_lookup", merged)
+    merged = prof_ops.keyed_upsert(_stored_profiles(t, store), _rebuilt_profiles(t))
+    store.write_snapshot("card_lookup", merged.select(*prof_ops.STORED_COLUMNS))
     return stored
 
 
@@ -283,7 +284,18 @@ def history_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = table_store(spark, out_dir)
     store.append("history_rejects", refused)
     store.write_snapshot("history_load_report", load_count(history))
-    return store.write_snapshot("card_transactions", stored).select(*HISTORY_INGEST_COLUMNS)
+    log = store.append("card_transactions", history_log_rows(stored), "history")
+    line_no = F.substring_index("record_id", ":", -1).cast("bigint").alias("line_no")
+    return log.select(line_no, *HISTORY_INGEST_COLUMNS[1:])
+
+
+def history_log_rows(stored: DataFrame) -> DataFrame:
+    """History lines as rows of the card transaction table."""
+    nothing = lambda name, kind: F.lit(None).cast(kind).alias(name)
+    return stored.select(
+        F.concat(F.lit("h:"), F.col("line_no").cast("string")).alias("record_id"), F.lit("history").alias("source"),
+        nothing("partition", "int"), nothing("offset", "bigint"), "card_id", "member_id", "amount", "pos_id", "postcode",
+        "transaction_dt", "txn_ts", "status", nothing("reason", "string"))
 
 
 def history_validate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -344,8 +356,10 @@ def history_screen_job(spark: SparkSession, data_dir: str, rules: ScreenRules =
 
 # -- stored profile table ------------------------------------------------------
 
-def _stored_profiles(t: TableSet) -> DataFrame:
-    return prof_ops.profile_defaults(t.card_lookup())
+def _stored_profiles(t: TableSet, store: TableStore | None = None) -> DataFrame:
+    """The stored profile table, or the cells of an earlier run where none is stored yet."""
+    current = store and store.current("card_lookup", "card_id")
+    return current if current is not None else prof_ops.profile_defaults(t.card_lookup())
 
 
 def _rebuilt_profiles(t: TableSet) -> DataFrame:
@@ -358,16 +372,18 @@ def _rebuilt_profiles(t: TableSet) -> DataFrame:
 def keyed_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write rebuilt profiles over the stored profile table, whole rows by card."""
     t = TableSet(spark, data_dir)
-    merged = prof_ops.keyed_upsert(_stored_profiles(t), _rebuilt_profiles(t))
-    return table_store(spark, out_dir).write_snapshot("card_lookup", merged)
+    store = table_store(spark, out_dir)
+    merged = prof_ops.keyed_upsert(_stored_profiles(t, store), _rebuilt_profiles(t))
+    store.write_snapshot("card_lookup", merged.select(*prof_ops.STORED_COLUMNS))
+    return merged
 
 
 def profile_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fresh scores and limits per built profile, keeping each card's stored place and time."""
     t = TableSet(spark, data_dir)
     built = prof_ops.profile_build(t.card_member(), t.member_score())
-    refreshed = prof_ops.profile_refresh(built, _stored_profiles(t))
-    return table_store(spark, out_dir).write_snapshot("card_lookup", refreshed)
+    store = table_store(spark, out_dir)
+    return store.write_snapshot("card_lookup", prof_ops.profile_refresh(built, _stored_profiles(t, store)))
 
 
 def stored_profile_screen(spark: SparkSession, data_dir: str, rules: ScreenRules = DEFAULT_RULES,
@@ -389,8 +405,9 @@ def partial_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     t = TableSet(spark, data_dir)
     screen, _ = stored_profile_screen(spark, data_dir)
     state = scr.card_state(screen.verdicts(), TOPIC_ORDER).select("card_id", "last_postcode", "last_txn_ts")
-    merged = prof_ops.partial_upsert(_stored_profiles(t), state, ["last_postcode", "last_txn_ts"])
-    return table_store(spark, out_dir).write_snapshot("card_lookup", merged)
+    merged = cut_lineage(prof_ops.partial_upsert(_stored_profiles(t), state, ["last_postcode", "last_txn_ts"]), "advanced")
+    table_store(spark, out_dir).write_snapshot("card_lookup", merged.select(*prof_ops.STORED_COLUMNS))
+    return merged
 
 
 def encode_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,18 +459,10 @@ def transaction_log_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """History lines and screened topic records in one log, appended per run."""
     t = TableSet(spark, data_dir)
     stored, _ = history_ingest(t.txn_history())
-    hist = stored.select(F.concat(F.lit("h:"), F.col("line_no").cast("string")).alias("record_id"),
-                         F.lit("history").alias("source"), "card_id", "member_id", "amount", "pos_id",
-                         "postcode", "txn_ts", "status")
     screen, _ = _screen(spark, data_dir)
-    topic = screen.verdicts().select(
-        F.concat(F.lit("m:"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string"))
-        .alias("record_id"), F.lit("topic").alias("source"), "card_id", "member_id", "amount", "pos_id",
-        "postcode", "txn_ts", "status")
-    log = hist.unionByName(topic)
-    store = table_store(spark, out_dir)
-    path = store.append("card_transactions", log)
-    return spark.read.parquet(path)
+    log = history_log_rows(stored).unionByName(log_rows(screen.verdicts()))
+    return table_store(spark, out_dir).append("card_transactions", log).select(
+        "record_id", "source", "card_id", "member_id", "amount", "pos_id", "postcode", "txn_ts", "status")
 
 
 def rule_threshold_sweep_job(spark: SparkSession, data_dir: str,

@@ -40,6 +40,8 @@ class TransactionScreen:
     geo_lines: the postcode file (line_no, postcode, lat, lon).
     initial: optional starting reference per card: card_id, last_postcode,
         last_txn_ts (rows with either missing start with none).
+    dimension: the postcode dimension, where it is built already; geo_lines
+        are then not read.
     """
 
     transactions: DataFrame
@@ -51,9 +53,10 @@ class TransactionScreen:
     initial: DataFrame | None = None
     extra_carry: list[str] = field(default_factory=list)
     hot_source: DataFrame | None = None
+    dimension: DataFrame | None = None
 
     def _dimension(self) -> DataFrame:
-        return geo_dimension(self.geo_lines)
+        return geo_dimension(self.geo_lines) if self.dimension is None else self.dimension
 
     def _enrich(self, rows: DataFrame, hot_ids: DataFrame | None) -> DataFrame:
         prof = screening_profiles(self.profiles).withColumn("has_profile", F.lit(True))

@@ -2,31 +2,21 @@
 
     topic stream --foreachBatch--> parse -> drop records already screened
         -> the batch screen (profile join, coordinates, rules, per-card fold)
-           starting from each card's carried state -> verdicts, rejects, state
+        -> card transactions, rejects, profiles with advanced place and time
 
 Each micro-batch runs the same screen as the batch job, so a stream and a
 batch over the same records give the same verdicts, and hot cards are cut
-into chunks inside a micro-batch exactly as in batch. Each card's state (its
-last genuine place and time, and the last record key it processed) is kept
-as a log of per-batch changes in Parquet, compacted into a full table every
-`compact_every` batches; it never expires. A card seen for the first time
-starts from the place and time in the stored profile table.
-
-Records of one card arrive in offset order because the topic is keyed by
-card, so a record whose key is not after the card's last processed key was
-already screened (a copy, or a replay after a restart) and is skipped.
-Records without a card are tracked the same way per topic partition.
-
-All outputs of batch N are written to folders named by N and overwritten if
-the batch is replayed, and batch N reads only state written by batches
-before N, so a replay produces the same files: the sink is idempotent and the
-checkpoint makes the query restartable at any point. After a run, the latest
-place and time of every card are merged into a new snapshot of the stored
-profile table.
-
-Per-key stateful Python operators (applyInPandasWithState) were measured at
-several milliseconds of fixed cost per card and micro-batch; running the
-vectorised batch fold per micro-batch avoids that cost.
+into chunks inside a micro-batch exactly as in batch. The stored profile table
+is the stream's only state per card: a batch reads the profiles of its own
+cards and writes back the place and time of those that advanced.
+
+A record is new when its offset is past all offsets seen in its partition.
+Any other record is looked up among those already written, so files read out
+of order lose nothing and copies are still judged once.
+
+All outputs of a batch are written under its id and replaced if the batch is
+repeated, and a batch reads only what earlier ones wrote. So the checkpoint
+makes the query restartable at any point.
 """
 
 from __future__ import annotations
@@ -37,12 +27,12 @@ from pyspark.sql import types as T
 
 from cardsentry.config import DEFAULT_FOLD, DEFAULT_RULES, FoldSettings, ScreenRules
 from cardsentry.operators.joins import bounded_broadcast
-from cardsentry.operators.profiles import partial_upsert, profile_defaults
-from cardsentry.operators.rules import GENUINE
-from cardsentry.plans.screen import TransactionScreen
+from cardsentry.operators.geo import geo_dimension
+from cardsentry.operators.profiles import STORED_COLUMNS, profile_defaults
+from cardsentry.plans.screen import TransactionScreen, card_state
 from cardsentry.session import new_work_dir
 from cardsentry.sources.messages import distinct_records, parsed_records
-from cardsentry.sources.store import TableStore
+from cardsentry.sources.store import CARD_TRANSACTIONS, SCREEN_LOGS, TableStore
 from cardsentry.sources.tables import TableSet
 
 TOPIC_SCHEMA = T.StructType([
@@ -53,8 +43,6 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
-STATE_COLUMNS = ["card_id", "seen_partition", "seen_offset", "has_state", "last_partition", "last_offset",
-                 "last_postcode", "last_txn_ts"]
 CLASSIFY_COLUMNS = ["partition", "offset", "card_id", "member_id", "amount", "pos_id", "postcode",
                     "txn_ts", "status", "reason"]
 
@@ -102,233 +90,113 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-class CardStateLog:
-    """Per-card stream state as Parquet: one change table per batch, compacted periodically.
-
-    The state before batch N is the full table written at the last compaction
-    before N plus the change tables after it, the latest row per card winning.
-    Every path is a function of batch ids, so no listing is needed.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 10):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = max(1, int(compact_every))
-
-    def _changes(self, batch_id: int) -> str:
-        return f"{self.root}/state_changes/batch_id={batch_id}"
-
-    def _full(self, batch_id: int) -> str:
-        return f"{self.root}/state_full/batch_id={batch_id}"
-
-    def before(self, batch_id: int) -> DataFrame | None:
-        base = (batch_id // self.compact_every) * self.compact_every - 1
-        parts = []
-        if base >= 0:
-            parts.append(self.spark.read.parquet(self._full(base)))
-        parts += [self.spark.read.parquet(self._changes(b)) for b in range(base + 1, batch_id)]
-        return _latest(parts)
-
-    def commit(self, batch_id: int, changes: DataFrame) -> None:
-        changes.select(*STATE_COLUMNS).write.mode("overwrite").parquet(self._changes(batch_id))
-        if batch_id % self.compact_every == self.compact_every - 1:
-            prior = self.before(batch_id)
-            parts = ([] if prior is None else [prior]) + [self.spark.read.parquet(self._changes(batch_id))]
-            _latest(parts).select(*STATE_COLUMNS).write.mode("overwrite").parquet(self._full(batch_id))
-
-    def current(self, last_batch_id: int) -> DataFrame | None:
-        return self.before(last_batch_id + 1)
-
-
-def _latest(parts: list[DataFrame]) -> DataFrame | None:
-    """One row per card from state tables given oldest first, the newest table winning."""
-    if not parts:
-        return None
-    if len(parts) == 1:
-        return parts[0]
-    union = parts[0].withColumn("_b", F.lit(0))
-    for i, p in enumerate(parts[1:], start=1):
-        union = union.unionByName(p.withColumn("_b", F.lit(i)))
-    latest = F.max_by(F.struct(*STATE_COLUMNS[1:]), F.col("_b"))
-    return union.groupBy("card_id").agg(latest.alias("s")).select(
-        "card_id", *[F.col("s." + c).alias(c) for c in STATE_COLUMNS[1:]])
-
-
-STATE_STRUCT = ("struct<has_state:boolean,last_partition:int,last_offset:bigint,last_postcode:string,"
-                "last_txn_ts:timestamp>")
+def log_rows(verdicts: DataFrame) -> DataFrame:
+    """Verdicts on topic records as rows of the card transaction table."""
+    record = F.concat_ws(":", F.lit("m"), "partition", "offset")
+    return verdicts.select(
+        record.alias("record_id"), F.lit("topic").alias("source"), "partition", "offset", "card_id", "member_id", "amount",
+        "pos_id", "postcode", F.lit(None).cast("string").alias("transaction_dt"), "txn_ts", "status", "reason")
 
 
 class ScreenBatch:
     """The foreachBatch function: screens one micro-batch of raw topic records."""
 
-    def __init__(self, spark: SparkSession, root: str, stored_profiles: DataFrame, geo_lines: DataFrame,
-                 rules: ScreenRules = DEFAULT_RULES, settings: FoldSettings = DEFAULT_FOLD,
-                 compact_every: int = 10):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.stored = stored_profiles
-        self.geo_lines = geo_lines
+    def __init__(self, spark: SparkSession, root: str, geo_lines: DataFrame, rules: ScreenRules = DEFAULT_RULES,
+                 settings: FoldSettings = DEFAULT_FOLD):
+        self.store = TableStore(spark, root)
+        self.dimension = geo_dimension(geo_lines).persist()  # read once for all batches
         self.rules = rules
         self.settings = settings
-        self.state = CardStateLog(spark, self.root, compact_every)
 
-    def _progress(self, batch_id: int) -> DataFrame | None:
-        if batch_id == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/null_card_progress/batch_id={batch_id - 1}")
+    def _unseen(self, parsed: DataFrame, marks: DataFrame | None, tag: str) -> DataFrame:
+        """Records that no earlier batch has judged or refused."""
+        if marks is None:
+            return parsed
+        marked = parsed.join(F.broadcast(marks), "partition", "left")
+        past = F.coalesce(F.col("offset") > F.col("max_offset"), F.lit(True))
+        late = marked.where(~past).drop("max_offset")
+        new = marked.where(past).drop("max_offset")
+        if late.isEmpty():
+            return new
+        written = [self.store.read_log(name, schema).where(F.col("run").startswith("stream-") & (F.col("run") != tag))
+                   .select("partition", "offset") for name, schema in SCREEN_LOGS.items()]
+        return new.unionByName(late.join(written[0].union(written[1]), ["partition", "offset"], "left_anti"))
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        state_log = self.state.before(batch_id)
-        progress = self._progress(batch_id)
+        tag = f"stream-{batch_id}"
         # Parse the micro-batch once; keep the payload text only for refused
         # records, which is all the rejects need.
         parsed = parsed_records(records, keep_raw=True)
-        parsed = parsed.withColumn(
-            "raw_value", F.when(F.col("reject_reason").isNotNull(), F.col("raw_value"))).persist()
-        key = F.struct("partition", "offset")
-
-        # Only the state of cards in this micro-batch is needed: a semi-join with
-        # the batch's (broadcast, counted) card list filters the state table as
-        # it is scanned, so the full state is never shuffled.
-        before = None
-        if state_log is not None:
-            cards = parsed.where(F.col("card_id").isNotNull()).select("card_id").distinct()
-            before = state_log.join(bounded_broadcast(cards, self.settings.max_broadcast_rows),
-                                    "card_id", "left_semi").persist()
-
-        # Skip records a card (or, without a card, a topic partition) has already processed.
-        carded = parsed.where(F.col("card_id").isNotNull())
-        if before is not None:
-            seen = before.select("card_id", F.struct(F.col("seen_partition").alias("partition"),
-                                                     F.col("seen_offset").alias("offset")).alias("_seen"))
-            carded = carded.join(seen, "card_id", "left").where(
-                F.col("_seen").isNull() | (key > F.col("_seen"))).drop("_seen")
-        loose = parsed.where(F.col("card_id").isNull())
-        if progress is not None:
-            loose = loose.join(F.broadcast(progress), "partition", "left").where(
-                F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))).drop("max_offset")
-        fresh = carded.unionByName(loose)
-        if before is not None or progress is not None:
-            # The skip joins would otherwise run once for every output below.
-            fresh = fresh.persist()
-        try:
-            self._screen(fresh, before, batch_id)
-            done = fresh.where(F.col("card_id").isNull()).groupBy("partition").agg(
-                F.max("offset").alias("max_offset"))
-            if progress is not None:
-                done = done.unionByName(progress).groupBy("partition").agg(F.max("max_offset").alias("max_offset"))
-            done.coalesce(1).write.mode("overwrite").parquet(
-                f"{self.root}/null_card_progress/batch_id={batch_id}")
-        finally:
-            fresh.unpersist()
-            parsed.unpersist()
-            if before is not None:
-                before.unpersist()
-
-    def _screen(self, fresh: DataFrame, before: DataFrame | None, batch_id: int) -> None:
-        refused = fresh.where(F.col("reject_reason").isNotNull()).dropDuplicates(["partition", "offset"])
-        refused.select("partition", "offset", "raw_value", F.col("reject_reason").alias("reason")) \
-            .write.mode("overwrite").parquet(f"{self.root}/rejects/batch_id={batch_id}")
-
-        rows = distinct_records(fresh.where(F.col("reject_reason").isNull()).drop("reject_reason", "raw_value"))
-        stored_start = self.stored.select("card_id", "last_postcode", "last_txn_ts")
-        if before is None:
-            start = stored_start
-        else:
-            carried = before.select(
-                "card_id", F.when(F.col("has_state"), F.col("last_postcode")).alias("last_postcode"),
-                F.when(F.col("has_state"), F.col("last_txn_ts")).alias("last_txn_ts"))
-            start = carried.unionByName(stored_start.join(before.select("card_id"), "card_id", "left_anti"))
-        profiles = self.stored.select("card_id", F.lit(None).cast("bigint").alias("member_id"),
-                                      "credit_score", "ucl")
-        screen = TransactionScreen(rows, profiles, self.geo_lines, ["partition", "offset"], self.rules,
-                                   self.settings, initial=start, hot_source=rows.select("card_id"))
-        verdicts = screen.verdicts().persist()
+        parsed = parsed.withColumn("raw_value", F.when(F.col("reject_reason").isNotNull(), F.col("raw_value"))).persist()
+        marks = self.store.current("topic_progress", "partition", before=tag)
+        fresh = distinct_records(self._unseen(parsed, marks, tag)).persist()
+        # Only the profiles of this batch's cards are read, before anything else is done with them.
+        cards = fresh.where(F.col("reject_reason").isNull()).select("card_id").distinct()
+        profiles = self.store.current("card_lookup", "card_id", before=tag).select(*STORED_COLUMNS).join(
+            bounded_broadcast(cards, self.settings.max_broadcast_rows), "card_id", "left_semi").persist()
         try:
-            verdicts.select(*CLASSIFY_COLUMNS).write.mode("overwrite").parquet(
-                f"{self.root}/verdicts/batch_id={batch_id}")
-            self.state.commit(batch_id, self._changes(fresh, verdicts, before))
+            self.store.append("rejects", fresh.where(F.col("reject_reason").isNotNull()).select(
+                "partition", "offset", "raw_value", F.col("reject_reason").alias("reason")), tag)
+            verdicts = self.store.append("card_transactions", log_rows(self._verdicts(fresh, profiles)), tag)
+            advanced = card_state(verdicts, ["partition", "offset"]).select("card_id", "last_postcode", "last_txn_ts")
+            self.store.write_changes("card_lookup", "card_id", profiles.drop("last_postcode", "last_txn_ts").join(
+                advanced, "card_id").select(*STORED_COLUMNS), tag)
+            seen = fresh.select("partition", F.col("offset").alias("max_offset"))
+            seen = seen if marks is None else seen.unionByName(marks)
+            self.store.write_snapshot("topic_progress", seen.groupBy("partition").agg(F.max("max_offset").alias("max_offset")), tag)
         finally:
-            verdicts.unpersist()
-
-    def _changes(self, fresh: DataFrame, verdicts: DataFrame, before: DataFrame | None) -> DataFrame:
-        """New state rows for every card with a record in this batch."""
-        key = F.struct("partition", "offset")
-        seen = fresh.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(F.max(key).alias("_seen"))
-        latest = F.max_by(F.struct("partition", "offset", "postcode", "txn_ts"), key)
-        genuine = verdicts.where(F.col("status") == GENUINE).groupBy("card_id").agg(latest.alias("_g"))
-        changes = seen.join(genuine, "card_id", "left")
-        if before is not None:
-            changes = changes.join(before.select("card_id", F.struct(*STATE_COLUMNS[3:]).alias("_p")),
-                                   "card_id", "left")
-        else:
-            changes = changes.withColumn("_p", F.lit(None).cast(STATE_STRUCT))
-        g, p = F.col("_g"), F.col("_p")
-        return changes.select(
-            "card_id", F.col("_seen.partition").alias("seen_partition"), F.col("_seen.offset").alias("seen_offset"),
-            (g.isNotNull() | F.coalesce(p["has_state"], F.lit(False))).alias("has_state"),
-            F.when(g.isNotNull(), g["partition"]).otherwise(p["last_partition"]).alias("last_partition"),
-            F.when(g.isNotNull(), g["offset"]).otherwise(p["last_offset"]).alias("last_offset"),
-            F.when(g.isNotNull(), g["postcode"]).otherwise(p["last_postcode"]).alias("last_postcode"),
-            F.when(g.isNotNull(), g["txn_ts"]).otherwise(p["last_txn_ts"]).alias("last_txn_ts"))
+            for held in (profiles, fresh, parsed):
+                held.unpersist()
+
+    def _verdicts(self, fresh: DataFrame, profiles: DataFrame) -> DataFrame:
+        rows = fresh.where(F.col("reject_reason").isNull()).drop("reject_reason", "raw_value")
+        known = profiles.select("card_id", F.lit(None).cast("bigint").alias("member_id"), "credit_score", "ucl")
+        screen = TransactionScreen(rows, known, self.dimension, ["partition", "offset"], self.rules, self.settings,
+                                   initial=profiles.select("card_id", "last_postcode", "last_txn_ts"),
+                                   hot_source=rows.select("card_id"), dimension=self.dimension)
+        return screen.verdicts()
 
 
 def run_screen(spark: SparkSession, records: DataFrame, stored_profiles: DataFrame, geo_lines: DataFrame,
                root: str, rules: ScreenRules = DEFAULT_RULES, settings: FoldSettings = DEFAULT_FOLD,
-               available_now: bool = True, compact_every: int = 10):
-    """Start the screening query writing below `root`; returns the StreamingQuery."""
-    sink = ScreenBatch(spark, root, stored_profiles, geo_lines, rules, settings, compact_every)
-    writer = records.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
+               available_now: bool = True):
+    """Start the screening query over the tables below `root`; returns the StreamingQuery.
+
+    `stored_profiles` becomes the stored profile table where there is none yet.
+    The table then follows the stream, batch by batch, however long it runs.
+    """
+    store = TableStore(spark, root)
+    if store.current("card_lookup", "card_id") is None:
+        store.write_snapshot("card_lookup", stored_profiles.select(*STORED_COLUMNS), "start")
+    writer = (records.writeStream.foreachBatch(ScreenBatch(spark, root, geo_lines, rules, settings))
+              .option("checkpointLocation", f"{root}/checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def merge_profile_updates(spark: SparkSession, root: str, stored_profiles: DataFrame,
-                          last_batch_id: int, compact_every: int = 10) -> DataFrame:
-    """The stored profile table with each card's latest streamed place and time written in."""
-    state = CardStateLog(spark, root, compact_every).current(last_batch_id)
-    updates = state.where(F.col("has_state")).select("card_id", "last_postcode", "last_txn_ts")
-    return partial_upsert(stored_profiles, updates, ["last_postcode", "last_txn_ts"])
-
-
-def last_batch_id(spark: SparkSession, root: str) -> int | None:
-    """The last batch id committed by the query whose checkpoint is below `root`."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/checkpoint/commits")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()]
-    return max(ids) if ids else None
-
-
 def screen_topic(spark: SparkSession, topic_path: str, stored_profiles: DataFrame, geo_lines: DataFrame,
                  root: str, rules: ScreenRules = DEFAULT_RULES, settings: FoldSettings = DEFAULT_FOLD,
-                 max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Screen the topic files below `topic_path` until caught up; return all verdicts in `root`.
 
     Running it again with the same `root` resumes from the checkpoint and
     screens only records not yet screened.
     """
     records = read_topic_files(spark, topic_path, max_files_per_trigger)
-    query = run_screen(spark, records, stored_profiles, geo_lines, root, rules, settings,
-                       compact_every=compact_every)
+    query = run_screen(spark, records, stored_profiles, geo_lines, root, rules, settings)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    last = last_batch_id(spark, root)
-    if last is not None:
-        TableStore(spark, root).write_snapshot(
-            "card_lookup", merge_profile_updates(spark, root, stored_profiles, last, compact_every))
-    return spark.read.parquet(f"{root}/verdicts").select(*CLASSIFY_COLUMNS)
+    log = TableStore(spark, root).read_log("card_transactions", CARD_TRANSACTIONS)
+    return log.where(F.col("run").startswith("stream-")).select(*CLASSIFY_COLUMNS)
 
 
 def stream_classify_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Screen the topic as a stream against the stored profile table until caught up.
 
-    Verdicts, rejects and state are written below `out_dir` (a new folder
+    Verdicts, rejects and profiles are written below `out_dir` (a new folder
     under the shared checkpoint folder by default), with the stream's
     checkpoint beside them; the returned rows are all verdicts.
     """

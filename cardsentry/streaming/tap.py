@@ -1,72 +1,42 @@
 """A raw tap beside the screen: every topic record as text, valid or not.
 
 The tap is its own streaming query with its own checkpoint, so stopping or
-failing the screening query does not change what the tap writes. Each
-micro-batch is written to a folder named by its batch id (overwritten on
-replay). A small per-partition progress table, carried from batch to batch,
-drops a record already written by an earlier batch, so a restart neither
-loses nor repeats rows.
+failing the screening query does not change what the tap writes. Spark's file
+sink writes each micro-batch exactly once. The tap keeps every record that
+arrives, in whatever order, and copies of a record are removed when it is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsentry.session import new_work_dir
-from cardsentry.sources.messages import payload_text
+from cardsentry.sources.messages import decode_payload, distinct_records
 from cardsentry.sources.tables import TableSet
 from cardsentry.streaming.screen_stream import read_topic_files
 
 
-class TapSink:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _progress(self, batch_id: int) -> DataFrame | None:
-        if batch_id == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/progress/batch_id={batch_id - 1}")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["partition", "offset"])
-        prior = self._progress(batch_id)
-        if prior is not None:
-            seen = F.broadcast(prior.select("partition", F.col("max_offset").alias("_seen")))
-            fresh = (fresh.join(seen, "partition", "left")
-                     .where(F.col("_seen").isNull() | (F.col("offset") > F.col("_seen"))).drop("_seen"))
-        fresh = fresh.persist()
-        try:
-            fresh.write.mode("overwrite").parquet(f"{self.root}/tap/batch_id={batch_id}")
-            done = fresh.groupBy("partition").agg(F.max("offset").alias("max_offset"))
-            if prior is not None:
-                done = done.unionByName(prior).groupBy("partition").agg(F.max("max_offset").alias("max_offset"))
-            done.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/progress/batch_id={batch_id}")
-        finally:
-            fresh.unpersist()
-
-
-def raw_text(records: DataFrame) -> DataFrame:
-    """partition, offset and the value as UTF-8 text (invalid bytes become U+FFFD)."""
-    return records.select("partition", "offset", payload_text().alias("raw_value"))
-
-
-def run_tap(spark: SparkSession, records: DataFrame, root: str, available_now: bool = True):
-    writer = (raw_text(records).writeStream.foreachBatch(TapSink(spark, root))
+def run_tap(records: DataFrame, root: str, available_now: bool = True):
+    """Start writing all records below `root`; returns the StreamingQuery."""
+    writer = (decode_payload(records).writeStream.format("parquet").option("path", f"{root}/tap")
               .option("checkpointLocation", f"{root}/checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def read_tap(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct record that the tap has written."""
+    return distinct_records(spark.read.parquet(f"{root}/tap"))
+
+
 def raw_stream_tap_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the tap over the topic until caught up and return everything it wrote."""
-    t = TableSet(spark, data_dir)
     root = out_dir or new_work_dir(spark, "tap")
-    query = run_tap(spark, read_topic_files(spark, t.path("txn_messages"), max_files_per_trigger), root)
+    topic = TableSet(spark, data_dir).path("txn_messages")
+    query = run_tap(read_topic_files(spark, topic, max_files_per_trigger), root)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(f"{root}/tap").select("partition", "offset", "raw_value")
+    return read_tap(spark, root)

@@ -6,7 +6,7 @@ import csv
 
 import model
 
-from cardsentry.sources.store import ensure_screen_tables, keyed_table_scan
+from cardsentry.sources.store import TableStore, ensure_screen_tables, keyed_table_scan
 from cardsentry.sources.tables import read_geo_csv, read_history_csv
 
 
@@ -55,5 +55,7 @@ def test_keyed_scan_and_table_creation(spark, sf001, scratch):
     assert "card_id" in scanned._jdf.queryExecution().executedPlan().toString()
     made = ensure_screen_tables(spark, scratch)
     assert all(df.count() == 0 for df in made.values())
+    TableStore(spark, scratch).write_snapshot("member_score", spark.createDataFrame([(1, 700)], "member_id bigint, credit_score int"))
     again = ensure_screen_tables(spark, scratch)
+    assert again["member_score"].count() == 1
     assert set(again) == set(made)

@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from cardsentry.operators.profiles import profile_defaults
+from cardsentry.sources import store
 from cardsentry.sources.tables import TableSet
-from cardsentry.streaming import screen_stream, tap
+from cardsentry.streaming import full_run, screen_stream, tap
 
 
 def _split_topic(src: str, dest: str, pieces: int) -> list[str]:
@@ -35,7 +36,8 @@ def _check(rows, expected):
     assert got == want
 
 
-def test_many_micro_batches_and_restart(spark, sf001, scratch):
+def test_many_micro_batches_and_restart(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(store, "CHANGES_BEFORE_FULL", 2)  # both changes and whole tables are read
     topic = f"{scratch}/topic"
     staging = f"{scratch}/staging"
     os.makedirs(topic)
@@ -46,13 +48,11 @@ def test_many_micro_batches_and_restart(spark, sf001, scratch):
     root = f"{scratch}/out"
     for p in pieces[:2]:
         os.link(p, f"{topic}/{os.path.basename(p)}")
-    # State is compacted every 2 batches, so both the change log and full tables are read.
-    screen_stream.screen_topic(spark, topic, stored, t.geo_postcodes(), root, max_files_per_trigger=1,
-                               compact_every=2)
+    screen_stream.screen_topic(spark, topic, stored, t.geo_postcodes(), root, max_files_per_trigger=1)
     for p in pieces[2:]:
         os.link(p, f"{topic}/{os.path.basename(p)}")
     rows = screen_stream.screen_topic(spark, topic, stored, t.geo_postcodes(), root,
-                                      max_files_per_trigger=1, compact_every=2).collect()
+                                      max_files_per_trigger=1).collect()
     _check(rows, model.classify_stored(sf001))
     rejects = spark.read.parquet(f"{root}/rejects").collect()
     distinct = {(m["partition"], m["offset"]) for m in model.distinct_messages(sf001)}
@@ -82,18 +82,66 @@ def test_stream_writes_back_place_and_time(spark, sf001, scratch):
     for r in sorted(rows, key=lambda r: (r.partition, r.offset)):
         if r.status == "genuine":
             expected[r.card_id] = (r.postcode, r.txn_ts)
-    after = spark.read.parquet(f"{scratch}/card_lookup").collect()
+    after = store.TableStore(spark, scratch).current("card_lookup", "card_id").collect()
     stored_rows = {r.card_id: r for r in stored.collect()}
     assert len(after) == len(stored_rows)
     for r in after:
         if r.card_id in expected:
-            assert (r.last_postcode, r.last_txn_ts) == expected[r.card_id] and r.updated
+            assert (r.last_postcode, r.last_txn_ts) == expected[r.card_id]
         else:
             old = stored_rows[r.card_id]
-            assert (r.last_postcode, r.last_txn_ts) == (old.last_postcode, old.last_txn_ts) and not r.updated
+            assert (r.last_postcode, r.last_txn_ts) == (old.last_postcode, old.last_txn_ts)
         assert r.credit_score == stored_rows[r.card_id].credit_score
 
 
+def _newest_first(sf001, scratch):
+    """The topic as two files of which the later offsets are read first."""
+    os.makedirs(f"{scratch}/topic")
+    old, new = _split_topic(sf001, f"{scratch}/topic", 2)
+    os.utime(old, (2_000_000, 2_000_000))
+    return f"{scratch}/topic"
+
+
+def test_files_out_of_order_lose_nothing(spark, sf001, scratch):
+    topic, t = _newest_first(sf001, scratch), TableSet(spark, sf001)
+    distinct = {(m["partition"], m["offset"]) for m in model.distinct_messages(sf001)}
+    query = tap.run_tap(screen_stream.read_topic_files(spark, topic, 1), f"{scratch}/tap")
+    query.awaitTermination()
+    tapped = [(r.partition, r.offset) for r in tap.read_tap(spark, f"{scratch}/tap").collect()]
+    assert len(tapped) == len(distinct) and set(tapped) == distinct
+
+    rows = screen_stream.screen_topic(spark, topic, profile_defaults(t.card_lookup()), t.geo_postcodes(), f"{scratch}/out",
+                                      max_files_per_trigger=1).collect()
+    refused = store.TableStore(spark, f"{scratch}/out").read_log("rejects", store.REJECTS).collect()
+    handled = [(r.partition, r.offset) for r in [*rows, *refused]]
+    assert len(handled) == len(distinct) and set(handled) == distinct
+
+
+def test_full_run_leaves_readable_tables(spark, sf001, scratch):
+    found = {r.card_id: r for r in full_run.full_screening_run_job(spark, sf001, scratch).collect()}
+    cards = {r["card_id"]: r for r in model.rows(sf001, "card_member")}
+    verdicts = model.classify(sf001)
+    expected = {c: (r.credit_score, r.ucl, cards[c]["postcode"], None) for c, r in found.items()}
+    latest = {}
+    for v in sorted(verdicts, key=lambda v: v["order"]):
+        if v["status"] == "genuine":
+            latest[v["card_id"]] = v
+    for card, v in latest.items():
+        expected[card] = (*expected[card][:2], v["postcode"], v["txn_ts"])
+    naive = lambda ts: None if ts is None else ts.replace(tzinfo=None)
+    assert {c: (r.credit_score, r.ucl, r.last_postcode, naive(r.last_txn_ts)) for c, r in found.items()} == {
+        c: (*e[:3], naive(e[3])) for c, e in expected.items()}
+    scored = {r["member_id"] for r in model.rows(sf001, "member_score")}
+    assert set(found) == {c for c, r in cards.items() if r["member_id"] in scored}
+
+    tables = store.ensure_screen_tables(spark, scratch)
+    history = sum(r["card_id"] is not None for r in model.rows(sf001, "txn_history"))
+    assert tables["card_transactions"].count() == history + len(verdicts)
+    assert tables["card_member"].count() == len(cards)
+    again = {tuple(r) for r in full_run.full_screening_run_job(spark, sf001, scratch).collect()}
+    assert again == {tuple(r) for r in found.values()}
+
+
 def test_keyed_state_stream_with_restart(spark, sf001, scratch):
     from cardsentry.streaming import keyed_state
 
