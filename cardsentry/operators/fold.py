@@ -10,21 +10,20 @@ arrival key) from row to row.
 Distribution
 ------------
 Rows are grouped by card, so every card is an independent fold. A card with
-at most `FoldSettings.hot_rows` rows is folded as one group by
-`groupBy(card_id).applyInPandas`, which keeps the group's rows together no
-matter how adaptive execution splits partitions.
+at most `FoldSettings.hot_rows` rows is folded as one group: an explicit
+repartition by card keeps its rows together, and `mapInPandas` streams them.
 
 A hot card (one card may hold a large share of all rows) is cut into chunks
 by arrival order: the last arrival column divided by `chunk_span`, so a chunk
 never holds more than `chunk_span` rows. Chunks are folded in parallel, each
-from an assumed incoming reference, and emit their outgoing reference. The
-incoming reference of chunk j is then replaced by the outgoing reference of
-chunk j-1 and the chunks are folded again, until no incoming reference
-changes. The first chunk starts from the true state, so after pass t the
-first t chunks are exact and the loop always ends; because any genuine row
-resets the reference regardless of what came before, the outgoing reference
-of a chunk rarely depends on its incoming one and two passes usually suffice.
-This is the speculative technique for parallel finite-state machines
+from an assumed incoming reference, and emit their outgoing reference. Then
+each chunk's true incoming reference follows from the chunk before it, and
+those that were folded from another one are folded again, until none is left.
+Any genuine row resets the reference regardless of what came before, so the
+outgoing reference of a chunk rarely depends on its incoming one and two
+passes usually suffice. A reference from the far future passes through later
+chunks unchanged, which their latest times tell without folding them. This is
+the speculative technique for parallel finite-state machines
 (Mytkowicz, Musuvathi and Schulte, ASPLOS 2014) applied to the fold.
 Between passes the hot rows and the chunk states are checkpointed, which also
 cuts their lineage.
@@ -33,6 +32,7 @@ cuts their lineage.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -386,56 +386,77 @@ class PerCardFold:
         prepared = self._encode_carry(enrich(placed, hot_ids))
         prepared = cut_lineage(prepared.sortWithinPartitions(*keys, *self.order_cols), "hot-rows")
 
-        chunks = prepared.select(*keys).distinct()
-        idx = Window.partitionBy("card_id").orderBy(*chunk_cols)
-        chunks = cut_lineage(chunks.withColumn("_idx", F.row_number().over(idx)), "hot-chunks")
-        state_cols = ["s_exists", "s_has_ord", *["s_" + c for c in self.order_cols],
-                      "s_postcode", "s_ts", "s_lat", "s_lon"]
-
-        types = {f.name: f.dataType for f in prepared.schema.fields}
-        guess = self._empty_state(chunks)
-        if initial is not None:
-            start = self._with_initial(chunks.where(F.col("_idx") == 1), initial)
-            incoming = guess.where(F.col("_idx") > 1).unionByName(start.select(*guess.columns))
-        else:
-            incoming = guess
-        incoming = cut_lineage(incoming, "hot-states")
-
-        n_chunks = chunks.count()
-        for passes in range(1, int(n_chunks) + 2):
-            side = bounded_broadcast(incoming.drop("_idx"), self.settings.max_broadcast_rows)
-            # Re-placing by (card, chunk) is free when the stored copy kept its
-            # partitioning (a checkpoint) and required when it did not.
-            placed_rows = prepared.repartition(self._partitions(rows), *keys)
-            folded = cut_lineage(self._map(placed_rows.join(side, keys, "left"), keys), "hot-folded")
-            ends = (folded.where(F.col("kind") == END).join(chunks, keys)
-                    .select("card_id", (F.col("_idx") + 1).alias("_idx"),
-                            F.col("prev_exists").alias("s_exists"),
-                            F.col("prev_" + last).isNotNull().alias("s_has_ord"),
-                            *[F.coalesce(F.col("prev_" + c), F.lit(0)).cast(types[c]).alias("s_" + c)
-                              for c in self.order_cols],
-                            F.col("prev_postcode").alias("s_postcode"), F.col("prev_ts").alias("s_ts"),
-                            F.col("prev_lat").alias("s_lat"), F.col("prev_lon").alias("s_lon")))
-            later = (incoming.where(F.col("_idx") > 1).select(*keys, "_idx")
-                     .join(ends, ["card_id", "_idx"], "left"))
-            later = self._fill_missing_state(later, types)
-            nxt = cut_lineage(incoming.where(F.col("_idx") == 1).unionByName(later.select(*incoming.columns)),
-                              "hot-states")
-            a, b = incoming.alias("a"), nxt.alias("b")
-            same = F.lit(True)
-            for c in state_cols:
-                same = same & F.col("a." + c).eqNullSafe(F.col("b." + c))
-            if a.join(b, keys).where(~same).limit(1).count() == 0:
-                LOG.info("hot-card fold converged after %d passes over %d chunks", passes, n_chunks)
-                return folded.drop(*chunk_cols)
-            incoming = nxt
-        raise AssertionError("chunked fold did not converge")  # unreachable: pass t fixes chunk t
-
-    def _fill_missing_state(self, df: DataFrame, types) -> DataFrame:
-        """A chunk whose predecessor emitted no end row starts empty."""
-        return df.select(
-            *[c for c in df.columns if not c.startswith("s_")],
-            F.coalesce("s_exists", F.lit(False)).alias("s_exists"),
-            F.coalesce("s_has_ord", F.lit(False)).alias("s_has_ord"),
-            *[F.coalesce("s_" + c, F.lit(0).cast(types[c])).alias("s_" + c) for c in self.order_cols],
-            "s_postcode", "s_ts", "s_lat", "s_lon")
+        reaches = F.col("pre_reason").isNull()
+        order = Window.partitionBy("card_id").orderBy(*chunk_cols)
+        chunks = prepared.groupBy(*keys).agg(
+            F.max(F.when(reaches, F.col("ts"))).alias("latest"),
+            F.count_if(reaches & (F.col("lat").isNull() | F.col("lon").isNull())).alias("unlocated"))
+        chunks = chunks.withColumn("_idx", F.row_number().over(order))
+        state = ["s_exists", "s_has_ord", *["s_" + c for c in self.order_cols], "s_postcode", "s_ts", "s_lat", "s_lon"]
+        facts = [*keys, "_idx", "latest", "unlocated"]
+        known = self._empty_state(chunks.where("_idx > 1")).unionByName(
+            self._with_initial(chunks.where("_idx = 1"), initial) if initial is not None
+            else self._empty_state(chunks.where("_idx = 1")))
+        known = cut_lineage(known.select(*facts, *state), "hot-states")
+
+        # Each pass folds only the chunks whose incoming reference was wrong so far.
+        due, parts = known, []
+        while True:
+            side = bounded_broadcast(due.select(*keys, *state), self.settings.max_broadcast_rows)
+            placed_rows = prepared.join(side, keys).repartition(self._partitions(rows), *keys)
+            parts.append(cut_lineage(self._map(placed_rows, keys), "hot-folded"))
+            ends = parts[-1].where(F.col("kind") == END).select(
+                *keys, F.col("prev_exists").alias("o_exists"), F.col("prev_" + last).isNotNull().alias("o_has_ord"),
+                *[F.coalesce(F.col("prev_" + c), F.lit(0)).alias("o_" + c) for c in self.order_cols],
+                *[F.col("prev_" + c).alias("o_" + c) for c in ("postcode", "ts", "lat", "lon")])
+            if len(parts) == 1:
+                linked = known.join(ends, keys).withColumn("_pass", F.lit(1))
+            else:
+                old = linked.join(due.select(*keys), keys, "left_anti")
+                linked = old.unionByName(due.select(*facts, *state).join(ends, keys).withColumn("_pass", F.lit(len(parts))))
+            linked = cut_lineage(linked, "hot-links")
+            columns = [*facts, *state]
+            due = cut_lineage(linked.groupBy("card_id").applyInPandas(
+                _wrong_starts(state, columns), linked.select(*columns).schema), "hot-due")
+            if due.isEmpty():
+                break
+        LOG.info("hot-card fold took %d passes", len(parts))
+        last_pass = cut_lineage(linked.select(*keys, "_pass"), "hot-passes")
+        folded = [part.join(bounded_broadcast(last_pass.where(F.col("_pass") == n), self.settings.max_broadcast_rows), keys)
+                  .drop("_pass") for n, part in enumerate(parts, 1)]
+        return reduce(DataFrame.unionByName, folded).drop(*chunk_cols)
+
+
+def _wrong_starts(state: list[str], columns: list[str]):
+    """For one card's chunks: those that were folded from another reference than they should have been.
+
+    Follows the references from chunk to chunk. Where a chunk must be folded
+    again, its outcome is known beforehand if no row of it can become the
+    reference: none reaches the travel check, or all have a place and none is
+    later than the incoming reference. Else its last outcome is the best guess.
+    """
+
+    def follow(chunks: pd.DataFrame) -> pd.DataFrame:
+        chunks = chunks.sort_values("_idx")
+        plain = lambda rows: [tuple(None if v is None or v != v else v for v in row) for row in rows.itertuples(index=False)]
+        used, out = plain(chunks[state]), plain(chunks[["o_" + c[2:] for c in state]])
+        latest, unlocated = chunks["latest"].tolist(), chunks["unlocated"].tolist()
+        due, incoming = {}, used[0]
+        for i, start in enumerate(used):
+            if incoming == start:
+                incoming = out[i]
+                continue
+            due[i] = incoming
+            none_reaches = latest[i] is None or latest[i] != latest[i]
+            compared = incoming[0] and None not in incoming[-4:] and not unlocated[i]
+            if not (none_reaches or compared and latest[i] <= incoming[-3]):
+                incoming = out[i]
+        again = chunks.iloc[list(due)].copy()
+        kinds = dict.fromkeys(state, "int") | {"s_exists": "bool", "s_has_ord": "bool", "s_postcode": "str",
+                                               "s_lat": "float", "s_lon": "float"}
+        for k, c in enumerate(state):
+            values = _column([start[k] for start in due.values()], kinds[c])
+            again[c] = pd.Series(values).set_axis(again.index)
+        return again[columns]
+
+    return follow

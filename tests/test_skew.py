@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fixtures
 import model
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -45,3 +46,18 @@ def test_chunked_top_n_matches_window(spark):
     w = Window.partitionBy("k").orderBy(F.col("o").desc())
     want = sorted((r.k, r.o) for r in df.withColumn("r", F.row_number().over(w)).where("r <= 5").collect())
     assert got == want
+
+
+def test_a_reference_from_the_future_takes_few_passes(spark, scratch, caplog):
+    """Made up: a busy card whose third transaction claims to be from 2099, so all later ones are late."""
+    times = [f"{minute // 60:02d}:{minute % 60:02d}:00" for minute in range(400)]
+    records = [(0, i, fixtures.payload(1, 10.0, "10001", t)) for i, t in enumerate(times)]
+    records[35] = (0, 35, records[35][2].replace(b"01-01-2018", b"01-01-2099"))
+    records[200] = (0, 200, fixtures.payload(1, 10.0, "99999", times[200]))  # without a place, so it is taken as genuine
+    fixtures.write_tables(scratch, records)
+    verdicts = lambda settings: {(r.offset): (r.status, r.reason) for r in jobs.classify_job(spark, scratch, settings=settings).collect()}
+    with caplog.at_level("INFO", logger="cardsentry.operators.fold"):
+        found = verdicts(FoldSettings(hot_rows=20, chunk_span=10))
+    assert found == verdicts(FoldSettings())
+    assert [v for v in found.values()].count(("fraud", "time_order")) == 164
+    assert int(caplog.records[-1].message.split()[-2]) <= 4
