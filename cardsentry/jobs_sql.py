@@ -604,3 +604,12 @@ SELECT p.card_id, p.member_id, p.credit_score, p.ucl,
        CASE WHEN s.card_id IS NULL THEN p.postcode ELSE s.postcode END AS last_postcode,
        s.txn_ts AS last_txn_ts, s.line_no AS seed_line_no
 FROM profiles p LEFT JOIN seeds s ON s.card_id = p.card_id"""
+
+FULL_SCREENING_RUN_SQL = _CLASSIFY_BASE + """,
+latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY "partition" DESC, "offset" DESC) AS r
+                   FROM verdicts WHERE status = 'genuine') WHERE r = 1
+)
+SELECT p.card_id, p.credit_score, p.ucl, CASE WHEN l.card_id IS NULL THEN p.postcode ELSE l.postcode END AS last_postcode,
+       l.txn_ts AS last_txn_ts
+FROM profiles p LEFT JOIN latest l ON l.card_id = p.card_id"""
