@@ -37,3 +37,26 @@ def test_per_card_aggregations_combine_map_side(spark, sf001):
     assert "partial_max_by" in plan
     plan = _plan(jobs.geo_dimension_job(spark, sf001))
     assert "partial_min_by" in plan
+
+
+def _shuffled(plan: str) -> list[str]:
+    """The plan's lines below each exchange that say which columns a shuffle moves."""
+    lines = plan.splitlines()
+    return [lines[i + 1] for i, line in enumerate(lines[:-1]) if "Exchange hashpartitioning" in line]
+
+
+def test_no_payload_is_shuffled_to_find_repeats(spark, sf001):
+    plan = _plan(jobs.repeated_payloads_job(spark, sf001))
+    assert "sha2" in plan
+    assert not [line for line in _shuffled(plan) if "value#" in line and "sha2" not in line]
+
+
+def test_one_sketch_counts_the_cards(spark, sf001):
+    plan = _plan(jobs.distinct_cards_approx_job(spark, sf001))
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and all("keys=[]" in line for line in sketches)
+
+
+def test_the_screen_shuffles_the_topic_by_card_alone(spark, sf001):
+    plan = _plan(jobs.classify_job(spark, sf001))
+    assert plan.split("== Initial Plan ==")[0].count("hashpartitioning(partition") == 0
