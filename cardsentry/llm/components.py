@@ -8,21 +8,17 @@ from pyspark.sql import functions as F
 from cardsentry.llm.storage import store
 
 
-def _hang_on_smallest(links: DataFrame, keep_larger: bool) -> DataFrame:
-    """Link each node's neighbours to the smallest of them and the node itself.
+def _raise_larger(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of all its neighbours and itself."""
+    both = links.union(links.select("b", "a"))
+    smallest = both.groupBy("a").agg(F.min("b").alias("least"))
+    return both.where("b > a").join(smallest, "a").select(F.least("least", "a").alias("a"), "b").distinct()
 
-    With keep_larger only the larger neighbours move, else the smaller ones
-    and the node itself. Neither step splits or joins components.
-    """
-    if keep_larger:
-        links = links.union(links.select("b", "a"))
-    smallest = links.groupBy("b" if not keep_larger else "a").agg(F.min("a" if not keep_larger else "b").alias("m"))
-    if keep_larger:
-        moved = (links.where("b > a").join(smallest, "a")
-                 .select(F.least("m", "a").alias("a"), "b"))
-    else:
-        moved = links.join(smallest, "b")
-        moved = moved.select(F.col("m").alias("a"), F.explode(F.array("a", "b")).alias("b"))
+
+def _raise_smaller(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of these."""
+    smallest = links.groupBy("b").agg(F.min("a").alias("least"))
+    moved = links.join(smallest, "b").select(F.col("least").alias("a"), F.explode(F.array("a", "b")).alias("b"))
     return moved.where("a < b").distinct()
 
 
@@ -44,4 +40,4 @@ def components(links: DataFrame) -> DataFrame:
             return links.select(F.col("b").alias("node"), F.col("a").alias("root")).union(
                 links.select("a", "a").distinct())
         before = state
-        links = store(_hang_on_smallest(_hang_on_smallest(links, True), False), "links")
+        links = store(_raise_smaller(_raise_larger(links)), "links")

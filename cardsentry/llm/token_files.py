@@ -117,46 +117,36 @@ class WaveletMatrix:
         return places
 
 
-def token_shards(docs: DataFrame, vocabulary: str, end_id: int, shard_tokens: int = 1_000_000) -> DataFrame:
+def token_shards(docs: DataFrame, vocabulary: str, end_id: int, shard_bytes: int = 8_000_000) -> DataFrame:
     """One row per shard: whole documents in ascending doc_id order, their ids as a wavelet matrix.
 
     docs: doc_id, text; other columns are ignored. A document's ids end with
-    `end_id`. A shard closes at the document that fills it. `part` numbers the
+    `end_id`. A shard takes about `shard_bytes` of text. `part` numbers the
     ranges of doc_id in order, and `before` counts the part's ids before the
     shard. A null or empty text is the end id alone, repeated rows are stored
     each for themselves, and an empty table gives no shards.
     """
+    kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.binary())]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        held: list[tuple[np.ndarray, np.ndarray, list]] = []
-
-        def shard() -> pa.RecordBatch:
-            ids, sizes = np.concatenate([x[0] for x in held]), np.concatenate([x[1] for x in held])
-            matrix = WaveletMatrix.build(ids)
-            row = {"part": part, "before": before, "n_tokens": len(ids), "doc_ids": [d for x in held for d in x[2]],
-                   "doc_tokens": sizes, "zeros": matrix.zeros, "planes": [p.tobytes() for p in matrix.planes]}
-            kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.binary())]
-            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
-
         for batch in batches:
-            for first, texts in text_chunks(batch.column("text"), shard_tokens * 2):
+            for first, texts in text_chunks(batch.column("text"), shard_bytes):
                 ids, sizes = with_end_id(*encoder(vocabulary).encode(texts), end_id)
-                held.append((ids, sizes, batch.column("doc_id").slice(first, len(sizes)).to_pylist()))
-                if sum(len(x[0]) for x in held) >= shard_tokens:
-                    yield shard()
-                    before += sum(len(x[0]) for x in held)
-                    held.clear()
-        if held:
-            yield shard()
+                matrix = WaveletMatrix.build(ids)
+                row = {"part": part, "before": before, "n_tokens": len(ids),
+                       "doc_ids": batch.column("doc_id").slice(first, len(sizes)).to_pylist(), "doc_tokens": sizes,
+                       "zeros": matrix.zeros, "planes": [p.tobytes() for p in matrix.planes]}
+                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
+                before += len(ids)
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id")
     return ordered.sortWithinPartitions("doc_id").mapInArrow(encode, SHARDS)
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, shard_tokens: int = 1_000_000) -> None:
+def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, shard_bytes: int = 8_000_000) -> None:
     """Write `token_shards` as compressed files, in any store that Spark writes to."""
-    token_shards(docs, vocabulary, end_id, shard_tokens).write.option("compression", "zstd").parquet(path)
+    token_shards(docs, vocabulary, end_id, shard_bytes).write.option("compression", "zstd").parquet(path)
 
 
 def read_documents(shards: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def test_pack_cuts_all_ids_into_full_sequences(frame, odd_texts, vocabulary):
 
 def test_token_files_return_every_document(spark, frame, odd_texts, vocabulary, scratch):
     docs = frame(odd_texts).repartition(4)
-    token_files.write_token_files(docs, f"{scratch}/files", vocabulary, end_id=2, shard_tokens=500)
+    token_files.write_token_files(docs, f"{scratch}/files", vocabulary, end_id=2, shard_bytes=500)
     shards = spark.read.schema(token_files.SHARDS).parquet(f"{scratch}/files")
     found = {r.doc_id: r for r in token_files.read_documents(shards).collect()}
     ids, start = encoded(vocabulary, [t for _, t in odd_texts], 2), 0
