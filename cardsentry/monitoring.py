@@ -49,7 +49,8 @@ def last_on_other_card(rows: DataFrame) -> DataFrame:
         order = Window.partitionBy(*keys).orderBy(*key)
         before = F.lag("row").over(order)
         begins = F.when(before["card_id"] != F.col("card_id"), before)
-        return rows.withColumn("begins", begins).withColumn("other", F.last("begins", ignorenulls=True).over(order)).drop("begins")
+        other = F.last("begins", ignorenulls=True).over(order)
+        return rows.withColumn("begins", begins).withColumn("other", other).drop("begins")
 
     dated = compared(rows.withColumn("row", row).withColumn("day", F.floor(F.unix_seconds("txn_ts") / DAY_SECONDS)),
                      "member_id", "day")

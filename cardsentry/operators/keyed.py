@@ -65,7 +65,8 @@ def repeated_payloads(messages: DataFrame) -> DataFrame:
     """Records whose payload equals, byte for byte, that of a record arriving earlier.
 
     Payloads are replaced by their SHA-256 digest and length before anything
-    is shuffled, so a record moves the same few bytes however long it is. One aggregation finds each payload's first record and copy count; a
+    is shuffled, so a record moves the same few bytes however long it is.
+    One aggregation finds each payload's first record and copy count; a
     join then lists the later copies. A payload repeated very often (say, the
     same junk text) is still one aggregation group, combined map-side.
     """

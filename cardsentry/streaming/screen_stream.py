@@ -143,7 +143,8 @@ class ScreenBatch:
                 advanced, "card_id").select(*STORED_COLUMNS), tag)
             seen = fresh.select("partition", F.col("offset").alias("max_offset"))
             seen = seen if marks is None else seen.unionByName(marks)
-            self.store.write_snapshot("topic_progress", seen.groupBy("partition").agg(F.max("max_offset").alias("max_offset")), tag)
+            seen = seen.groupBy("partition").agg(F.max("max_offset").alias("max_offset"))
+            self.store.write_snapshot("topic_progress", seen, tag)
         finally:
             for held in (profiles, fresh, parsed):
                 held.unpersist()
