@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.columns import parts
+from cardsentry.llm.columns import let, parts
 from cardsentry.llm.storage import store
 from cardsentry.operators.joins import bounded_broadcast
 
@@ -29,46 +29,57 @@ def item_terms(items: DataFrame, window: int) -> DataFrame:
 
 
 def build_index(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Postings (term, doc_id, at) of the terms in `wanted`, stored in the order of the documents.
+    """Postings (term, next, doc_id, at) of the terms in `wanted`, stored in the order of the documents.
 
-    Terms outside `wanted` can't match a test item, so the index leaves them out.
+    `next` is the term that follows, so the lists of two neighbouring terms are
+    intersected by reading one. Terms outside `wanted` can't match a test item,
+    so the index leaves them out.
     """
-    found = docs.select(F.col("doc_id"), F.posexplode(terms(F.col("text"))).alias("at", "term"))
+    pairs = let(terms(F.col("text")), lambda words: F.transform(
+        words, lambda word, i: F.struct(word.alias("term"), F.get(words, i + 1).alias("next"))))
+    found = docs.select("doc_id", F.posexplode(pairs).alias("at", "pair")).select("doc_id", "at", "pair.*")
     return store(found.join(bounded_broadcast(wanted.select("term").distinct(), MAX_BROADCAST), "term"), "postings")
 
 
 def _rarest(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """For each window of each item, its rarest term in the documents: item, at, term.
+    """For each window of each item, its rarest pair of neighbouring terms: item, at, term, next.
 
-    Windows with a term that no document has can't occur and are left out.
+    An item of one term has that alone, with an empty `next`. Windows with a
+    pair that no document has can't occur and are left out.
     """
-    counted = items.join(index.groupBy("term").count(), "term", "left").withColumn("count", F.coalesce("count", F.lit(0)))
-    ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window - 1)
-    windows = counted.withColumn("window", F.collect_list(F.struct("count", "at", "term")).over(ahead))
-    windows = windows.where(F.size("window") == F.col("n"))
-    return (windows.select("item", F.array_min("window").alias("least")).where("least.count > 0")
-            .select("item", "least.at", "least.term").distinct())
+    order = Window.partitionBy("item").orderBy("at")
+    paired = items.withColumn("next", F.when(F.col("n") == 1, "").otherwise(F.lead("term").over(order)))
+    known = store(paired.select("term", "next").distinct(), "item-pairs")
+    counts = index.join(bounded_broadcast(known, MAX_BROADCAST), ["term", "next"]).groupBy("term", "next").count()
+    counted = paired.join(counts, ["term", "next"], "left").withColumn(
+        "count", F.when(F.col("n") == 1, 1).otherwise(F.coalesce("count", F.lit(0))))
+    windows = counted.withColumn("window", F.collect_list(F.struct("count", "at", "term", "next")).over(
+        order.rowsBetween(0, window - 1))).where(F.size("window") == F.col("n"))
+    inner = F.slice("window", F.lit(1), F.greatest(F.col("n") - 1, F.lit(1)))
+    return (windows.select("item", F.array_min(inner).alias("least")).where("least.count > 0")
+            .select("item", "least.at", "least.term", "least.next").distinct())
 
 
 def phrase_matches(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Exact matches: doc_id, item, item_id, start and length of each run of matching windows in a document.
 
-    The postings of a window's rarest term, moved back by its offset in the
-    item, give the few places where the item can lie. There the postings of
-    all its other terms are intersected, and runs of a window's length or more
-    match.
+    The postings of a window's rarest pair of terms, moved back by its offset
+    in the item, give the few places where the item can lie. There the
+    postings of all its other terms are intersected, and runs of a window's
+    length or more match.
     """
-    rarest = store(_rarest(index, items, window).withColumnRenamed("at", "offset"), "rarest-terms")
-    places = index.join(bounded_broadcast(rarest, MAX_BROADCAST), "term").select("doc_id", "item", (F.col("at") - F.col("offset")).alias("place"))
-    places = store(places.distinct(), "item-places")
+    rarest = store(_rarest(index, items, window).select("item", F.col("at").alias("offset"), "term", F.col("next").alias("then")),
+                   "rarest-terms")
+    places = index.join(bounded_broadcast(rarest, MAX_BROADCAST), "term").where("then = next or then = ''")
+    places = store(places.select("doc_id", "item", (F.col("at") - F.col("offset")).alias("place")).distinct(), "item-places")
     nearby = index.join(bounded_broadcast(store(places.select("doc_id").distinct(), "item-documents"), MAX_BROADCAST),
                         "doc_id", "left_semi")
     expected = places.join(items, "item").select("doc_id", "item", "item_id", "n", "place", "term", F.col("at").alias("offset"),
                                                  (F.col("place") + F.col("at")).alias("at"))
     met = expected.join(nearby, ["doc_id", "at", "term"]).drop("term").distinct()
     along = Window.partitionBy("doc_id", "item", "place").orderBy("at")
-    runs = met.withColumn("run", F.col("at") - F.row_number().over(along)).groupBy("doc_id", "item", "item_id", "place", "run", "n")
-    return (runs.agg(F.min("at").alias("start"), F.count("*").alias("length")).where("length >= n")
+    runs = met.withColumn("run", F.col("at") - F.row_number().over(along))
+    return (runs.groupBy("doc_id", "item", "item_id", "place", "run", "n").agg(F.min("at").alias("start"), F.count("*").alias("length")).where("length >= n")
             .select("doc_id", "item", "item_id", "start", "length"))
 
 
@@ -78,8 +89,9 @@ def near_matches(index: DataFrame, items: DataFrame, slop: int = 20) -> DataFram
     order = Window.partitionBy("item").orderBy("count", "term")
     rare = counted.withColumn("rank", F.row_number().over(order)).where("rank <= 2").select("item", "item_id", "term", "rank")
     along = Window.partitionBy("doc_id", "item").orderBy("at", "rank")
-    found = index.join(bounded_broadcast(store(rare, "rare-terms"), MAX_BROADCAST), "term").withColumn("gap", F.col("at") - F.lag("at").over(along))
-    found = found.withColumn("other", F.lag("rank").over(along) != F.col("rank"))
+    found = index.join(bounded_broadcast(store(rare, "rare-terms"), MAX_BROADCAST), "term")
+    found = (found.withColumn("gap", F.col("at") - F.lag("at").over(along))
+             .withColumn("other", F.lag("rank").over(along) != F.col("rank")))
     return found.where(F.col("other") & (F.col("gap") <= slop)).select("doc_id", "item_id").distinct()
 
 
