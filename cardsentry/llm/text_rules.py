@@ -105,9 +105,10 @@ def judge_quality(docs: DataFrame, max_characters: float = 0.16, max_words: floa
     docs: doc_id, text, lang; other columns are ignored. A text fails the plain
     rules (`base_failed`) with fewer than 10 words or with over a fifth of its
     words in repeated windows. Others are kept if they resemble the reference
-    of some language in both histograms; the references are summed over the
-    documents themselves, and then again over those that resemble the first sums. Word histograms of texts under `min_words` words say
-    little and aren't judged.
+    of some language in both histograms. The references are summed over the
+    documents themselves, and then again over those that resemble the first
+    sums. Word histograms of texts under `min_words` words say little and
+    aren't judged.
 
     Null and empty texts have no words and fail, a null or unknown language
     only keeps a text out of the references, repeated rows are judged each for
