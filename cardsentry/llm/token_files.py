@@ -117,7 +117,7 @@ class WaveletMatrix:
         return places
 
 
-def token_shards(docs: DataFrame, vocabulary: str, end_id: int, shard_bytes: int = 8_000_000) -> DataFrame:
+def token_shards(docs: DataFrame, vocabulary: str, end_id: int, shard_bytes: int = 4_000_000) -> DataFrame:
     """One row per shard: whole documents in ascending doc_id order, their ids as a wavelet matrix.
 
     docs: doc_id, text; other columns are ignored. A document's ids end with
@@ -144,7 +144,7 @@ def token_shards(docs: DataFrame, vocabulary: str, end_id: int, shard_bytes: int
     return ordered.sortWithinPartitions("doc_id").mapInArrow(encode, SHARDS)
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, shard_bytes: int = 8_000_000) -> None:
+def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, shard_bytes: int = 4_000_000) -> None:
     """Write `token_shards` as compressed files, in any store that Spark writes to."""
     token_shards(docs, vocabulary, end_id, shard_bytes).write.option("compression", "zstd").parquet(path)
 

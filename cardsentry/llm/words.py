@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_chunks(texts: pa.Array, max_bytes: int = 6_000_000) -> Iterator[tuple[int, pa.Array]]:
+def text_chunks(texts: pa.Array, max_bytes: int = 3_000_000) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text column into (first row, rows) of about `max_bytes`; null texts become empty.
 
     A chunk is closed by the text that fills it, so a longer text is still whole.
@@ -20,6 +20,7 @@ def text_chunks(texts: pa.Array, max_bytes: int = 6_000_000) -> Iterator[tuple[i
     for start, stop in zip(cuts, cuts[1:]):
         if stop > start:
             yield start, texts.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()  # the worker lives on beside other tasks
 
 
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
