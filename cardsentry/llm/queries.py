@@ -29,15 +29,15 @@ def surrogate_key(spark: SparkSession) -> str:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2048 tokens; one row per piece with a checksum of its ids."""
+    """Pack documents into sequences of 2048 tokens; one row per piece with its ids and their checksum."""
     pieces = packing.pack(docs, byte_vocabulary(), end_id=1, length=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("piece").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+                         "sequence_id", "offset", "piece")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents of the corpus into training sequences."""
-    return pack_documents(_documents(spark, folder))
+    """Report where each document's ids stand in the corpus's training sequences, with checksums in place of the ids."""
+    return pack_documents(_documents(spark, folder)).drop("piece")
 
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:

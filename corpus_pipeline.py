@@ -36,7 +36,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences; `piece` holds the token ids."""
     return queries.pack_documents(docs)
 
 

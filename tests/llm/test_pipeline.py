@@ -1,6 +1,10 @@
 import corpus_pipeline
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from cardsentry.llm.tokenizing import encoder
+
 
 def test_stages_keep_columns_and_good_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
@@ -26,3 +30,11 @@ def test_stages_survive_odd_tables(spark, odd_dir, frame, odd_texts):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, odd, odd_dir).columns == odd.columns
         assert stage(spark, docs.limit(0), odd_dir).count() == 0
+
+
+def test_packing_keeps_the_token_ids(spark, frame, vocabulary, sf01):
+    texts = ["A first text.", "word " * 3000, ""]
+    rows = corpus_pipeline.pack_sequences(spark, frame(list(enumerate(texts))), sf01).orderBy("doc_id", "start").collect()
+    for doc, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(r.piece for r in rows if r.doc_id == doc), "<i4")
+        assert ids.tolist() == [*encoder(vocabulary).encode(pa.array([text]))[0], 1]
