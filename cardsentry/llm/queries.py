@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm import contamination, packing, passages, quality, simhash, surrogates, text_rules, token_files, toxicity
+from cardsentry.llm.given_names import GIVEN_NAMES, read_given_names
 from cardsentry.llm.labelled import in_fold
 from cardsentry.llm.token_counts import count_tokens
 from cardsentry.llm.tokenizing import byte_vocabulary
@@ -28,6 +29,12 @@ def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get("spark.cardsentry.surrogateKey", "corpus")
 
 
+def given_names(spark: SparkSession) -> surrogates.Names:
+    """Given names by gender and script: the table at the session's spark.cardsentry.givenNames, or else a built-in list."""
+    path = spark.conf.get("spark.cardsentry.givenNames", "")
+    return read_given_names(spark.read.parquet(path)) if path else GIVEN_NAMES
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2048 tokens; one row per piece with its ids and their checksum."""
     pieces = packing.pack(docs, byte_vocabulary(), end_id=1, length=2048)
@@ -97,4 +104,5 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by surrogates under the session's key."""
     docs = _documents(spark, folder)
-    return surrogates.replace_personal_data(docs, surrogate_key(spark)).select("doc_id", "text", "n_replaced")
+    replaced = surrogates.replace_personal_data(docs, surrogate_key(spark), given_names(spark))
+    return replaced.select("doc_id", "text", "n_replaced")

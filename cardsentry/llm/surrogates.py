@@ -9,24 +9,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.llm.columns import fill, let
+from cardsentry.llm.given_names import GIVEN_NAMES, any_of
 from cardsentry.llm.storage import store
 
-#: Given names by gender and script; a name's surrogate comes from its own list.
-GIVEN_NAMES = (
-    ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Lucia", "Maria", "Sarah", "Sophie"),
-    ("Carlos", "David", "Felix", "James", "John", "Lukas", "Martin", "Paul", "Peter", "Thomas"),
-    ("Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"),
-    ("Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей"),
-)
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra")
+#: Given names in groups of one gender and script; a name's surrogate comes from its own group.
+Names = tuple[tuple[str, ...], ...]
+
+TITLES = ("Mr", "Mrs", "Ms", "Miss", "Mister", "Sir", "Dr", "Prof", "Professor", "Doctor", "Doktor", "Herr", "Herrn", "Frau",
+          "Monsieur", "Madame", "Mme", "Mlle", "Señor", "Señora", "Sr", "Sra", "Dra", "Doña", "господин", "госпожа", "Господин",
+          "Госпожа")
+#: Words inside a name that are no names themselves.
+PARTICLES = ("de la", "de los", "de las", "van der", "van den", "van de", "von der", "de", "del", "della", "di", "da", "dos", "du",
+             "van", "von", "zu", "ter", "bin", "ibn")
+#: Words that end a name even when they are capitalised, as in headings.
+NO_NAMES = ("The", "And", "Of", "In", "On", "At", "To", "For", "With", "From", "Is", "Was", "Has", "Or", "But", "He", "She", "It",
+            "Der", "Die", "Das", "Und", "Ist", "Im", "Am", "Mit", "Von", "Zu", "Für", "Er", "Sie", "De", "Del", "Du", "Da", "Di",
+            "La", "Le", "Les", "Et", "En", "El", "Los", "Las", "Van", "И", "В", "На")
 
 #: Letters and digits that may stand for each other: by script, vowels apart from consonants.
 POOLS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäéèêëíîïóôöúùûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчш",
          "αεηιουω", "βγδζθκλμνξπρστφχψ")
 HEX = ("0123456789", "abcdef")
 
-_NAMES = "|".join(name for names in GIVEN_NAMES for name in names)
-#: Each kind's pattern; where two fit, the first counts.
+_CALLING_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_KEY_PREFIX = r"(?:sk|pk)-"
+#: Each kind's pattern; where two fit, the first counts. People's names differ by document.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
@@ -34,50 +41,76 @@ KINDS = {
     "identity": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)",
     "secret": r"(?<!\w)(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,}(?!\w)",
-    "given": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_NAMES})(?= \p{{Lu}}\p{{L}})",
-    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})\.?|{_NAMES}) )\p{{Lu}}\p{{L}}+",
 }
 ENTITY = "|".join(KINDS.values())
 DIGITS_ONLY = ("card", "identity", "phone")
 
+_SPACE = "[  ]"
+_LETTER = r"[\p{L}\p{M}]"
+#: One word of a name, such as Brown or O'Brien, without a genitive's 's.
+_WORD = (rf"(?!(?:{'|'.join(NO_NAMES)})(?!{_LETTER}))\p{{Lu}}(?:{_LETTER}+|(?=['’]\p{{Lu}}))(?:['’](?!s(?!{_LETTER})){_LETTER}+)*")
+
+
+def _people(given: Names) -> str:
+    """Pattern of whole names: all capitalised parts after a title, or a given name and at least one more part."""
+    part, particle, title = f"{_WORD}(?:-{_WORD})*", f"(?i:{'|'.join(PARTICLES)})", f"(?:{'|'.join(TITLES)})"
+    more = rf"(?:{_SPACE}(?:{particle}|(?:\p{{Lu}}\.)+))*{_SPACE}{part}"
+    after_title = (rf"(?<=(?<!{_LETTER}){title}\.?{_SPACE}(?:{particle}{_SPACE})?)(?!{title}(?!{_LETTER}))"
+                   rf"(?:\p{{Lu}}\.{_SPACE}?)*{part}(?:{more}){{0,4}}")
+    first = any_of([name for names in given for name in names])
+    return rf"(?=\p{{Lu}})(?<!{_LETTER})(?:{first}(?:-{part})?(?:{more}){{1,4}}|{after_title})"
+
+
+def _entities(text: Column, given: Names) -> Column:
+    """The pattern of all that is replaced in a text: ENTITY, and wherever they stand, the names of people named in full."""
+    runs = F.regexp_extract_all(text, F.lit(_people(given)), F.lit(0))
+    words = F.array_distinct(F.flatten(F.transform(runs, lambda run: F.regexp_extract_all(run, F.lit(_WORD), F.lit(0)))))
+
+    def pattern(words: Column) -> Column:
+        either = F.array_join(words, "|")
+        known = F.concat(F.lit(rf"{ENTITY}|(?=\p{{Lu}})(?<!{_LETTER})(?:"), either, F.lit(rf")(?!{_LETTER})"))
+        return F.when(F.size(words) > 0, known).otherwise(ENTITY)
+
+    return let(words, pattern)
+
 
 def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
 
 
-def _kind(entity: Column) -> Column:
+def _kind(entity: Column, given: Names) -> Column:
     """The kind of an entity by its form alone, without the text around it."""
     digits = F.length(F.regexp_replace(entity, r"\D", ""))
     return (F.when(F.contains(entity, F.lit("@")), "email").when(entity.rlike(r"^\d+(\.\d+){3}$"), "address")
-            .when(entity.rlike("^[0-9A-Fa-f]{32,}$"), "secret").when(entity.rlike(r"^\d{3}-\d{2}-\d{4}$"), "identity")
-            .when(entity.rlike(r"^\p{Lu}"), F.when(entity.isin(*[n for names in GIVEN_NAMES for n in names]), "given")
-                  .otherwise("surname"))
-            .when(digits >= 13, "card").otherwise("phone"))
+            .when(entity.rlike(r"^(?=.*\d).*[A-Za-z]|^\d{20,}$"), "secret").when(entity.rlike(r"^\d{3}-\d{2}-\d{4}$"), "identity")
+            .when(entity.rlike(r"^\p{Lu}"), F.when(F.lower(entity).isin(*_moves("", given)), "given").otherwise("surname"))
+            .when((digits >= 13) & ~entity.rlike(r"^(\+|00)"), "card").otherwise("phone"))
 
 
-def _name(entity: Column) -> Column:
+def _name(entity: Column, given: Names) -> Column:
     """What an entity is called however it is written, with its kind in front."""
-    kind = _kind(entity)
-    plain = F.when(kind.isin(*DIGITS_ONLY), F.regexp_replace(entity, r"\D", "")).otherwise(F.lower(entity))
-    return F.concat(kind, F.lit(":"), plain)
+    kind = _kind(entity, given)
+    digits = F.regexp_replace(entity, r"(?!^\+)\D", "")
+    return F.concat(kind, F.lit(":"), F.when(kind.isin(*DIGITS_ONLY), digits).otherwise(F.lower(entity)))
 
 
-def _moved_names(key: str) -> Column:
-    """Map of every given name to another one of its gender and script, each used once."""
-    moved = []
-    for names in GIVEN_NAMES:
-        step = 1 + crc32(f"{key}|{names[0]}".encode()) % (len(names) - 1)
-        moved += [F.lit(x.lower()) for pair in zip(names, names[step:] + names[:step]) for x in pair]
-    return F.create_map(*moved)
+def _moves(key: str, given: Names) -> dict[str, str]:
+    """Every given name with another one of its gender and script, each used once."""
+    moved = {}
+    for names in given:
+        if len(names) > 1:
+            step = 1 + crc32(f"{key}|{names[0]}".encode()) % (len(names) - 1)
+            moved |= {old.lower(): new.lower() for old, new in zip(names, names[step:] + names[:step])}
+    return moved
 
 
-def surrogate_name(name: Column, attempt: Column, key: str) -> Column:
+def surrogate_name(name: Column, attempt: Column, key: str, given: Names = GIVEN_NAMES) -> Column:
     """The surrogate's name: each letter and digit gives way to one of its pool, chosen by a keyed digest.
 
-    Top-level domains, country codes and a card's first digit stay, as they
-    say what an entity is. Given names move along their own list. Later
-    attempts give other surrogates, and from the eighth on longer ones, so
-    that one is free in the end.
+    Top-level domains, country codes, a key's prefix and a card's first digit
+    stay, as they say what an entity is. Given names move along their own
+    list. Later attempts give other surrogates, and from the eighth on longer
+    ones, so that one is free in the end.
     """
     kind, plain = F.substring_index(name, ":", 1), F.regexp_replace(name, "^[a-z]+:", "")
     digest = F.sha2(F.concat_ws("|", F.lit(key), name, attempt.cast("string")), 512)
@@ -89,28 +122,32 @@ def surrogate_name(name: Column, attempt: Column, key: str) -> Column:
         return reduce(lambda rest, pool: F.when(F.contains(F.lit(pool), c), one(pool)).otherwise(rest), pools, c)
 
     size = F.length(plain)
-    begin = F.when(kind == "phone", F.greatest(size - 10, F.lit(0))).when(kind == "card", 1).otherwise(0)
+    kept = (F.when(kind == "phone", F.regexp_extract(plain, rf"^(?:(?:\+|00){_CALLING_CODE}|0|[178](?=\d{{10}}$))", 0))
+            .when(kind == "secret", F.regexp_extract(plain, f"^(?i:{_KEY_PREFIX})", 0)).otherwise(""))
+    begin = F.when(kind == "card", 1).otherwise(F.length(kept))
     end = F.when(kind == "email", size - F.length(F.substring_index(plain, ".", -1))).otherwise(size)
-    how = F.struct(digest.alias("digest"), begin.alias("begin"), end.alias("end"), (kind == "secret").alias("hex"))
+    how = F.struct(digest.alias("digest"), begin.alias("begin"), end.alias("end"), plain.rlike("^[0-9a-f]{32,}$").alias("hex"))
     changed = let(how, lambda x: F.array_join(F.transform(_characters(plain), lambda c, i: F.when(
         (i < x["begin"]) | (i >= x["end"]), c).when(x["hex"], pick(x["digest"], c, i, HEX)).otherwise(
         pick(x["digest"], c, i, POOLS))), ""))
     octets = [number(digest, F.lit(1 + 2 * i), 2) for i in range(4)]
+    moved = _moves(key, given)
+    others = F.map_from_arrays(*[F.split(F.lit(" ".join(names)), " ") for names in (moved.keys(), moved.values())])
     address = F.concat_ws(".", octets[0] % 223 + 1, octets[1], octets[2], octets[3] % 254 + 1)
     longer = F.when((attempt >= 8) & ~kind.isin(*DIGITS_ONLY), F.translate(attempt.cast("string"), "0123456789", "aeioubdgkl"))
     return F.concat(kind, F.lit(":"), F.when(kind == "address", address)
-                    .when(kind == "given", F.element_at(_moved_names(key), plain))
+                    .when(kind == "given", F.element_at(others, plain))
                     .otherwise(F.concat(F.coalesce(longer, F.lit("")), changed)))
 
 
 def _written_like(entity: Column, surrogate: Column) -> Column:
     """Write a surrogate's name with the separators and capitals of the entity that it replaces."""
-    kind, plain = F.substring_index(surrogate, ":", 1), F.regexp_replace(surrogate, "^[a-z]+:", "")
+    kind, plain = F.substring_index(surrogate, ":", 1), F.regexp_replace(surrogate, r"^[a-z]+:\+?", "")
     spaced = F.zip_with(F.split(entity, "[0-9]"), _characters(plain), lambda gap, c: F.concat(gap, F.coalesce(c, F.lit(""))))
     extra = F.length(plain) - F.length(entity)
     cased = F.zip_with(_characters(F.substring(plain, extra + 1, F.length(plain))), _characters(entity), lambda new, old: F.when(
         old != F.lower(old), F.upper(F.coalesce(new, F.lit("")))).otherwise(F.coalesce(new, F.lit(""))))
-    return (F.when(kind.isin(*DIGITS_ONLY), F.array_join(spaced, "")).when(kind == "given", F.initcap(plain))
+    return (F.when(kind.isin(*DIGITS_ONLY), F.array_join(spaced, "")).when(kind == "given", F.when(entity == F.upper(entity), F.upper(plain)).otherwise(F.initcap(plain)))
             .when(kind == "address", plain)
             .otherwise(F.concat(F.substring(plain, F.lit(1), extra), F.array_join(cased, ""))))
 
@@ -135,12 +172,14 @@ def settle(names: DataFrame, key: str) -> DataFrame:
             "name", (F.col("attempt") + F.coalesce("more", F.lit(0))).alias("attempt")), "surrogates")
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, given: Names = GIVEN_NAMES) -> DataFrame:
     """Replace the personal data in every text; all columns stay, and `n_replaced` is added.
 
     Finds e-mail and network addresses, card, identity and phone numbers,
-    secret keys, given names before a surname, and surnames after a title or
-    given name. An entity has one surrogate in all documents, however it is
+    secret keys, and people's names. A person is found by a title or a given
+    name with all capitalised parts that follow; each part is then replaced
+    wherever it stands in the document. Initials stay, and so do given names
+    of people whom the document never names in full. An entity has one surrogate in all documents, however it is
     written; different entities have different ones. Only who has `key` can
     compute them again.
 
@@ -148,20 +187,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     surrogate is taken are looked up by document. Null texts stay null,
     repeated rows are changed alike, and an empty table gives no rows.
     """
-    found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(ENTITY), F.lit(0))
-    mentions = store(docs.select("doc_id", F.explode(found).alias("entity"))
-                     .select("doc_id", _name(F.col("entity")).alias("name")), "mentions")
+    text = F.coalesce("text", F.lit(""))
+    searched = docs.withColumn("_entities", _entities(text, given))
+    found = F.regexp_extract_all(text, F.col("_entities"), F.lit(0))
+    mentions = store(searched.select("doc_id", F.explode(found).alias("entity"))
+                     .select("doc_id", _name(F.col("entity"), given).alias("name")), "mentions")
     retried = settle(mentions.select("name"), key).where("attempt > 0")
     retries = store(mentions.distinct().join(retried, "name").groupBy(F.col("doc_id").alias("_doc")).agg(
         F.map_from_entries(F.collect_list(F.struct("name", "attempt"))).alias("_attempts")), "retries")
 
     def replaced(entity: Column, attempts: Column) -> Column:
-        return let(_name(entity), lambda name: let(
-            surrogate_name(name, F.coalesce(F.element_at(attempts, name), F.lit(0)), key), lambda s: _written_like(entity, s)))
+        return let(_name(entity, given), lambda name: let(
+            surrogate_name(name, F.coalesce(F.element_at(attempts, name), F.lit(0)), key, given), lambda s: _written_like(entity, s)))
 
-    marked = docs.withColumn("_found", found).join(retries, docs["doc_id"].eqNullSafe(retries["_doc"]), "left")
-    pieces = F.zip_with(F.split("text", ENTITY), F.transform("_found", lambda e: replaced(e, F.col("_attempts"))),
+    marked = searched.withColumn("_found", found).join(retries, searched["doc_id"].eqNullSafe(retries["_doc"]), "left")
+    pieces = F.zip_with(F.split("text", F.col("_entities")), F.transform("_found", lambda e: replaced(e, F.col("_attempts"))),
                         lambda between, new: F.concat(between, F.coalesce(new, F.lit(""))))
     text = F.when(F.size("_found") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
-    return marked.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns],
+    return marked.select(*[text.alias(c) if c == "text" else searched[c] for c in docs.columns],
                          F.size("_found").cast("bigint").alias("n_replaced"))

@@ -32,7 +32,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put surrogates in place of personal data."""
-    return surrogates.replace_personal_data(docs, queries.surrogate_key(spark)).drop("n_replaced")
+    replaced = surrogates.replace_personal_data(docs, queries.surrogate_key(spark), queries.given_names(spark))
+    return replaced.drop("n_replaced")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
