@@ -67,7 +67,7 @@ def _entities(text: Column, given: Names) -> Column:
     words = F.array_distinct(F.flatten(F.transform(runs, lambda run: F.regexp_extract_all(run, F.lit(_WORD), F.lit(0)))))
 
     def pattern(words: Column) -> Column:
-        either = F.array_join(words, "|")
+        either = F.array_join(F.array_union(words, F.transform(words, F.upper)), "|")
         known = F.concat(F.lit(rf"{ENTITY}|(?=\p{{Lu}})(?<!{_LETTER})(?:"), either, F.lit(rf")(?!{_LETTER})"))
         return F.when(F.size(words) > 0, known).otherwise(ENTITY)
 
