@@ -31,16 +31,36 @@ POOLS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäéèêëíîï
          "αεηιουω", "βγδζθκλμνξπρστφχψ")
 HEX = ("0123456789", "abcdef")
 
+#: Between two digits of a phone number.
+_GAP = r"[ .()/-]{0,3}"
+_DATE = r"(?:\d{4}-\d\d-\d\d|\d\d[./-]\d\d[./-](?:\d{4}(?!\d)|\d\d(?![./-]?\d)))"
 _CALLING_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-_KEY_PREFIX = r"(?:sk|pk)-"
+_PHONES = (
+    rf"(?:\+|00)(?:1(?:{_GAP}\d){{10}}|[2-9](?:{_GAP}\d){{7,14}})",  # international, by its number of digits
+    rf"(?!{_DATE})\(?0[1-9](?:{_GAP}\d){{7,9}}",  # with a trunk zero
+    rf"(?!{_DATE})(?=\d(?:[ .-]?\d){{8,11}}(?![ .-]?\d))\d{{2,4}}(?:[ .-]\d{{2,4}}){{2,5}}",
+    r"(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4}",
+)
+_KEY_PREFIX = r"(?:(?:sk|pk|rk|gh[opusr]|github_pat|glpat|xox[a-z]|hf|npm|SG)[-_.]|AKIA|ASIA|AIza|ya29\.|eyJ)"
+_SECRETS = (
+    r"(?<!\w)(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,}(?!\w)",
+    rf"(?<!\w)(?={_KEY_PREFIX})(?=[\w.-]*\d)[\w.-]{{15,}}[\w-]",
+    # Long and mixed: both cases, and digits among letters, unlike names in program code.
+    r"(?<![\w./@%+-])(?=[A-Za-z0-9][\w+/-]{19})(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])"
+    r"(?=[\w+/-]*(?:[A-Za-z]\d+[A-Za-z]|\d[A-Za-z]+\d))(?:(?=[\w+/-]*\d[\w+/-]*\d)|(?![\w+/-]*[a-z]{5}))"
+    r"[\w+/-]++={0,2}",
+    # Shorter or plainer, but named as a secret.
+    r"""(?<=[ :="'])(?=[\w+/-]{12})(?=[\w+/-]*\d)(?=[\w+/-]*[A-Za-z])"""
+    r"""(?<=(?i:key|token|secret|password)["']?[ ]?[:=][ ]?["']?)[\w+/-]++={0,2}""",
+)
 #: Each kind's pattern; where two fit, the first counts. People's names differ by document.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "identity": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)",
-    "secret": r"(?<!\w)(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,}(?!\w)",
+    "phone": rf"(?=[+(\d])(?<![\w+]|\d[.,])(?:{'|'.join(_PHONES)})(?!\w)",
+    "secret": "|".join(_SECRETS),
 }
 ENTITY = "|".join(KINDS.values())
 DIGITS_ONLY = ("card", "identity", "phone")
