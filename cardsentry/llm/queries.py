@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import contamination, packing, passages, quality, simhash, surrogates, text_rules, token_files, toxicity
+from cardsentry.llm import (
+    alignment, byte_merges, contamination, packing, passages, quality, simhash, surrogates, text_rules, token_files, toxicity,
+    whitening,
+)
+from cardsentry.llm.columns import fill
 from cardsentry.llm.given_names import GIVEN_NAMES, read_given_names
 from cardsentry.llm.labelled import in_fold
 from cardsentry.llm.token_counts import count_tokens
@@ -106,3 +110,42 @@ def texts_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     replaced = surrogates.replace_personal_data(docs, surrogate_key(spark), given_names(spark))
     return replaced.select("doc_id", "text", "n_replaced")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every embedding on the corpus's eight main components, with how far it lies from the mean.
+
+    Entries are taken as whole multiples of 1/1024, which makes sums exact.
+    `deviation` is the squared distance from the mean times n squared, and null
+    where it leaves 64 bits.
+    """
+    steps = F.transform("embedding", lambda v: F.floor(v.cast("double") * 1024) + 100000)
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").where(whitening.usable("embedding")).select(
+        "vec_id", steps.alias("steps"))
+    fitted = whitening.fit_whitening(vectors, "steps")
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    n, sums = F.lit(fitted.n).cast("bigint"), fill([int(s) for s in fitted.sums]).cast("array<bigint>")
+    apart = F.zip_with("steps", sums, lambda v, total: F.try_subtract(F.try_multiply(v, n), total))
+    squares = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, v: F.try_add(total, F.try_multiply(v, v)))
+    placed = whitening.whiten(vectors.withColumn("deviation", squares), "steps", fitted, 8).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    error = whitening.identity_error(vectors, "steps", fitted, 8)
+    return placed.select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                         F.get(fill(fitted.explained[:8].tolist()), F.col("place")).alias("explained"),
+                         F.lit(error).alias("identity_error"))
+
+
+def byte_merge_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with the multilingual byte-level vocabulary and decode them again; digests of both."""
+    ranks = byte_merges.rank_file()
+    decoded = byte_merges.decode_ids(byte_merges.encode_texts(_documents(spark, folder), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare how a byte-level and a sentencepiece tokenizer cut each document, for moving a model between them."""
+    return alignment.link_counts(_documents(spark, folder), byte_vocabulary(),
+                                 os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
