@@ -15,17 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.chunk_values import chunk_number, pack_codes, unpack_codes, with_found
+from cardsentry.llm.chunk_values import chunk_number, pack_codes, unpack_codes, with_computed
 from cardsentry.llm.columns import let
 from cardsentry.llm.storage import store
-from cardsentry.llm.words import gather_runs, text_chunks
+from cardsentry.llm.words import gather_runs, sums_between, text_chunks
 
 #: How the vocabulary's text was cut into words before its merges were learnt.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNKS = "chunk bigint, doc_ids array<bigint>, sizes array<int>, codes binary, words array<string>"
-BUCKETS = 1 << 13
+CHUNKS = "chunk bigint, doc_ids array<bigint>, sizes array<int>, codes binary, words array<string>, long array<array<int>>"
+BUCKET_BITS = 13
 PLACES = 1 << 32  # more than a word has bytes
 DONE = "."
+BLANK = r"^$|[\s\p{Z}\x{0B}\x{1C}-\x{1F}\x{85}]"
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -45,10 +46,10 @@ def _rank_map(ranks: dict[bytes, int]) -> Column:
     Spark searches a map from its start, so that one map of all tokens would
     be slow. The text is parsed once, when the plan is optimised.
     """
-    maps: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
+    maps: list[dict[str, int]] = [{} for _ in range(1 << BUCKET_BITS)]
     for token, rank in ranks.items():
         digits = token.hex().upper()
-        maps[zlib.crc32(digits.encode()) % BUCKETS][digits] = rank
+        maps[zlib.crc32(digits.encode()) >> 32 - BUCKET_BITS][digits] = rank
     return F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
 
 
@@ -62,7 +63,7 @@ def merged_ids(word: Column, ranks: dict[bytes, int]) -> Column:
 
     def encode(maps: Column) -> Column:
         def rank(piece: Column) -> Column:
-            return F.element_at(F.get(maps, (F.crc32(piece) % BUCKETS).cast("int")), piece)
+            return F.element_at(F.get(maps, F.shiftright(F.crc32(piece), 32 - BUCKET_BITS).cast("int")), piece)
 
         def join_at(text: Column, place: Column) -> Column:
             """The text without its space after the piece at that place."""
@@ -82,7 +83,7 @@ def merged_ids(word: Column, ranks: dict[bytes, int]) -> Column:
             merged = F.aggregate(steps, F.rtrim(F.regexp_replace(digits, "..", "$0 ")), join_lowest,
                                  lambda text: F.transform(F.split(F.rtrim(text, F.lit(DONE)), " "), rank))
             whole = rank(digits)
-            return F.when(whole.isNotNull(), F.array(whole)).when(digits == "", F.array().cast("array<int>")).otherwise(merged)
+            return F.when(whole.isNotNull(), F.array(whole)).otherwise(merged)
 
         return let(F.hex(F.encode(word, "utf-8")), fold)
 
@@ -143,46 +144,46 @@ def split_words(texts: pa.Array, pattern: str) -> tuple[np.ndarray, np.ndarray,
 
     plain = ~odd[rows]
     coded = parts.filter(pa.array(plain)).dictionary_encode()
-    pieces = coded.dictionary.to_pylist()
-    # Each distinct piece as it is and after a space; odd texts follow as pieces of their own.
-    used, codes = np.unique(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * 2 + later[plain], return_inverse=True)
-    found = [regex.findall(pattern, " " * (u % 2) + pieces[u // 2]) for u in used.tolist()]
-    found += [regex.findall(pattern, t) for t in texts.filter(pa.array(odd)).to_pylist()]
-    codes = np.concatenate((codes, np.arange(len(used), len(found))))
+    # Each distinct piece as it is (even numbers) and after a space (odd ones); odd texts follow as pieces of their own.
+    codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * 2 + later[plain]
+    seen = np.zeros(2 * len(coded.dictionary), bool)
+    seen[codes] = True
+    used = np.flatnonzero(seen)
+    codes = np.concatenate(((np.cumsum(seen) - 1)[codes], np.arange(int(odd.sum())) + len(used)))
+    pieces = pc.binary_join_element_wise(pa.array(["", " "]).take(pa.array(used % 2)), coded.dictionary.take(pa.array(used // 2)), "")
+    pieces = pa.chunked_array([pieces, texts.filter(pa.array(odd))], pa.string()).combine_chunks()
+    letters = pc.utf8_is_alpha(coded.dictionary).to_numpy(zero_copy_only=False)[used // 2]
+    blanks = pc.match_substring_regex(coded.dictionary, BLANK).to_numpy(zero_copy_only=False)[used // 2]
+    kind = np.concatenate((np.where(letters, 0, np.where(blanks, 2, 1)), np.full(int(odd.sum()), 2)))
+
+    # Letters alone are one word. Pieces without white space are matched together, a line each; the rest one by one.
+    find = regex.compile(pattern).findall
+    alone, lined, spaced = (pieces.filter(pa.array(kind == k)) for k in range(3))
+    lines = pa.array(find("\n".join([*lined.to_pylist(), ""])), pa.string())
+    breaks = pc.equal(lines, "\n").to_numpy(zero_copy_only=False)
+    found = list(map(find, spaced.to_pylist()))
+    lengths = np.ones(len(pieces), np.int64)
+    lengths[kind == 1] = np.diff(np.flatnonzero(breaks), prepend=-1) - 1
+    lengths[kind == 2] = [len(f) for f in found]
+    by_kind = np.argsort(kind, kind="stable")
+    starts = np.empty(len(pieces), np.int64)
+    starts[by_kind] = np.cumsum(lengths[by_kind]) - lengths[by_kind]
+    words = pa.chunked_array([alone, lines.filter(pa.array(~breaks)), pa.array([w for f in found for w in f], pa.string())])
+    words = words.combine_chunks().dictionary_encode()
+
     order = np.concatenate((np.flatnonzero(~odd), np.flatnonzero(odd)))
     pieces_of = np.concatenate((np.diff(bounds)[~odd], np.ones(int(odd.sum()), np.int64)))
+    sizes = sums_between(lengths[codes], np.concatenate(([0], np.cumsum(pieces_of))))
+    return order, sizes, words.indices.to_numpy(zero_copy_only=False)[gather_runs(starts[codes], lengths[codes])], words.dictionary
 
-    words = pa.array([w for f in found for w in f], pa.string()).dictionary_encode()
-    lengths = np.array([len(f) for f in found], np.int64)
-    places = gather_runs((np.cumsum(lengths) - lengths)[codes], lengths[codes])
-    sizes = np.diff(np.concatenate(([0], np.cumsum(lengths[codes])))[np.concatenate(([0], np.cumsum(pieces_of)))])
-    return order, sizes, words.indices.to_numpy(zero_copy_only=False)[places], words.dictionary
-
-
-def encode_words(words: DataFrame, ranks: dict[bytes, int], long_word: int = 200) -> DataFrame:
-    """Token ids of distinct words: word, ids.
 
-    Words of over `long_word` bytes take `merge_long`, since a fold's work
-    grows with the square of a word's length.
-    """
-    shared = words.sparkSession.sparkContext.broadcast(ranks)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [merge_long(word.encode(), shared.value) for word in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))], names=["word", "ids"])
-
-    size = F.octet_length("word")
-    folded = words.where(size <= long_word).select("word", merged_ids(F.col("word"), ranks).alias("ids"))
-    return folded.unionByName(words.where(size > long_word).select("word").mapInArrow(merge, "word string, ids array<int>"))
-
-
-def encode_texts(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN, long_word: int = 200) -> DataFrame:
     """Token ids of every document's whole text: doc_id, n_tokens and ids (little-endian, 32 bits each).
 
     docs: doc_id, text; other columns are ignored. vocabulary: a file of
     tokens in base64 with their merge ranks. Each distinct word of the corpus
-    is encoded once. Strings of special
+    is encoded once, but for those of over `long_word` bytes, which are rare:
+    a fold's work grows with the square of a word's length. Strings of special
     tokens are ordinary text. Null and empty texts have no tokens, repeated
     rows are encoded each for themselves, and an empty table gives no rows.
     """
@@ -190,22 +191,27 @@ def encode_texts(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = 0
         for batch in batches:
-            for first, texts in text_chunks(batch.column("text")):
+            for first, texts in text_chunks(batch.column("text"), 12_000_000):
                 order, sizes, codes, words = split_words(texts, pattern)
-                doc_ids = batch.column("doc_id").slice(first, len(texts)).take(pa.array(order))
-                row = [pa.array([chunk_number(number)]), pa.ListArray.from_arrays([0, len(order)], doc_ids),
-                       pa.ListArray.from_arrays([0, len(order)], pa.array(sizes.astype(np.int32))),
-                       pa.array([pack_codes(codes)]), pa.ListArray.from_arrays([0, len(words)], words)]
-                yield pa.RecordBatch.from_arrays(row, names=["chunk", "doc_ids", "sizes", "codes", "words"])
+                long = pc.greater(pc.binary_length(words), long_word)
+                merged = [merge_long(w.encode(), shared.value) for w in words.filter(long).to_pylist()]
+                moved = np.argsort(np.argsort(long.to_numpy(zero_copy_only=False), kind="stable"))  # long words go last
+                lists = [batch.column("doc_id").slice(first, len(texts)).take(pa.array(order)), pa.array(sizes.astype(np.int32)),
+                         words.filter(pc.invert(long)), pa.array(merged, pa.list_(pa.int32()))]
+                doc_ids, counts, short, merged = [pa.ListArray.from_arrays([0, len(v)], v) for v in lists]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk_number(number)]), doc_ids, counts, pa.array([pack_codes(moved[codes])]), short, merged],
+                    names=["chunk", "doc_ids", "sizes", "codes", "words", "long"])
                 number += 1
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in ("doc_ids", "sizes", "codes", "found")}
+                row = {name: batch.column(name)[i] for name in ("doc_ids", "sizes", "codes", "found", "long")}
                 sizes = row["sizes"].values.to_numpy()
                 codes = unpack_codes(row["codes"].as_buffer(), int(sizes.sum()))
-                runs = row["found"].values.field("ids") if row["found"].is_valid else pa.array([], pa.list_(pa.int32()))
+                runs = pa.chunked_array([*([row["found"].values.field("answer")] if row["found"].is_valid else []),
+                                         row["long"].values], pa.list_(pa.int32())).combine_chunks()
                 lengths = pc.list_value_length(runs).to_numpy(zero_copy_only=False).astype(np.int64)
                 ids = runs.flatten().to_numpy()[gather_runs((np.cumsum(lengths) - lengths)[codes], lengths[codes])]
                 bounds = np.concatenate(([0], np.cumsum(lengths[codes])))[np.concatenate(([0], np.cumsum(sizes)))]
@@ -213,11 +219,11 @@ def encode_texts(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN)
                     [row["doc_ids"].values, pa.array(np.diff(bounds)), binary_column(ids.astype("<u4"), bounds * 4)],
                     names=["doc_id", "n_tokens", "ids"])
 
+    ranks = read_ranks(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     chunks = store(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, CHUNKS), "cut-texts")
-    words = chunks.select(F.explode("words").alias("word")).distinct()
-    found = with_found(chunks, "words", store(encode_words(words, read_ranks(vocabulary)), "word-ids"), "word")
-    return found.select("doc_ids", "sizes", "codes", "found").mapInArrow(
-        assemble, "doc_id bigint, n_tokens bigint, ids binary")
+    found = with_computed(chunks, "words", lambda word: merged_ids(word, ranks))
+    return found.drop("chunk").mapInArrow(assemble, "doc_id bigint, n_tokens bigint, ids binary")
 
 
 def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -8,10 +8,12 @@ put the answers back in place by number.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,9 +31,24 @@ def with_found(chunks: DataFrame, listed: str, table: DataFrame, key: str) -> Da
     where a chunk lists nothing.
     """
     asked = chunks.select("chunk", F.posexplode(listed).alias("place", key))
-    others = [c for c in table.columns if c != key]
-    answers = F.array_sort(F.collect_list(F.struct("place", *others))).alias("found")
-    return chunks.drop(listed).join(asked.join(table, key).groupBy("chunk").agg(answers), "chunk", "left")
+    return _put_back(chunks.drop(listed), asked.join(table, key), [c for c in table.columns if c != key])
+
+
+def with_computed(chunks: DataFrame, listed: str, compute: Callable[[Column], Column]) -> DataFrame:
+    """Add `found`: what `compute` makes of each value listed in a chunk (`answer`), in the order of the list.
+
+    A value is computed once for all chunks of some 256 tasks. So the list of
+    places that have it stays short, however large the corpus.
+    """
+    asked = chunks.select("chunk", F.posexplode(listed).alias("place", "value"))
+    once = asked.groupBy("value", F.shiftright("chunk", 40)).agg(F.collect_list(F.struct("chunk", "place")).alias("places"))
+    computed = once.select("places", compute(F.col("value")).alias("answer"))
+    return _put_back(chunks.drop(listed), computed.select(F.inline("places"), "answer"), ["answer"])
+
+
+def _put_back(chunks: DataFrame, answers: DataFrame, columns: list[str]) -> DataFrame:
+    in_order = F.array_sort(F.collect_list(F.struct("place", *columns))).alias("found")
+    return chunks.join(answers.groupBy("chunk").agg(in_order), "chunk", "left")
 
 
 def pack_codes(codes: np.ndarray) -> bytes:
