@@ -226,7 +226,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN,
     return found.drop("chunk").mapInArrow(assemble, "doc_id bigint, n_tokens bigint, ids binary")
 
 
-def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def binary_column(data: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.Array:
     """A binary column whose values lie end to end in `data`, cut at `bounds` (in bytes)."""
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1,
                                  [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
@@ -243,10 +243,14 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
         for token, rank in shared.value.items():
             tokens[rank] = token
         pieces = pa.array(tokens, pa.binary())
+        lengths = pc.binary_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
         for batch in batches:
-            joined = [None if ids is None else pieces.take(pa.array(np.frombuffer(ids, "<u4"))) for ids in
-                      (v.as_buffer() for v in batch.column("ids"))]
-            texts = [None if p is None else b"".join(p.to_pylist()) for p in joined]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=names)
+            column = batch.column("ids")
+            ids = np.frombuffer(b"".join(v.as_buffer() for v in column if v.is_valid), "<u4")
+            sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False) // 4
+            bounds = np.concatenate(([0], sums_between(lengths[ids], np.concatenate(([0], np.cumsum(sizes)))).cumsum()))
+            texts = binary_column(pieces.take(pa.array(ids)).buffers()[2], bounds)
+            texts = pc.if_else(column.is_valid(), texts, pa.scalar(None, pa.binary()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=names)
 
     return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit(None).cast("binary")).schema)
