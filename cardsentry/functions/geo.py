@@ -9,8 +9,7 @@ identical places give exactly 0; a null coordinate gives a null distance.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,11 +38,9 @@ def travel_kmh(km, hours) -> Column:
     return F.when(hours > 0, km / hours).otherwise(F.lit(float("inf")))
 
 
-def great_circle_km_py(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-    """The same distance for one pair, used inside the per-card fold."""
-    if lat1 == lat2 and lon1 == lon2:
-        return 0.0
-    r1, r2 = math.radians(lat1), math.radians(lat2)
-    cosine = math.sin(r1) * math.sin(r2) + math.cos(r1) * math.cos(r2) * math.cos(math.radians(lon1 - lon2))
-    cosine = min(max(cosine, -1.0), 1.0)
-    return math.degrees(math.acos(cosine)) * KM_PER_DEGREE
+def great_circle_km_np(lat1, lon1, lat2, lon2) -> np.ndarray:
+    """The same distance for arrays of places, used inside the per-card fold; NaN where a coordinate is."""
+    first, second = np.radians(lat1), np.radians(lat2)
+    cosine = np.sin(first) * np.sin(second) + np.cos(first) * np.cos(second) * np.cos(np.radians(lon1 - lon2))
+    same = (lat1 == lat2) & (lon1 == lon2)
+    return np.where(same, 0.0, np.degrees(np.arccos(np.clip(cosine, -1.0, 1.0))) * KM_PER_DEGREE)

@@ -3,15 +3,15 @@
 Rules 4-8 of the screen compare a transaction with the card's last *genuine*
 transaction, and only genuine verdicts move that reference. Each verdict
 therefore depends on earlier verdicts of the same card, which no window
-function (`lag`) can express. The fold walks each card's rows in arrival
-order and carries the reference (postcode, time, coordinates and the row's
-arrival key) from row to row.
+function (`lag`) can express. The fold judges each card's rows in arrival
+order as whole arrays (see operators.travel) and carries the reference
+(postcode, time, coordinates and the row's arrival key) from batch to batch.
 
 Distribution
 ------------
 Rows are grouped by card, so every card is an independent fold. A card with
 at most `FoldSettings.hot_rows` rows is folded as one group: an explicit
-repartition by card keeps its rows together, and `mapInPandas` streams them.
+repartition by card keeps its rows together, and `mapInArrow` streams them.
 
 A hot card (one card may hold a large share of all rows) is cut into chunks
 by arrival order: the last arrival column divided by `chunk_span`, so a chunk
@@ -32,17 +32,21 @@ cuts their lineage.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.config import DEFAULT_FOLD, DEFAULT_RULES, FoldSettings, ScreenRules
-from cardsentry.functions.geo import great_circle_km_py
 from cardsentry.operators.joins import bounded_broadcast
-from cardsentry.operators.rules import FRAUD, GENUINE, OK, SPEED, TIME_ORDER
+from cardsentry.operators.rules import FRAUD, GENUINE, OK
+from cardsentry.operators.travel import REASONS, follow
 from cardsentry.session import cut_lineage, ship_by_value
 
 # Columns every input row must carry besides the arrival-order columns.
@@ -61,11 +65,6 @@ def _state_schema_fields(prefix: str, order_fields: list[T.StructField]) -> list
     return fields
 
 
-def _values(series: pd.Series) -> list:
-    """Column values as Python objects with NaN and NA turned into None."""
-    return [None if v is None or v != v or v is pd.NA else v for v in series.tolist()]
-
-
 def _column(values: list, kind: str):
     if kind == "int":
         return pd.array(values, dtype="Int64")
@@ -76,138 +75,120 @@ def _column(values: list, kind: str):
     return pd.Series(values, dtype=object)
 
 
-def travel_step(exists: bool, s_pc, s_ts, s_lat, s_lon, pre, lat, lon, ts: int, max_kmh: float):
-    """Rules 4-8 for one row against the card's reference (rule 1-3 outcome in `pre`).
+class GroupFold:
+    """Folds batches of rows that come sorted by group and arrival order.
 
-    Returns (status, reason, advances): `advances` tells whether the row
-    becomes the card's new reference (only genuine rows do).
+    A group is one card (or one chunk of a hot card). Between batches only the
+    last row's keys and its group's reference are kept, so memory stays at one
+    batch however long a card's history is. Copies (equal group and arrival
+    key) count once. References travel as rows of a table: whether there is
+    one, its arrival key, postcode, time and coordinates.
     """
-    if pre is not None:
-        return FRAUD, pre, False
-    if (exists and s_pc is not None and s_ts is not None and s_lat is not None and s_lon is not None
-            and lat is not None and lon is not None):
-        seconds = ts - s_ts
-        if seconds <= 0:
-            return FRAUD, TIME_ORDER, False
-        if great_circle_km_py(s_lat, s_lon, lat, lon) / (seconds / 3600.0) > max_kmh:
-            return FRAUD, SPEED, False
-    return GENUINE, OK, True
-
-
-def fold_partitions(batches, order_cols: list[str], group_cols: list[str], max_kmh: float,
-                    carry: list[tuple[str, str]]):
-    """Fold rows sorted by (group_cols, order_cols), streaming Arrow batches.
-
-    A group is one card (or one chunk of a hot card). State lives only for the
-    current group and is carried across batch boundaries, so memory stays at
-    one batch however long a card's history is. Copies (equal group and
-    arrival key) count once. For each group, one output row per distinct input
-    row (kind 'row') and one 'end' row with the outgoing reference.
-
-    Only the verdict and the reference are computed row by row; key and carry
-    columns are taken from the input by index.
+
+    def __init__(self, group_cols: list[str], order_cols: list[str], max_kmh: float, pre_reason: str = "pre_reason"):
+        self.group_cols, self.order_cols = group_cols, order_cols
+        self.max_kmh, self.pre_reason = max_kmh, pre_reason
+        self.names = ["exists", *order_cols, "postcode", "ts", "lat", "lon"]
+        self.last_row: list | None = None
+        self.reference: pa.Table | None = None
+
+    def _starts(self, batch: pa.RecordBatch, heads: np.ndarray) -> pa.Table:
+        """What each group in the batch starts with."""
+        first = batch.take(pa.array(heads))
+        if "s_exists" in batch.schema.names:
+            keys = [pc.if_else(first["s_has_ord"], first["s_" + c], pa.scalar(None, first["s_" + c].type)) for c in self.order_cols]
+            return pa.table([first["s_exists"], *keys, *[first["s_" + c] for c in self.names[-4:]]], names=self.names)
+        nothing = [pa.nulls(len(heads), batch.schema.field(c).type) for c in self.names[1:]]
+        return pa.table([pa.array(np.zeros(len(heads), bool)), *nothing], names=self.names)
+
+    def fold(self, batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, pa.Table, pa.Table, np.ndarray]:
+        """Judge a batch.
+
+        Returns which rows count, the reasons of those rows, the references
+        they met, the references that the batch's groups are left with, and the
+        first row of each of these groups (-1 for one that began earlier).
+        """
+        keys = [batch[c].to_numpy() for c in self.group_cols]
+        orders = [batch[c].to_numpy() for c in self.order_cols]
+        last = self.last_row or [None] * (len(keys) + len(orders))
+        changed = lambda columns, before: np.logical_or.reduce(
+            [np.append(before[i] is None or c[0] != before[i], c[1:] != c[:-1]) for i, c in enumerate(columns)])
+        new_group = changed(keys, last)
+        counted = new_group | changed(orders, last[len(keys):])
+        self.last_row = [c[-1] for c in (*keys, *orders)]
+
+        heads = np.flatnonzero(new_group)
+        starts = self._starts(batch, heads)
+        if not new_group[0]:
+            starts, heads = pa.concat_tables([self.reference, starts]), np.append(-1, heads)
+        group = np.cumsum(new_group) - new_group[0]
+        rows = pa.table([pa.array(np.ones(len(batch), bool)), *[batch[c] for c in self.names[1:]]], names=self.names)
+        references = pa.concat_tables([starts, rows])
+
+        # The rows that reach the check, in one line with what their groups start with.
+        reach = counted & batch[self.pre_reason].is_null().to_numpy(zero_copy_only=False)
+        checked = np.flatnonzero(reach)
+        place = np.arange(len(checked)) + group[checked] + 1
+        line = np.empty(len(checked) + len(heads), np.int64)
+        opens = np.ones(len(line), bool)
+        opens[place] = False
+        line[place], line[opens] = checked + len(heads), np.arange(len(heads))
+        number = lambda name: references[name].to_numpy()[line]
+        ts, lat, lon = pc.fill_null(references["ts"], 0).to_numpy()[line], number("lat").astype(float), number("lon").astype(float)
+        lat[references["ts"].is_null().to_numpy()[line]] = np.nan
+        codes, against = follow(ts, lat, lon, opens, self.max_kmh)
+
+        # The last genuine row up to each one is what its group is left with there.
+        genuine = np.maximum.accumulate(np.where(codes == 0, np.arange(len(line)), 0))
+        left = references.take(pa.array(line[genuine[np.append(np.flatnonzero(opens)[1:], len(line)) - 1]]))
+        self.reference = left.slice(len(left) - 1)
+        code = np.zeros(len(batch), np.int64)
+        code[checked] = codes[place]
+        met = np.full(len(batch), -1)
+        met[checked] = line[against[place]]
+        met = met[counted]
+        reasons = pc.coalesce(batch[self.pre_reason], pa.array(REASONS).take(pa.array(code))).filter(pa.array(counted))
+        return counted, reasons, references.take(pa.array(met, mask=met < 0)), left, heads
+
+
+def fold_partitions(batches: Iterator[pa.RecordBatch], order_cols: list[str], group_cols: list[str], max_kmh: float,
+                    names: list[str], with_ends: bool) -> Iterator[pa.RecordBatch]:
+    """Fold sorted rows: one output row for each distinct input row (kind 'row').
+
+    with_ends: also one row of kind 'end' for each group, with the reference
+    it leaves.
     """
-    prev_order = ["prev_" + c for c in order_cols]
-    names = ["card_id", *group_cols[1:], *order_cols, "kind", "status", "reason", "prev_exists",
-             *prev_order, "prev_postcode", "prev_ts", "prev_lat", "prev_lon", *[c for c, _ in carry]]
-    kinds = {"card_id": "int", "kind": "str", "status": "str", "reason": "str", "prev_exists": "bool",
-             "prev_postcode": "str", "prev_ts": "int", "prev_lat": "float", "prev_lon": "float"}
-    kinds.update({c: "int" for c in group_cols[1:]})
-    kinds.update({c: "int" for c in order_cols})
-    kinds.update({c: "int" for c in prev_order})
-    kinds.update(dict(carry))
-    taken = ["card_id", *group_cols[1:], *order_cols, *[c for c, _ in carry]]
-    single_order = len(order_cols) == 1
-
-    cur_key = None
-    last_ord = None
-    exists, s_ord, s_pc, s_ts, s_lat, s_lon = False, None, None, None, None, None
-
-    def end_row(key) -> dict:
-        row = dict.fromkeys(names)
-        row.update({"card_id": key[0], "kind": END, "prev_exists": exists, "prev_postcode": s_pc,
-                    "prev_ts": s_ts, "prev_lat": s_lat, "prev_lon": s_lon})
-        for c, v in zip(group_cols[1:], key[1:]):
-            row[c] = v
-        for k, c in enumerate(prev_order):
-            row[c] = None if s_ord is None else s_ord[k]
-        return row
-
-    def frame(rows: list[dict]) -> pd.DataFrame:
-        return pd.DataFrame({c: _column([r[c] for r in rows], kinds[c]) for c in names})
-
-    for pdf in batches:
-        n = len(pdf)
-        if n == 0:
+    fold = GroupFold(group_cols, order_cols, max_kmh)
+    references = ["prev_" + name for name in fold.names]
+    pending: pa.Table | None = None
+
+    def ends(groups: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        for batch in groups.to_batches():
+            columns = [batch[f.name] if f.name in batch.schema.names else pa.nulls(len(batch), f.type) for f in schema]
+            yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    for batch in batches:
+        if not len(batch):
             continue
-        groups = list(zip(*[pdf[c].tolist() for c in group_cols]))
-        orders = pdf[order_cols[0]].tolist() if single_order else list(zip(*[pdf[c].tolist() for c in order_cols]))
-        pre = _values(pdf["pre_reason"])
-        pcs = _values(pdf["postcode"])
-        lats, lons = _values(pdf["lat"]), _values(pdf["lon"])
-        tss = pdf["ts"].tolist()
-        if "s_exists" in pdf.columns:
-            st_exists = pdf["s_exists"].tolist()
-            st_has_ord = pdf["s_has_ord"].tolist()
-            st_ord = list(zip(*[pdf["s_" + c].tolist() for c in order_cols]))
-            st_pc, st_ts = _values(pdf["s_postcode"]), _values(pdf["s_ts"])
-            st_lat, st_lon = _values(pdf["s_lat"]), _values(pdf["s_lon"])
-        else:
-            # Every group starts with no reference.
-            st_exists = st_has_ord = [False] * n
-            st_ord = [()] * n
-            st_pc = st_ts = st_lat = st_lon = [None] * n
-
-        kept, ends = [], []
-        status, reason, p_exists, p_ord = [], [], [], []
-        p_pc, p_ts, p_lat, p_lon = [], [], [], []
-        for i in range(n):
-            key = groups[i]
-            if key != cur_key:
-                if cur_key is not None:
-                    ends.append(end_row(cur_key))
-                cur_key, last_ord = key, None
-                exists = bool(st_exists[i])
-                s_ord = [int(v) for v in st_ord[i]] if st_has_ord[i] else None
-                s_pc = st_pc[i]
-                s_ts = None if st_ts[i] is None else int(st_ts[i])
-                s_lat, s_lon = st_lat[i], st_lon[i]
-            ord_i = orders[i]
-            if ord_i == last_ord:
-                continue
-            last_ord = ord_i
-            kept.append(i)
-            p_exists.append(exists)
-            p_ord.append(s_ord)
-            p_pc.append(s_pc)
-            p_ts.append(s_ts)
-            p_lat.append(s_lat)
-            p_lon.append(s_lon)
-            verdict, why, advances = travel_step(exists, s_pc, s_ts, s_lat, s_lon, pre[i], lats[i], lons[i],
-                                                 tss[i], max_kmh)
-            status.append(verdict)
-            reason.append(why)
-            if advances:
-                exists = True
-                s_ord = [ord_i] if single_order else list(ord_i)
-                s_pc, s_ts, s_lat, s_lon = pcs[i], tss[i], lats[i], lons[i]
-
-        out = {c: pdf[c].to_numpy()[kept] for c in taken}
-        out["kind"] = ROW
-        out["status"], out["reason"] = status, reason
-        out["prev_exists"] = p_exists
-        for k, c in enumerate(prev_order):
-            out[c] = pd.array([None if o is None else o[k] for o in p_ord], dtype="Int64")
-        out["prev_postcode"] = pd.Series(p_pc, dtype=object)
-        out["prev_ts"] = pd.array(p_ts, dtype="Int64")
-        out["prev_lat"] = pd.array(p_lat, dtype="Float64")
-        out["prev_lon"] = pd.array(p_lon, dtype="Float64")
-        yield pd.DataFrame({c: out[c] for c in names})
-        if ends:
-            yield frame(ends)
-
-    if cur_key is not None:
-        yield frame([end_row(cur_key)])
+        counted, reasons, met, left, heads = fold.fold(batch)
+        kept = batch.filter(pa.array(counted))
+        status = pc.if_else(pc.equal(reasons, OK), GENUINE, FRAUD)
+        columns = {"kind": pa.array([ROW]).take(pa.array(np.zeros(len(kept), np.int64))), "status": status, "reason": reasons}
+        columns |= {name: met[name[5:]].combine_chunks() for name in references}
+        columns["prev_exists"] = pc.fill_null(columns["prev_exists"], False)
+        columns = {name: kept[name] for name in kept.schema.names} | columns
+        judged = pa.RecordBatch.from_arrays([columns[name] for name in names], names=names)
+        yield judged
+        if with_ends:
+            keys = batch.select(group_cols).take(pa.array(np.maximum(heads, 0)))
+            groups = pa.table([*keys.columns, pa.array([END] * len(keys)), *left.columns],
+                              names=[*group_cols, "kind", *references])
+            if pending is not None and heads[0] >= 0:
+                yield from ends(pending, judged.schema)
+            yield from ends(groups.slice(0, len(groups) - 1), judged.schema)
+            pending = groups.slice(len(groups) - 1)
+    if pending is not None:
+        yield from ends(pending, judged.schema)
 
 
 class PerCardFold:
@@ -221,8 +202,8 @@ class PerCardFold:
 
     Output: one row per distinct (card_id, arrival key), kind 'row', with
     status, reason and the reference it was compared with (prev_exists,
-    prev_<order>, prev_postcode, prev_ts, prev_lat, prev_lon) plus the carry
-    columns; and one kind 'end' row per card with its outgoing reference.
+    prev_<order>, prev_postcode, prev_ts, prev_lat, prev_lon; null where a
+    stateless rule decided) plus the carry columns.
     """
 
     STATE_COLS = ["s_exists", "s_has_ord", "s_postcode", "s_ts", "s_lat", "s_lon"]
@@ -288,29 +269,13 @@ class PerCardFold:
         self._order_types = {c: rows.schema[c].dataType for c in self.order_cols}
         hot = self.hot_cards(rows if hot_source is None else hot_source)
         if hot is None:
-            return self._decode_carry(self._fold_whole(rows, initial, enrich))
+            return self._fold_whole(rows, initial, enrich)
         tagged = rows.join(hot, "card_id", "left")
         cold = tagged.where(F.col("_hot").isNull()).drop("_hot")
         warm = tagged.where(F.col("_hot")).drop("_hot")
         hot_ids = hot.select("card_id")
         folded = self._fold_whole(cold, initial, enrich).unionByName(
             self._fold_chunked(warm, initial, enrich, hot_ids))
-        return self._decode_carry(folded)
-
-    # Nullable whole-number columns would reach pandas as float64 and lose
-    # digits above 2**53; they travel as (value or 0, is-null flag) instead.
-    def _encode_carry(self, rows: DataFrame) -> DataFrame:
-        types = {f.name: f.dataType for f in rows.schema.fields}
-        self._int_carry = [c for c in self.carry
-                           if isinstance(types[c], T.IntegralType) and c not in FOLD_INPUT]
-        for c in self._int_carry:
-            rows = rows.withColumn("_null_" + c, F.col(c).isNull()).withColumn(c, F.coalesce(c, F.lit(0)))
-        self._wire_carry = self.carry + ["_null_" + c for c in self._int_carry]
-        return rows
-
-    def _decode_carry(self, folded: DataFrame) -> DataFrame:
-        for c in self._int_carry:
-            folded = folded.withColumn(c, F.when(~F.col("_null_" + c), F.col(c))).drop("_null_" + c)
         return folded
 
     def _empty_state(self, df: DataFrame) -> DataFrame:
@@ -334,37 +299,27 @@ class PerCardFold:
             F.lit(False).alias("s_has_ord"), *[F.lit(0).cast(types[c]).alias("s_" + c) for c in self.order_cols],
             "s_postcode", "s_ts", "s_lat", "s_lon")
 
-    def _map(self, rows: DataFrame, group_cols: list[str]) -> DataFrame:
+    def _map(self, rows: DataFrame, group_cols: list[str], with_ends: bool = False) -> DataFrame:
         """Sort each partition by group and arrival order, then stream the fold."""
-        carry = self._wire_carry
-        chunk_cols = group_cols[1:]
-        schema = self._schema(rows, chunk_cols, carry)
-        kinds = {}
-        for f in schema.fields:
-            if f.name in carry:
-                t = f.dataType
-                kinds[f.name] = ("int" if isinstance(t, T.IntegralType) else
-                                 "float" if isinstance(t, (T.DoubleType, T.FloatType)) else
-                                 "bool" if isinstance(t, T.BooleanType) else "str")
-        carry_kinds = [(c, kinds[c]) for c in carry]
+        schema = self._schema(rows, group_cols[1:], self.carry)
         order_cols, max_kmh = self.order_cols, float(self.rules.max_kmh)
         state = ["s_exists", "s_has_ord", *["s_" + c for c in order_cols], "s_postcode", "s_ts", "s_lat", "s_lon"]
         state = state if "s_exists" in rows.columns else []
         wanted = list(dict.fromkeys([
-            *group_cols, *order_cols, "pre_reason", "postcode", "lat", "lon", "ts", *state, *carry]))
+            *group_cols, *order_cols, "pre_reason", "postcode", "lat", "lon", "ts", *state, *self.carry]))
         ship_by_value()
 
         def fold(batches):
-            return fold_partitions(batches, order_cols, group_cols, max_kmh, carry_kinds)
+            return fold_partitions(batches, order_cols, group_cols, max_kmh, schema.names, with_ends)
 
         ordered = rows.select(*wanted).sortWithinPartitions(*group_cols, *order_cols)
-        return ordered.mapInPandas(fold, schema)
+        return ordered.mapInArrow(fold, schema)
 
     def _fold_whole(self, rows: DataFrame, initial: DataFrame | None, enrich) -> DataFrame:
         # An explicit repartition by card: adaptive execution neither coalesces
         # it into too few Python tasks nor splits a card across tasks.
         placed = rows.repartition(self._partitions(rows), "card_id")
-        prepared = self._encode_carry(enrich(placed, None))
+        prepared = enrich(placed, None)
         return self._map(self._with_initial(prepared, initial), ["card_id"])
 
     # -- hot cards ----------------------------------------------------------
@@ -383,7 +338,7 @@ class PerCardFold:
         # One shuffle spreads the chunks over tasks; the checkpoint keeps the
         # enriched, sorted rows for every pass without recomputing them.
         placed = chunked.repartition(self._partitions(rows), *keys)
-        prepared = self._encode_carry(enrich(placed, hot_ids))
+        prepared = enrich(placed, hot_ids)
         prepared = cut_lineage(prepared.sortWithinPartitions(*keys, *self.order_cols), "hot-rows")
 
         reaches = F.col("pre_reason").isNull()
@@ -404,7 +359,7 @@ class PerCardFold:
         while True:
             side = bounded_broadcast(due.select(*keys, *state), self.settings.max_broadcast_rows)
             placed_rows = prepared.join(side, keys).repartition(self._partitions(rows), *keys)
-            parts.append(cut_lineage(self._map(placed_rows, keys), "hot-folded"))
+            parts.append(cut_lineage(self._map(placed_rows, keys, with_ends=True), "hot-folded"))
             ends = parts[-1].where(F.col("kind") == END).select(
                 *keys, F.col("prev_exists").alias("o_exists"), F.col("prev_" + last).isNotNull().alias("o_has_ord"),
                 *[F.coalesce(F.col("prev_" + c), F.lit(0)).alias("o_" + c) for c in self.order_cols],

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardsentry.functions.cells import cell_double, cell_int, cell_text, cell_time
-from cardsentry.functions.geo import KM_PER_DEGREE, great_circle_km, great_circle_km_py
+from cardsentry.functions.geo import KM_PER_DEGREE, great_circle_km, great_circle_km_np
 from cardsentry.functions.postcode import postcode_key
 from cardsentry.functions.timeparse import day_first_ts
 
@@ -81,7 +81,7 @@ def test_distance_expression_matches_python(spark, pairs):
     df = spark.createDataFrame(pairs, "a double, b double, c double, d double")
     got = [r.km for r in df.select(great_circle_km("a", "b", "c", "d").alias("km")).collect()]
     for (a, b, c, d), g in zip(pairs, got):
-        want = great_circle_km_py(a, b, c, d)
+        want = great_circle_km_np(a, b, c, d)
         assert math.isclose(g, want, rel_tol=1e-9, abs_tol=1e-6)
         if (a, b) == (c, d):
             assert g == 0.0
@@ -89,4 +89,4 @@ def test_distance_expression_matches_python(spark, pairs):
 
 def test_one_degree_of_arc():
     assert math.isclose(KM_PER_DEGREE, 111.18957696, rel_tol=1e-12)
-    assert math.isclose(great_circle_km_py(40, -74, 41, -74), 111.18957696, rel_tol=1e-9)
+    assert math.isclose(great_circle_km_np(40, -74, 41, -74), 111.18957696, rel_tol=1e-9)

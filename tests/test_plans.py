@@ -15,7 +15,7 @@ def test_classify_plan(spark, sf001):
     # Each payload is parsed by exactly one from_json, inside a generator.
     assert plan.count("from_json(") == 1
     # The only Python in the plan is the per-card fold, fed by Arrow batches.
-    assert "MapInPandas" in plan
+    assert "MapInArrow" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # Rows meet their card's fold through an explicit repartition by card that
     # adaptive execution may not coalesce or split.
