@@ -465,24 +465,9 @@ def transaction_log_job(spark: SparkSession, data_dir: str, out_dir: str | None
         "record_id", "source", "card_id", "member_id", "amount", "pos_id", "postcode", "txn_ts", "status")
 
 
-def rule_threshold_sweep_job(spark: SparkSession, data_dir: str,
-                             settings_list: list[tuple[int, float]] | None = None) -> DataFrame:
-    """Outcome counts per reason under several (min_score, max_kmh) settings."""
+def rule_threshold_sweep_job(spark: SparkSession, data_dir: str, settings_list: list[tuple[int, float]] | None = None,
+                             settings: FoldSettings = DEFAULT_FOLD) -> DataFrame:
+    """Outcome counts per reason under several (min_score, max_kmh) settings, all judged in one pass over the topic."""
     pairs = settings_list or [(150, 400.0), (200, 500.0), (250, 600.0), (300, 800.0)]
-    t = TableSet(spark, data_dir)
-    profiles = prof_ops.profile_build(t.card_member(), t.member_score())
-    # Parse once and cut the lineage, so every setting reads the same rows.
-    rows = cut_lineage(distinct_records(screenable(parsed_records(t.txn_messages()))), "sweep-rows")
-    hot_source = scr.message_cards(t.txn_messages())
-    parts = []
-    for min_score, max_kmh in pairs:
-        rules = ScreenRules(min_score=int(min_score), max_kmh=float(max_kmh))
-        screen = scr.TransactionScreen(rows, profiles, t.geo_postcodes(), TOPIC_ORDER, rules,
-                                       hot_source=hot_source)
-        counts = screen.verdicts().groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
-        parts.append(counts.select(F.lit(int(min_score)).alias("min_score"),
-                                   F.lit(float(max_kmh)).alias("max_kmh"), "reason", "records"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    screen, _ = _screen(spark, data_dir, settings=settings)
+    return screen.outcome_counts([ScreenRules(min_score=int(score), max_kmh=float(kmh)) for score, kmh in pairs])

@@ -32,6 +32,7 @@ cuts their lineage.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -191,6 +192,23 @@ def fold_partitions(batches: Iterator[pa.RecordBatch], order_cols: list[str], gr
         yield from ends(pending, judged.schema)
 
 
+def count_reasons(batches: Iterator[pa.RecordBatch], order_cols: list[str], speeds: list[float]) -> Iterator[pa.RecordBatch]:
+    """Fold sorted rows under several speed limits at once and count the reasons found under each.
+
+    A batch is read once. Every setting has its own fold, and so its own
+    reference for each card, and its own column `pre_reason_<setting>`.
+    """
+    folds = [GroupFold(["card_id"], order_cols, limit, f"pre_reason_{i}") for i, limit in enumerate(speeds)]
+    counts: Counter = Counter()
+    for batch in batches:
+        for setting, fold in enumerate(folds if len(batch) else []):
+            for found in fold.fold(batch)[1].value_counts().to_pylist():
+                counts[setting, found["values"]] += found["counts"]
+    settings, reasons = [k[0] for k in counts], [k[1] for k in counts]
+    yield pa.RecordBatch.from_arrays([pa.array(settings, pa.int32()), pa.array(reasons, pa.string()),
+                                      pa.array(counts.values(), pa.int64())], names=["setting", "reason", "records"])
+
+
 class PerCardFold:
     """Runs the fold over a DataFrame of screenable rows.
 
@@ -278,6 +296,32 @@ class PerCardFold:
             self._fold_chunked(warm, initial, enrich, hot_ids))
         return folded
 
+    def count(self, rows: DataFrame, settings: list[ScreenRules], enrich, hot_source: DataFrame | None = None) -> DataFrame:
+        """Number of rows by setting (its place in the list) and reason, after one shuffle by card for all settings.
+
+        `enrich` is as in `run`, and adds a column `pre_reason_<setting>` for
+        each setting. Hot cards are stored once and folded in chunks for each setting.
+        """
+        self._order_types = {c: rows.schema[c].dataType for c in self.order_cols}
+        hot = self.hot_cards(rows if hot_source is None else hot_source)
+        cold = rows if hot is None else rows.join(hot, "card_id", "left_anti")
+        speeds, order_cols = [float(rules.max_kmh) for rules in settings], self.order_cols
+        wanted = ["card_id", *order_cols, "postcode", "lat", "lon", "ts", *[f"pre_reason_{i}" for i in range(len(settings))]]
+        placed = enrich(cold.repartition(self._partitions(cold), "card_id"), None).select(*wanted)
+        ship_by_value()
+        counts = placed.sortWithinPartitions("card_id", *order_cols).mapInArrow(
+            lambda batches: count_reasons(batches, order_cols, speeds), "setting int, reason string, records bigint")
+        if hot is not None:
+            warm = cut_lineage(rows.join(hot.select("card_id"), "card_id", "left_semi"), "hot-sweep")
+            for i, rules in enumerate(settings):
+                fold = PerCardFold(order_cols, rules, self.settings)
+                fold._order_types = self._order_types
+                chunks = fold._fold_chunked(warm, None, lambda df, ids, i=i: enrich(df, ids).withColumn(
+                    "pre_reason", F.col(f"pre_reason_{i}")), hot.select("card_id"))
+                judged = chunks.where(F.col("kind") == ROW).groupBy("reason").agg(F.count("*").alias("records"))
+                counts = counts.unionByName(judged.select(F.lit(i).alias("setting"), "reason", "records"))
+        return counts.groupBy("setting", "reason").agg(F.sum("records").alias("records"))
+
     def _empty_state(self, df: DataFrame) -> DataFrame:
         types = self._order_types
         return df.select(

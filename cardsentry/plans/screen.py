@@ -103,6 +103,18 @@ class TransactionScreen:
         """One row per distinct transaction: its fields, status and reason."""
         return self.folded_rows().select(*self.order_cols, *VERDICT_COLUMNS, *self.extra_carry)
 
+    def outcome_counts(self, settings: list[ScreenRules]) -> DataFrame:
+        """Verdicts by reason under each of several settings: min_score, max_kmh, reason, records."""
+
+        def enrich(rows: DataFrame, hot_ids: DataFrame | None) -> DataFrame:
+            return self._enrich(rows, hot_ids).withColumns(
+                {f"pre_reason_{i}": stateless_reason(rules) for i, rules in enumerate(settings)})
+
+        counts = PerCardFold(self.order_cols, settings=self.settings).count(self.transactions, settings, enrich, self.hot_source)
+        limits = F.array(*[F.struct(F.lit(int(r.min_score)).alias("min_score"), F.lit(float(r.max_kmh)).alias("max_kmh"))
+                           for r in settings])
+        return counts.select(F.get(limits, F.col("setting")).alias("of"), "reason", "records").select("of.*", "reason", "records")
+
 
 # -- reports over verdicts ---------------------------------------------------
 

@@ -60,3 +60,8 @@ def test_one_sketch_counts_the_cards(spark, sf001):
 def test_the_screen_shuffles_the_topic_by_card_alone(spark, sf001):
     plan = _plan(jobs.classify_job(spark, sf001))
     assert plan.split("== Initial Plan ==")[0].count("hashpartitioning(partition") == 0
+
+
+def test_a_sweep_shuffles_the_topic_by_card_once(spark, sf001):
+    plan = _plan(jobs.rule_threshold_sweep_job(spark, sf001)).split("== Initial Plan ==")[0]
+    assert plan.count("REPARTITION_BY_NUM") == 1 and plan.count("MapInArrow") == 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import fixtures
 import model
 from pyspark.sql import Window
@@ -22,6 +24,16 @@ def test_chunked_fold_matches_whole_fold(spark, sf001):
     assert got == want
 
 
+def test_sweep_counts_hot_cards_in_chunks(spark, sf001):
+    hot = FoldSettings(hot_rows=20, chunk_span=50)
+    pairs = [(150, 400.0), (200, 500.0)]
+    rows = lambda settings: {tuple(r) for r in jobs.rule_threshold_sweep_job(spark, sf001, pairs, settings).collect()}
+    found = rows(FoldSettings())
+    assert found == rows(hot)
+    reasons = Counter(e["reason"] for e in model.classify(sf001))
+    assert {r[2]: r[3] for r in found if r[0] == 200} == reasons
+
+
 def test_chunked_fold_with_stored_start(spark, sf001):
     hot = FoldSettings(hot_rows=10, chunk_span=30)
     screen, _ = jobs.stored_profile_screen(spark, sf001, settings=hot)
