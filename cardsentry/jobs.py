@@ -358,7 +358,7 @@ def history_screen_job(spark: SparkSession, data_dir: str, rules: ScreenRules =
 
 def _stored_profiles(t: TableSet, store: TableStore | None = None) -> DataFrame:
     """The stored profile table, or the cells of an earlier run where none is stored yet."""
-    current = store and store.current("card_lookup", "card_id")
+    current = store and store.current("card_lookup")
     return current if current is not None else prof_ops.profile_defaults(t.card_lookup())
 
 

@@ -18,6 +18,7 @@ _SCHEMA_FIELDS = ("card_id: BIGINT, member_id: BIGINT, amount: DOUBLE, pos_id: B
                   "postcode: STRING, transaction_dt: STRING")
 TRANSACTION_FIELDS = ["card_id", "member_id", "amount", "pos_id", "postcode", "transaction_dt"]
 RECORD_KEY = ["partition", "offset"]
+LAST = "end of payload 5f0c9d1e"  # nothing that a time would say
 
 # Reject reasons, checked in this order; a rejected record gets no verdict.
 NULL_CARD, BAD_AMOUNT, BAD_TIME = "null_card", "bad_amount", "bad_time"
@@ -56,17 +57,20 @@ def parse_transactions(messages: DataFrame, keep_raw: bool = False) -> DataFrame
     """
     decoded = messages.select("partition", "offset", payload_text().alias("_text"))
     text = F.col("_text")
-    # Parsed as an array of one, so that two objects or stray text after one are refused. The
-    # parser stops at the array's end, so the object's own last brace is looked for as well.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{_SCHEMA_FIELDS}>>",
+    # Parsed as an array that ends with an object of our own. Where the payload is not one object
+    # alone, the parser finds another number of objects or stops before it comes to ours.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"transaction_dt":"{LAST}"}}]')), f"array<struct<{_SCHEMA_FIELDS}>>",
                          {"allowSingleQuotes": "false"})
     parsed = computed_once(decoded, {"_d": listed})
-    whole = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    field = {c: F.when((F.size("_d") == 1) & whole, F.get("_d", F.lit(0))[c]) for c in TRANSACTION_FIELDS}
+    whole = (F.size("_d") == 2) & (F.get("_d", F.lit(1))["transaction_dt"] == LAST)
+    field = {c: F.when(whole, F.get("_d", F.lit(0))[c]) for c in TRANSACTION_FIELDS}
     for c in ("postcode", "transaction_dt"):
         # from_json gives the JSON text of values that are neither text nor numbers.
         odd = field[c].rlike(r"^(true|false|\[.*|\{.*)$") & text.rlike(rf'"{c}"\s*:\s*(true|false|\[|\{{)')
-        field[c] = F.when(~F.coalesce(odd, F.lit(False)), field[c])
+        # It also rewrites numbers with a fraction or an exponent; their own digits are in the payload.
+        digits = F.regexp_extract(text, rf'(?s).*"{c}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+        rewritten = field[c].rlike(r"^-?\d+\.\d+(E-?\d+)?$")
+        field[c] = F.when(rewritten & (digits != ""), digits).when(~F.coalesce(odd, F.lit(False)), field[c])
     amount = field["amount"]
     # from_json also reads the quoted strings "NaN" and "Infinity" as doubles, and
     # the bare token Infinity; only a JSON number or the bare token NaN counts.

@@ -1,40 +1,44 @@
 """Continuous screening of the transaction topic with Structured Streaming.
 
-    topic stream --foreachBatch--> parse -> drop records already screened
-        -> the batch screen (profile join, coordinates, rules, per-card fold)
+    topic stream -> parse -> profile and postcode joins -> stateless rules
+        -> per-card travel check with state in Spark's state store
         -> card transactions, rejects, profiles with advanced place and time
 
-Each micro-batch runs the same screen as the batch job, so a stream and a
-batch over the same records give the same verdicts, and hot cards are cut
-into chunks inside a micro-batch exactly as in batch. The stored profile table
-is the stream's only state per card: a batch reads the profiles of its own
-cards and writes back the place and time of those that advanced.
-
-A record is new when its offset is past all offsets seen in its partition.
-Any other record is looked up among those already written, so files read out
-of order lose nothing and copies are still judged once.
+The rules and the travel check are those of the batch screen, so a stream and
+a batch over the same records give the same verdicts. Profiles are read from
+the table that the stream was started with, which it never changes, and a
+card's place and time from the state store. The stored profile table is only
+written: every batch puts the advanced places into the buckets of its cards.
 
 All outputs of a batch are written under its id and replaced if the batch is
-repeated, and a batch reads only what earlier ones wrote. So the checkpoint
-makes the query restartable at any point.
+repeated. So the checkpoint makes the query restartable at any point.
+
+One card's records of a micro-batch are judged together in one task; bound the
+size of a micro-batch (`maxFilesPerTrigger`, `maxOffsetsPerTrigger`) where a
+card may hold many of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsentry.config import DEFAULT_FOLD, DEFAULT_RULES, FoldSettings, ScreenRules
-from cardsentry.operators.joins import bounded_broadcast
-from cardsentry.operators.geo import geo_dimension
-from cardsentry.operators.profiles import STORED_COLUMNS, profile_defaults
-from cardsentry.plans.screen import TransactionScreen, card_state
-from cardsentry.session import new_work_dir
-from cardsentry.sources.messages import distinct_records, parsed_records
+from cardsentry.config import DEFAULT_RULES, ScreenRules
+from cardsentry.operators.geo import attach_coordinates, geo_dimension
+from cardsentry.operators.profiles import STORED_COLUMNS, partial_upsert, profile_defaults
+from cardsentry.operators.rules import stateless_reason
+from cardsentry.plans.screen import card_state
+from cardsentry.session import new_work_dir, ship_by_value
+from cardsentry.sources.messages import BAD_AMOUNT, BAD_TIME, NULL_CARD, parsed_records
 from cardsentry.sources.store import CARD_TRANSACTIONS, SCREEN_LOGS, TableStore
 from cardsentry.sources.tables import TableSet
+from cardsentry.streaming.card_state import JUDGED, CardScreen, stream_card_state
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+REJECT_REASONS = [NULL_CARD, BAD_AMOUNT, BAD_TIME]
 TOPIC_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
@@ -98,94 +102,106 @@ def log_rows(verdicts: DataFrame) -> DataFrame:
         "pos_id", "postcode", F.lit(None).cast("string").alias("transaction_dt"), "txn_ts", "status", "reason")
 
 
-class ScreenBatch:
-    """The foreachBatch function: screens one micro-batch of raw topic records."""
+def judged_records(records: DataFrame, profiles: DataFrame, geo_lines: DataFrame, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
+    """Verdicts and refusals of a stream of topic records, copies marked `late` where an earlier batch may have judged them.
 
-    def __init__(self, spark: SparkSession, root: str, geo_lines: DataFrame, rules: ScreenRules = DEFAULT_RULES,
-                 settings: FoldSettings = DEFAULT_FOLD):
+    profiles: card_id, credit_score, ucl, last_postcode, last_txn_ts; a card without a row is unknown.
+    """
+    dimension = geo_dimension(geo_lines)
+    timed = F.col("last_postcode").isNotNull() & F.col("last_txn_ts").isNotNull()
+    known = attach_coordinates(profiles, dimension, "last_postcode", "start_lat", "start_lon").select(
+        "card_id", F.coalesce("credit_score", F.lit(0)).alias("credit_score"), F.coalesce("ucl", F.lit(0.0)).alias("ucl"),
+        F.lit(True).alias("has_profile"), F.when(timed, F.col("last_postcode")).alias("start_postcode"),
+        F.when(timed, F.unix_seconds("last_txn_ts")).alias("start_ts"), "start_lat", "start_lon")
+    parsed = parsed_records(records, keep_raw=True)
+    joined = parsed.join(known, "card_id", "left").withColumn("has_profile", F.coalesce("has_profile", F.lit(False)))
+    refused = F.col("reject_reason")
+    ready = attach_coordinates(joined, dimension).select(
+        "partition", "offset", "card_id", F.col("member_id").cast("string").alias("member_id"), "amount",
+        F.col("pos_id").cast("string").alias("pos_id"), "postcode", F.unix_seconds("txn_ts").alias("ts"),
+        F.when(refused.isNotNull(), F.col("raw_value")).alias("raw_value"), "lat", "lon",
+        F.coalesce(refused, stateless_reason(rules)).alias("reason"), "start_postcode", "start_ts", "start_lat", "start_lon",
+        F.coalesce("card_id", F.lit(0)).alias("card"),
+        F.when(F.col("card_id").isNull(), F.col("partition")).otherwise(-1).alias("without_card"))
+    ship_by_value()
+    # Records without a card are only refused; each topic partition's are a group of their own.
+    return ready.groupBy("card", "without_card").transformWithStateInPandas(
+        CardScreen(float(rules.max_kmh)), JUDGED, "Append", "None")
+
+
+class BatchWriter:
+    """The foreachBatch function: writes one micro-batch's verdicts, rejects and advanced places."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
-        self.dimension = geo_dimension(geo_lines).persist()  # read once for all batches
-        self.rules = rules
-        self.settings = settings
-
-    def _unseen(self, parsed: DataFrame, marks: DataFrame | None, tag: str) -> DataFrame:
-        """Records that no earlier batch has judged or refused."""
-        if marks is None:
-            return parsed
-        marked = parsed.join(F.broadcast(marks), "partition", "left")
-        past = F.coalesce(F.col("offset") > F.col("max_offset"), F.lit(True))
-        late = marked.where(~past).drop("max_offset")
-        new = marked.where(past).drop("max_offset")
-        if late.isEmpty():
-            return new
-        written = [self.store.read_log(name, schema).where(F.col("run").startswith("stream-") & (F.col("run") != tag))
+
+    def _without_copies(self, judged: DataFrame, tag: str) -> DataFrame:
+        """Drop late records that an earlier batch has written.
+
+        Only the offsets around the late records are looked up. A log's files
+        hold one batch each, so Parquet's statistics skip all other batches.
+        """
+        spans = judged.where("late").groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+        if not spans:
+            return judged
+        around = reduce(Column.__or__, [(F.col("partition") == s.partition) & F.col("offset").between(s.low, s.high) for s in spans])
+        written = [self.store.read_log(name, schema).where(F.col("run").startswith("stream-") & (F.col("run") != tag) & around)
                    .select("partition", "offset") for name, schema in SCREEN_LOGS.items()]
-        return new.unionByName(late.join(written[0].union(written[1]), ["partition", "offset"], "left_anti"))
+        late = judged.where("late").join(written[0].union(written[1]), ["partition", "offset"], "left_anti")
+        return judged.where("not late").unionByName(late)
 
-    def __call__(self, records: DataFrame, batch_id: int) -> None:
+    def __call__(self, judged: DataFrame, batch_id: int) -> None:
         tag = f"stream-{batch_id}"
-        # Parse the micro-batch once; keep the payload text only for refused
-        # records, which is all the rejects need.
-        parsed = parsed_records(records, keep_raw=True)
-        parsed = parsed.withColumn("raw_value", F.when(F.col("reject_reason").isNotNull(), F.col("raw_value"))).persist()
-        marks = self.store.current("topic_progress", "partition", before=tag)
-        fresh = distinct_records(self._unseen(parsed, marks, tag)).persist()
-        # Only the profiles of this batch's cards are read, before anything else is done with them.
-        cards = fresh.where(F.col("reject_reason").isNull()).select("card_id").distinct()
-        profiles = self.store.current("card_lookup", "card_id", before=tag).select(*STORED_COLUMNS).join(
-            bounded_broadcast(cards, self.settings.max_broadcast_rows), "card_id", "left_semi").persist()
+        judged = judged.persist()
+        fresh = self._without_copies(judged, tag)
+        refused = F.col("reason").isin(*REJECT_REASONS)
         try:
-            self.store.append("rejects", fresh.where(F.col("reject_reason").isNotNull()).select(
-                "partition", "offset", "raw_value", F.col("reject_reason").alias("reason")), tag)
-            verdicts = self.store.append("card_transactions", log_rows(self._verdicts(fresh, profiles)), tag)
-            advanced = card_state(verdicts, ["partition", "offset"]).select("card_id", "last_postcode", "last_txn_ts")
-            self.store.write_changes("card_lookup", "card_id", profiles.drop("last_postcode", "last_txn_ts").join(
-                advanced, "card_id").select(*STORED_COLUMNS), tag)
-            seen = fresh.select("partition", F.col("offset").alias("max_offset"))
-            seen = seen if marks is None else seen.unionByName(marks)
-            seen = seen.groupBy("partition").agg(F.max("max_offset").alias("max_offset"))
-            self.store.write_snapshot("topic_progress", seen, tag)
+            self.store.append("rejects", fresh.where(refused).select("partition", "offset", "raw_value", "reason"), tag)
+            verdicts = fresh.where(~refused).select(
+                "partition", "offset", "card_id", F.col("member_id").cast("bigint").alias("member_id"), "amount",
+                F.col("pos_id").cast("bigint").alias("pos_id"), "postcode", F.timestamp_seconds("ts").alias("txn_ts"),
+                "status", "reason", "late")
+            self.store.append("card_transactions", log_rows(verdicts), tag)
+            advanced = card_state(verdicts.where("not late"), ["partition", "offset"])
+            self.store.update("card_lookup", "card_id", advanced.select("card_id", "last_postcode", "last_txn_ts"))
         finally:
-            for held in (profiles, fresh, parsed):
-                held.unpersist()
-
-    def _verdicts(self, fresh: DataFrame, profiles: DataFrame) -> DataFrame:
-        rows = fresh.where(F.col("reject_reason").isNull()).drop("reject_reason", "raw_value")
-        known = profiles.select("card_id", F.lit(None).cast("bigint").alias("member_id"), "credit_score", "ucl")
-        screen = TransactionScreen(rows, known, self.dimension, ["partition", "offset"], self.rules, self.settings,
-                                   initial=profiles.select("card_id", "last_postcode", "last_txn_ts"),
-                                   hot_source=rows.select("card_id"), dimension=self.dimension)
-        return screen.verdicts()
+            judged.unpersist()
 
 
-def run_screen(spark: SparkSession, records: DataFrame, stored_profiles: DataFrame, geo_lines: DataFrame,
-               root: str, rules: ScreenRules = DEFAULT_RULES, settings: FoldSettings = DEFAULT_FOLD,
-               available_now: bool = True):
+def run_screen(spark: SparkSession, records: DataFrame, profiles: DataFrame, geo_lines: DataFrame, root: str,
+               rules: ScreenRules = DEFAULT_RULES, available_now: bool = True):
     """Start the screening query over the tables below `root`; returns the StreamingQuery.
 
-    `stored_profiles` becomes the stored profile table where there is none yet.
-    The table then follows the stream, batch by batch, however long it runs.
+    The stored profile table is written anew at every start: `profiles`, with
+    the places and times in the stream's state where it has run before.
     """
+    checkpoint, stored = f"{root}/checkpoint", profiles.select(*STORED_COLUMNS)
     store = TableStore(spark, root)
-    if store.current("card_lookup", "card_id") is None:
-        store.write_snapshot("card_lookup", stored_profiles.select(*STORED_COLUMNS), "start")
-    writer = (records.writeStream.foreachBatch(ScreenBatch(spark, root, geo_lines, rules, settings))
-              .option("checkpointLocation", f"{root}/checkpoint"))
+    if store.exists("checkpoint/commits/0"):
+        state = stream_card_state(spark, checkpoint).select("card_id", "last_postcode", "last_txn_ts")
+        stored = partial_upsert(stored, state, ["last_postcode", "last_txn_ts"]).drop("updated")
+    store.write_keyed("card_lookup", "card_id", stored)
+    writer = (judged_records(records, profiles, geo_lines, rules).writeStream.foreachBatch(BatchWriter(spark, root))
+              .option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()  # the query keeps the settings it was started with
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
 
 
 def screen_topic(spark: SparkSession, topic_path: str, stored_profiles: DataFrame, geo_lines: DataFrame,
-                 root: str, rules: ScreenRules = DEFAULT_RULES, settings: FoldSettings = DEFAULT_FOLD,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 root: str, rules: ScreenRules = DEFAULT_RULES, max_files_per_trigger: int | None = None) -> DataFrame:
     """Screen the topic files below `topic_path` until caught up; return all verdicts in `root`.
 
     Running it again with the same `root` resumes from the checkpoint and
     screens only records not yet screened.
     """
     records = read_topic_files(spark, topic_path, max_files_per_trigger)
-    query = run_screen(spark, records, stored_profiles, geo_lines, root, rules, settings)
+    query = run_screen(spark, records, stored_profiles, geo_lines, root, rules)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -42,19 +42,34 @@ def key(postcode):
     return postcode.strip(" ").lstrip("0")
 
 
+def _text_field(v):
+    if isinstance(v, Number):
+        return v.text
+    return v if isinstance(v, str) else str(v) if isinstance(v, int) and not isinstance(v, bool) else None
+
+
 def _int_field(v):
     if isinstance(v, bool) or not isinstance(v, int):
         return None
     return v if INT64[0] <= v <= INT64[1] else None
 
 
+class Number(float):
+    """A number with a fraction or an exponent that keeps its digits."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def parse_payload(value: bytes | None) -> dict:
     empty = dict.fromkeys(["card_id", "member_id", "amount", "pos_id", "postcode", "transaction_dt"])
     if value is None:
         return empty
     text = value.decode("utf-8", errors="replace")
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_float=Number)
     except ValueError:
         return empty
     if not isinstance(obj, dict):
@@ -69,9 +84,7 @@ def parse_payload(value: bytes | None) -> dict:
     else:
         out["amount"] = float(a)
     p = obj.get("postcode")
-    out["postcode"] = p if isinstance(p, str) else (str(p) if isinstance(p, int) and not isinstance(p, bool) else None)
-    t = obj.get("transaction_dt")
-    out["transaction_dt"] = t if isinstance(t, str) else None
+    out["postcode"], out["transaction_dt"] = (_text_field(obj.get(name)) for name in ("postcode", "transaction_dt"))
     return out
 
 

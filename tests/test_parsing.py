@@ -33,11 +33,18 @@ def parsed(spark):
 def test_only_one_json_object_counts(parsed):
     text = json.dumps(GOOD)
     refused = [None, "", "null", "junk", f"[{text}]", text + text, f"{text},{text}", text + " x", text[:-3], text.replace('"', "'"),
-               "1", '"text"', "{" + text, text + "]", "[" + text]
+               "1", '"text"', "{" + text, text + "]", "[" + text,
+               text + '] {"x":2}', text + "] }"]
     assert parsed(refused) == [NOTHING] * len(refused)
     assert parsed([f" \n{text}\t ", text.replace(",", " ,\n")]) == [FIELDS] * 2
 
 
+def test_bare_numbers_keep_their_digits(parsed):
+    for digits in ("1.50", "1e5", "-0.0", "12E-3", "501"):
+        assert parsed([json.dumps(GOOD).replace('"00501"', digits)]) == [expected(postcode=digits)]
+    assert parsed([changed(postcode="1.50")]) == [expected(postcode="1.50")]
+
+
 def test_a_field_of_another_type_is_null_alone(parsed):
     cases = {
         changed(card_id="1"): expected(card_id=None), changed(card_id=1.5): expected(card_id=None),

@@ -7,8 +7,10 @@ import os
 import model
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from cardsentry.operators.profiles import profile_defaults
+from cardsentry.plans.screen import card_state
 from cardsentry.sources import store
 from cardsentry.sources.tables import TableSet
 from cardsentry.streaming import full_run, screen_stream, tap
@@ -36,8 +38,7 @@ def _check(rows, expected):
     assert got == want
 
 
-def test_many_micro_batches_and_restart(spark, sf001, scratch, monkeypatch):
-    monkeypatch.setattr(store, "CHANGES_BEFORE_FULL", 2)  # both changes and whole tables are read
+def test_many_micro_batches_and_restart(spark, sf001, scratch):
     topic = f"{scratch}/topic"
     staging = f"{scratch}/staging"
     os.makedirs(topic)
@@ -82,7 +83,7 @@ def test_stream_writes_back_place_and_time(spark, sf001, scratch):
     for r in sorted(rows, key=lambda r: (r.partition, r.offset)):
         if r.status == "genuine":
             expected[r.card_id] = (r.postcode, r.txn_ts)
-    after = store.TableStore(spark, scratch).current("card_lookup", "card_id").collect()
+    after = store.TableStore(spark, scratch).current("card_lookup").collect()
     stored_rows = {r.card_id: r for r in stored.collect()}
     assert len(after) == len(stored_rows)
     for r in after:
@@ -138,26 +139,39 @@ def test_full_run_leaves_readable_tables(spark, sf001, scratch):
     history = sum(r["card_id"] is not None for r in model.rows(sf001, "txn_history"))
     assert tables["card_transactions"].count() == history + len(verdicts)
     assert tables["card_member"].count() == len(cards)
+    for name in ("card_member", "member_score"):
+        assert set(tables[name].columns) == set(model.rows(sf001, name)[0])
     again = {tuple(r) for r in full_run.full_screening_run_job(spark, sf001, scratch).collect()}
     assert again == {tuple(r) for r in found.values()}
 
 
-def test_keyed_state_stream_with_restart(spark, sf001, scratch):
-    from cardsentry.streaming import keyed_state
 
-    topic = f"{scratch}/topic"
-    staging = f"{scratch}/staging"
-    os.makedirs(topic)
-    os.makedirs(staging)
-    pieces = _split_topic(sf001, staging, 4)
-    t = TableSet(spark, sf001)
-    stored = profile_defaults(t.card_lookup())
-    root = f"{scratch}/out"
-    for p in pieces[:2]:
-        os.link(p, f"{topic}/{os.path.basename(p)}")
-    keyed_state.screen_topic_keyed_state(spark, topic, stored, t.geo_postcodes(), root, max_files_per_trigger=1)
-    for p in pieces[2:]:
-        os.link(p, f"{topic}/{os.path.basename(p)}")
-    rows = keyed_state.screen_topic_keyed_state(spark, topic, stored, t.geo_postcodes(), root,
-                                                max_files_per_trigger=1).collect()
-    _check(rows, model.classify_stored(sf001))
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("written", ["rejects", "card_transactions", "card_lookup"])
+def test_a_run_stopped_after_any_write_gives_the_same_verdicts(spark, sf001, scratch, monkeypatch, written):
+    """The run ends just after a micro-batch has written one of its tables, and is then started again."""
+    with monkeypatch.context() as patch:
+        for method in ("append", "update"):
+            whole = getattr(store.TableStore, method)
+
+            def stopping(self, name, *arguments, whole=whole):
+                done = whole(self, name, *arguments)
+                if name == written and (name == "card_lookup" or str(arguments[-1]).startswith("stream-")):
+                    raise Stopped(name)
+                return done
+
+            patch.setattr(store.TableStore, method, stopping)
+        with pytest.raises(Exception, match="Stopped"):
+            full_run.full_screening_run_job(spark, sf001, scratch)
+    found = {r.card_id: (r.last_postcode, r.last_txn_ts) for r in full_run.full_screening_run_job(spark, sf001, scratch).collect()}
+    log = store.TableStore(spark, scratch).read_log("card_transactions", store.CARD_TRANSACTIONS).where("source = 'topic'")
+    _check(log.collect(), model.classify(sf001))
+
+    last = card_state(log, ["partition", "offset"]).collect()
+    state = screen_stream.stream_card_state(spark, f"{scratch}/checkpoint").collect()
+    assert {tuple(r) for r in state} == {tuple(r) for r in last}
+    assert all(found[r.card_id] == (r.last_postcode, r.last_txn_ts) for r in last)
