@@ -129,7 +129,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents without any benchmark window, with all their columns; rows without a doc_id stay."""
-    items = store(item_terms(benchmark, window), "item-terms")
+    """The documents without any benchmark window, with all their columns; rows without a doc_id stay.
+
+    Items shorter than a window are ignored: a word or a common phrase is no sign of a leak.
+    """
+    long = benchmark.where(F.size(parts(F.col("text"), SEPARATORS)) >= window)
+    items = store(item_terms(long, window), "item-terms")
     hits = store(_hits(build_index(docs, items), items, window).select("doc_id"), "contaminated")
     return docs.join(hits, "doc_id", "left_anti")

@@ -90,3 +90,8 @@ def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
     repeated rows get a score each.
     """
     return text_statistics(docs, docs.columns).withColumn("score", model.score()).select(*docs.columns, "score")
+
+
+def keep_good_texts(docs: DataFrame, model: RuleModel, least: float) -> DataFrame:
+    """The documents that score `least` or more, with all their columns, whatever their names."""
+    return text_statistics(docs, docs.columns).where(model.score() >= least).select(*docs.columns)

@@ -201,6 +201,7 @@ def keep_one_of_each_class(docs: DataFrame, shingle: int = 4) -> DataFrame:
     matched to their class and all stay.
     """
     classes = near_duplicates(docs.where(F.col("doc_id").isNotNull()), shingle)
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where(F.col("doc_id").isNull())))
+    kept = store(classes.where("doc_id = component_id").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")), "kept")
+    once, repeated = (docs.join(kept.where(F.col("repeated") == r).select("doc_id"), "doc_id", "left_semi") for r in (False, True))
+    # Only repeated rows are compared, so that texts are not shuffled for the others.
+    return once.unionByName(repeated.dropDuplicates(["doc_id"])).unionByName(docs.where(F.col("doc_id").isNull()))

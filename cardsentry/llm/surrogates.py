@@ -24,7 +24,11 @@ PARTICLES = ("de la", "de los", "de las", "van der", "van den", "van de", "von d
 #: Words that end a name even when they are capitalised, as in headings.
 NO_NAMES = ("The", "And", "Of", "In", "On", "At", "To", "For", "With", "From", "Is", "Was", "Has", "Or", "But", "He", "She", "It",
             "Der", "Die", "Das", "Und", "Ist", "Im", "Am", "Mit", "Von", "Zu", "Für", "Er", "Sie", "De", "Del", "Du", "Da", "Di",
-            "La", "Le", "Les", "Et", "En", "El", "Los", "Las", "Van", "И", "В", "На")
+            "La", "Le", "Les", "Et", "En", "El", "Los", "Las", "Van", "И", "В", "На",
+            # Offices, places and things that are named like people.
+            "President", "Minister", "Chairman", "Speaker", "Period", "Station", "Street", "Road", "Park", "Bridge", "Square",
+            "University", "College", "School", "Hospital", "Church", "Airport", "County", "City", "Island", "Lake", "River",
+            "Hotel", "Museum", "Bank", "Company")
 
 #: Letters and digits that may stand for each other: by script, vowels apart from consonants.
 POOLS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäéèêëíîïóôöúùûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчш",
@@ -34,6 +38,7 @@ HEX = ("0123456789", "abcdef")
 #: Between two digits of a phone number.
 _GAP = r"[ .()/-]{0,3}"
 _DATE = r"(?:\d{4}-\d\d-\d\d|\d\d[./-]\d\d[./-](?:\d{4}(?!\d)|\d\d(?![./-]?\d)))"
+_YEAR = r"(?:19|20)\d\d"
 _CALLING_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _PHONES = (
     rf"(?:\+|00)(?:1(?:{_GAP}\d){{10}}|[2-9](?:{_GAP}\d){{7,14}})",  # international, by its number of digits
@@ -53,13 +58,14 @@ _SECRETS = (
     r"""(?<=[ :="'])(?=[\w+/-]{12})(?=[\w+/-]*\d)(?=[\w+/-]*[A-Za-z])"""
     r"""(?<=(?i:key|token|secret|password)["']?[ ]?[:=][ ]?["']?)[\w+/-]++={0,2}""",
 )
-#: Each kind's pattern; where two fit, the first counts. People's names differ by document.
+#: Each kind's pattern; where two fit, the first counts. People's names differ by document. Java
+#: matches a repeated group by recursion, so groups have a highest number of repeats.
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "identity": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": rf"(?=[+(\d])(?<![\w+]|\d[.,])(?:{'|'.join(_PHONES)})(?!\w)",
+    "phone": rf"(?=[+(\d])(?!{_YEAR}(?:[ .-]{_YEAR}){{1,5}}(?!\d))(?<![\w+]|\d[.,])(?:{'|'.join(_PHONES)})(?!\w)",
     "secret": "|".join(_SECRETS),
 }
 ENTITY = "|".join(KINDS.values())
@@ -68,15 +74,15 @@ DIGITS_ONLY = ("card", "identity", "phone")
 _SPACE = "[  ]"
 _LETTER = r"[\p{L}\p{M}]"
 #: One word of a name, such as Brown or O'Brien, without a genitive's 's.
-_WORD = (rf"(?!(?:{'|'.join(NO_NAMES)})(?!{_LETTER}))\p{{Lu}}(?:{_LETTER}+|(?=['’]\p{{Lu}}))(?:['’](?!s(?!{_LETTER})){_LETTER}+)*")
+_WORD = (rf"(?!(?:{'|'.join(NO_NAMES)})(?!{_LETTER}))\p{{Lu}}(?:{_LETTER}+|(?=['’]\p{{Lu}}))(?:['’](?!s(?!{_LETTER})){_LETTER}+){{0,5}}")
 
 
 def _people(given: Names) -> str:
     """Pattern of whole names: all capitalised parts after a title, or a given name and at least one more part."""
-    part, particle, title = f"{_WORD}(?:-{_WORD})*", f"(?i:{'|'.join(PARTICLES)})", f"(?:{'|'.join(TITLES)})"
-    more = rf"(?:{_SPACE}(?:{particle}|(?:\p{{Lu}}\.)+))*{_SPACE}{part}"
+    part, particle, title = f"{_WORD}(?:-{_WORD}){{0,5}}", f"(?i:{'|'.join(PARTICLES)})", f"(?:{'|'.join(TITLES)})"
+    more = rf"(?:{_SPACE}(?:{particle}|(?:\p{{Lu}}\.){{1,5}})){{0,5}}{_SPACE}{part}"
     after_title = (rf"(?<=(?<!{_LETTER}){title}\.?{_SPACE}(?:{particle}{_SPACE})?)(?!{title}(?!{_LETTER}))"
-                   rf"(?:\p{{Lu}}\.{_SPACE}?)*{part}(?:{more}){{0,4}}")
+                   rf"(?:\p{{Lu}}\.{_SPACE}?){{0,5}}{part}(?:{more}){{0,4}}")
     first = any_of([name for names in given for name in names])
     return rf"(?=\p{{Lu}})(?<!{_LETTER})(?:{first}(?:-{part})?(?:{more}){{1,4}}|{after_title})"
 
@@ -192,8 +198,11 @@ def settle(names: DataFrame, key: str) -> DataFrame:
             "name", (F.col("attempt") + F.coalesce("more", F.lit(0))).alias("attempt")), "surrogates")
 
 
-def replace_personal_data(docs: DataFrame, key: str, given: Names = GIVEN_NAMES) -> DataFrame:
-    """Replace the personal data in every text; all columns stay, and `n_replaced` is added.
+def replace_personal_data(docs: DataFrame, key: str, given: Names = GIVEN_NAMES,
+                          counted: str | None = "n_replaced") -> DataFrame:
+    """Replace the personal data in every text; all columns stay.
+
+    A column named by `counted` is added with the number of pieces replaced; None adds none.
 
     Finds e-mail and network addresses, card, identity and phone numbers,
     secret keys, and people's names. A person is found by a title or a given
@@ -224,5 +233,5 @@ def replace_personal_data(docs: DataFrame, key: str, given: Names = GIVEN_NAMES)
     pieces = F.zip_with(F.split("text", F.col("_entities")), F.transform("_found", lambda e: replaced(e, F.col("_attempts"))),
                         lambda between, new: F.concat(between, F.coalesce(new, F.lit(""))))
     text = F.when(F.size("_found") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
-    return marked.select(*[text.alias(c) if c == "text" else searched[c] for c in docs.columns],
-                         F.size("_found").cast("bigint").alias("n_replaced"))
+    count = [F.size("_found").cast("bigint").alias(counted)] if counted else []
+    return marked.select(*[text.alias(c) if c == "text" else searched[c] for c in docs.columns], *count)
