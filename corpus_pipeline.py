@@ -8,7 +8,6 @@ from or compare with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsentry.llm import contamination, quality, queries, simhash, surrogates
 from cardsentry.llm.storage import store
@@ -16,8 +15,7 @@ from cardsentry.llm.storage import store
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    scored = quality.score_quality(docs, queries.quality_model(spark, docs, folder))
-    return scored.where(F.col("score") >= 0.7).drop("score")
+    return quality.keep_good_texts(docs, queries.quality_model(spark, docs, folder), least=0.7)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +30,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put surrogates in place of personal data."""
-    replaced = surrogates.replace_personal_data(docs, queries.surrogate_key(spark), queries.given_names(spark))
-    return replaced.drop("n_replaced")
+    return surrogates.replace_personal_data(docs, queries.surrogate_key(spark), queries.given_names(spark), counted=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
