@@ -50,8 +50,6 @@ from cardsentry.operators.rules import FRAUD, GENUINE, OK
 from cardsentry.operators.travel import REASONS, follow
 from cardsentry.session import cut_lineage, ship_by_value
 
-# Columns every input row must carry besides the arrival-order columns.
-FOLD_INPUT = ["card_id", "pre_reason", "postcode", "lat", "lon", "ts"]
 ROW, END = "row", "end"
 LOG = logging.getLogger(__name__)
 
