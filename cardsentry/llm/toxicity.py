@@ -16,16 +16,15 @@ from cardsentry.llm.labelled import training_sample
 from cardsentry.llm.storage import store
 from cardsentry.llm.words import gather_runs, sums_between, text_chunks, word_codes
 
-SIZES = (3, 4, 5)  # characters of an n-gram, in UTF-8 bytes
-BUCKETS = 1 << 18
+SIZES = (3, 4, 5)  # characters of an n-gram
+BUCKETS = 1 << 20
 
 
 def word_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of each word between two spaces, and the words' bounds in that list."""
     spaced = pc.binary_join_element_wise("", words, "", " ")
-    ends = np.cumsum(pc.binary_length(spaced).to_numpy(zero_copy_only=False).astype(np.int64))
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), spaced), "")
-    raw = np.frombuffer(joined.buffers()[2] or b"", np.uint8)[:ends[-1] if len(ends) else 0].astype(np.uint64)
+    ends = np.cumsum(pc.utf8_length(spaced).to_numpy(zero_copy_only=False).astype(np.int64))
+    raw = np.frombuffer("".join(spaced.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
     left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(raw))
     hashed, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     mixed = np.zeros(len(raw), np.uint64)
@@ -34,7 +33,7 @@ def word_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         begun[:] = (begun + raw[size - 1:] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         if size in SIZES:
             at = np.flatnonzero(left >= size)
-            hashed.append(((mixed[at] + np.uint64(size)) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(46)).astype(np.int64))
+            hashed.append(((mixed[at] + np.uint64(size)) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(44)).astype(np.int64))
             owners.append(np.searchsorted(ends, at, side="right"))
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
@@ -72,14 +71,15 @@ def _count(sample: DataFrame) -> DataFrame:
                                          for v in (0, 1)])
 
 
-def _scaled(sample: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """label and a vector of the chosen n-grams' counts, each times its log-count ratio."""
+def _scaled(sample: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """label and a vector of the counts of n-grams with a ratio, each times that ratio."""
+    telling = np.flatnonzero(ratios)
     place = np.full(BUCKETS, -1)
-    place[buckets] = np.arange(len(buckets))
+    place[telling] = np.arange(len(telling))
 
     @F.udf(VectorUDT())
     def vector(found, counts):
-        return Vectors.sparse(len(buckets), found, counts)
+        return Vectors.sparse(len(telling), found, counts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,34 +92,46 @@ def _scaled(sample: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataF
                 rows = [np.unique(x[x >= 0], return_counts=True) for x in np.split(chosen, ends[1:-1])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("label").slice(first, len(texts)), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                     pa.array([r[1] * ratios[r[0]] for r in rows], pa.list_(pa.float64()))],
+                     pa.array([r[1] * ratios[telling[r[0]]] for r in rows], pa.list_(pa.float64()))],
                     names=["label", "found", "counts"])
 
     found = sample.mapInArrow(features, "label double, found array<int>, counts array<double>")
     return found.select("label", vector("found", "counts").alias("features"))
 
 
-def fit_toxicity(sample: DataFrame, features: int = 4096, ridge: float = 0.001) -> tuple[float, np.ndarray]:
+def log_count_ratios(counts: DataFrame, errors: float) -> np.ndarray:
+    """For every bucket, the log of how much more common its n-grams are in toxic text than in other text.
+
+    A ratio is brought nearer to 0 by `errors` times its standard error, as few
+    uses prove little. It is 0 where chance may explain all of it.
+    """
+    seen, ratios = counts.toPandas(), np.zeros(BUCKETS)  # at most BUCKETS rows
+    n = seen[["n0", "n1"]].to_numpy() + 0.5
+    clean, toxic = np.log(n / n.sum(axis=0)).T
+    ratio = toxic - clean
+    ratios[seen["bucket"].to_numpy()] = np.sign(ratio) * np.maximum(np.abs(ratio) - errors * np.sqrt((1 / n).sum(axis=1)), 0)
+    return ratios
+
+
+def fit_toxicity(sample: DataFrame, errors: float = 2.0, penalty: float = 0.001) -> tuple[float, np.ndarray]:
     """Intercept and the weight of every n-gram bucket, from rows with text and `label` (0 or 1).
 
-    An n-gram's log-count ratio says how much more common it is in toxic text.
-    The `features` n-grams with the most evidence are scaled by it, so that the
-    ridge penalty of the logistic regression spares telling n-grams. Without
-    rows of both labels every text gets one score.
+    Counts of n-grams are scaled by their log-count ratios, so that the penalty
+    of the sparse logistic regression spares telling n-grams. All n-grams whose
+    ratio is more than chance take part, however rare they are. Without any such
+    n-gram, or without rows of both labels, every text gets one score.
     """
     weights = np.zeros(BUCKETS)
     seen = {r["label"] for r in sample.select("label").distinct().collect()}
     if len(seen) < 2:
         return (30.0 if seen == {1.0} else -30.0), weights
-    counts, totals = _count(sample), (F.sum(F.col("n0") + 1), F.sum(F.col("n1") + 1))
-    clean, toxic = counts.agg(*totals).first()
-    ratio = F.log((F.col("n1") + 1) / toxic) - F.log((F.col("n0") + 1) / clean)
-    evidence = F.abs(ratio) * F.sqrt(F.col("n0") / clean + F.col("n1") / toxic)
-    best = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
-    best = best.orderBy(F.desc("evidence"), "bucket").limit(features).orderBy("bucket").toPandas()
-    buckets, ratios = best["bucket"].to_numpy(), best["ratio"].to_numpy()
-    fitted = LogisticRegression(regParam=ridge, standardization=False, maxIter=60).fit(_scaled(sample, buckets, ratios))
-    weights[buckets] = fitted.coefficients.toArray() * ratios
+    ratios = log_count_ratios(_count(sample), errors)
+    if not ratios.any():
+        toxic = sample.agg(F.avg("label")).first()[0]
+        return float(np.log(toxic / (1 - toxic))), weights
+    fitted = LogisticRegression(regParam=penalty, elasticNetParam=0.9, standardization=False, maxIter=60).fit(
+        _scaled(sample, ratios))
+    weights[ratios != 0] = fitted.coefficients.toArray() * ratios[ratios != 0]
     return float(fitted.intercept), weights
 
 

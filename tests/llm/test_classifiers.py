@@ -64,5 +64,32 @@ def test_word_ngrams_depend_on_the_word_alone():
     for i, word in enumerate(words):
         alone, _ = toxicity.word_ngrams(pa.array([word]))
         assert sorted(ngrams[bounds[i]:bounds[i + 1]].tolist()) == sorted(alone.tolist())
-        size = len(word.encode()) + 2
+        size = len(word) + 2
         assert len(alone) == sum(max(size - n + 1, 0) for n in toxicity.SIZES)
+
+
+def made_up_comments():
+    """Texts made up for the test: of 60 insults in 600, eight use a rare word only."""
+    plain = ["the river runs past the old mill", "we met near the station at noon", "her garden has roses and beans"]
+    texts = [(i, f"{plain[i % 3]} {plain[i % 2]}", 0) for i in range(540)]
+    return texts + [(540 + i, f"{plain[i % 3]} you {'zounderkite' if i < 8 else 'idiot'}", 1) for i in range(60)]
+
+
+def test_rare_toxic_word_raises_the_score(spark):
+    rows = spark.createDataFrame(made_up_comments(), "doc_id bigint, text string, toxic int")
+    asked = ["her garden has roses", "her garden has roses you Zounderkite", "her garden has roses you idiot"]
+    docs = rows.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(asked, 1000)), "doc_id bigint, text string"))
+    found = toxicity.score_toxicity(docs, rows.select("doc_id", "toxic"), F.lit(False)).where("doc_id >= 1000")
+    clean, rare, common = [r.score for r in found.orderBy("doc_id").collect()]
+    assert clean < 0.2 and rare > 0.5 and common > 0.5
+
+
+def test_toxicity_scores_are_sums_of_weights(spark):
+    rows = spark.createDataFrame(made_up_comments(), "doc_id bigint, text string, toxic int")
+    intercept, weights = toxicity.fit_toxicity(rows.select("text", F.col("toxic").cast("double").alias("label")))
+    found = toxicity.score_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), F.lit(False))
+    scores = {r.doc_id: r.score for r in found.collect()}
+    for doc_id, text, _ in made_up_comments()[530:560]:
+        total = intercept + sum(weights[n] for word in set(text.lower().split())
+                                for n in toxicity.word_ngrams(pa.array([word]))[0])
+        assert abs(scores[doc_id] - 1 / (1 + np.exp(-total))) < 1e-6
