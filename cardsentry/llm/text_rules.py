@@ -11,6 +11,8 @@ from cardsentry.llm.storage import store
 WINDOW = 5
 #: Classes of characters, besides all others.
 CLASSES = ("[a-z]", "[A-Z]", "[0-9]", r"[.,\n]", r"[!-+\-/:-@\[-`{-~]", r"[\x20\x09\x0B-\x0D]")
+#: A language tag's code, such as pt in pt-BR; so there are at most 26 ** 2 + 26 ** 3 codes.
+LANGUAGE_CODE = "^([A-Za-z]{2,3})(?![A-Za-z])"
 #: Frequent function words of each language.
 COMMON_WORDS = {
     "en": ("the", "of", "and", "to", "in", "is", "that", "for", "it", "with"),
@@ -55,7 +57,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """Counts that the rules judge, for every document's whole text: one row per row of docs."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(F.translate(line, "\t\x0b\x0c\r", "    "))) > 0)
-    measured = (docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text.alias("text"))
+    measured = (docs.select("doc_id", F.lower(F.regexp_extract(F.col("lang").cast("string"), LANGUAGE_CODE, 1)).alias("lang"), text.alias("text"))
                 .withColumn("words", parts(F.col("text"), WHITE_SPACE + "+"))
                 .select("doc_id", "lang", F.size("words").cast("bigint").alias("n_words"),
                         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
@@ -72,31 +74,51 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def language_references(measured: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """The summed histograms of each known language's documents that pass the plain rules."""
+    """The summed histograms of documents that pass the plain rules, for each language with a list of common words."""
     sums = [F.sum(F.get(name, F.lit(i))).alias(f"{name}{i}")
             for name, size in (("characters", len(CLASSES) + 1), ("common", len(WORDS) + 1)) for i in range(size)]
     rows = measured.where(~F.col("base_failed") & F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").agg(*sums).collect()
     return [(list(row[1:len(CLASSES) + 2]), list(row[len(CLASSES) + 2:])) for row in rows]
 
 
-def distance(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance of two histograms: 0 for equal shares, 1 for nothing in common."""
-    whole = sum(reference) or 1.0
+def other_references(measured: DataFrame) -> DataFrame:
+    """lang and `shares`: the character histogram of each language without a list of common words."""
+    usable = ~F.col("base_failed") & F.col("lang").rlike("^[a-z]") & ~F.col("lang").isin(*COMMON_WORDS)
+    sums = F.array(*[F.sum(F.get("characters", F.lit(i))) for i in range(len(CLASSES) + 1)])
+    whole = F.aggregate("sums", F.lit(0.0), lambda a, b: a + b)
+    return measured.where(usable).groupBy("lang").agg(sums.alias("sums")).select(
+        "lang", let(whole, lambda n: F.transform("sums", lambda c: c / n)).alias("shares"))
+
+
+def distance_from_shares(counts: Column, shares: Column) -> Column:
+    """Jensen-Shannon distance of a histogram from shares that sum to 1; null if those are."""
     total = F.greatest(F.aggregate(counts, F.lit(0.0), lambda a, b: a + b), F.lit(1.0))
 
     def term(p: Column, q: Column) -> Column:
         one = lambda a: F.when(a > 0, a * F.log2(2 * a / (p + q))).otherwise(0.0)
         return one(p) + one(q)
 
-    shares = let(total, lambda t: F.zip_with(counts, fill([r / whole for r in reference]), lambda c, q: term(c / t, q)))
-    return F.sqrt(F.greatest(F.aggregate(shares, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
+    terms = let(total, lambda t: F.zip_with(counts, shares, lambda c, q: term(c / t, q)))
+    summed = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+    return F.when(summed.isNotNull(), F.sqrt(F.greatest(summed / 2, F.lit(0.0))))
+
 
+def distance(counts: Column, reference: list[float]) -> Column:
+    """Jensen-Shannon distance of two histograms: 0 for equal shares, 1 for nothing in common."""
+    whole = sum(reference) or 1.0
+    return distance_from_shares(counts, fill([r / whole for r in reference]))
 
-def _with_distances(measured: DataFrame, references: list[tuple[list[float], list[float]]]) -> DataFrame:
-    """Add the distances from the most similar references; they are 0 without any."""
-    nearest = [F.least(*[distance(F.col(name), r[at]) for r in references], F.lit(1.0)) if references else F.lit(0.0)
-               for at, name in enumerate(("characters", "common"))]
-    return measured.withColumns(dict(zip(("character_distance", "word_distance"), nearest)))
+
+def _with_distances(measured: DataFrame, references: list[tuple[list[float], list[float]]], others: DataFrame) -> DataFrame:
+    """Add the distances from the most similar of `references`, and from the text's own language in `others`.
+
+    A distance is null where there is nothing to compare with.
+    """
+    nearest = [F.least(*[distance(F.col(name), r[at]) for r in references], F.lit(1.0)) if references
+               else F.lit(None).cast("double") for at, name in enumerate(("characters", "common"))]
+    return (measured.join(F.broadcast(others), "lang", "left")  # one row for each language code
+            .withColumns({"known_distance": nearest[0], "word_distance": nearest[1],
+                          "own_distance": distance_from_shares(F.col("characters"), F.col("shares"))}).drop("shares"))
 
 
 def judge_quality(docs: DataFrame, max_characters: float = 0.16, max_words: float = 0.5, min_words: int = 50) -> DataFrame:
@@ -105,20 +127,27 @@ def judge_quality(docs: DataFrame, max_characters: float = 0.16, max_words: floa
     docs: doc_id, text, lang; other columns are ignored. A text fails the plain
     rules (`base_failed`) with fewer than 10 words or with over a fifth of its
     words in repeated windows. Others are kept if they resemble the reference
-    of some language in both histograms. The references are summed over the
-    documents themselves, and then again over those that resemble the first
-    sums. Word histograms of texts under `min_words` words say little and
-    aren't judged.
+    of some language with a list of common words in both histograms, or that of
+    the language in `lang` in their characters, if it has no such list. The
+    references are summed over the documents themselves, and then again over
+    those that resemble the first sums. Word histograms of texts under
+    `min_words` words say little and aren't judged.
 
     Null and empty texts have no words and fail, a null or unknown language
     only keeps a text out of the references, repeated rows are judged each for
     themselves, and without any reference every text that passes the plain
-    rules is kept.
+    rules is kept. The distances of such texts are 0.
     """
     measured = store(measure(docs), "text-measures")
-    found = _with_distances(measured, language_references(measured))
-    typical = found.where(F.col("character_distance") <= max_characters)
-    judged = _with_distances(measured, language_references(typical))
-    alike = (F.col("character_distance") <= max_characters) & (
+    found = _with_distances(measured, language_references(measured), other_references(measured))
+    known = language_references(found.where(F.col("known_distance") <= max_characters))
+    judged = _with_distances(measured, known, other_references(found.where(F.col("own_distance") <= max_characters)))
+    in_known = (F.col("known_distance") <= max_characters) & (
         (F.col("n_words") < min_words) | (F.col("word_distance") <= max_words))
-    return judged.withColumn("kept", ~F.col("base_failed") & alike).drop("characters", "common", "lang")
+    nearest = F.least("known_distance", "own_distance")
+    alike = nearest.isNull() | F.coalesce(in_known, F.lit(False)) | F.coalesce(
+        F.col("own_distance") <= max_characters, F.lit(False))
+    return (judged.withColumn("kept", ~F.col("base_failed") & alike)
+            .withColumn("character_distance", F.coalesce(nearest, F.lit(0.0)))
+            .withColumn("word_distance", F.coalesce("word_distance", F.lit(0.0)))
+            .drop("characters", "common", "lang", "known_distance", "own_distance"))

@@ -49,5 +49,18 @@ def test_good_prose_stays_and_junk_goes(spark, sf01):
     assert shares[1] > 0.97 and shares[0] < 0.5
 
 
+def test_languages_without_a_word_list(spark):
+    """Plain Russian prose stays beside English; strings of symbols labelled as Russian go. All texts are made up."""
+    russian = "старый мост стоит над тихой рекой, и утром по нему идут люди из соседней деревни на рынок."
+    english = "the old bridge stands over the river, and in the morning people from the village walk to the market."
+    junk = "## || 12 $$ %% 99 {{ }} ~~ 77 ^^ @@ && 31 !! ;; 55 == ++"
+    rows = [(i, f"Глава {i}. {russian}", "ru-RU") for i in range(20)] + [(50, junk, "ru"), (51, junk, None)]
+    rows += [(100 + i, f"Chapter {i}. {english}", "en") for i in range(20)]
+    for chosen in (rows, [r for r in rows if r[2] != "en"]):
+        judged = text_rules.judge_quality(spark.createDataFrame(chosen, "doc_id bigint, text string, lang string"))
+        kept = {r.doc_id for r in judged.where("kept").collect()}
+        assert {r[0] for r in chosen if r[0] not in (50, 51)} <= kept and 50 not in kept
+
+
 def test_empty_table(frame):
     assert text_rules.judge_quality(frame([]).withColumn("lang", F.lit("en"))).count() == 0
