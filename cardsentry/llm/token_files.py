@@ -16,7 +16,7 @@ from cardsentry.llm.tokenizing import encoder, with_end_id
 from cardsentry.llm.words import text_chunks
 
 SHARDS = ("part int, before bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
-          "zeros array<bigint>, planes array<binary>")
+          "zeros array<bigint>, planes array<binary>, ranks array<binary>")
 
 
 class WaveletMatrix:
@@ -30,10 +30,16 @@ class WaveletMatrix:
 
     BLOCK = 64  # bytes of a plane for each entry of its rank directory
 
-    def __init__(self, size: int, zeros: list[int], planes: list[bytes]):
+    def __init__(self, size: int, zeros: list[int], planes: list[bytes], ranks: list[bytes] | None = None):
         self.size, self.zeros = size, zeros
         self.planes = [np.frombuffer(p, np.uint8) for p in planes]
-        self._ones: dict[int, np.ndarray] = {}
+        self.ranks = [np.frombuffer(r, "<u4") for r in ranks] if ranks else [self._directory(p) for p in self.planes]
+
+    @classmethod
+    def _directory(cls, plane: np.ndarray) -> np.ndarray:
+        """Ones before each block of a plane, and in all of it."""
+        counts = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), cls.BLOCK), dtype=np.int64)
+        return np.concatenate(([0], np.cumsum(counts))).astype("<u4")
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
@@ -62,22 +68,22 @@ class WaveletMatrix:
 
     def _rank(self, level: int, at: int) -> int:
         """Ones among the first `at` bits of a plane."""
-        plane = self.planes[level]
-        if level not in self._ones:
-            counts = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), self.BLOCK), dtype=np.int64)
-            self._ones[level] = np.concatenate(([0], np.cumsum(counts)))
-        block, byte = at // 8 // self.BLOCK, at // 8
-        ones = self._ones[level][block] + int(np.bitwise_count(plane[block * self.BLOCK:byte]).sum(dtype=np.int64))
-        return int(ones + (int(plane[byte] >> (8 - at % 8)).bit_count() if at % 8 else 0))
-
-    def _select(self, level: int, one: bool, nth: int) -> int:
-        """Place of the nth (from 0) bit of that kind in a plane."""
-        low, high = 0, self.size
-        while high - low > 1:
-            middle = (low + high) // 2
-            ones = self._rank(level, middle)
-            low, high = (low, middle) if (ones if one else middle - ones) > nth else (middle, high)
-        return low
+        plane, byte = self.planes[level], at // 8
+        block = byte // self.BLOCK
+        ones = int(self.ranks[level][block]) + int(np.bitwise_count(plane[block * self.BLOCK:byte]).sum(dtype=np.int64))
+        return ones + (int(plane[byte] >> (8 - at % 8)).bit_count() if at % 8 else 0)
+
+    def _select(self, level: int, one: bool, nth: np.ndarray) -> np.ndarray:
+        """Places of the nth (from 0) bits of that kind in a plane; only blocks that hold some are unpacked."""
+        before = self.ranks[level].astype(np.int64)
+        if not one:
+            before = np.arange(len(before)) * self.BLOCK * 8 - before
+        blocks, of = np.unique(np.searchsorted(before, nth, side="right") - 1, return_inverse=True)
+        plane = np.pad(self.planes[level], (0, -len(self.planes[level]) % self.BLOCK)).reshape(-1, self.BLOCK)
+        bits = np.unpackbits(plane[blocks], axis=1) == one
+        firsts = np.cumsum(bits.sum(axis=1)) - bits.sum(axis=1)
+        found = np.flatnonzero(bits)[firsts[of] + nth - before[blocks[of]]]
+        return blocks[of] * self.BLOCK * 8 + found % (self.BLOCK * 8)
 
     def access(self, at: int) -> int:
         """The token at a place."""
@@ -106,14 +112,12 @@ class WaveletMatrix:
         low, high = self._range(token)
         return high - low
 
-    def occurrences(self, token: int) -> list[int]:
+    def occurrences(self, token: int) -> np.ndarray:
         """All places of a token, ascending."""
-        places = []
-        for at in range(*self._range(token)):
-            for level in range(len(self.planes) - 1, -1, -1):
-                one = at >= self.zeros[level]
-                at = self._select(level, one, at - self.zeros[level] if one else at)
-            places.append(at)
+        places = np.arange(*self._range(token))
+        for level in range(len(self.planes) - 1, -1, -1) if len(places) else ():
+            one = bool(token >> (len(self.planes) - 1 - level) & 1)
+            places = self._select(level, one, places - self.zeros[level] if one else places)
         return places
 
 
@@ -126,7 +130,7 @@ def token_shards(docs: DataFrame, vocabulary: str, end_id: int, shard_bytes: int
     shard. A null or empty text is the end id alone, repeated rows are stored
     each for themselves, and an empty table gives no shards.
     """
-    kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.binary())]
+    kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, *[pa.list_(pa.binary())] * 2]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
@@ -136,7 +140,8 @@ def token_shards(docs: DataFrame, vocabulary: str, end_id: int, shard_bytes: int
                 matrix = WaveletMatrix.build(ids)
                 row = {"part": part, "before": before, "n_tokens": len(ids),
                        "doc_ids": batch.column("doc_id").slice(first, len(sizes)).to_pylist(), "doc_tokens": sizes,
-                       "zeros": matrix.zeros, "planes": [p.tobytes() for p in matrix.planes]}
+                       "zeros": matrix.zeros, "planes": [p.tobytes() for p in matrix.planes],
+                       "ranks": [r.tobytes() for r in matrix.ranks]}
                 yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
                 before += len(ids)
 
@@ -155,7 +160,7 @@ def read_documents(shards: DataFrame) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = memoryview(WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"]).decode()).cast("B")
+                ids = memoryview(WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"], row["ranks"]).decode()).cast("B")
                 sizes = np.array(row["doc_tokens"], np.int64)
                 ends = np.cumsum(sizes)
                 sums = [zlib.crc32(ids[4 * (e - n):4 * e]) for e, n in zip(ends.tolist(), sizes.tolist())]
@@ -173,7 +178,8 @@ def find_token(shards: DataFrame, token: int) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                places = np.array(WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"]).occurrences(token), np.int64)
+                matrix = WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"], row["ranks"])
+                places = matrix.occurrences(token)
                 ends = np.cumsum(row["doc_tokens"])
                 document = np.searchsorted(ends, places, side="right")
                 starts = ends - np.array(row["doc_tokens"], np.int64)

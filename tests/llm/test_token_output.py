@@ -50,7 +50,7 @@ def test_wavelet_matrix_answers_like_the_plain_sequence():
         assert matrix.decode().tolist() == ids.tolist()
         assert [matrix.access(i) for i in range(0, len(ids), 7)] == ids[::7].tolist()
         for token in (0, 3, 39, 99, 1 << 20):
-            assert matrix.occurrences(token) == np.flatnonzero(ids == token).tolist()
+            assert matrix.occurrences(token).tolist() == np.flatnonzero(ids == token).tolist()
             assert matrix.count(token) == (ids == token).sum()
 
 
