@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsentry.llm.storage import store
 from cardsentry.llm.words import gather_runs, text_chunks, word_codes
 
-GRAM = 4  # words of an anchor
+GRAM = 12  # words of an anchor; shorter ones are common in unrelated texts
 SHARD_WORDS = 2_000_000  # words that one task compares with one reference document, about
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
