@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import model
+import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from cardsentry.plans.screen import card_state
 from cardsentry.sources import store
 from cardsentry.sources.tables import TableSet
 from cardsentry.streaming import full_run, screen_stream, tap
+from cardsentry.streaming.card_state import FIELDS, CardScreen
 
 
 def _split_topic(src: str, dest: str, pieces: int) -> list[str]:
@@ -145,6 +147,42 @@ def test_full_run_leaves_readable_tables(spark, sf001, scratch):
     assert again == {tuple(r) for r in found.values()}
 
 
+class OneValue:
+    """Stands in for the state store."""
+
+    value = None
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_cards_of_one_group_are_judged_apart_in_one_call():
+    """Places and times are made up: 0, 0 and 0, 10 lie some 1,100 km apart."""
+    handle, screen = OneValue(), CardScreen(500.0)
+    screen.init(handle)
+
+    def judge(*records):
+        names = ["card", "offset", "ts", "lon", "reason"]
+        rows = pd.DataFrame(records, columns=names).assign(
+            partition=0, lat=0.0, member_id="1", amount=1.0, pos_id="1", postcode="1", raw_value=None,
+            start_postcode=None, start_ts=None, start_lat=None, start_lon=None)
+        (judged,) = screen.handleInputRows((7,), iter([rows]), None)
+        return {(r.card_id, r.offset): (r.reason, r.late) for r in judged.itertuples()}
+
+    first = judge((5, 3, 3600, 10.0, None), (9, 2, 0, 10.0, None), (5, 1, 0, 0.0, None), (5, 1, 0, 0.0, None), (2, 4, 0, 0.0, "ucl"))
+    assert first == {(5, 1): ("ok", False), (5, 3): ("speed", False), (9, 2): ("ok", False), (2, 4): ("ucl", False)}
+    second = judge((9, 5, 3600, 0.0, None), (5, 3, 3600, 10.0, None), (7, 6, 0, 0.0, None), (5, 7, 7200, 0.0, None))
+    assert second == {(9, 5): ("speed", False), (5, 3): ("speed", True), (7, 6): ("ok", False), (5, 7): ("ok", False)}
+    state = dict(zip(FIELDS, handle.value))
+    assert state["card"] == [2, 5, 7, 9]
+    assert state["seen_offset"] == [4, 7, 6, 5]
+    assert state["last_offset"] == [None, 7, 6, 2]
 
 
 class Stopped(Exception):
