@@ -26,12 +26,15 @@ class FoldSettings:
     chunk_span: width of a chunk in the last arrival-order column (offsets
         for a topic, line numbers for an export); a chunk never holds more
         than this many rows.
+    task_rows: rows that one task folds, about; a larger input gets more
+        tasks, so that a task's memory does not grow with it.
     max_broadcast_rows: a side table is broadcast only when its counted
         row number is at most this; otherwise a shuffle join is used.
     """
 
     hot_rows: int = 2_000_000
     chunk_span: int = 1_000_000
+    task_rows: int = 250_000
     max_broadcast_rows: int = 2_000_000
 
 

@@ -151,11 +151,12 @@ class GroupFold:
 
 
 def fold_partitions(batches: Iterator[pa.RecordBatch], order_cols: list[str], group_cols: list[str], max_kmh: float,
-                    names: list[str], with_ends: bool) -> Iterator[pa.RecordBatch]:
+                    names: list[str], with_ends: bool, newest_only: bool = False) -> Iterator[pa.RecordBatch]:
     """Fold sorted rows: one output row for each distinct input row (kind 'row').
 
     with_ends: also one row of kind 'end' for each group, with the reference
-    it leaves.
+    it leaves. newest_only: of the rows of one group in one batch, only the
+    last to arrive.
     """
     fold = GroupFold(group_cols, order_cols, max_kmh)
     references = ["prev_" + name for name in fold.names]
@@ -177,6 +178,9 @@ def fold_partitions(batches: Iterator[pa.RecordBatch], order_cols: list[str], gr
         columns["prev_exists"] = pc.fill_null(columns["prev_exists"], False)
         columns = {name: kept[name] for name in kept.schema.names} | columns
         judged = pa.RecordBatch.from_arrays([columns[name] for name in names], names=names)
+        if newest_only and len(judged):
+            groups = [judged[c].to_numpy() for c in group_cols]
+            judged = judged.filter(pa.array(np.append(np.logical_or.reduce([g[1:] != g[:-1] for g in groups]), True)))
         yield judged
         if with_ends:
             keys = batch.select(group_cols).take(pa.array(np.maximum(heads, 0)))
@@ -220,21 +224,27 @@ class PerCardFold:
     status, reason and the reference it was compared with (prev_exists,
     prev_<order>, prev_postcode, prev_ts, prev_lat, prev_lon; null where a
     stateless rule decided) plus the carry columns.
+
+    newest_only: rows that are followed by a later one of their card may be
+    left out, for a caller that wants each card's last row. All are judged.
     """
 
     STATE_COLS = ["s_exists", "s_has_ord", "s_postcode", "s_ts", "s_lat", "s_lon"]
 
     def __init__(self, order_cols: list[str], rules: ScreenRules = DEFAULT_RULES,
-                 settings: FoldSettings = DEFAULT_FOLD, carry: list[str] | None = None):
+                 settings: FoldSettings = DEFAULT_FOLD, carry: list[str] | None = None, newest_only: bool = False):
         self.order_cols = list(order_cols)
         self.rules = rules
         self.settings = settings
         self.carry = list(carry or [])
+        self.newest_only = newest_only
+        self._rows = 0
 
     def _partitions(self, df: DataFrame) -> int:
-        """Fold tasks: spark.sql.shuffle.partitions, which a job sizes to its data, but at least one per core."""
+        """Fold tasks: spark.sql.shuffle.partitions, but at least one per core and one per `task_rows` counted rows."""
         spark = df.sparkSession
-        return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+        return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism,
+                   self._rows // self.settings.task_rows + 1)
 
     def _schema(self, rows: DataFrame, chunk_cols: list[str], carry: list[str]) -> T.StructType:
         fields = {f.name: f for f in rows.schema.fields}
@@ -254,16 +264,16 @@ class PerCardFold:
 
         The count aggregates map-side, so even a card holding a third of all
         rows costs one partial count per task. The result has at most
-        rows / hot_rows entries; it is kept in memory (not on the driver) so
-        that counting it and joining it run the aggregation once.
+        rows / hot_rows entries; it is kept in memory (not on the driver), as
+        it is joined more than once. The number of all rows sets that of tasks.
         """
         counts = rows.groupBy("card_id").agg(F.count(F.lit(1)).alias("_n"))
-        hot = counts.where(F.col("_n") > self.settings.hot_rows).select("card_id", F.lit(True).alias("_hot"))
-        hot = hot.persist()
-        n_hot = hot.count()
+        is_hot = F.col("_n") > self.settings.hot_rows
+        n_rows, n_hot = counts.agg(F.sum("_n"), F.count_if(is_hot)).first()
+        self._rows = n_rows or 0
         if n_hot == 0:
-            hot.unpersist()
             return None
+        hot = counts.where(is_hot).select("card_id", F.lit(True).alias("_hot")).persist()
         return F.broadcast(hot) if n_hot <= self.settings.max_broadcast_rows else hot
 
     def run(self, rows: DataFrame, initial: DataFrame | None = None, enrich=None,
@@ -313,7 +323,7 @@ class PerCardFold:
             warm = cut_lineage(rows.join(hot.select("card_id"), "card_id", "left_semi"), "hot-sweep")
             for i, rules in enumerate(settings):
                 fold = PerCardFold(order_cols, rules, self.settings)
-                fold._order_types = self._order_types
+                fold._order_types, fold._rows = self._order_types, self._rows
                 chunks = fold._fold_chunked(warm, None, lambda df, ids, i=i: enrich(df, ids).withColumn(
                     "pre_reason", F.col(f"pre_reason_{i}")), hot.select("card_id"))
                 judged = chunks.where(F.col("kind") == ROW).groupBy("reason").agg(F.count("*").alias("records"))
@@ -344,7 +354,7 @@ class PerCardFold:
     def _map(self, rows: DataFrame, group_cols: list[str], with_ends: bool = False) -> DataFrame:
         """Sort each partition by group and arrival order, then stream the fold."""
         schema = self._schema(rows, group_cols[1:], self.carry)
-        order_cols, max_kmh = self.order_cols, float(self.rules.max_kmh)
+        order_cols, max_kmh, newest_only = self.order_cols, float(self.rules.max_kmh), self.newest_only
         state = ["s_exists", "s_has_ord", *["s_" + c for c in order_cols], "s_postcode", "s_ts", "s_lat", "s_lon"]
         state = state if "s_exists" in rows.columns else []
         wanted = list(dict.fromkeys([
@@ -352,7 +362,7 @@ class PerCardFold:
         ship_by_value()
 
         def fold(batches):
-            return fold_partitions(batches, order_cols, group_cols, max_kmh, schema.names, with_ends)
+            return fold_partitions(batches, order_cols, group_cols, max_kmh, schema.names, with_ends, newest_only)
 
         ordered = rows.select(*wanted).sortWithinPartitions(*group_cols, *order_cols)
         return ordered.mapInArrow(fold, schema)

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from cardsentry import jobs
 from cardsentry.config import FoldSettings
+from cardsentry.operators.fold import PerCardFold
+from cardsentry.operators.profiles import profile_build
 from cardsentry.operators.skew import chunked_lag, chunked_top_n
+from cardsentry.plans.screen import message_cards, topic_screen
+from cardsentry.sources.tables import TableSet
 
 
 def test_chunked_fold_matches_whole_fold(spark, sf001):
@@ -73,3 +77,25 @@ def test_a_reference_from_the_future_takes_few_passes(spark, scratch, caplog):
     assert found == verdicts(FoldSettings())
     assert [v for v in found.values()].count(("fraud", "time_order")) == 164
     assert int(caplog.records[-1].message.split()[-2]) <= 4
+
+
+def test_a_larger_input_gets_more_fold_tasks(spark, sf001):
+    t = TableSet(spark, sf001)
+    rows = t.txn_messages().count()
+    fold = PerCardFold(["partition", "offset"], settings=FoldSettings(task_rows=rows // 100))
+    assert fold.hot_cards(message_cards(t.txn_messages())) is None
+    assert fold._partitions(t.txn_messages()) >= 100
+
+
+def test_the_newest_rows_of_a_fold_hold_each_cards_last(spark, sf001):
+    t = TableSet(spark, sf001)
+    profiles = profile_build(t.card_member(), t.member_score())
+    for settings in (FoldSettings(), FoldSettings(hot_rows=40, chunk_span=30)):
+        screen, _ = topic_screen(t.txn_messages(), profiles, t.geo_postcodes(), settings=settings)
+        newest, last = {}, {}
+        for found, verdicts in ((newest, screen.verdicts(newest_only=True)), (last, screen.verdicts())):
+            rows = verdicts.collect()
+            found.update({r.card_id: tuple(r) for r in sorted(rows, key=lambda r: (r.partition, r.offset))})
+            found["rows"] = len(rows)
+        assert newest.pop("rows") < last.pop("rows")
+        assert newest == last
