@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardsentry.llm.components import components
 from cardsentry.llm.storage import store
 from cardsentry.llm.words import text_chunks, word_codes
+from cardsentry.operators.joins import bounded_broadcast
 
 SEED = 42
 BLOCK = 1 << 16
@@ -102,6 +103,7 @@ class AnchorCode:
 PARTS = (AnchorCode(0, 22, False), AnchorCode(22, 22, False), AnchorCode(44, 20, True))
 MAX_BITS = 4
 GROUP = 2048
+MAX_BROADCAST = 2_000_000  # ids
 
 
 def _forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,7 +203,10 @@ def keep_one_of_each_class(docs: DataFrame, shingle: int = 4) -> DataFrame:
     matched to their class and all stay.
     """
     classes = near_duplicates(docs.where(F.col("doc_id").isNotNull()), shingle)
-    kept = store(classes.where("doc_id = component_id").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")), "kept")
-    once, repeated = (docs.join(kept.where(F.col("repeated") == r).select("doc_id"), "doc_id", "left_semi") for r in (False, True))
+    # Most documents stay, so the few others are looked up: their ids can be broadcast where a list of all that stay is too long.
+    named = classes.groupBy("doc_id").agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("kept"))
+    others = store(named.where("kept <> 1"), "not-kept-once")
+    once = docs.join(bounded_broadcast(others.select("doc_id"), MAX_BROADCAST), "doc_id", "left_anti")
+    repeated = docs.join(bounded_broadcast(others.where("kept > 1").select("doc_id"), MAX_BROADCAST), "doc_id", "left_semi")
     # Only repeated rows are compared, so that texts are not shuffled for the others.
-    return once.unionByName(repeated.dropDuplicates(["doc_id"])).unionByName(docs.where(F.col("doc_id").isNull()))
+    return once.unionByName(repeated.dropDuplicates(["doc_id"]))

@@ -71,6 +71,19 @@ def test_keep_one_document_of_each_class(frame):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "other"), (1, "Same words here"), (2, "other")]
 
 
+def test_texts_of_kept_documents_are_not_shuffled(spark, frame):
+    """However many documents stay, none of them moves to be matched with a list of them."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = simhash.keep_one_of_each_class(frame([(i, f"text number {i} of {i * i} others") for i in range(50)] + [(60, "text number 1 of 1 others")]))
+        ids = {r.doc_id for r in kept.collect()}
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert 60 not in ids and 1 in ids
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_empty_table(frame):
     assert simhash.near_duplicates(frame([])).count() == 0
     assert frame([]).select(F.count("*")).first()[0] == 0
