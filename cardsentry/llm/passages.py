@@ -121,16 +121,18 @@ def window_anchors(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
 
 
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
+    """Each place of an anchor, with its windows as one number: first start * window + how many follow, fewer than `window`."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_chunks(batch.column("text"), 8_000_000):
                 row, anchor, start, end = window_anchors(texts, window)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), batch.column("doc_id").take(pa.array(row + first)),
-                     pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
-                    names=["anchor", "doc_id", "first", "last"])
+                     pa.array(start.astype(np.int64) * window + end - start)],
+                    names=["anchor", "doc_id", "span"])
 
-    return docs.mapInArrow(find, "anchor bigint, doc_id bigint, first int, last int")
+    return docs.mapInArrow(find, "anchor bigint, doc_id bigint, span bigint")
 
 
 def _passages(found: DataFrame, window: int) -> DataFrame:
@@ -237,7 +239,10 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """
     anchors = store(_anchors(docs, window), "window-anchors")
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("shard")).where("n > 1")
-    windows = (anchors.join(repeated, "anchor").groupBy("doc_id")
+    first = F.floor(F.col("span") / window).cast("int")
+    placed = anchors.join(repeated, "anchor").select(
+        "doc_id", "shard", first.alias("first"), (first + F.col("span") % window).cast("int").alias("last"))
+    windows = (placed.groupBy("doc_id")
                .agg(F.sort_array(F.collect_set(F.struct("first", "last", "shard"))).alias("windows"))
                .withColumn("windows", F.transform("windows", lambda w: F.struct(w["shard"], w["first"], w["last"]))))
     passages = store(_passages(docs.join(windows, "doc_id"), window), "passages")

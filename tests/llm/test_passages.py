@@ -1,6 +1,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from cardsentry.llm import passages
 
 
@@ -67,3 +69,12 @@ def test_automaton_finds_the_first_place():
     for word in "a b c a b c d a b".split():
         automaton.add(word)
     assert automaton.matches("x a b c a b d".split(), 2) == [-1, 1, 2, 3, 1, -1]
+
+
+def test_anchor_places_are_stored_as_one_number(frame):
+    """Shuffled once for each place of an anchor, so every further column counts."""
+    text = " ".join(f"w{i * i % 37}" for i in range(200))
+    places = passages._anchors(frame([(4, text)]), 20)
+    assert places.columns == ["anchor", "doc_id", "span"]
+    _, _, first, last = passages.window_anchors(pa.array([text]), 20)
+    assert sorted((r.span // 20, r.span // 20 + r.span % 20) for r in places.collect()) == sorted(zip(first.tolist(), last.tolist()))
