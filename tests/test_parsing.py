@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from cardsentry.sources.messages import TRANSACTION_FIELDS, parse_transactions
+from cardsentry.sources.messages import BAD_AMOUNT, NULL_CARD, TRANSACTION_FIELDS, parse_transactions, parsed_records
 
 GOOD = {"card_id": 1, "member_id": 2, "amount": 3.5, "pos_id": 4, "postcode": "00501", "transaction_dt": "01-02-2018 03:04:05"}
 FIELDS = list(GOOD.values())
@@ -59,3 +59,11 @@ def test_a_field_of_another_type_is_null_alone(parsed):
     assert parsed(list(cases)) == list(cases.values())
     (amount,) = parsed([changed(amount=float("nan"))])
     assert amount[2] != amount[2] and amount[:2] == [1, 2]
+
+
+def test_only_refused_records_keep_their_payload(spark):
+    payloads = [json.dumps(GOOD), "junk", changed(amount=None)]
+    table = spark.createDataFrame([(0, i, p.encode()) for i, p in enumerate(payloads)], "partition int, offset bigint, value binary")
+    rows = parsed_records(table, keep_raw=True).orderBy("offset").collect()
+    assert [(r.reject_reason, r.raw_value) for r in rows] == [(None, None), (NULL_CARD, "junk"), (BAD_AMOUNT, payloads[2])]
+    assert "raw_value" not in parsed_records(table).columns
