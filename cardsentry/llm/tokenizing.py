@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardsentry.llm.words import gather_runs
+from cardsentry.llm.words import gather_runs, text_chunks
 
 SPACE_MARK = "Ġ"  # how byte-level vocabularies spell a leading space
 
@@ -28,7 +28,7 @@ class TextEncoder:
     Strings of special tokens are read as ordinary text.
     """
 
-    def __init__(self, path: str, max_known: int = 1_000_000):
+    def __init__(self, path: str, max_known: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -41,16 +41,20 @@ class TextEncoder:
     def _forget(self) -> None:
         self.known, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
-    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.array([i for x in found for i in x], "<u4"), np.array([len(x) for x in found], np.int64)
+    def _whole(self, texts: pa.Array, max_bytes: int = 250_000) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts as they are. The library's results take some hundred bytes a token, so few are held at once."""
+        ids, sizes = [np.zeros(0, "<u4")], []
+        for _, some in text_chunks(texts, max_bytes):
+            for x in self.tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False):
+                ids.append(np.array(x.ids, "<u4"))
+                sizes.append(len(ids[-1]))
+        return np.concatenate(ids), np.array(sizes, np.int64)
 
     def _spaced(self, pieces: pa.Array, group: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """Ids of " piece" for each piece; joined, as only the first token of each starts with a space."""
         spaced = pc.binary_join_element_wise("", pieces, " ")
         cuts = pa.array([*range(0, len(pieces), group), len(pieces)], pa.int32())
-        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, spaced), "").to_pylist()
-        ids, _ = self._whole(joined)
+        ids, _ = self._whole(pc.binary_join(pa.ListArray.from_arrays(cuts, spaced), ""))
         return ids, np.diff(np.flatnonzero(self.starts_piece[ids]), append=len(ids))
 
     def _learn(self, pieces: pa.Array) -> np.ndarray:
@@ -86,7 +90,7 @@ class TextEncoder:
         whole = np.zeros(len(texts), bool)
         whole[rows[later][odd[codes]]] = True
         first = pc.if_else(pa.array(whole), texts, flat.take(pa.array(bounds[:-1])))
-        first_ids, first_sizes = self._whole(first.to_pylist())
+        first_ids, first_sizes = self._whole(first)
 
         starts, lengths = np.empty(len(flat), np.int64), np.empty(len(flat), np.int64)
         starts[later] = (np.cumsum(self.sizes) - self.sizes)[places[codes]] if len(self.sizes) else 0

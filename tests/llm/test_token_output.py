@@ -1,9 +1,11 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from cardsentry.llm import packing, token_files
+from cardsentry.llm.tokenizing import TextEncoder
 
 
 def encoded(vocabulary, texts, end_id):
@@ -26,6 +28,22 @@ def test_pack_cuts_all_ids_into_full_sequences(frame, odd_texts, vocabulary):
     assert filled[-1][0] == (total - 1) // 64 and all(o + n <= 64 for _, o, n in filled)
 
 
+def test_few_results_of_the_tokenizer_are_held_at_once(vocabulary):
+    encoder, taken = TextEncoder(vocabulary), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            taken.append(sum(map(len, texts)))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Counted()
+    texts = [f"{i}  " + "wide  gaps " * 2000 for i in range(40)]
+    ids, sizes = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(expected, []) and sizes.tolist() == list(map(len, expected))
+    assert sum(taken) >= sum(map(len, texts)) and max(taken) < 300_000
+
+
 def test_token_files_return_every_document(spark, frame, odd_texts, vocabulary, scratch):
     docs = frame(odd_texts).repartition(4)
     token_files.write_token_files(docs, f"{scratch}/files", vocabulary, end_id=2, shard_bytes=500)
