@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsentry.session import new_work_dir
 
 
-def store(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
+def store(df: DataFrame, purpose: str, compression: str = "zstd", schema: StructType | None = None) -> DataFrame:
     """Write `df` once to the shared work folder and continue from the written table.
 
     Later steps then never repeat the work behind it, whichever executors are
-    lost, and Spark plans their joins with the table's real size.
+    lost, and Spark plans their joins with the table's real size. `schema` names
+    other types that are stored alike, such as vectors.
     """
     path = new_work_dir(df.sparkSession, purpose)
     df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(schema or df.schema).parquet(path)
 
 
 def part_offsets(df: DataFrame, part: str, size: str) -> DataFrame:

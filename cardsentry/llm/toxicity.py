@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from cardsentry.llm.labelled import training_sample
 from cardsentry.llm.storage import store
@@ -18,6 +19,9 @@ from cardsentry.llm.words import gather_runs, sums_between, text_chunks, word_co
 
 SIZES = (3, 4, 5)  # characters of an n-gram
 BUCKETS = 1 << 20
+SAMPLE_BYTES = 500_000  # of text whose n-grams are held at once, some 100 bytes for each byte of text
+WORDS = 10_000  # whose n-grams are held at once for their weights
+VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"  # how Spark stores a vector
 
 
 def word_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +44,15 @@ def word_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashed)[order], np.searchsorted(owners[order], np.arange(len(words) + 1))
 
 
+def word_weights(words: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Summed weight of each word's n-grams."""
+    found = [np.zeros(0)]
+    for first in range(0, len(words), WORDS):
+        ngrams, cuts = word_ngrams(words.slice(first, WORDS))
+        found.append(sums_between(weights[ngrams], cuts))
+    return np.concatenate(found)
+
+
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Like word_codes for lower-cased texts, but with each word once in a text."""
     codes, bounds, words = word_codes(pc.utf8_lower(texts))
@@ -55,7 +68,7 @@ def _count(sample: DataFrame) -> DataFrame:
         totals = np.zeros((2, BUCKETS))
         for batch in batches:
             labels = batch.column("label").to_numpy().astype(np.int64)
-            for first, texts in text_chunks(batch.column("text"), 4_000_000):
+            for first, texts in text_chunks(batch.column("text"), SAMPLE_BYTES):
                 codes, bounds, words = distinct_words(texts)
                 ngrams, cuts = word_ngrams(words)
                 toxic = np.repeat(labels[first:first + len(texts)], np.diff(bounds))
@@ -72,31 +85,32 @@ def _count(sample: DataFrame) -> DataFrame:
 
 
 def _scaled(sample: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """label and a vector of the counts of n-grams with a ratio, each times that ratio."""
+    """label and a vector of the counts of n-grams with a ratio, each times that ratio.
+
+    Stored, as the regression reads them more than once.
+    """
     telling = np.flatnonzero(ratios)
     place = np.full(BUCKETS, -1)
     place[telling] = np.arange(len(telling))
 
-    @F.udf(VectorUDT())
-    def vector(found, counts):
-        return Vectors.sparse(len(telling), found, counts)
-
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_chunks(batch.column("text"), 4_000_000):
+            for first, texts in text_chunks(batch.column("text"), SAMPLE_BYTES):
                 codes, bounds, words = distinct_words(texts)
                 ngrams, cuts = word_ngrams(words)
                 sizes = np.diff(cuts)[codes]
                 chosen = place[ngrams[gather_runs(cuts[codes], sizes)]]
                 ends = np.concatenate(([0], np.cumsum(sizes)))[bounds]
                 rows = [np.unique(x[x >= 0], return_counts=True) for x in np.split(chosen, ends[1:-1])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("label").slice(first, len(texts)), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                     pa.array([r[1] * ratios[telling[r[0]]] for r in rows], pa.list_(pa.float64()))],
-                    names=["label", "found", "counts"])
+                found, counts = pa.array([r[0] for r in rows], pa.list_(pa.int32())), [r[1] * ratios[telling[r[0]]] for r in rows]
+                sparse = [pa.array(np.zeros(len(rows), np.int8)), pa.array(np.full(len(rows), len(telling), np.int32)),
+                          found, pa.array(counts, pa.list_(pa.float64()))]
+                vectors = pa.StructArray.from_arrays(sparse, names=["type", "size", "indices", "values"])
+                yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, len(texts)), vectors],
+                                                 names=["label", "features"])
 
-    found = sample.mapInArrow(features, "label double, found array<int>, counts array<double>")
-    return found.select("label", vector("found", "counts").alias("features"))
+    schema = StructType().add("label", DoubleType()).add("features", VectorUDT())
+    return store(sample.mapInArrow(features, f"label double, features {VECTOR}"), "toxicity-vectors", schema=schema)
 
 
 def log_count_ratios(counts: DataFrame, errors: float) -> np.ndarray:
@@ -153,8 +167,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, train_r
         for batch in batches:
             for first, texts in text_chunks(batch.column("text")):
                 codes, bounds, words = distinct_words(texts)
-                ngrams, cuts = word_ngrams(words)
-                total = intercept + sums_between(sums_between(weights[ngrams], cuts)[codes], bounds)
+                total = intercept + sums_between(word_weights(words, weights)[codes], bounds)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)),
                                                   pa.array(1 / (1 + np.exp(-np.clip(total, -50, 50))))],
                                                  names=["doc_id", "score"])

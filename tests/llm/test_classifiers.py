@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -68,6 +69,18 @@ def test_word_ngrams_depend_on_the_word_alone():
         assert len(alone) == sum(max(size - n + 1, 0) for n in toxicity.SIZES)
 
 
+def test_weights_of_many_words_need_little_memory():
+    words = pa.array([f"made{i}up" for i in range(100_000)])
+    weights = np.random.default_rng(1).normal(size=toxicity.BUCKETS)
+    ngrams, bounds = toxicity.word_ngrams(words)
+    tracemalloc.start()
+    found = toxicity.word_weights(words, weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(found, np.add.reduceat(weights[ngrams], bounds[:-1]))
+    assert peak < 20_000_000 and len(toxicity.word_weights(words[:0], weights)) == 0
+
+
 def made_up_comments():
     """Texts made up for the test: of 60 insults in 600, eight use a rare word only."""
     plain = ["the river runs past the old mill", "we met near the station at noon", "her garden has roses and beans"]
