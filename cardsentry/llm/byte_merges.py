@@ -6,6 +6,7 @@ import base64
 import heapq
 import json
 import os
+import random
 import zlib
 from collections.abc import Iterator
 
@@ -15,17 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.chunk_values import chunk_number, pack_codes, unpack_codes, with_computed
+from cardsentry.llm.chunk_values import chunk_number, pack_codes, pack_runs, unpack_codes, unpack_runs
 from cardsentry.llm.columns import let
-from cardsentry.llm.storage import store
+from cardsentry.llm.storage import store_by_key
 from cardsentry.llm.words import gather_runs, sums_between, text_chunks
 
 #: How the vocabulary's text was cut into words before its merges were learnt.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNKS = "chunk bigint, doc_ids array<bigint>, sizes array<int>, codes binary, words array<string>, long array<array<int>>"
-BUCKET_BITS = 13
-PLACES = 1 << 32  # more than a word has bytes
-DONE = "."
+CHUNKS = "chunk bigint, doc_ids array<bigint>, codes binary, dealt binary, lists array<binary>, long array<array<int>>"
+LISTS = 255  # a chunk's distinct words are dealt to so many lists by checksum
+NO_TOKEN = 1 << 32  # above every rank
+FEW = 500  # documents whose ids are put together at once
 BLANK = r"^$|[\s\p{Z}\x{0B}\x{1C}-\x{1F}\x{85}]"
 
 
@@ -40,54 +41,68 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def _rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as one literal: maps from hexadecimal token to rank, dealt by checksum.
+def pair_table(ranks: dict[bytes, int]) -> tuple[list[int], list[int | None]]:
+    """All pairs of tokens that join to a token, as two lists for a look-up by ids.
 
-    Spark searches a map from its start, so that one map of all tokens would
-    be slow. The text is parsed once, when the plan is optimised.
+    The pair (a, b) stands in the second list at the first list's entry for a,
+    plus b. The entry there is `a << 32 | rank of the joined token`: what lies
+    there for another left token has other high bits.
     """
-    maps: list[dict[str, int]] = [{} for _ in range(1 << BUCKET_BITS)]
+    joined: dict[int, dict[int, int]] = {}
     for token, rank in ranks.items():
-        digits = token.hex().upper()
-        maps[zlib.crc32(digits.encode()) >> 32 - BUCKET_BITS][digits] = rank
-    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
-
-
-def merged_ids(word: Column, ranks: dict[bytes, int]) -> Column:
-    """A word's token ids: the pair of neighbours with the lowest rank is joined until no neighbours are a token.
-
-    A fold over the word's bytes, in hexadecimal and set apart by spaces, so
-    that two pieces are joined by taking the space between them away. Of equal
-    pairs the first is joined. A word that is itself a token is that token.
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                joined.setdefault(left, {})[right] = rank
+    top, room = max(ranks.values()) + 1, 4 * sum(map(len, joined.values())) + 1
+    offsets, slots, taken = [0] * top, [None] * (room + top), np.zeros(room + top, bool)
+    draw = random.Random(0)
+    for left in sorted(joined, key=lambda left: -len(joined[left])):
+        rights = np.array(list(joined[left]))
+        while taken[rights + offsets[left]].any():
+            offsets[left] = draw.randrange(room)
+        taken[rights + offsets[left]] = True
+        for right, rank in joined[left].items():
+            slots[offsets[left] + right] = left << 32 | rank
+    return offsets, slots
+
+
+def merged_ids(words: Column, ranks: dict[bytes, int]) -> Column:
+    """Token ids of each word of a list: neighbours with the lowest rank are joined until no neighbours are a token.
+
+    Words are arrays of ids, at first those of their single bytes. The fold over
+    a word keeps the rank of each pair of neighbours, with a null at either end,
+    and looks up only the two pairs that a join changes. Of equal pairs the
+    first is joined.
     """
 
-    def encode(maps: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            return F.element_at(F.get(maps, F.shiftright(F.crc32(piece), 32 - BUCKET_BITS).cast("int")), piece)
+    def merge(table: Column) -> Column:
+        def rank(left: Column, right: Column) -> Column:
+            """Rank of the joined pair; 2**32 or more, or null, if that is no token."""
+            return F.get(table["slots"], F.get(table["offsets"], left) + right).bitwiseXOR(F.shiftleft(left.cast("bigint"), 32))
 
-        def join_at(text: Column, place: Column) -> Column:
-            """The text without its space after the piece at that place."""
-            before = F.call_function("substring_index", text, F.lit(" "), (place + 1).cast("int"))
-            return F.concat(before, F.substring(text, F.length(before) + 2, F.length(text)))
+        def join_lowest(word: Column, _: Column) -> Column:
+            ids, pairs = word["ids"], word["pairs"]
 
-        def join_lowest(text: Column, _: Column) -> Column:
-            # Rank and place in one number: its least value is the first of the lowest pairs.
-            pairs = let(F.split(text, " "), lambda pieces: F.array_min(F.transform(
-                pieces, lambda piece, i: rank(F.concat(piece, F.get(pieces, i + 1))) * F.lit(PLACES) + i)))
-            joined = let(pairs, lambda lowest: F.when(lowest.isNull(), F.concat(text, F.lit(DONE))).otherwise(
-                join_at(text, lowest % PLACES)))
-            return F.when(text.endswith(DONE), text).otherwise(joined)
+            def join(lowest: Column) -> Column:
+                token = lowest.cast("int")
+                return let(F.array_position(pairs, lowest).cast("int"), lambda at: F.struct(
+                    F.concat(F.slice(ids, 1, at - 2), F.array(token), F.slice(ids, at + 1, F.size(ids))).alias("ids"),
+                    F.concat(F.slice(pairs, 1, at - 2), F.array(rank(F.get(ids, at - 3), token), rank(token, F.get(ids, at))),
+                             F.slice(pairs, at + 2, F.size(ids))).alias("pairs")))
 
-        def fold(digits: Column) -> Column:
-            steps = F.sequence(F.lit(1), F.greatest(F.length(digits) / 2 - 1, F.lit(1)).cast("int"))
-            merged = F.aggregate(steps, F.rtrim(F.regexp_replace(digits, "..", "$0 ")), join_lowest,
-                                 lambda text: F.transform(F.split(F.rtrim(text, F.lit(DONE)), " "), rank))
-            whole = rank(digits)
-            return F.when(whole.isNotNull(), F.array(whole)).otherwise(merged)
+            return let(F.array_min(pairs), lambda lowest: F.when(lowest < NO_TOKEN, join(lowest)).otherwise(word))
 
-        return let(F.hex(F.encode(word, "utf-8")), fold)
+        def fold(ids: Column) -> Column:
+            pairs = F.transform(F.sequence(F.lit(-1), F.size(ids) - 1), lambda i: rank(F.get(ids, i), F.get(ids, i + 1)))
+            return F.when(F.size(ids) < 2, ids).otherwise(F.aggregate(
+                F.slice(ids, 2, F.size(ids)), F.struct(ids.alias("ids"), pairs.alias("pairs")), join_lowest, lambda word: word["ids"]))
 
-    return let(_rank_map(ranks), encode)
+        return F.transform(words, fold)
+
+    offsets, slots = pair_table(ranks)
+    table = F.from_json(F.lit(json.dumps({"offsets": offsets, "slots": slots})), "offsets array<int>, slots array<bigint>")
+    return let(table, merge)
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -191,39 +206,100 @@ def encode_texts(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = 0
         for batch in batches:
-            for first, texts in text_chunks(batch.column("text"), 12_000_000):
+            for first, texts in text_chunks(batch.column("text"), 8_000_000):
                 order, sizes, codes, words = split_words(texts, pattern)
-                long = pc.greater(pc.binary_length(words), long_word)
-                merged = [merge_long(w.encode(), shared.value) for w in words.filter(long).to_pylist()]
-                moved = np.argsort(np.argsort(long.to_numpy(zero_copy_only=False), kind="stable"))  # long words go last
-                lists = [batch.column("doc_id").slice(first, len(texts)).take(pa.array(order)), pa.array(sizes.astype(np.int32)),
-                         words.filter(pc.invert(long)), pa.array(merged, pa.list_(pa.int32()))]
-                doc_ids, counts, short, merged = [pa.ListArray.from_arrays([0, len(v)], v) for v in lists]
+                common = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")  # small numbers take less space
+                words, codes = words.take(pa.array(common)).cast(pa.binary()), np.argsort(common)[codes]
+                long = pc.greater(pc.binary_length(words), long_word).to_numpy(zero_copy_only=False)
+                dealt = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words)) % LISTS
+                dealt[long] = LISTS  # long words go last
+                by_list = np.argsort(dealt, kind="stable")
+                listed, bounds = words.take(pa.array(by_list)), np.searchsorted(dealt[by_list], np.arange(LISTS + 1))
+                lists = [pack_runs(*word_bytes(listed[start:stop])) for start, stop in zip(bounds, bounds[1:])]
+                merged = [merge_long(w, shared.value) for w in listed[bounds[-1]:].to_pylist()]
+                columns = [batch.column("doc_id").slice(first, len(texts)).take(pa.array(order)), pa.array(lists, pa.binary()),
+                           pa.array(merged, pa.list_(pa.int32()))]
+                doc_ids, lists, merged = [pa.ListArray.from_arrays([0, len(v)], v) for v in columns]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk_number(number)]), doc_ids, counts, pa.array([pack_codes(moved[codes])]), short, merged],
-                    names=["chunk", "doc_ids", "sizes", "codes", "words", "long"])
+                    [pa.array([chunk_number(number)]), doc_ids, pa.array([pack_runs(sizes, codes.astype("<u4"))]),
+                     pa.array([dealt.astype(np.uint8).tobytes()]), lists, merged],
+                    names=["chunk", "doc_ids", "codes", "dealt", "lists", "long"])
                 number += 1
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unite(asked: pa.Table) -> pa.Table:
+        """The distinct words of one list in many chunks, as ids of their bytes or of the token that a word is."""
+        unpacked = [unpack_runs(packed.as_buffer(), np.uint8) for packed in asked["words"]]
+        sizes = np.concatenate([lengths for lengths, _ in unpacked])
+        listed = binary_column(np.concatenate([data for _, data in unpacked]), np.concatenate(([0], np.cumsum(sizes))))
+        coded = listed.dictionary_encode()
+        lengths, data = word_bytes(coded.dictionary)
+        ranks = shared.value
+        whole = np.array([ranks.get(word, -1) for word in coded.dictionary.to_pylist()])
+        of_byte = np.array([ranks[bytes([byte])] for byte in range(256)])
+        starts = np.where(whole < 0, np.cumsum(lengths) - lengths, len(data) + np.arange(len(whole)))
+        lengths = np.where(whole < 0, lengths, 1)
+        ids = np.concatenate((of_byte[data], whole))[gather_runs(starts, lengths)].astype(np.int32)
+        columns = [asked["chunk"].combine_chunks(), pa.array([len(lengths) for lengths, _ in unpacked], pa.int32()),
+                   pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32), ids)]
+        chunks, counts, words = [pa.ListArray.from_arrays([0, len(v)], v) for v in columns]
+        places = pa.array([pack_codes(coded.indices.to_numpy())])
+        return pa.table([asked["list"][:1].cast(pa.int32()), chunks, counts, places, words], names=["list", "chunks", "counts", "places", "words"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each chunk the ids of its own words."""
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in ("doc_ids", "sizes", "codes", "found", "long")}
-                sizes = row["sizes"].values.to_numpy()
-                codes = unpack_codes(row["codes"].as_buffer(), int(sizes.sum()))
-                runs = pa.chunked_array([*([row["found"].values.field("answer")] if row["found"].is_valid else []),
-                                         row["long"].values], pa.list_(pa.int32())).combine_chunks()
-                lengths = pc.list_value_length(runs).to_numpy(zero_copy_only=False).astype(np.int64)
-                ids = runs.flatten().to_numpy()[gather_runs((np.cumsum(lengths) - lengths)[codes], lengths[codes])]
-                bounds = np.concatenate(([0], np.cumsum(lengths[codes])))[np.concatenate(([0], np.cumsum(sizes)))]
+                counts, words = batch.column("counts")[i].values.to_numpy(), batch.column("words")[i].values
+                lengths, ids = pc.list_value_length(words).to_numpy().astype(np.int64), words.flatten().to_numpy()
+                starts, places = np.cumsum(lengths) - lengths, unpack_codes(batch.column("places")[i].as_buffer(), int(counts.sum()))
+                found = [pack_runs(lengths[own], ids[gather_runs(starts[own], lengths[own])].astype("<u4"))
+                         for own in np.split(places, np.cumsum(counts)[:-1])]
                 yield pa.RecordBatch.from_arrays(
-                    [row["doc_ids"].values, pa.array(np.diff(bounds)), binary_column(ids.astype("<u4"), bounds * 4)],
-                    names=["doc_id", "n_tokens", "ids"])
+                    [batch.column("chunks")[i].values, pa.array([batch.column("list")[i].as_py()] * len(found), pa.int32()),
+                     pa.array(found, pa.binary())], names=["chunk", "list", "ids"])
 
-    ranks = read_ranks(vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    chunks = store(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, CHUNKS), "cut-texts")
-    found = with_computed(chunks, "words", lambda word: merged_ids(word, ranks))
-    return found.drop("chunk").mapInArrow(assemble, "doc_id bigint, n_tokens bigint, ids binary")
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i] for name in ("doc_ids", "codes", "dealt", "found", "long")}
+                sizes, codes = unpack_runs(row["codes"].as_buffer(), "<u4")
+                by_list = np.argsort(np.frombuffer(row["dealt"].as_buffer(), np.uint8), kind="stable")
+                long = row["long"].values
+                runs = [unpack_runs(found.as_buffer(), "<u4") for found in (row["found"].values.field("ids") if row["found"].is_valid else [])]
+                runs.append((pc.list_value_length(long).to_numpy(zero_copy_only=False), long.flatten().to_numpy()))
+                lengths = np.concatenate([some for some, _ in runs]).astype(np.int64)
+                ids = np.concatenate([some for _, some in runs]).astype("<u4")
+                place = np.argsort(by_list)
+                starts, lengths = (np.cumsum(lengths) - lengths)[place], lengths[place]
+                ends = np.concatenate(([0], np.cumsum(sizes)))
+                for first in range(0, len(sizes), FEW):
+                    cuts = ends[first:first + FEW + 1]
+                    own = codes[cuts[0]:cuts[-1]]
+                    bounds = np.concatenate(([0], np.cumsum(lengths[own])))[cuts - cuts[0]]
+                    yield pa.RecordBatch.from_arrays(
+                        [row["doc_ids"].values.slice(first, FEW), pa.array(np.diff(bounds)),
+                         binary_column(ids[gather_runs(starts[own], lengths[own])], bounds * 4)], names=["doc_id", "n_tokens", "ids"])
+            pa.default_memory_pool().release_unused()
+
+    ranks, spark = read_ranks(vocabulary), docs.sparkSession
+    shared = spark.sparkContext.broadcast(ranks)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks = store_by_key(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, CHUNKS), "cut-texts", "chunk", partitions)
+    # Equal lists of some 256 tasks are united, so that a group stays small however large the corpus.
+    asked = chunks.select("chunk", F.shiftright("chunk", 40).alias("span"), F.posexplode("lists").alias("list", "words"))
+    united = asked.repartition(partitions, "list", "span").groupBy("list", "span").applyInArrow(
+        unite, "list int, chunks array<bigint>, counts array<int>, places binary, words array<array<int>>")
+    answers = united.withColumn("words", merged_ids(F.col("words"), ranks)).mapInArrow(deal, "chunk bigint, list int, ids binary")
+    found = answers.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("list", "ids"))).alias("found"))
+    return chunks.drop("lists").join(found, "chunk", "left").drop("chunk").mapInArrow(
+        assemble, "doc_id bigint, n_tokens bigint, ids binary")
+
+
+def word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths of the values of a binary column without nulls, and their bytes end to end."""
+    bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1] if len(words) else np.zeros(1, np.int32)
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+    return np.diff(bounds).astype(np.int64), data
 
 
 def binary_column(data: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.Array:
@@ -244,7 +320,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
             tokens[rank] = token
         pieces = pa.array(tokens, pa.binary())
         lengths = pc.binary_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
-        for batch in batches:
+        for batch in (some.slice(first, FEW) for some in batches for first in range(0, some.num_rows, FEW)):
             column = batch.column("ids")
             ids = np.frombuffer(b"".join(v.as_buffer() for v in column if v.is_valid), "<u4")
             sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False) // 4

@@ -8,12 +8,10 @@ put the answers back in place by number.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,18 +32,6 @@ def with_found(chunks: DataFrame, listed: str, table: DataFrame, key: str) -> Da
     return _put_back(chunks.drop(listed), asked.join(table, key), [c for c in table.columns if c != key])
 
 
-def with_computed(chunks: DataFrame, listed: str, compute: Callable[[Column], Column]) -> DataFrame:
-    """Add `found`: what `compute` makes of each value listed in a chunk (`answer`), in the order of the list.
-
-    A value is computed once for all chunks of some 256 tasks. So the list of
-    places that have it stays short, however large the corpus.
-    """
-    asked = chunks.select("chunk", F.posexplode(listed).alias("place", "value"))
-    once = asked.groupBy("value", F.shiftright("chunk", 40)).agg(F.collect_list(F.struct("chunk", "place")).alias("places"))
-    computed = once.select("places", compute(F.col("value")).alias("answer"))
-    return _put_back(chunks.drop(listed), computed.select(F.inline("places"), "answer"), ["answer"])
-
-
 def _put_back(chunks: DataFrame, answers: DataFrame, columns: list[str]) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("place", *columns))).alias("found")
     return chunks.join(answers.groupBy("chunk").agg(in_order), "chunk", "left")
@@ -61,3 +47,19 @@ def unpack_codes(packed: pa.Buffer, count: int) -> np.ndarray:
     """The `count` numbers in a result of `pack_codes`."""
     width = int(packed[:1].to_pybytes())
     return np.frombuffer(pa.decompress(packed[1:], count * width, codec="zstd"), f"<u{width}")
+
+
+def pack_runs(lengths: np.ndarray, values: np.ndarray) -> bytes:
+    """Runs of numbers that lie end to end in `values`, compressed together with their lengths."""
+    # Bytes of equal weight lie together: those of small numbers are zeros and take no space.
+    planes = [np.ascontiguousarray(v).view(np.uint8).reshape(len(v), v.dtype.itemsize).T.tobytes() for v in (lengths.astype("<u4"), values)]
+    return np.array([len(lengths), len(values)], "<u4").tobytes() + pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
+def unpack_runs(packed: pa.Buffer, kind: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths and values in a result of `pack_runs`, whose values were of that kind."""
+    runs, count = np.frombuffer(packed[:8], "<u4").tolist()
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * runs + width * count, codec="zstd"), np.uint8)
+    lengths = np.ascontiguousarray(planes[:4 * runs].reshape(4, runs).T).view("<u4").ravel()
+    return lengths.astype(np.int64), np.ascontiguousarray(planes[4 * runs:].reshape(width, count).T).view(kind).ravel()

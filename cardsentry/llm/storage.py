@@ -21,6 +21,20 @@ def store(df: DataFrame, purpose: str, compression: str = "zstd", schema: Struct
     return df.sparkSession.read.schema(schema or df.schema).parquet(path)
 
 
+def store_by_key(df: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like `store`, in buckets of a key, so that a later join on it shuffles only the other side.
+
+    Spark keeps buckets for tables of its catalog only. The table's entry there
+    is dropped again at once, which leaves its files.
+    """
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, purpose)
+    name = "spark_catalog.default." + path.rsplit("/", 1)[1].replace("-", "_")
+    df.write.option("compression", "zstd").option("path", path).bucketBy(buckets, key).saveAsTable(name, format="parquet")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def part_offsets(df: DataFrame, part: str, size: str) -> DataFrame:
     """One row per part with `base`: the summed `size` of all parts before it.
 

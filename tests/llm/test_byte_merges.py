@@ -29,6 +29,17 @@ def test_same_ids_as_the_library_and_a_round_trip(frame, odd_texts, library):
         assert row.n_tokens * 4 == len(row.ids) and bytes(row.decoded).decode() == text
 
 
+def test_texts_stay_where_they_are(spark, frame, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encode_texts(frame([(1, "some text"), (2, "more text")]), rank_file()).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    steps = capsys.readouterr().out.split("\n\n")
+    moved = [step for step in steps if ") Exchange\n" in step]
+    assert moved and not [step for step in moved if "codes#" in step]
+
+
 def test_no_documents(frame):
     assert encode_texts(frame([]), rank_file()).count() == 0
 
