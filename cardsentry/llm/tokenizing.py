@@ -28,7 +28,7 @@ class TextEncoder:
     Strings of special tokens are read as ordinary text.
     """
 
-    def __init__(self, path: str, max_known: int = 500_000):
+    def __init__(self, path: str, max_known: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -40,6 +40,13 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.known, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        self.met = np.zeros(0, np.int32)  # how many calls had each known piece, since the last time that some were forgotten
+
+    def _forget_rare(self) -> None:
+        """Keep the pieces that were met more than once: most others never come back."""
+        kept = np.flatnonzero(self.met > 1)
+        self.ids = self.ids[gather_runs((np.cumsum(self.sizes) - self.sizes)[kept], self.sizes[kept])]
+        self.known, self.sizes, self.met = self.known.take(pa.array(kept)), self.sizes[kept], np.zeros(len(kept), np.int32)
 
     def _whole(self, texts: pa.Array, max_bytes: int = 250_000) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts as they are. The library's results take some hundred bytes a token, so few are held at once."""
@@ -62,16 +69,22 @@ class TextEncoder:
         places = pc.index_in(pieces, value_set=self.known)
         if places.null_count:
             if len(self.known) + places.null_count > self.max_known:
-                self._forget()
+                self._forget_rare()
                 places = pc.index_in(pieces, value_set=self.known)
+                if len(self.known) + places.null_count > self.max_known:
+                    self._forget()
+                    places = pc.index_in(pieces, value_set=self.known)
             new = pieces.filter(places.is_null())
             ids, sizes = self._spaced(new)
             places = pc.fill_null(places, 0).to_numpy(zero_copy_only=False) + np.where(
                 places.is_null(), len(self.known) + np.cumsum(places.is_null()) - 1, 0)
             self.known = pa.concat_arrays([self.known, new])
             self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
-            return places
-        return places.to_numpy(zero_copy_only=False)
+            self.met = np.concatenate((self.met, np.zeros(len(new), np.int32)))
+        else:
+            places = places.to_numpy(zero_copy_only=False)
+        self.met[places] += 1
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts (no nulls), one text after the other, and each text's number of ids."""

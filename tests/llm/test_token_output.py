@@ -44,6 +44,19 @@ def test_few_results_of_the_tokenizer_are_held_at_once(vocabulary):
     assert sum(taken) >= sum(map(len, texts)) and max(taken) < 300_000
 
 
+def test_pieces_met_again_are_not_encoded_again(vocabulary):
+    encoder, learnt = TextEncoder(vocabulary, max_known=100), []
+    spaced = encoder._spaced
+    encoder._spaced = lambda pieces: learnt.extend(pieces.to_pylist()) or spaced(pieces)
+    common = [f"common{i}" for i in range(20)]
+    for n in range(10):
+        text = " ".join(["first", *common, *(f"rare{n}x{i}" for i in range(30))])
+        ids, sizes = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids and sizes.tolist() == [len(ids)]
+        assert len(encoder.known) <= 100
+    assert sorted(learnt) == sorted(set(learnt)) and len(learnt) == 20 + 300
+
+
 def test_token_files_return_every_document(spark, frame, odd_texts, vocabulary, scratch):
     docs = frame(odd_texts).repartition(4)
     token_files.write_token_files(docs, f"{scratch}/files", vocabulary, end_id=2, shard_bytes=500)
