@@ -28,7 +28,7 @@ class TextEncoder:
     Strings of special tokens are read as ordinary text.
     """
 
-    def __init__(self, path: str, max_known: int = 700_000):
+    def __init__(self, path: str, max_known: int = 450_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
